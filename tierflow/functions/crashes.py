@@ -1,0 +1,51 @@
+"""Readings of a raw crash record that reports, maps and models share."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tierflow.functions.parsing import normalized, parse_int, parse_time
+from tierflow.spec import REGION
+
+NUMBERS_PER_BLOCK = 100
+
+
+def crash_time() -> Column:
+    """When the crash happened; null if the feed's text doesn't parse."""
+    return parse_time("crash_date")
+
+
+def crash_day() -> Column:
+    """The day of the crash."""
+    return F.to_date(crash_time())
+
+
+def people_hurt() -> Column:
+    """The record's injury total; null if it doesn't parse."""
+    return parse_int("injuries_total")
+
+
+def region() -> Column:
+    """The region code as the feed sent it."""
+    return F.col(REGION)
+
+
+def street() -> Column:
+    """The street name in one spelling; null if there is none."""
+    return normalized("street_name")
+
+
+def block() -> Column:
+    """The block of the street that the house number lies in; negative for a negative number."""
+    return F.floor(parse_int("street_no") / NUMBERS_PER_BLOCK).cast("int")
+
+
+def has_address() -> Column:
+    """Whether the record can be placed on a block of a street."""
+    return street().isNotNull() & (block() >= 0)
+
+
+def notification_millis() -> Column:
+    """Milliseconds from the crash until police were told; negative if the report came first."""
+    return F.unix_millis(parse_time("date_police_notified")) - F.unix_millis(crash_time())

@@ -1,0 +1,66 @@
+"""The narrow passages between Spark and Python: short lists out, short reports in."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tierflow.errors import LimitExceeded
+from tierflow.functions.basics import named
+from tierflow.times import from_micros
+
+MAX_LISTED = 100_000
+
+
+def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_LISTED) -> list[Row]:
+    """Collect a list that is short by nature. A longer one is an error; it is never cut short."""
+    collected = rows.limit(limit + 1).collect()
+    if len(collected) > limit:
+        raise LimitExceeded(f"More than {limit:,} {what}")
+    return collected
+
+
+def distinct_times(rows: DataFrame, name: str) -> list[datetime]:
+    """The values of a column that names pulls or loads, earliest first."""
+    stamps = rows.select(F.unix_micros(name)).distinct()
+    return sorted(from_micros(micros) for (micros,) in collect_bounded(stamps, f"values of {name}"))
+
+
+def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few rows. It goes through Arrow, so reading it starts no Python worker."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    if not named:
+        return empty_frame(spark, struct)
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def observed(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """Have the next action also count the `rows` and compute the given aggregates.
+
+    Use this after the last shuffle only: tasks before it count again if they have to be rerun.
+    """
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows"), *named(metrics)), observation
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a `with` block. Lost blocks are recomputed from lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

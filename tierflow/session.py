@@ -1,0 +1,55 @@
+"""The Spark settings that the jobs rely on."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    # The feed's times carry no zone and mean UTC.
+    "spark.sql.session.timeZone": "UTC",
+    # Spark's default, INT96, has no statistics, so a high-water mark couldn't skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Joins and writes count on Spark splitting the shuffle partition of a hot key.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM's own case tables are enough, and loading ICU's takes seconds on every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply `SETTINGS` to a running session. Every job calls this when it starts."""
+    for name, value in SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def build_session(
+    name: str = "tierflow", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session, leaving the master and its sizing to `spark-submit` by default."""
+    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    if master:
+        builder = builder.master(master)
+    return configure(builder.getOrCreate())
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,0 +1,72 @@
+"""The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Directory:
+    """A directory, reached through Hadoop with the session's own credentials."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._path_class(self.path)
+        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme; the catalog resolves relative paths differently."""
+        return self._system.makeQualified(self._root).toString()
+
+    def exists(self) -> bool:
+        """Whether anything is stored at the path."""
+        return self._system.exists(self._root)
+
+    def names(self) -> list[str]:
+        """The names in the directory; none if it doesn't exist."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._system.listStatus(self._root)]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft, final = self._child(f".{name}.draft"), self._child(name)
+        if self._system.exists(final):
+            raise FileExistsError(f"{self.path}/{name}")
+        stream = self._system.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._system.rename(draft, final):
+            raise OSError(f"Could not create {self.path}/{name}")
+
+    def _child(self, name: str):
+        return self._path_class(f"{self.path}/{name}")
+
+
+class OwnDirectory(Directory):
+    """A directory that this process creates under a new name. Only these are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}_{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+        self._system.mkdirs(self._root)
+
+    def remove(self) -> None:
+        """Remove the directory with all that it holds."""
+        self._system.delete(self._root, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the directory when the application ends."""
+        self._system.deleteOnExit(self._root)

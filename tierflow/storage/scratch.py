@@ -1,0 +1,73 @@
+"""Scratch space in the cluster's shared checkpoint folder, which outlives any executor."""
+
+from __future__ import annotations
+
+import atexit
+import tempfile
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tierflow.errors import MissingArgument
+from tierflow.functions.basics import sql_literal
+from tierflow.operators.frames import observed
+from tierflow.storage.files import OwnDirectory
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may do without."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise MissingArgument(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tierflow_"))
+    return context.getCheckpointDir()
+
+
+class Workspace:
+    """A new place for folders and catalog tables that are needed until the application ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._directory = OwnDirectory(spark, shared_folder(spark), "tierflow")
+        self._directory.remove_at_exit()
+        self._has_namespace = False
+
+    def folder(self, name: str) -> str:
+        """The path for a folder in the workspace."""
+        return f"{self._directory.path}/{name}"
+
+    def table(self, name: str) -> str:
+        """The full name for a catalog table whose files lie in the workspace."""
+        if not self._has_namespace:
+            location = sql_literal(f"{self._directory.qualified()}/tables")
+            self._spark.sql(f"CREATE NAMESPACE {self._directory.name} LOCATION {location}")
+            atexit.register(self._drop_namespace)
+            self._has_namespace = True
+        return f"{self._directory.name}.{name}"
+
+    def _drop_namespace(self) -> None:
+        if self._spark.sparkContext._jsc is not None:
+            self._spark.sql(f"DROP NAMESPACE IF EXISTS {self._directory.name} CASCADE")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, write them to scratch space, and return a scan of the files.
+
+    This cuts the lineage in a way that survives lost executors. It also tells the optimizer the
+    real size of the rows, so that they are broadcast only if they are in fact small.
+    """
+    spark = rows.sparkSession
+    path = Workspace(spark).folder("rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, which also returns the count `rows` and the given aggregates at no cost."""
+    measured, observation = observed(rows, metrics)
+    return materialize(measured), observation.get
