@@ -25,33 +25,36 @@ def key_bytes(key: Column) -> Column:
     return total(F.octet_length(key) + BYTES_PER_HASH_ENTRY)
 
 
-def new_records(
-    incoming: DataFrame, stored: DataFrame | None, key: str, incoming_key_bytes: int | None = None
+def narrow_to_batch(
+    stored: DataFrame, batch: DataFrame, key: str, batch_key_bytes: int | None = None
 ) -> DataFrame:
-    """The incoming rows whose key isn't stored. Null keys never match, and repeats all stay.
+    """Drop stored rows that can't match the batch, as far as that is possible before a shuffle.
 
     A batch is usually tiny beside the store. If its keys are measured to fit a broadcast, they
-    filter the stored keys during the scan, and only the matches are shuffled. Otherwise all stored
-    keys are. Pass `incoming_key_bytes` if `key_bytes` of the batch is known already.
+    filter the store during the scan. Otherwise only rows without a key go, and the caller's join
+    shuffles the rest. Pass `batch_key_bytes` if `key_bytes` of the batch is known already.
     """
+    has_key = column(key).isNotNull()
+    if batch_key_bytes is None:
+        batch_key_bytes = batch.agg(key_bytes(column(key))).first()[0]
+    if batch_key_bytes > MAX_BROADCAST_BYTES:
+        return stored.where(has_key)
+    return stored.join(F.broadcast(batch.select(column(key)).where(has_key)), key, "left_semi")
+
+
+def new_records(
+    incoming: DataFrame, stored: DataFrame | None, key: str, incoming_key_bytes: int | None = None
+) -> DataFrame:
+    """The incoming rows whose key isn't stored. Null keys never match, and repeats all stay."""
     if stored is None:
         return incoming
     if key not in incoming.columns or key not in stored.columns:
         log.warning("One side has no column %s, so every incoming row counts as new", key)
         return incoming
-    if incoming_key_bytes is None:
-        incoming_key_bytes = incoming.agg(key_bytes(column(key))).first()[0]
-
-    known = _keys(stored, key)
-    if incoming_key_bytes <= MAX_BROADCAST_BYTES:
-        known = known.join(F.broadcast(_keys(incoming, key)), key, "left_semi")
+    known = narrow_to_batch(stored.select(column(key)), incoming, key, incoming_key_bytes)
     return lookup(incoming, known.distinct(), [key], "left_anti")
 
 
-def _keys(rows: DataFrame, key: str) -> DataFrame:
-    return rows.select(column(key)).where(column(key).isNotNull())
-
-
 def subtract_rows(rows: DataFrame, taken: DataFrame) -> DataFrame:
     """The rows that remain when each row of `taken` cancels one equal row.
 

@@ -68,15 +68,13 @@ class FeedSpec:
 # The traffic-crash feed: its field names, and the names of the columns derived from them.
 RECORD_ID = "crash_record_id"
 REGION = "computed_region_rpca_8um6"
-INJURY_FIELDS = (
-    "injuries_total",
+INJURY_GRADES = (
     "injuries_fatal",
     "injuries_incapacitating",
     "injuries_non_incapacitating",
     "injuries_reported_not_evident",
-    "injuries_no_indication",
-    "injuries_unknown",
 )
+INJURY_FIELDS = ("injuries_total", *INJURY_GRADES, "injuries_no_indication", "injuries_unknown")
 CRASHES = FeedSpec(
     key=RECORD_ID,
     event_time="crash_date",

@@ -8,7 +8,7 @@ overwrite, the next commit first rebuilds those periods from the change rows.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -29,7 +29,7 @@ from tierflow.operators.changes import (
     take_incoming,
 )
 from tierflow.operators.frames import cached, collect_bounded
-from tierflow.storage.layout import Layout, Partition
+from tierflow.storage.layout import Layout
 from tierflow.storage.ledger import Ledger, Step
 from tierflow.storage.rewrite import finish_rewrites
 from tierflow.storage.stores import companion, open_store
@@ -97,6 +97,10 @@ class TrackedTable:
         """The current rows."""
         return self.store.read().drop(PERIOD)
 
+    def read_periods(self, periods: Iterable[int]) -> DataFrame:
+        """The current rows of some periods. The others aren't scanned."""
+        return self.store.read().where(F.col(PERIOD).isin(list(periods))).drop(PERIOD)
+
     def commit_ids(self) -> list[str]:
         """The ids of the finished commits, oldest first."""
         return [step.name for step in self._ledger.done()]
@@ -110,6 +114,10 @@ class TrackedTable:
         step = self._ledger.find(commit_id)
         return step and self._describe(step)
 
+    def version(self) -> int:
+        """The number of the last finished commit; 0 if there is none."""
+        return max((step.number for step in self._ledger.done()), default=0)
+
     def version_at(self, moment: datetime) -> int:
         """The number of the last commit published at or before that time; 0 if there is none."""
         published = (c.number for c in self.history() if c.published_at <= utc(moment))
@@ -117,8 +125,7 @@ class TrackedTable:
 
     def changes(self, after: int = 0) -> DataFrame:
         """The change rows of the finished commits whose number is above `after`."""
-        last = max((step.number for step in self._ledger.done()), default=0)
-        return self._changes_between(after + 1, last)
+        return self._changes_between(after + 1, self.version())
 
     def changes_of(self, commit_id: str) -> DataFrame:
         """The change rows of one commit, which lie in a partition of their own."""
@@ -155,7 +162,7 @@ class TrackedTable:
         if combine is None:
             combine = dict.fromkeys(self.columns, take_incoming)
         with cached(source.select(*self.columns)) as rows:
-            stored = self._rows_in(self._checked_periods(rows))
+            stored = self.read_periods(self._checked_periods(rows))
             changes = merge_changes(stored, rows, self.shape.keys, combine, delete_when)
             return self._commit(commit_id, changes, applied_by, published_at)
 
@@ -183,11 +190,10 @@ class TrackedTable:
         for step in self._ledger.unfinished():
             log.warning("Finishing %s of %s, which stopped halfway", step.name, self.store.target)
             details = self._ledger.details(step)
-            periods = [(period,) for period in details["periods"]]
-            history = self._with_period(self._changes_between(1, step.number))
-            history = history.where(self.store.layout.within(periods))
+            in_periods = self._period().isin(details["periods"])
+            history = self._changes_between(1, step.number).where(in_periods)
             rebuilt = replay_changes(history, self.shape.keys, self.columns, COMMIT_NO)
-            self.store.replace(periods, self._with_period(rebuilt))
+            self._overwrite(details["periods"], rebuilt)
             self._ledger.finish(step, **details)
 
     def _already_committed(self, commit_id: str) -> Commit | None:
@@ -195,15 +201,16 @@ class TrackedTable:
         self.recover()
         return self.find(commit_id)
 
-    def _checked_periods(self, source: DataFrame) -> list[Partition]:
+    def _checked_periods(self, source: DataFrame) -> list[int]:
         """The periods that the source touches, from the same pass that looks for repeated keys."""
-        per_key = self._with_period(source).groupBy(*self.shape.keys)
-        per_key = per_key.agg(F.min(PERIOD).alias(PERIOD), F.count("*").alias("copies"))
+        per_key = source.groupBy(*self.shape.keys).agg(
+            F.min(self._period()).alias(PERIOD), F.count("*").alias("copies")
+        )
         periods = collect_bounded(per_key.groupBy(PERIOD).agg(F.max("copies")), "periods")
         if any(copies > 1 for _, copies in periods):
             keys = ", ".join(self.shape.keys)
             raise DuplicateKey(f"The source for {self.store.target} repeats a value of {keys}")
-        return [(period,) for period, _ in periods]
+        return [period for period, _ in periods]
 
     def _commit(
         self,
@@ -233,10 +240,10 @@ class TrackedTable:
             "published_at": utc(published_at or now()).isoformat(),
         }
         step = self._ledger.begin(commit_id, **details)
-        if periods := [(period,) for period in counts["periods"]]:
+        if periods := counts["periods"]:
             changes = self._changes_between(step.number, step.number)
-            merged = apply_changes(self._rows_in(periods), changes, self.shape.keys)
-            self.store.replace(periods, self._with_period(merged))
+            merged = apply_changes(self.read_periods(periods), changes, self.shape.keys)
+            self._overwrite(periods, merged)
         return self._describe(self._ledger.finish(step, **details))
 
     def _describe(self, step: Step) -> Commit:
@@ -248,11 +255,9 @@ class TrackedTable:
     def _period(self) -> Column:
         return or_zero(self.shape.period())
 
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PERIOD, self._period())
-
-    def _rows_in(self, periods: list[Partition]) -> DataFrame:
-        return self.store.read().where(self.store.layout.within(periods)).drop(PERIOD)
+    def _overwrite(self, periods: list[int], rows: DataFrame) -> None:
+        partitions = [(period,) for period in periods]
+        self.store.replace(partitions, rows.withColumn(PERIOD, self._period()))
 
     def _changes_between(self, first: int, last: int) -> DataFrame:
         return self._changes.read().where(F.col(COMMIT_NO).between(first, last))
