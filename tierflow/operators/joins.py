@@ -5,8 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierflow.functions.basics import all_of, column
+from tierflow.storage.scratch import materialize_measured
+
+ROWS_PER_LANE = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,3 +27,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     renamed = {key: f"_lookup_{position}" for position, key in enumerate(on)}
     same_key = all_of(column(key).eqNullSafe(column(other)) for key, other in renamed.items())
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, key: str, rows_per_lane: int = ROWS_PER_LANE
+) -> DataFrame:
+    """An inner join in which a key may have many distinct rows on both sides.
+
+    Such a key is small in bytes but large in matches, so Spark doesn't see it as skewed. Its right
+    rows are dealt into lanes of about `rows_per_lane`, and its left rows visit every lane.
+    """
+    lanes = F.ceil(F.count("*") / rows_per_lane).alias("_lanes")
+    crowds, found = materialize_measured(right.groupBy(key).agg(lanes).where(F.col("_lanes") > 1))
+    if not found["rows"]:
+        return left.join(right, key)
+
+    count = F.coalesce("_lanes", F.lit(1))
+    own_lane = F.pmod(F.xxhash64(*right.columns), count)
+    every_lane = F.explode(F.sequence(F.lit(0), count - 1))
+    dealt = lookup(right, crowds, [key]).select(*right.columns, own_lane.alias("_lane"))
+    visiting = lookup(left, crowds, [key]).select(*left.columns, every_lane.alias("_lane"))
+    return visiting.join(dealt.hint("merge"), [key, "_lane"]).drop("_lane")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tierflow.functions.basics import column, or_zero, total
 from tierflow.operators.frames import report_frame
 from tierflow.operators.joins import lookup
-from tierflow.spec import INGEST_DATE
+from tierflow.sources.schedule import Schedule
+from tierflow.spec import INGEST_DATE, RUN_ID
 from tierflow.storage.scratch import materialize
 
 CATEGORY_COLUMNS = (
@@ -55,6 +56,26 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def column_arrivals(table: DataFrame, schedule: Schedule) -> DataFrame:
+    """Per column of a table that widened run by run: the first and last run to fill it, and gaps."""
+    names = [name for name in table.columns if name != RUN_ID]
+    per_run = table.groupBy(RUN_ID).agg(
+        F.count("*").alias("_rows"), *(F.count(column(name)).alias(name) for name in names)
+    )
+    filled = per_run.unpivot([RUN_ID, "_rows"], None, "column_name", "filled")
+    filling_run = F.when(F.col("filled") > 0, F.col("run_no"))
+    return (
+        filled.join(schedule.to_frame(table.sparkSession), RUN_ID)
+        .groupBy("column_name")
+        .agg(
+            F.min_by(RUN_ID, filling_run).alias("added_by"),
+            F.max_by(RUN_ID, filling_run).alias("last_sent_by"),
+            F.sum("filled").alias("filled_rows"),
+            F.sum(F.col("_rows") - F.col("filled")).alias("null_rows"),
+        )
+    )
+
+
 def drift_by_load(landed: DataFrame, names: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Compare each load but the first with all earlier ones, per category column.
 

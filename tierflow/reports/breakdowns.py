@@ -13,10 +13,10 @@ from tierflow.plans.gold import measures
 from tierflow.plans.silver import typed
 from tierflow.spec import CRASHES, INJURY_GRADES
 from tierflow.storage.scratch import materialize
+from tierflow.times import MILLIS_PER_MINUTE
 
 SEVERITIES = ("fatal", "severe", "slight", "unhurt", "unknown")
 LAG_PERCENTS = (50, 90, 99)
-MILLIS_PER_MINUTE = 60_000
 
 
 def subtotals(landed: DataFrame) -> DataFrame:

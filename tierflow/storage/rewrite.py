@@ -29,10 +29,10 @@ def rewrite_partitions(
     store: Store,
     partitions: Collection[Partition],
     rows: DataFrame,
-    expected_rows: int,
+    expected_rows: int | None = None,
     arrange: Arrange | None = None,
 ) -> None:
-    """Make `rows` the content of the partitions, provided that there are `expected_rows` of them.
+    """Make `rows` the content of the partitions, unless their number isn't `expected_rows`.
 
     `arrange` distributes the rows over write tasks, in place of the store's layout. Call
     `finish_rewrites` before reading the rows.
@@ -43,7 +43,8 @@ def rewrite_partitions(
     path = f"{staging.path}/rows"
     try:
         rows.write.parquet(path)
-        _check_count(store.spark.read.schema(rows.schema).parquet(path).count(), expected_rows)
+        staged_rows = store.spark.read.schema(rows.schema).parquet(path).count()
+        _check_count(staged_rows, expected_rows)
     except Exception:
         staging.remove()
         raise
@@ -52,7 +53,7 @@ def rewrite_partitions(
         path=path,
         schema=rows.schema.json(),
         partitions=list(partitions),
-        rows=expected_rows,
+        rows=staged_rows,
     )
     _swap_in(store, step, arrange or store.layout.distribute)
     staging.remove()
@@ -75,8 +76,8 @@ def _swap_in(store: Store, step: Step, arrange: Arrange) -> None:
     ledger.finish(step, rows=plan["rows"])
 
 
-def _check_count(found: int, expected: int) -> None:
-    if found != expected:
+def _check_count(found: int, expected: int | None) -> None:
+    if expected is not None and found != expected:
         raise RowCountMismatch(f"A rewrite of {expected:,} rows produced {found:,}")
 
 
