@@ -6,18 +6,26 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from tierflow.errors import MissingArgument, TierflowError, require
-from tierflow.plans.bronze import bronze_layout, ingest_live, ingest_recorded
-from tierflow.plans.gold import present
+from tierflow.maintenance import gold_repair
+from tierflow.maintenance.compaction import compact
+from tierflow.maintenance.dedupe import remove_copies
+from tierflow.maintenance.marks import repair_gaps
+from tierflow.maintenance.reclustering import recluster
+from tierflow.maintenance.refiling import refile
+from tierflow.plans.bronze import bronze_layout, ingest_live, ingest_recorded, open_bronze
+from tierflow.plans.gold import GoldTable, open_gold, present
 from tierflow.plans.refresh import refresh
-from tierflow.plans.silver import curate
+from tierflow.plans.silver import curate, open_silver
 from tierflow.session import build_session, configure
 from tierflow.sources.http import page_urls
 from tierflow.storage.catalog import register_folder
+from tierflow.storage.runs import RunTable
+from tierflow.storage.stores import Folder, companion
 from tierflow.times import utc
 
 log = logging.getLogger(__name__)
@@ -38,6 +46,8 @@ class Request:
     page_size: int = 1000
     pulled_at: datetime | None = None
     until: datetime | None = None
+    first_day: date | None = None
+    last_day: date | None = None
     strict: bool = False
     skip_nulls: bool = False
 
@@ -51,9 +61,9 @@ def _ingest(spark: SparkSession, request: Request) -> object:
     return ingest_recorded(spark, request.source_path, request.target_path, **options)
 
 
-def _register(spark: SparkSession, request: Request) -> object:
+def _register(spark: SparkSession, request: Request) -> None:
     """Show the bronze folder as an external table, or bring that table up to date."""
-    return register_folder(spark, request.target_path, request.source_path, bronze_layout())
+    register_folder(spark, request.target_path, request.source_path, bronze_layout())
 
 
 def _curate(spark: SparkSession, request: Request) -> object:
@@ -75,6 +85,59 @@ def _refresh(spark: SparkSession, request: Request) -> object:
     return refresh(spark, *places, request.run_id, **options)
 
 
+def _compact(spark: SparkSession, request: Request) -> None:
+    """Merge the small files of the bronze folder at --target_path."""
+    compact(open_bronze(spark, request.target_path))
+
+
+def _refile(spark: SparkSession, request: Request) -> None:
+    """Move misfiled rows of the bronze folder at --target_path to their own partition."""
+    refile(open_bronze(spark, request.target_path))
+
+
+def _dedupe(spark: SparkSession, request: Request) -> None:
+    """Copy bronze to a new folder with one row per id, and quarantine the rest beside it."""
+    bronze, kept = open_bronze(spark, request.source_path), open_bronze(spark, request.target_path)
+    remove_copies(bronze, kept, Folder(spark, companion(kept.target, "quarantine")))
+
+
+def _recluster(spark: SparkSession, request: Request) -> None:
+    """Restore the clustering of silver (--source_path) and gold (--target_path)."""
+    for table in _silver_and_gold(spark, request):
+        table.recover()
+        recluster(table.store)
+
+
+def _fill_gaps(spark: SparkSession, request: Request) -> object:
+    """Curate the slow loads of bronze that silver's high-water mark passed over."""
+    bronze, silver = open_bronze(spark, request.source_path), open_silver(spark, request.target_path)
+    return repair_gaps(bronze.read(), silver, request.run_id)
+
+
+def _reconcile(spark: SparkSession, request: Request) -> object:
+    """Restore, from silver, the totals of gold that were lost to unknown sums."""
+    silver, gold = _silver_and_gold(spark, request)
+    lost = gold_repair.find_lost_totals(gold_repair.presented_rows(silver, gold), gold)
+    return gold_repair.restore_totals(lost, gold, request.run_id)
+
+
+def _reprocess(spark: SparkSession, request: Request) -> object:
+    """Recompute gold from silver for --first_day through --last_day."""
+    silver, gold = _silver_and_gold(spark, request)
+    rows = gold_repair.presented_rows(silver, gold)
+    return gold_repair.reprocess(rows, gold, request.first_day, request.last_day, request.run_id)
+
+
+def _withdraw(spark: SparkSession, request: Request) -> object:
+    """Take the run --run_id out of silver and gold."""
+    silver, gold = _silver_and_gold(spark, request)
+    return gold_repair.withdraw_run(silver, gold, request.run_id, skip_nulls=request.skip_nulls)
+
+
+def _silver_and_gold(spark: SparkSession, request: Request) -> tuple[RunTable, GoldTable]:
+    return open_silver(spark, request.source_path), open_gold(spark, request.target_path)
+
+
 Task = Callable[[SparkSession, Request], object]
 TASKS: dict[tuple[str, str], Task] = {
     ("load", "ingest"): _ingest,
@@ -82,6 +145,14 @@ TASKS: dict[tuple[str, str], Task] = {
     ("refresh", "curate"): _curate,
     ("refresh", "present"): _present,
     ("refresh", "all"): _refresh,
+    ("tidy", "compact"): _compact,
+    ("tidy", "refile"): _refile,
+    ("tidy", "dedupe"): _dedupe,
+    ("tidy", "recluster"): _recluster,
+    ("repair", "gaps"): _fill_gaps,
+    ("repair", "reconcile"): _reconcile,
+    ("repair", "reprocess"): _reprocess,
+    ("repair", "withdraw"): _withdraw,
 }
 
 
@@ -121,6 +192,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--page_size", type=int, help="records per page (default 1000)")
     option("--pulled_at", type=utc, help="the load's stamp; use the same to resume a load")
     option("--until", type=utc, help="leave rows stamped after this time for a later run")
+    option("--first_day", type=date.fromisoformat, help="the first day to reprocess")
+    option("--last_day", type=date.fromisoformat, help="the last day to reprocess")
     option("--strict", action="store_true", help="fail on a bad page or an unreadable value")
     option("--skip_nulls", action="store_true", help="don't let an unknown sum erase a total")
     option("--log_level", type=str.upper, default="INFO", help="default INFO")
@@ -143,5 +216,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (TierflowError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
-    log.info("%s", report)
+    log.info("Finished %s %s: %s", request.job, request.task, "done" if report is None else report)
     return 0

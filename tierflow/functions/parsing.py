@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierflow.functions.basics import ColumnOrName, column
+from tierflow.functions.basics import ColumnOrName, column, quoted
 
 # The feed's formats. Times are written yyyy-MM-dd'T'HH:mm:ss.SSS.
 TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}"
@@ -18,24 +18,24 @@ INTEGER_PATTERN = r"\s*+[+-]?\d++\s*+"
 NUMBER_PATTERN = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+"
 
 
-def parse_time(text: ColumnOrName) -> Column:
+def parse_time(name: str) -> Column:
     """A real calendar time in the feed's format, with nothing around it."""
-    return _parse(text, TIME_PATTERN, "timestamp")
+    return _parse(name, TIME_PATTERN, "timestamp")
 
 
-def parse_int(text: ColumnOrName) -> Column:
+def parse_int(name: str) -> Column:
     """An optional sign and digits that fit 32 bits. Outer white space is ignored."""
-    return _parse(text, INTEGER_PATTERN, "int")
+    return _parse(name, INTEGER_PATTERN, "int")
 
 
-def parse_number(text: ColumnOrName) -> Column:
+def parse_number(name: str) -> Column:
     """A decimal number, with or without an exponent. Outer white space is ignored."""
-    return _parse(text, NUMBER_PATTERN, "double")
+    return _parse(name, NUMBER_PATTERN, "double")
 
 
-def _parse(text: ColumnOrName, pattern: str, data_type: str) -> Column:
-    value = column(text)
-    return F.when(value.rlike(rf"\A{pattern}\z"), value.try_cast(data_type))
+def _parse(name: str, pattern: str, data_type: str) -> Column:
+    text = quoted(name)
+    return F.expr(rf"CASE WHEN {text} RLIKE r'\A{pattern}\z' THEN try_cast({text} AS {data_type}) END")
 
 
 def normalized(text: ColumnOrName) -> Column:

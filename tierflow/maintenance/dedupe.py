@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.errors import RowCountMismatch
+from tierflow.errors import RowCountMismatch, RunStateError
 from tierflow.functions.basics import column, total
 from tierflow.functions.keys import is_identified
 from tierflow.operators.columns import with_absent_as_null
@@ -16,6 +17,8 @@ from tierflow.spec import INGEST_DATE, RECORD_ID
 from tierflow.storage.scratch import materialize_measured
 from tierflow.storage.stores import Store
 
+log = logging.getLogger(__name__)
+
 TIE_BREAKERS = ("crash_date", "report_type", "crash_type", "injuries_total")
 
 
@@ -26,7 +29,7 @@ def remove_copies(
     key: str = RECORD_ID,
     tie_breakers: Sequence[str] = TIE_BREAKERS,
 ) -> DataFrame:
-    """Write each key's earliest row to `kept` and its other rows to `quarantine`.
+    """Write each key's earliest row to `kept` and its other rows to `quarantine`, both new.
 
     Ties go to the least `tie_breakers`, null last. Rows without a usable key are all kept. Returns
     the keys that had several rows, each with its number of `copies` and of `loads`.
@@ -34,6 +37,9 @@ def remove_copies(
     Winners are chosen by aggregating a few narrow columns, and are named by their place in the
     files. So no window has to sort a hot key in one task, and identical copies can be told apart.
     """
+    for store in (kept, quarantine):
+        if store.read_if_exists() is not None:
+            raise RunStateError(f"{store.target} exists; writing to it again would double its rows")
     rows = bronze.read().withColumn("_place", _place_in_files())
     order = [part for name in tie_breakers for part in (column(name).isNull(), column(name))]
     repeated, found = materialize_measured(
@@ -54,6 +60,7 @@ def remove_copies(
     removed = quarantine.append(judged.where(~stays).drop("_place", "_winner"))
     if removed != found["surplus"]:
         raise RowCountMismatch(f"Found {found['surplus']:,} copies but removed {removed:,}")
+    log.info("Set aside %d copies of %d keys", removed, found["rows"])
     return repeated.drop("_winner")
 
 

@@ -15,32 +15,34 @@ from tierflow.errors import RunStateError, require
 from tierflow.functions.basics import any_of, named
 from tierflow.operators.changes import take_incoming
 from tierflow.operators.columns import stamp
-from tierflow.operators.joins import lookup
-from tierflow.plans.gold import ID, summary_by_group
-from tierflow.spec import CRASHES, INGEST_DATE, RUN_ID, FeedSpec
+from tierflow.operators.incremental import for_run
+from tierflow.plans.gold import ID, GoldTable, summary_by_group
+from tierflow.spec import INGEST_DATE, RUN_ID, FeedSpec
 from tierflow.storage.runs import WITHDRAWAL, RunTable
-from tierflow.storage.tracked import Commit, TrackedTable
+from tierflow.storage.tracked import Commit
 
 
-def presented_runs(gold: TrackedTable) -> list[str]:
+def presented_runs(gold: GoldTable) -> list[str]:
     """The ids that gold has applied and not withdrawn, oldest first."""
     commits = gold.commit_ids()
     withdrawn = {name.removeprefix(WITHDRAWAL) for name in commits if name.startswith(WITHDRAWAL)}
     return [name for name in commits if name not in withdrawn]
 
 
-def presented_rows(silver: RunTable, gold: TrackedTable) -> DataFrame:
+def presented_rows(silver: RunTable, gold: GoldTable) -> DataFrame:
     """The silver rows that gold counts. Rows of a run that is yet to come must not be repaired in."""
+    gold.recover()
     return silver.read().where(F.col(RUN_ID).isin(presented_runs(gold)))
 
 
-def find_lost_totals(rows: DataFrame, gold: TrackedTable, spec: FeedSpec = CRASHES) -> DataFrame:
+def find_lost_totals(rows: DataFrame, gold: GoldTable) -> DataFrame:
     """The gold rows whose sums differ from a full recompute.
 
     Each comes with a `true_` column per sum, and with `first_null_run`, the earliest run whose
     unknown sum erased a total.
     """
     gold.recover()
+    spec = gold.spec
     has_null_sum = any_of(F.col(name).isNull() for name in spec.sums)
     recomputed = (
         summary_by_group(rows, spec)
@@ -54,44 +56,33 @@ def find_lost_totals(rows: DataFrame, gold: TrackedTable, spec: FeedSpec = CRASH
     return gold.read().join(recomputed, ID).where(differs)
 
 
-def restore_totals(
-    lost: DataFrame, gold: TrackedTable, commit_id: str, spec: FeedSpec = CRASHES
-) -> Commit:
+def restore_totals(lost: DataFrame, gold: GoldTable, commit_id: str) -> Commit:
     """Write the true sums from `find_lost_totals` to gold. Nothing else changes."""
-    repaired = lost.withColumns({name: F.col(f"true_{name}") for name in spec.sums})
-    return gold.merge(commit_id, repaired, dict.fromkeys(spec.sums, take_incoming))
+    repaired = lost.withColumns({name: F.col(f"true_{name}") for name in gold.spec.sums})
+    return gold.merge(commit_id, repaired, dict.fromkeys(gold.spec.sums, take_incoming))
 
 
 def reprocess(
-    rows: DataFrame,
-    gold: TrackedTable,
-    first_day: date,
-    last_day: date,
-    run_id: str,
-    spec: FeedSpec = CRASHES,
+    rows: DataFrame, gold: GoldTable, first_day: date, last_day: date, run_id: str
 ) -> Commit:
     """Replace gold's groups of those days, both included, by sums over all their rows at once."""
     require(first_day=first_day, last_day=last_day, run_id=run_id)
     gold.recover()
-    in_period = F.col(spec.event_time).between(first_day, last_day)
-    recomputed = stamp(summary_by_group(rows.where(in_period), spec, by=()), run_id=run_id)
+    in_period = F.col(gold.spec.event_time).between(first_day, last_day)
+    recomputed = stamp(summary_by_group(rows.where(in_period), gold.spec, by=()), run_id=run_id)
     stored = gold.read_periods(range(first_day.year, last_day.year + 1)).where(in_period)
     return gold.restate(run_id, stored, recomputed)
 
 
 def withdraw_run(
-    silver: RunTable,
-    gold: TrackedTable,
-    run_id: str,
-    spec: FeedSpec = CRASHES,
-    *,
-    skip_nulls: bool = False,
+    silver: RunTable, gold: GoldTable, run_id: str, *, skip_nulls: bool = False
 ) -> Commit:
     """Take a run out of silver, and make gold what the other runs alone would have given.
 
     Subtracting wouldn't bring back a total that the run turned null, so the groups that it touched
-    are summed again from the other runs. Gold goes first, and each half is skipped if it is done,
-    so the job can be started any number of times. `skip_nulls` must be as it was for presenting.
+    are added up again from the stored summaries of the other runs. Gold goes first, and each half
+    is skipped if it is done, so the job can be started any number of times. `skip_nulls` must be as
+    it was for presenting.
     """
     require(run_id=run_id)
     if not silver.report(run_id):
@@ -99,11 +90,11 @@ def withdraw_run(
     gold.recover()
     commit_id, runs = WITHDRAWAL + run_id, presented_runs(gold)
     if run_id in runs:
-        touched = gold.changes_of(run_id).select(ID)
-        others = presented_rows(silver, gold).where(F.col(RUN_ID) != run_id)
-        per_run = lookup(summary_by_group(others, spec), touched, [ID], "left_semi")
-        old = lookup(gold.read(), touched, [ID], "left_semi")
-        commit = gold.restate(commit_id, old, _add_up_runs(per_run, runs, spec, skip_nulls))
+        summaries = gold.summaries.read()
+        touched = for_run(summaries, run_id).select(ID)
+        others = summaries.where(F.col(RUN_ID).isin(runs) & (F.col(RUN_ID) != run_id))
+        new = _add_up_runs(others.join(touched, ID, "left_semi"), runs, gold.spec, skip_nulls)
+        commit = gold.restate(commit_id, gold.read().join(touched, ID, "left_semi"), new)
     else:
         commit = gold.commit_nothing(commit_id)
     silver.withdraw(run_id)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tierflow.spec import CRASHES, FeedSpec
 from tierflow.storage.rewrite import finish_rewrites, rewrite_partitions
 from tierflow.storage.stores import Store
 
+log = logging.getLogger(__name__)
+
 MOVES = "from_year int, from_month int, to_year int, to_month int, moved_rows bigint"
 
 
@@ -38,4 +42,5 @@ def refile(bronze: Store, spec: FeedSpec = CRASHES) -> DataFrame:
         stored.where(bronze.layout.within(touched)).withColumns(right_place),
         expected_rows=sum(rows for source, _, rows in routes if source in touched),
     )
+    log.info("Moved %d rows of %s", sum(rows for _, _, rows in moves), bronze.target)
     return report_frame(bronze.spark, [(*source, *goal, n) for source, goal, n in moves], MOVES)

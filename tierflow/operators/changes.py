@@ -67,11 +67,10 @@ def merge_changes(
     before = F.col("_before")
 
     def merged(name: str) -> Column:
-        kept = before[name]
-        matched = combine[name](kept, F.col(name)) if name in combine else kept
-        return F.when(before.isNull(), F.col(name)).otherwise(matched).alias(name)
+        kept = F.col(f"_before.{name}")
+        return combine[name](kept, F.col(name)).alias(name) if name in combine else kept
 
-    after = F.struct(*map(merged, names))
+    after = F.when(before.isNull(), F.struct(*names)).otherwise(F.struct(*map(merged, names)))
     if delete_when is not None:
         after = F.when(delete_when(after), None).otherwise(after)
     return _change_rows(lookup(source, stored, keys).select(before, after.alias("_after")))

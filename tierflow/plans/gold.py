@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,18 +15,19 @@ from tierflow.functions.basics import any_of, named
 from tierflow.functions.calendar import calendar_fields
 from tierflow.functions.keys import hash_key
 from tierflow.operators.changes import Combine, add, add_known, take_incoming
-from tierflow.operators.frames import cached
+from tierflow.operators.incremental import for_run
 from tierflow.plans.silver import open_silver
 from tierflow.session import configure
 from tierflow.spec import CRASHES, INGEST_DATE, RUN_ID, FeedSpec
+from tierflow.storage.layout import Layout
 from tierflow.storage.runs import RunTable
-from tierflow.storage.tracked import Commit, TableShape, TrackedTable
+from tierflow.storage.stores import companion, open_store
+from tierflow.storage.tracked import PERIOD, Commit, TableShape, TrackedTable
 
 log = logging.getLogger(__name__)
 
 ID = "id"
 IN_CONFLICT = "in_conflict"
-CONFLICTS_NAMED = 10
 
 
 def gold_shape(spec: FeedSpec = CRASHES) -> TableShape:
@@ -50,12 +52,6 @@ def gold_shape(spec: FeedSpec = CRASHES) -> TableShape:
     )
 
 
-def open_gold(spark: SparkSession, table: str, spec: FeedSpec = CRASHES) -> TrackedTable:
-    """The gold table of that name or path, which needn't exist yet."""
-    require(gold_table=table)
-    return TrackedTable(configure(spark), table, gold_shape(spec))
-
-
 def measures(spec: FeedSpec = CRASHES) -> list[Column]:
     """Aggregates over typed rows: their number, and each sum, which is null if no value is known."""
     sums = {name: F.sum(field) for name, field in spec.sums.items()}
@@ -94,18 +90,18 @@ def summary_by_group(
     A calendar field takes the value that all the group's rows share, and otherwise that of the day
     itself; `in_conflict` says whether that was needed. The id is hashed per group, not per row.
     """
-    spans = {}
-    for name in spec.calendar:
-        spans |= {f"{name}_min": F.min(name), f"{name}_max": F.max(name)}
-        spans |= {f"{name}_gaps": F.bool_or(F.col(name).isNull())}
-    totals = rows.groupBy(*by, *spec.group).agg(*measures(spec), latest_stamp(), *named(spans))
-
-    def disagree(name: str) -> Column:
-        least = F.col(f"{name}_min")
-        return least.isNotNull() & ((least != F.col(f"{name}_max")) | F.col(f"{name}_gaps"))
-
+    spans = (
+        F.expr(span)
+        for name in spec.calendar
+        for span in (
+            f"min({name}) AS {name}_least",
+            f"count({name}) > 0 AND (count({name}) < count(*) OR min({name}) < max({name})) "
+            f"AS {name}_varies",
+        )
+    )
+    totals = rows.groupBy(*by, *spec.group).agg(*measures(spec), latest_stamp(), *spans)
     calendar = {
-        name: F.when(disagree(name), own).otherwise(F.col(f"{name}_min"))
+        name: F.when(F.col(f"{name}_varies"), own).otherwise(F.col(f"{name}_least"))
         for name, own in zip(spec.calendar, calendar_fields(spec.event_time), strict=True)
     }
     return totals.select(
@@ -115,10 +111,75 @@ def summary_by_group(
         *spec.measures,
         INGEST_DATE,
         *by,
-        any_of(map(disagree, spec.calendar)).alias(IN_CONFLICT),
+        any_of(F.col(f"{name}_varies") for name in spec.calendar).alias(IN_CONFLICT),
     )
 
 
+class GoldTable(TrackedTable):
+    """Gold, which also keeps each run's own `summary_by_group` at `target` + "_summaries".
+
+    Those list every id whose rows were in conflict, and let a run be withdrawn without reading
+    silver again.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, spec: FeedSpec = CRASHES) -> None:
+        super().__init__(spark, target, gold_shape(spec))
+        self.spec = spec
+        self.summaries = open_store(
+            spark,
+            companion(target, "summaries"),
+            Layout({RUN_ID: "string"}),
+            f"{self.shape.schema}, {IN_CONFLICT} boolean",
+        )
+
+    def summarize_runs(self, rows: DataFrame, run_ids: Iterable[str]) -> dict[str, list[int]]:
+        """Store the summaries of these runs' typed rows, and return the periods of each."""
+        periods: dict[str, list[int]] = {run_id: [] for run_id in run_ids}
+        found = self.summaries.replace(
+            [(run_id,) for run_id in periods],
+            summary_by_group(rows, self.spec),
+            shuffle=False,
+            metrics={
+                "periods": F.to_json(F.collect_set(F.struct(RUN_ID, self.period().alias(PERIOD)))),
+                "conflicts": F.count_if(IN_CONFLICT),
+                "example": F.min(F.when(F.col(IN_CONFLICT), F.col(ID))),
+            },
+        )
+        if found["conflicts"]:
+            log.warning(
+                "The rows of %d ids, such as %s, disagree on year, month or weekday; see %s",
+                found["conflicts"],
+                found["example"],
+                self.summaries.target,
+            )
+        for entry in json.loads(found["periods"]):
+            periods[entry[RUN_ID]].append(entry[PERIOD])
+        return periods
+
+    def add_summary(
+        self,
+        run_id: str,
+        periods: Sequence[int],
+        *,
+        skip_nulls: bool = False,
+        applied_by: str | None = None,
+        published_at: datetime | None = None,
+    ) -> Commit:
+        """Merge a run's stored summary, which has rows in the given periods."""
+        audit = {"applied_by": applied_by, "published_at": published_at}
+        if not periods:
+            return self.commit_nothing(run_id, **audit)
+        summary = for_run(self.summaries.read(), run_id)
+        rule = additive_rule(self.spec, skip_nulls=skip_nulls)
+        return self.merge(run_id, summary, rule, periods=periods, **audit)
+
+
+def open_gold(spark: SparkSession, table: str, spec: FeedSpec = CRASHES) -> GoldTable:
+    """The gold table of that name or path, which needn't exist yet."""
+    require(gold_table=table)
+    return GoldTable(configure(spark), table, spec)
+
+
 def present(
     spark: SparkSession,
     source_table: str,
@@ -127,8 +188,6 @@ def present(
     spec: FeedSpec = CRASHES,
     *,
     skip_nulls: bool = False,
-    applied_by: str | None = None,
-    published_at: datetime | None = None,
 ) -> Commit:
     """Add one run of silver to gold, creating gold if need be, and record the row changes.
 
@@ -136,25 +195,28 @@ def present(
     it would count as applied and its rows would never be added.
     """
     require(source_table=source_table, target_table=target_table, run_id=run_id)
-    gold = open_gold(spark, target_table, spec)
+    silver, gold = open_silver(spark, source_table), open_gold(spark, target_table, spec)
+    return present_run(silver, gold, run_id, skip_nulls=skip_nulls)
+
+
+def present_run(
+    silver: RunTable,
+    gold: GoldTable,
+    run_id: str,
+    *,
+    skip_nulls: bool = False,
+    applied_by: str | None = None,
+) -> Commit:
+    """`present` for tables that are already open. `applied_by` names a run that is catching up."""
+    gold.recover()
     if commit := gold.find(run_id):
-        log.info("Run %s is in %s already", run_id, target_table)
+        log.info("Run %s is in %s already", run_id, gold.store.target)
         return commit
-
-    rows = _finished_rows(open_silver(spark, source_table), run_id)
-    audit = {"applied_by": applied_by, "published_at": published_at}
-    if rows is None:
-        return gold.commit_nothing(run_id, **audit)
-    with cached(summary_by_group(rows, spec)) as summary:
-        _report_conflicts(summary, run_id)
-        commit = gold.merge(run_id, summary, additive_rule(spec, skip_nulls=skip_nulls), **audit)
-    log.info(
-        "Run %s inserted %d and updated %d rows of %s",
-        run_id,
-        commit.num_inserted_rows,
-        commit.num_updated_rows,
-        target_table,
-    )
+    rows = _finished_rows(silver, run_id)
+    periods = [] if rows is None else gold.summarize_runs(rows, [run_id])[run_id]
+    commit = gold.add_summary(run_id, periods, skip_nulls=skip_nulls, applied_by=applied_by)
+    counts = (commit.num_inserted_rows, commit.num_updated_rows)
+    log.info("Run %s inserted %d and updated %d rows of %s", run_id, *counts, gold.store.target)
     return commit
 
 
@@ -166,14 +228,3 @@ def _finished_rows(silver: RunTable, run_id: str) -> DataFrame | None:
     if silver.is_unfinished(run_id) or silver.rows_of(run_id).isEmpty():
         raise RunStateError(f"Run {run_id} hasn't been curated into {silver.store.target}")
     return silver.rows_of(run_id)
-
-
-def _report_conflicts(summary: DataFrame, run_id: str) -> None:
-    conflicts = summary.where(IN_CONFLICT).select(ID)
-    if examples := [row[ID] for row in conflicts.take(CONFLICTS_NAMED)]:
-        log.warning(
-            "Run %s has %d groups whose rows disagree on year, month or weekday, among them %s",
-            run_id,
-            len(examples) if len(examples) < CONFLICTS_NAMED else conflicts.count(),
-            ", ".join(examples),
-        )

@@ -12,10 +12,12 @@ from tierflow.session import configure
 from tierflow.storage.tracked import Commit, TableShape, TrackedTable
 
 MEASURES = ("gold_rows", "crash_records", "fatalities", "injuries", "unknown_injury_rows")
+# The table has a few rows per month, which isn't worth partitioning.
+ONLY_PERIOD = 0
 MONTHS = TableShape(
     schema="month_start date, crash_type string, " + ", ".join(f"{m} bigint" for m in MEASURES),
     keys=("month_start", "crash_type"),
-    period=lambda: F.lit(0),
+    period=lambda: F.lit(ONLY_PERIOD),
 )
 
 
@@ -52,4 +54,5 @@ def _consume(gold: TrackedTable, monthly: TrackedTable, commit_id: str) -> Commi
         monthly_deltas(gold.changes_of(commit_id)),
         dict.fromkeys(MEASURES, add),
         delete_when=lambda month: month["gold_rows"] == 0,
+        periods=[ONLY_PERIOD],
     )

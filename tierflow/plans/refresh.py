@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
 from tierflow.errors import require
-from tierflow.plans.gold import open_gold, present
+from tierflow.plans.gold import open_gold, present_run
 from tierflow.plans.silver import curate, open_silver
 from tierflow.spec import CRASHES, FeedSpec
 from tierflow.storage.runs import RunReport
@@ -45,12 +46,9 @@ def refresh(
     require(bronze_path=bronze_path, silver_table=silver_table, gold_table=gold_table, run_id=run_id)
     curated = curate(spark, bronze_path, silver_table, run_id, spec, until=until, strict=strict)
 
-    def apply(run: str) -> Commit:
-        return present(
-            spark, silver_table, gold_table, run, spec, skip_nulls=skip_nulls, applied_by=run_id
-        )
-
-    applied = set(open_gold(spark, gold_table, spec).commit_ids())
-    earlier = takewhile(lambda run: run != run_id, open_silver(spark, silver_table).run_ids())
+    silver, gold = open_silver(spark, silver_table), open_gold(spark, gold_table, spec)
+    apply = partial(present_run, silver, gold, skip_nulls=skip_nulls, applied_by=run_id)
+    applied = set(gold.commit_ids())
+    earlier = takewhile(lambda run: run != run_id, silver.run_ids())
     caught_up = tuple(apply(run) for run in earlier if run not in applied)
     return RefreshReport(curated, apply(run_id), caught_up)

@@ -5,20 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tierflow.operators.incremental import for_run
 from tierflow.plans.bronze import open_bronze
-from tierflow.plans.gold import additive_rule, open_gold, summary_by_group
+from tierflow.plans.gold import GoldTable, open_gold
 from tierflow.plans.refresh import refresh
 from tierflow.plans.silver import curate, open_silver, typed
 from tierflow.sources.archive import Archive
 from tierflow.sources.schedule import Schedule
-from tierflow.spec import RUN_ID
 from tierflow.storage.runs import RunTable
-from tierflow.storage.scratch import Workspace, materialize_measured
+from tierflow.storage.scratch import Workspace
 from tierflow.storage.stores import Folder
-from tierflow.storage.tracked import Commit, TrackedTable
+from tierflow.storage.tracked import Commit
 
 
 def restore_bronze(landed: DataFrame) -> Folder:
@@ -37,7 +34,7 @@ def replay_curation(archive: Archive, schedule: Schedule) -> RunTable:
     return open_silver(spark, silver)
 
 
-def replay_refresh(archive: Archive, schedule: Schedule) -> tuple[RunTable, TrackedTable]:
+def replay_refresh(archive: Archive, schedule: Schedule) -> tuple[RunTable, GoldTable]:
     """Run the whole refresh job once per run, each seeing what had landed by its start."""
     spark, workspace = archive.spark, Workspace(archive.spark)
     bronze, silver, gold = archive.path("crash_bronze"), *map(workspace.table, ("silver", "gold"))
@@ -46,24 +43,19 @@ def replay_refresh(archive: Archive, schedule: Schedule) -> tuple[RunTable, Trac
     return open_silver(spark, silver), open_gold(spark, gold)
 
 
-def backfill_gold(landed: DataFrame, schedule: Schedule, gold: TrackedTable) -> Iterator[Commit]:
+def backfill_gold(landed: DataFrame, schedule: Schedule, gold: GoldTable) -> Iterator[Commit]:
     """Merge every run into gold without storing silver, yielding after each.
 
     Gold and its change rows come out as the refresh job leaves them, but bronze is scanned only
     once for all runs. Each commit counts as published when its run started.
     """
-    summaries, found = materialize_measured(
-        summary_by_group(typed(schedule.assign(landed))), runs=F.collect_set(RUN_ID)
-    )
+    rows = typed(schedule.assign(landed))
+    periods = gold.summarize_runs(rows, (run.run_id for run in schedule))
     for run in schedule:
-        if run.run_id in found["runs"]:
-            summary = for_run(summaries, run.run_id)
-            yield gold.merge(run.run_id, summary, additive_rule(), published_at=run.started_at)
-        else:
-            yield gold.commit_nothing(run.run_id, published_at=run.started_at)
+        yield gold.add_summary(run.run_id, periods[run.run_id], published_at=run.started_at)
 
 
-def replay_gold(landed: DataFrame, schedule: Schedule) -> TrackedTable:
+def replay_gold(landed: DataFrame, schedule: Schedule) -> GoldTable:
     """A gold table in scratch space that has had all runs merged into it."""
     spark = landed.sparkSession
     gold = open_gold(spark, Workspace(spark).table("gold"))

@@ -20,7 +20,6 @@ from tierflow.operators.columns import (
     stamp,
     with_absent_as_null,
 )
-from tierflow.operators.drift import warn_on_drift
 from tierflow.operators.incremental import after_mark
 from tierflow.plans.bronze import open_bronze
 from tierflow.session import configure
@@ -44,15 +43,25 @@ def typed(raw: DataFrame, spec: FeedSpec = CRASHES) -> DataFrame:
 
     What doesn't parse is null, and so is a field that the rows lack. Other columns pass unchanged.
     """
+    return _with_values(_with_times(raw, spec), spec)
+
+
+def _with_times(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     rows = split_times(with_absent_as_null(raw, spec.fields), spec.times)
-    return parse_numbers(rows, spec.integers, spec.numbers).withColumns(
-        {name: parse_point(name) for name in spec.points} | {GROUP_ID: hash_key(*spec.group)}
-    )
+    return rows.withColumn(GROUP_ID, hash_key(*spec.group))
 
 
-def silver_form(raw: DataFrame, run_id: str, spec: FeedSpec = CRASHES) -> DataFrame:
-    """Bronze rows as the given run stores them in silver."""
-    return lead_with(stamp(typed(raw, spec), run_id=run_id), SILVER_KEYS)
+def _with_values(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    rows = parse_numbers(rows, spec.integers, spec.numbers)
+    return rows.withColumns({name: parse_point(name) for name in spec.points})
+
+
+def append_run(
+    raw: DataFrame, silver: RunTable, run_id: str, spec: FeedSpec = CRASHES
+) -> RunReport:
+    """Store the bronze rows in silver, `typed`, as one run. Drift of the columns is logged."""
+    keyed = lead_with(stamp(_with_times(raw, spec), run_id=run_id), SILVER_KEYS)
+    return silver.add_run(run_id, keyed, convert=lambda rows: _with_values(rows, spec))
 
 
 def unreadable_values(spec: FeedSpec = CRASHES) -> Column:
@@ -113,9 +122,6 @@ def curate_rows(
     if strict and (bad := landed.select(F.inline(unreadable_values(spec))).first()):
         raise UnreadableValue(f"{bad.column_name} is {bad.raw_value!r}, which is no {bad.expected}")
 
-    rows = silver_form(landed, run_id, spec)
-    if (stored := silver.store.read_if_exists()) is not None:
-        warn_on_drift(rows.schema, stored.schema, silver.store.target)
-    report = silver.add_run(run_id, rows)
+    report = append_run(landed, silver, run_id, spec)
     log.info("Run %s kept %d rows stamped after %s", run_id, report.kept_rows, mark)
     return report

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.keys import hash_key
-from tierflow.operators.columns import parse_numbers, split_times, stringify
+from tierflow.operators.columns import lead_with, parse_numbers, split_times, stamp, stringify
 from tierflow.operators.frames import report_frame
 from tierflow.operators.incremental import after_mark, high_water_mark
 from tierflow.plans.bronze import land, landing_form, open_bronze
 from tierflow.plans.gold import open_gold
 from tierflow.plans.refresh import refresh
 from tierflow.plans.replay import replay_curation, restore_bronze
-from tierflow.plans.silver import silver_form
+from tierflow.plans.silver import SILVER_KEYS, typed
 from tierflow.sources.archive import CUTOVER, TWO_RUNS, Archive, each_pull, records_of
 from tierflow.sources.pages import explode_records
 from tierflow.sources.records import COMPUTED_PREFIX, parse_records, with_storable_names
@@ -96,8 +96,8 @@ def group_key_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keys_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of silver in its stored column order, with the location shown as JSON."""
-    rows = silver_form(Archive(spark, data_dir).bronze(), "preview")
-    return stringify(rows, CRASHES.points)
+    rows = stamp(typed(Archive(spark, data_dir).bronze()), run_id="preview")
+    return stringify(lead_with(rows, SILVER_KEYS), CRASHES.points)
 
 
 def high_watermark_filter(spark: SparkSession, data_dir: str) -> DataFrame:

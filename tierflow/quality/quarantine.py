@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierflow.errors import RowCountMismatch
 from tierflow.operators.columns import stamp, with_absent_as_null
-from tierflow.plans.silver import silver_form, unreadable_values
+from tierflow.plans.silver import append_run, unreadable_values
 from tierflow.session import configure
 from tierflow.spec import CRASHES, RUN_ID, FeedSpec
 from tierflow.storage.layout import Layout
@@ -39,7 +39,7 @@ def curate_readable(
     is_readable = F.size(reasons) == 0
     failing = stamp(rows.where(~is_readable).withColumn(REASONS, reasons), run_id=run_id)
     set_aside = quarantine.replace([(run_id,)], failing)["rows"]
-    curated = silver.add_run(run_id, silver_form(rows.where(is_readable), run_id, spec)).kept_rows
+    curated = append_run(rows.where(is_readable), silver, run_id, spec).kept_rows
     if curated + set_aside != (expected := raw.count()):
         raise RowCountMismatch(f"{curated:,} curated and {set_aside:,} set aside, of {expected:,}")
     log.info("Run %s curated %d rows and quarantined %d", run_id, curated, set_aside)

@@ -20,6 +20,11 @@ SETTINGS = {
     # The JVM's own case tables are enough, and loading ICU's takes seconds on every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
+# Speed-ups for jobs that plan many queries, which can be set only before the session starts.
+AT_START = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -33,7 +38,7 @@ def build_session(
     name: str = "tierflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session, leaving the master and its sizing to `spark-submit` by default."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map={**AT_START, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

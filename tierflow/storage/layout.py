@@ -29,6 +29,15 @@ class Layout:
         """The columns that every write needs, in the order in which rows are sorted."""
         return tuple(dict.fromkeys((*self.partition_by, *self.cluster_by)))
 
+    @property
+    def write_settings(self) -> dict[str, str]:
+        """The session settings for a write."""
+        settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+        if self.partition_by and not self.cluster_by:
+            # A small load still opens a file in every partition. One task would do so in turn.
+            settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "8k"
+        return settings
+
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a write makes few files, while a hot partition gets many tasks."""
         if self.cluster_by:

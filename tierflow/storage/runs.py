@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tierflow.errors import require
 from tierflow.operators.columns import lead_with, require_columns
+from tierflow.operators.drift import warn_on_drift
 from tierflow.operators.incremental import for_run, high_water_mark
 from tierflow.spec import INGEST_DATE, RUN_ID
 from tierflow.storage.layout import Layout
@@ -76,8 +78,17 @@ class RunTable:
             return from_micros(self._ledger.details(unfinished[0])["mark_before"])
         return high_water_mark(self.store.read_if_exists())
 
-    def add_run(self, run_id: str, rows: DataFrame) -> RunReport:
-        """Store rows that carry this run id. A run that has finished isn't stored again."""
+    def add_run(
+        self,
+        run_id: str,
+        rows: DataFrame,
+        convert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> RunReport:
+        """Store rows that carry this run id. A run that has finished isn't stored again.
+
+        Clustering computes the rows twice, first to choose the key ranges. Costly projections that
+        the keys don't depend on belong in `convert`, which is applied only after the shuffle.
+        """
         require(run_id=run_id)
         require_columns(rows, (INGEST_DATE, *self.store.layout.keys))
         self.recover()
@@ -85,13 +96,16 @@ class RunTable:
             return report
 
         before = to_micros(self.mark())
-        if self.store.location() is None:
-            self.store.prepare(rows)
+        clustered = convert(self.store.layout.distribute(rows))
+        if (stored := self.store.read_if_exists()) is None:
+            self.store.prepare(clustered)
+        else:
+            warn_on_drift(clustered.schema, stored.schema, self.store.target)
         step = self._ledger.begin(run_id, mark_before=before)
         if rows.isEmpty():
             return self._finish(step, 0, before, before)
         latest = {"latest": F.unix_micros(F.max(INGEST_DATE))}
-        written = self.store.replace([(run_id,)], rows, metrics=latest)
+        written = self.store.replace([(run_id,)], clustered, shuffle=False, metrics=latest)
         after = max((at for at in (before, written["latest"]) if at is not None), default=None)
         return self._finish(step, written["rows"], before, after)
 

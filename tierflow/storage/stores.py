@@ -110,7 +110,8 @@ class Store(ABC):
         rows, observation = observed(self.layout.distribute(rows) if shuffle else rows, metrics)
         if self.layout.keys:
             rows = rows.sortWithinPartitions(*self.layout.keys)
-        self._save(rows, overwrite)
+        with overridden(rows.sparkSession, self.layout.write_settings):
+            self._save(rows, overwrite)
         return observation.get
 
     def _refuse_changed_types(self, incoming: StructType, stored: StructType) -> None:
@@ -164,7 +165,6 @@ class Folder(Store):
 
     def _save(self, rows: DataFrame, overwrite: bool) -> None:
         writer = rows.write.partitionBy(*self.layout.partition_by)
-        writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite" if overwrite else "append").parquet(self.target)
         self._file_schema = None
 
@@ -233,8 +233,7 @@ class Table(Store):
         self._is_checked = True
 
     def _save(self, rows: DataFrame, overwrite: bool) -> None:
-        with overridden(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            rows.write.insertInto(self.target, overwrite)
+        rows.write.insertInto(self.target, overwrite)
         if rows.sparkSession is not self.spark:
             self._is_fresh = False
 

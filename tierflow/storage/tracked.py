@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -97,6 +98,10 @@ class TrackedTable:
         """The current rows."""
         return self.store.read().drop(PERIOD)
 
+    def period(self) -> Column:
+        """The period of a row; 0 if it has none."""
+        return or_zero(self.shape.period())
+
     def read_periods(self, periods: Iterable[int]) -> DataFrame:
         """The current rows of some periods. The others aren't scanned."""
         return self.store.read().where(F.col(PERIOD).isin(list(periods))).drop(PERIOD)
@@ -150,19 +155,23 @@ class TrackedTable:
         combine: Mapping[str, Combine] | None = None,
         *,
         delete_when: Callable[[Column], Column] | None = None,
+        periods: Iterable[int] | None = None,
         applied_by: str | None = None,
         published_at: datetime | None = None,
     ) -> Commit:
         """Insert the source's new keys and combine its known ones; by default they are replaced.
 
-        An id that was committed before changes nothing. A source that has a key twice is refused.
+        An id that was committed before changes nothing. A first pass over the source finds its
+        periods and refuses it if it has a key twice. A caller that has grouped the source by the
+        keys and knows its `periods` can save that pass by giving them.
         """
         if commit := self._already_committed(commit_id):
             return commit
         if combine is None:
             combine = dict.fromkeys(self.columns, take_incoming)
-        with cached(source.select(*self.columns)) as rows:
-            stored = self.read_periods(self._checked_periods(rows))
+        rows = source.select(*self.columns)
+        with cached(rows) if periods is None else nullcontext():
+            stored = self.read_periods(self._checked_periods(rows) if periods is None else periods)
             changes = merge_changes(stored, rows, self.shape.keys, combine, delete_when)
             return self._commit(commit_id, changes, applied_by, published_at)
 
@@ -190,7 +199,7 @@ class TrackedTable:
         for step in self._ledger.unfinished():
             log.warning("Finishing %s of %s, which stopped halfway", step.name, self.store.target)
             details = self._ledger.details(step)
-            in_periods = self._period().isin(details["periods"])
+            in_periods = self.period().isin(details["periods"])
             history = self._changes_between(1, step.number).where(in_periods)
             rebuilt = replay_changes(history, self.shape.keys, self.columns, COMMIT_NO)
             self._overwrite(details["periods"], rebuilt)
@@ -204,7 +213,7 @@ class TrackedTable:
     def _checked_periods(self, source: DataFrame) -> list[int]:
         """The periods that the source touches, from the same pass that looks for repeated keys."""
         per_key = source.groupBy(*self.shape.keys).agg(
-            F.min(self._period()).alias(PERIOD), F.count("*").alias("copies")
+            F.min(self.period()).alias(PERIOD), F.count("*").alias("copies")
         )
         periods = collect_bounded(per_key.groupBy(PERIOD).agg(F.max("copies")), "periods")
         if any(copies > 1 for _, copies in periods):
@@ -224,7 +233,7 @@ class TrackedTable:
             [(number,)],
             changes.withColumns({COMMIT_ID: F.lit(commit_id), COMMIT_NO: F.lit(number)}),
             shuffle=False,
-            metrics={**change_counts(), "periods": F.collect_set(self._period())},
+            metrics={**change_counts(), "periods": F.collect_set(self.period())},
         )
         return self._publish(commit_id, counts, applied_by, published_at)
 
@@ -252,12 +261,9 @@ class TrackedTable:
         published_at = utc(details["published_at"])
         return Commit(step.number, step.name, details["applied_by"], published_at, **counts)
 
-    def _period(self) -> Column:
-        return or_zero(self.shape.period())
-
     def _overwrite(self, periods: list[int], rows: DataFrame) -> None:
         partitions = [(period,) for period in periods]
-        self.store.replace(partitions, rows.withColumn(PERIOD, self._period()))
+        self.store.replace(partitions, rows.withColumn(PERIOD, self.period()))
 
     def _changes_between(self, first: int, last: int) -> DataFrame:
         return self._changes.read().where(F.col(COMMIT_NO).between(first, last))

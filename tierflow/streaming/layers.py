@@ -15,7 +15,7 @@ from tierflow.operators.frames import cached
 from tierflow.operators.incremental import new_records
 from tierflow.plans.bronze import landing_form, open_bronze
 from tierflow.plans.gold import ID, gold_shape, latest_stamp, measures
-from tierflow.plans.silver import open_silver, silver_form, typed
+from tierflow.plans.silver import append_run, open_silver, typed
 from tierflow.sources.pages import OK, body_records
 from tierflow.sources.records import discover_fields, parse_records
 from tierflow.spec import CRASHES, INGEST_DATE, FeedSpec
@@ -82,9 +82,8 @@ def curate_job(
     """
 
     def curate_batch(batch: DataFrame, batch_id: int) -> None:
-        run_id = batch_name(name, batch_id)
         silver = open_silver(batch.sparkSession, silver_table)
-        silver.add_run(run_id, silver_form(batch, run_id, spec))
+        append_run(batch, silver, batch_name(name, batch_id), spec)
 
     return landed.writeStream.foreachBatch(curate_batch)
 
