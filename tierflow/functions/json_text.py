@@ -2,22 +2,21 @@
 
 `from_json` forgives two things that a feed must not get away with. It ignores whatever follows the
 first value, and when it reads values as text it doesn't say which of them were strings.
-`_read_sealed` and `_mark_strings` close these gaps without leaving the JVM.
+`_read_whole` and `_mark_strings` close these gaps without leaving the JVM.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import ColumnOrName, column, let
 
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 VALUE_KINDS = ("string", "number", "boolean", "nested", "null")
+POINT = "struct<type: string, coordinates: array<double>>"
 
 
 def array_objects(text: ColumnOrName) -> Column:
@@ -26,10 +25,7 @@ def array_objects(text: ColumnOrName) -> Column:
     Other elements are skipped. The result is null unless the text is one whole array.
     """
     body = column(text)
-    elements = let(
-        _read_sealed(body, "array<string>"),
-        lambda read: F.when(_is_whole(read, body) & read["_corrupt_record"].isNull(), read["value"]),
-    )
+    elements = _read_whole(body, "array<string>", '["%s"]', lambda seal: F.get(seal, 0))
     # A string that starts with a brace looks like an object. Only such pages are read twice.
     may_mislead = body.contains('"{') | body.contains('"\\u007')
     marked = F.from_json(_mark_strings(body), "array<string>", STRICT_JSON)
@@ -61,35 +57,34 @@ def parse_point(text: ColumnOrName) -> Column:
     """
     location = column(text)
 
-    def checked(read: Column) -> Column:
-        whole = _is_whole(read, location)
-        coordinates = read["value"]["coordinates"]
-        all_numbers = F.forall(coordinates, lambda number: number.isNotNull())
+    def checked(point: Column) -> Column:
+        all_numbers = F.forall(point["coordinates"], lambda number: number.isNotNull())
         return F.struct(
-            F.when(whole, read["value"]["type"]).alias("type"),
-            F.when(whole & all_numbers, coordinates).alias("coordinates"),
+            point["type"].alias("type"),
+            F.when(all_numbers, point["coordinates"]).alias("coordinates"),
         )
 
-    point = _read_sealed(location, "struct<type: string, coordinates: array<double>>")
+    point = _read_whole(location, POINT, '{"type":"%s"}', lambda seal: seal["type"])
     return F.when(location.isNotNull(), let(point, checked))
 
 
-def _read_sealed(text: Column, data_type: str) -> Column:
-    """Read the text as the first field of an object whose last field is a hash of that text.
+def _read_whole(
+    text: Column, data_type: str, seal_format: str, unseal: Callable[[Column], Column]
+) -> Column:
+    """The text read as `data_type`; null unless it is exactly one JSON value.
 
-    The parser reaches the hash only if the text is exactly one JSON value.
+    The text is read as the first of two array elements. The second, the seal, is a value of the
+    same type that holds a hash of the text. Anything missing or extra keeps it from its place.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal, F.lit("}"))
-    return F.from_json(
-        wrapped, f"value {data_type}, seal bigint, _corrupt_record string", STRICT_JSON
+    digest = F.xxhash64(text).cast("string")
+    before, after = seal_format.split("%s")
+    sealed = F.concat(F.lit("["), text, F.lit(f",{before}"), digest, F.lit(f"{after}]"))
+    return let(
+        F.from_json(sealed, f"array<{data_type}>", STRICT_JSON),
+        lambda pair: F.when(unseal(F.get(pair, 1)) == digest, F.get(pair, 0)),
     )
 
 
-def _is_whole(read: Column, text: Column) -> Column:
-    return read["seal"] == F.xxhash64(text)
-
-
 def _mark_strings(text: Column) -> Column:
     """Put a space after every quote. The JSON stays valid, and only strings start with a space."""
     return F.replace(text, F.lit('"'), F.lit('" '))

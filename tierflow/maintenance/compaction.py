@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tierflow.operators.frames import collect_bounded, report_frame
@@ -16,6 +16,8 @@ from tierflow.storage.stores import Store
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 2**20
+# Partitions are rewritten in groups of about a terabyte, to bound the shuffle and the staged copy.
+FILES_PER_REWRITE = 8_000
 
 
 def partition_sizes(store: Store) -> DataFrame:
@@ -46,6 +48,18 @@ def compact(store: Store, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
     sizes = before.withColumn("wanted", F.ceil(F.col("bytes") / target_file_bytes))
     scattered = collect_bounded(sizes.where(F.col("files") > F.col("wanted")), "partitions")
 
+    group, files = [], 0
+    for partition in scattered:
+        if group and files + partition.wanted > FILES_PER_REWRITE:
+            _rewrite(store, group)
+            group, files = [], 0
+        group.append(partition)
+        files += partition.wanted
+    _rewrite(store, group)
+    return before
+
+
+def _rewrite(store: Store, scattered: list[Row]) -> None:
     keys = store.layout.partition_by
     partitions, slots, tasks = [], [], 0
     for row in scattered:
@@ -65,4 +79,3 @@ def compact(store: Store, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
     expected_rows = sum(row.rows for row in scattered)
     rewrite_partitions(store, partitions, rows, expected_rows, one_task_per_file)
     log.info("Compacted %d partitions of %s into %d files", len(partitions), store.target, tasks)
-    return before

@@ -147,8 +147,8 @@ def ingest_pull(
     """
     with cached(responses.select("url", body_records().alias("records"))) as answers:
         failed_pages = _report_failed_pages(answers, strict)
-        records = parse_records(answers.select(F.explode("records").alias("record")))
-        return replace(land(records, bronze, pulled_at, spec), failed_pages=failed_pages)
+        with cached(parse_records(answers.select(F.explode("records").alias("record")))) as records:
+            return replace(land(records, bronze, pulled_at, spec), failed_pages=failed_pages)
 
 
 def _report_failed_pages(answers: DataFrame, strict: bool) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +13,8 @@ class Directory:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = self._java("org.apache.hadoop.fs.Path")
         self._root = self._path_class(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,9 +28,13 @@ class Directory:
 
     def names(self) -> list[str]:
         """The names in the directory; none if it doesn't exist."""
-        if not self.exists():
+        statuses = self._system.listStatus(self._root) if self.exists() else []
+        if not statuses:
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._root)]
+        # Each call into the JVM goes through a socket, so the paths come as one text: "{a,b,c}".
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -51,7 +57,10 @@ class Directory:
         if not self._system.rename(draft, final):
             raise OSError(f"Could not create {self.path}/{name}")
 
-    def _child(self, name: str):
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._jvm, class_name)
+
+    def _child(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")
 
 

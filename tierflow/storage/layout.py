@@ -31,12 +31,11 @@ class Layout:
 
     @property
     def write_settings(self) -> dict[str, str]:
-        """The session settings for a write."""
-        settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-        if self.partition_by and not self.cluster_by:
-            # A small load still opens a file in every partition. One task would do so in turn.
-            settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "8k"
-        return settings
+        """Session settings that speed up a write."""
+        if self.cluster_by or not self.partition_by:
+            return {}
+        # A small load still opens a file in every partition, which one task would do in turn.
+        return {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a write makes few files, while a hot partition gets many tasks."""

@@ -129,7 +129,7 @@ class RunTable:
 
     def _finish_withdrawal(self, step: Step) -> None:
         self.store.clear([(step.name.removeprefix(WITHDRAWAL),)])
-        after = to_micros(high_water_mark(self.store.read()))
+        after = to_micros(high_water_mark(self.store.read_if_exists()))
         self._finish(step, 0, self._ledger.details(step)["mark_before"], after)
 
     def _finish(self, step: Step, rows: int, before: int | None, after: int | None) -> RunReport:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import atexit
 import tempfile
+from contextlib import suppress
 from typing import Any
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tierflow.errors import MissingArgument
@@ -51,7 +54,8 @@ class Workspace:
         return f"{self._directory.name}.{name}"
 
     def _drop_namespace(self) -> None:
-        if self._spark.sparkContext._jsc is not None:
+        # The session may have been stopped by now.
+        with suppress(PySparkException, Py4JError, ConnectionError):
             self._spark.sql(f"DROP NAMESPACE IF EXISTS {self._directory.name} CASCADE")
 
 

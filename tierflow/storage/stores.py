@@ -1,7 +1,8 @@
 """Parquet folders and catalog tables behind one interface.
 
 Both match columns by name, widen when rows bring a new column, refuse a changed type, and replace
-data only by Spark's own partition overwrite. Each expects one writer at a time.
+rows only through Spark's own partition statements; neither deletes a path itself. Each expects one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from typing import Any
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +23,13 @@ from tierflow.errors import SchemaError
 from tierflow.functions.basics import column, quoted, sql_literal
 from tierflow.operators.columns import conform, require_columns
 from tierflow.operators.drift import column_types, compare_schemas
-from tierflow.operators.frames import collect_bounded, empty_frame, observed
+from tierflow.operators.frames import empty_frame, observed
 from tierflow.session import overridden
 from tierflow.storage.files import Directory
 from tierflow.storage.layout import Layout, Partition
 
+OVERWRITE_MODE = "partitionOverwriteMode"
+
 
 class Store(ABC):
     """A place for rows. With a declared `schema`, one that doesn't exist yet reads as empty."""
@@ -114,6 +118,10 @@ class Store(ABC):
             self._save(rows, overwrite)
         return observation.get
 
+    def _partition_clause(self, partition: Partition) -> str:
+        values = zip(self.layout.partition_by, map(sql_literal, partition), strict=True)
+        return f"PARTITION ({', '.join(f'{name} = {value}' for name, value in values)})"
+
     def _refuse_changed_types(self, incoming: StructType, stored: StructType) -> None:
         if changed := compare_schemas(incoming, stored).type_changed:
             raise SchemaError(f"{self.target} stores another type for {', '.join(changed)}")
@@ -156,6 +164,7 @@ class Folder(Store):
         return self.spark.read.schema(StructType(fields)).parquet(self.target)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
+        self._check_partitioning()
         if self._file_schema is None:
             self.read_if_exists()
         if self._file_schema is not None:
@@ -163,20 +172,32 @@ class Folder(Store):
             self._refuse_changed_types(rows.schema, self._file_schema)
         return rows
 
+    def _check_partitioning(self) -> None:
+        """Files that lie outside the layout's directories would outlive an overwrite."""
+        keys = list(self.layout.partition_by)
+        allowed = ("_", ".", f"{keys[0]}=" if keys else "")
+        if not all(name.startswith(allowed) for name in Directory(self.spark, self.target).names()):
+            raise SchemaError(f"{self.target} must be partitioned by {keys}")
+
     def _save(self, rows: DataFrame, overwrite: bool) -> None:
-        writer = rows.write.partitionBy(*self.layout.partition_by)
+        writer = rows.write.partitionBy(*self.layout.partition_by).option(OVERWRITE_MODE, "dynamic")
         writer.mode("overwrite" if overwrite else "append").parquet(self.target)
         self._file_schema = None
 
     def clear(self, partitions: Collection[Partition]) -> None:
         stored = self._scan()
-        if stored is None:
+        if stored is None or stored.where(self.layout.within(partitions)).isEmpty():
             return
-        directory = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-        filled = stored.where(self.layout.within(partitions)).select(directory).distinct()
-        nothing = empty_frame(self.spark, stored.drop(*self.layout.partition_by).schema)
-        for (uri,) in collect_bounded(filled, "partitions"):
-            nothing.write.mode("overwrite").parquet(unquote(uri))
+        self._check_partitioning()
+        # The view declares the keys as text, since Spark can't name a null integer partition.
+        view, keys = f"folder_{uuid4().hex}", (f"{key} string" for key in self.layout.partition_by)
+        reader = self.spark.read.schema(f"no_values int, {', '.join(keys)}")
+        reader.option(OVERWRITE_MODE, "static").parquet(self.target).createTempView(view)
+        try:
+            for clause in map(self._partition_clause, partitions):
+                self.spark.sql(f"INSERT OVERWRITE {view} {clause} SELECT NULL WHERE false")
+        finally:
+            self.spark.catalog.dropTempView(view)
 
 
 class Table(Store):
@@ -218,6 +239,7 @@ class Table(Store):
     def create(self, schema: StructType, location: str | None = None) -> None:
         """Create the table empty, or as an external table over the files at `location`."""
         statement = f"CREATE TABLE {self.target} ({_ddl(schema)}) USING parquet"
+        statement += f" OPTIONS ({OVERWRITE_MODE} 'dynamic')"
         if self.layout.partition_by:
             statement += f" PARTITIONED BY ({', '.join(self.layout.partition_by)})"
         if location is not None:
@@ -233,17 +255,17 @@ class Table(Store):
         self._is_checked = True
 
     def _save(self, rows: DataFrame, overwrite: bool) -> None:
-        rows.write.insertInto(self.target, overwrite)
+        # Our own tables carry this as an option, but one that another tool made may not.
+        with overridden(rows.sparkSession, {f"spark.sql.sources.{OVERWRITE_MODE}": "dynamic"}):
+            rows.write.insertInto(self.target, overwrite)
         if rows.sparkSession is not self.spark:
             self._is_fresh = False
 
     def clear(self, partitions: Collection[Partition]) -> None:
         if self.read_if_exists() is None:
             return
-        for partition in partitions:
-            values = zip(self.layout.partition_by, partition, strict=True)
-            spec = ", ".join(f"{name} = {sql_literal(value)}" for name, value in values)
-            self.spark.sql(f"ALTER TABLE {self.target} DROP IF EXISTS PARTITION ({spec})")
+        for clause in map(self._partition_clause, partitions):
+            self.spark.sql(f"ALTER TABLE {self.target} DROP IF EXISTS {clause}")
 
 
 def open_store(
