@@ -80,7 +80,10 @@ def write_awkward_archive(folder: Path) -> Path:
             {"response_id": pa.int64(), "pulled_at": TIME, **answer_types, "body": pa.string()},
         ),
         "bronze_loads": (_loads(), {"ingest_date": TIME, "committed_at": TIME}),
-        "job_runs": (RUNS, {"run_id": pa.string(), "started_at": TIME, "present_state": pa.string()}),
+        "job_runs": (
+            RUNS,
+            {"run_id": pa.string(), "started_at": TIME, "present_state": pa.string()},
+        ),
         "region_outlines": (
             _outlines(),
             {"region_code": pa.string(), "region_name": pa.string(), "outline": RING},
@@ -166,7 +169,8 @@ def _responses(chance: random.Random) -> list[tuple]:
         ]
         for page, script in enumerate(scripts):
             url = f"https://feed.invalid/?page={page}"
-            answers += [(pulled_at, url, max(1, turn), *answer) for turn, answer in enumerate(script)]
+            for turn, answer in enumerate(script):
+                answers.append((pulled_at, url, max(1, turn), *answer))
     answers.append((PULLS[0], "https://feed.invalid/?page=0", 1, 404, None))
     return [(number, *answer) for number, answer in enumerate(answers)]
 

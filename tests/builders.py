@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.functions.basics import quoted
-from tierflow.operators.frames import report_frame
+from tierflow.runtime.frames import report_frame
 from tierflow.times import utc
 
 COLUMN_TYPES = {

@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_archive
-from tierflow.session import build_session
-from tierflow.storage.scratch import Workspace
+from tierflow.runtime.scratch import Workspace
+from tierflow.runtime.session import build_session
 
 
 @pytest.fixture(scope="session")

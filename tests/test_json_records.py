@@ -21,13 +21,15 @@ KINDS = {str: "string", int: "number", float: "number", bool: "boolean", type(No
 
 
 def evaluate(spark, expression, texts) -> list:
-    return [row[0] for row in frame(spark, [{"text": t} for t in texts]).select(expression).collect()]
+    rows = frame(spark, [{"text": text} for text in texts])
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 def test_only_one_whole_array_is_a_page(spark):
     broken = [None, "", "null", "{}", '"[]"', '[{"a":1}', '[{"a":1}] x', "[][]", "[]]", "[1,]"]
     broken += ["[{'a':1}]", '[{"a":NaN}]', '[{"a":1},x]', '[],"seal":1}', '[],"value":[]', "[],[]"]
-    assert evaluate(spark, array_objects("text"), [" [ ]\n", *broken]) == [[]] + [None] * len(broken)
+    pages = evaluate(spark, array_objects("text"), [" [ ]\n", *broken])
+    assert pages == [[]] + [None] * len(broken)
 
 
 def test_a_string_that_looks_like_an_object_is_no_record(spark):

@@ -66,7 +66,8 @@ def test_the_forecast_beats_the_baseline_without_seeing_its_year(spark, data_roo
     data_dir, key = str(data_root / "sf0.1"), ["region", "crash_date"]
     days = queries.daily_count_forecast(spark, data_dir).orderBy(key).toPandas()
     assert (days.groupby("region").size() == 366).all() and (days.forecast >= 0).all()
-    assert ((days.forecast - days.actual) ** 2).sum() <= 0.99 * ((days.baseline - days.actual) ** 2).sum()
+    baseline_error = ((days.baseline - days.actual) ** 2).sum()
+    assert ((days.forecast - days.actual) ** 2).sum() <= 0.99 * baseline_error
 
     earlier = Archive(spark, data_dir).bronze().where(F.col("crash_date") < "2024")
     blind = forecast_year(earlier, 2024).orderBy(key).toPandas()
@@ -76,10 +77,13 @@ def test_the_forecast_beats_the_baseline_without_seeing_its_year(spark, data_roo
 def test_the_forecast_keeps_exact_counts_beside_it(spark, awkward_dir):
     days = queries.daily_count_forecast(spark, awkward_dir)
     statement = """
-        WITH used AS (FROM crashes WHERE region IS NOT NULL), before AS (FROM used WHERE year(day) < 2024)
+        WITH used AS (FROM crashes WHERE region IS NOT NULL),
+             before AS (FROM used WHERE year(day) < 2024)
         SELECT r.region, d::DATE AS crash_date,
-               (SELECT count(*) FROM used u WHERE u.region = r.region AND day = d) AS actual, baseline
-        FROM (SELECT region, count(*) / (SELECT DATE '2024-01-01' - min(day) FROM before) AS baseline,
+               (SELECT count(*) FROM used u WHERE u.region = r.region AND day = d) AS actual,
+               baseline
+        FROM (SELECT region,
+                     count(*) / (SELECT DATE '2024-01-01' - min(day) FROM before) AS baseline,
                      unnest(range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY)) AS d
               FROM before GROUP BY region) r"""
     assert_matches_sql(days.drop("forecast"), with_shared_views(statement), awkward_dir)

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tests.builders import bag, day
 from tierflow.operators import proximity
 from tierflow.operators.components import connected_components
-from tierflow.operators.frames import report_frame
 from tierflow.operators.joins import join_many_to_many
 from tierflow.operators.polygons import containing_outline
 from tierflow.operators.proximity import Reach, near_groups, near_pairs
 from tierflow.operators.ranking import exact_percentiles, rank_with_running_sum
-from tierflow.session import overridden
+from tierflow.runtime.frames import report_frame
+from tierflow.runtime.session import overridden
 from tierflow.sources.schedule import Run, Schedule
 
 REACH = Reach(metres=50, millis=1000)
@@ -71,7 +71,8 @@ def pairs_by_hand(sightings):
 
 
 def seen(spark, sightings):
-    return report_frame(spark, sightings, "owner string, t bigint, latitude double, longitude double")
+    schema = "owner string, t bigint, latitude double, longitude double"
+    return report_frame(spark, sightings, schema)
 
 
 def test_near_pairs(spark, sightings, pairs_by_hand):
@@ -89,15 +90,20 @@ def test_near_groups(spark, sightings, pairs_by_hand, monkeypatch, budget):
 
 def test_a_crowd_is_grouped_without_comparing_all_its_pairs(spark):
     crowd = spark.range(100_000).selectExpr(
-        "string(id) AS owner", "0L AS t", "44.3 + id / 1e8 AS latitude", "double(-38.4) AS longitude"
+        "string(id) AS owner",
+        "0L AS t",
+        "44.3 + id / 1e8 AS latitude",
+        "double(-38.4) AS longitude",
     )
-    assert near_groups(crowd, REACH).select("component", "size").distinct().collect() == [("0", 100_000)]
+    groups = near_groups(crowd, REACH).select("component", "size").distinct()
+    assert groups.collect() == [("0", 100_000)]
 
 
 def test_a_join_in_lanes_equals_a_plain_one(spark):
     left = spark.range(60).selectExpr("id AS a", "least(id, 5) AS key")
     right = spark.range(40).selectExpr("id AS b", "least(id + 2, 5) AS key")
-    assert bag(join_many_to_many(left, right, "key", rows_per_lane=4)) == bag(left.join(right, "key"))
+    in_lanes = join_many_to_many(left, right, "key", rows_per_lane=4)
+    assert bag(in_lanes) == bag(left.join(right, "key"))
 
 
 def test_containing_outlines_of_very_different_sizes(spark):
@@ -153,5 +159,6 @@ def test_a_row_belongs_to_the_first_run_that_starts_at_or_after_it(spark, starts
     schedule = Schedule([Run(f"run {number}", day(start)) for number, start in enumerate(starts)])
     rows = report_frame(spark, [(n, day(n)) for n in range(1, 25)], "n int, ingest_date timestamp")
     assert set(bag(schedule.assign(rows), "n", "run_id")) == {
-        (n, f"run {sum(start < n for start in starts)}") for n in range(1, max(starts, default=0) + 1)
+        (n, f"run {sum(start < n for start in starts)}")
+        for n in range(1, max(starts, default=0) + 1)
     }

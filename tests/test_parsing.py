@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 
 from tierflow.functions.keys import hash_key
 from tierflow.functions.parsing import normalized, parse_int, parse_number, parse_time
-from tierflow.operators.frames import report_frame
-from tierflow.session import overridden
+from tierflow.runtime.frames import report_frame
+from tierflow.runtime.session import overridden
 
 
 def parsed(spark, expression, texts) -> dict:
@@ -60,7 +60,9 @@ def test_numbers_parse_as_python_reads_them(spark, texts):
             return None
 
     integers = {text: attempt(int, text) for text in texts}
-    integers = {t: n if n is not None and -(2**31) <= n < 2**31 else None for t, n in integers.items()}
+    integers = {
+        t: n if n is not None and -(2**31) <= n < 2**31 else None for t, n in integers.items()
+    }
     assert parsed(spark, parse_int("text"), texts) == integers
     assert parsed(spark, parse_number("text"), texts) == {t: attempt(float, t) for t in texts}
 

@@ -23,7 +23,8 @@ def landed(spark, *records):
 
 def test_the_latest_delivery_replaces_all_copies_in_whichever_partition(spark, place):
     current = CurrentRecords(spark, place("current"))
-    current.start_from(landed(spark, record("a", "2023-01-01"), record("a", "2023-02-01"), record(None)))
+    copies = (record("a", "2023-01-01"), record("a", "2023-02-01"))
+    current.start_from(landed(spark, *copies, record(None)))
     first = pull(spark, 1, record("a", hurt=2), record("new"), record(None), record(""))
     second = pull(spark, 2, record("a", hurt=3), record("a", hurt=None), record("new", hurt=7))
     current.apply_pull(first, day(1))
@@ -44,14 +45,17 @@ def test_changing_back_is_a_new_version_and_repeating_a_pull_is_none(spark, work
     history = open_history(spark, workspace.table("history"))
     for number, hurt in [(1, 1), (2, None), (3, None), (4, 1), (2, None)]:
         extend_history(pull(spark, number, record("a", hurt=hurt)), history, day(number))
-    spans = history.read().selectExpr("version", "day(valid_from)", "day(valid_to)", "injuries_total")
-    assert sorted(map(tuple, spans.collect())) == [(1, 1, 2, "1"), (2, 2, 4, None), (3, 4, None, "1")]
+    shown = ("version", "day(valid_from)", "day(valid_to)", "injuries_total")
+    spans = sorted(map(tuple, history.read().selectExpr(*shown).collect()))
+    assert spans == [(1, 1, 2, "1"), (2, 2, 4, None), (3, 4, None, "1")]
 
 
 def test_corrections_move_a_record_and_delete_the_group_that_it_leaves_empty(spark, workspace):
-    stored = landed(spark, record("a", "2024-03-01"), record("a", "2024-03-01"), record("b", hurt=2))
-    deltas = corrections(stored, pull(spark, 1, record("a", hurt=5), record("b", hurt=2), record("c")))
+    copy, unchanged = record("a", "2024-03-01"), record("b", hurt=2)
+    stored = landed(spark, copy, copy, unchanged)
+    deltas = corrections(stored, pull(spark, 1, record("a", hurt=5), unchanged, record("c")))
     summary = create_corrected_summary(stored, workspace.table("summary"))
     for _ in range(2):
         assert apply_corrections(deltas, summary, "amendments").num_deleted_rows == 1
-    assert bag(summary.read(), "crash_date", "crash_records", "injuries") == {(date(2024, 3, 5), 2, 7): 1}
+    totals = bag(summary.read(), "crash_date", "crash_records", "injuries")
+    assert totals == {(date(2024, 3, 5), 2, 7): 1}

@@ -17,7 +17,7 @@ from tierflow.plans.bronze import bronze_layout, land, open_bronze
 from tierflow.plans.silver import curate, open_silver, typed
 from tierflow.quality import queries as quality
 from tierflow.reports import queries as reports
-from tierflow.session import overridden
+from tierflow.runtime.session import overridden
 
 # Makes a few megabytes look to Spark like too much for one task or for a broadcast.
 AS_IF_LARGE = {
@@ -45,7 +45,8 @@ def skewed(spark):
     """Rows of which a third have the same key."""
     with overridden(spark, AS_IF_LARGE):
         key = "if(pmod(id, 3) = 0, 0, id)"
-        yield spark.range(0, ROWS, 1, 16).selectExpr(f"string({key}) AS key", "sha1(hex(id)) AS load")
+        numbers = spark.range(0, ROWS, 1, 16)
+        yield numbers.selectExpr(f"string({key}) AS key", "sha1(hex(id)) AS load")
 
 
 def test_the_mark_reaches_the_scan_and_a_run_is_one_partition(spark, workspace):
@@ -69,7 +70,8 @@ def test_top_rows_are_limited_before_the_shuffle(spark, awkward_dir, query):
 
 
 def test_points_are_located_without_a_shuffle(spark, awkward_dir):
-    assert not re.search("hashpartitioning|NestedLoop", plan(geo.assign_regions(spark, awkward_dir)))
+    text = plan(geo.assign_regions(spark, awkward_dir))
+    assert not re.search("hashpartitioning|NestedLoop", text)
 
 
 def test_a_batch_is_broadcast_only_if_it_is_measured_to_be_small(skewed):
@@ -91,7 +93,8 @@ def test_clustering_splits_the_hot_key(skewed):
 
 
 def test_a_hot_partition_is_written_by_many_tasks(spark, skewed, tmp_path):
-    rows = skewed.selectExpr("*", "2024 AS crash_year", "int(pmod(bigint(key), 101)) AS crash_month")
+    month = "int(pmod(bigint(key), 101)) AS crash_month"
+    rows = skewed.selectExpr("*", "2024 AS crash_year", month)
     bronze_layout().distribute(rows).write.parquet(str(tmp_path / "tasks"))
     files = spark.read.parquet(str(tmp_path / "tasks")).groupBy("_metadata.file_path").count()
     assert max(size for _, size in files.collect()) / ROWS < 0.1

@@ -47,7 +47,8 @@ def test_delay_quantiles(spark, data_dir):
                   list_sort(list((epoch_us(ingest_date) - epoch_us(t_crash_date)) / 3.6e9))
            FROM crashes WHERE day IS NOT NULL GROUP BY ROLLUP (region)""",
     )
-    estimates = {row[:2]: row[2:] for row in queries.approx_delay_quantiles(spark, data_dir).collect()}
+    result = queries.approx_delay_quantiles(spark, data_dir).collect()
+    estimates = {row[:2]: row[2:] for row in result}
     assert len(estimates) == len(truth)
     for overall, region, delays in truth:
         count, *quantiles = estimates[overall, region]
@@ -86,7 +87,8 @@ def test_frequent_blocks_among_far_more_than_a_sketch_holds(spark):
 
 
 def test_known_keys(spark, data_dir):
-    stored = {key for (key,) in exact(data_dir, "SELECT crash_record_id FROM crash_bronze")} - {None}
+    keys = exact(data_dir, "SELECT crash_record_id FROM crash_bronze")
+    stored = {key for (key,) in keys} - {None}
     screened = queries.approx_known_keys(spark, data_dir).collect()
     delivered = {row.crash_record_id for row in screened}
     passed = {row.crash_record_id for row in screened if row.maybe_known}
@@ -104,7 +106,8 @@ def test_the_key_filter_takes_in_later_loads_and_stays_small(spark, workspace):
     for start, end in [(0, 4_000), (4_000, 5_000), (5_000, 50_000)]:
         known.add(keys(start, end), "key")
     passed = known.screen(keys(0, 100_000), "key").where("maybe_known")
-    old, new = passed.agg(F.count_if(F.col("id") < 50_000), F.count_if(F.col("id") >= 50_000)).first()
+    is_old = F.col("id") < 50_000
+    old, new = passed.agg(F.count_if(is_old), F.count_if(~is_old)).first()
 
     assert old == 50_000 and new < 100
     assert len(known.store.layout.partitions_of(known.store.read())) == 2

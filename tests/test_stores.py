@@ -14,11 +14,11 @@ from tests.builders import bag, data_files, frame
 from tierflow.errors import DuplicateKey, LimitExceeded, SchemaError
 from tierflow.operators.changes import add
 from tierflow.operators.drift import Drift, compare_schemas
-from tierflow.operators.frames import collect_bounded, report_frame
 from tierflow.plans.queries import clustered_write
+from tierflow.runtime.frames import collect_bounded, report_frame
+from tierflow.runtime.scratch import materialize, shared_folder
 from tierflow.storage.catalog import register_folder
 from tierflow.storage.layout import Layout
-from tierflow.storage.scratch import materialize, shared_folder
 from tierflow.storage.stores import Folder, open_store
 from tierflow.storage.tracked import TableShape, TrackedTable
 
@@ -53,7 +53,8 @@ def test_a_store_refuses_a_missing_key_and_a_changed_type(spark, place):
 
 def test_replacing_partitions_empties_those_that_get_no_rows(spark, place):
     store = open_store(spark, place("parts"), BY_RUN)
-    store.append(frame(spark, [{"run": run, "key": "old"} for run in ("a", "it's 5%/6", None, "d")]))
+    runs = ("a", "it's 5%/6", None, "d")
+    store.append(frame(spark, [{"run": run, "key": "old"} for run in runs]))
     store.replace([("a",), ("it's 5%/6",), (None,)], frame(spark, [{"run": "a", "key": "new"}]))
     assert bag(store.read(), "run", "key") == {("a", "new"): 1, ("d", "old"): 1}
 
@@ -78,14 +79,16 @@ def test_files_are_sorted_on_the_clustering_keys(spark, place):
     store = open_store(spark, place("sorted"), BY_RUN)
     rows = spark.range(5000).select(F.lit("r").alias("run"), F.sha1(F.hex("id")).alias("key"))
     store.replace([("r",)], rows)
-    files = [pq.ParquetFile(path).read()["key"].to_pylist() for path in data_files(store.location())]
+    paths = data_files(store.location())
+    files = [pq.ParquetFile(path).read()["key"].to_pylist() for path in paths]
     keys = [key for file in sorted(files) for key in file]
     assert len(keys) == 5000 and keys == sorted(keys)
 
 
 def test_a_clustered_write_gives_balanced_disjoint_files(spark, awkward_dir):
     rows = clustered_write(spark, awkward_dir).collect()
-    files = [[r[:3] for r in rows if r.file_no == n] for n in range(1, max(r.file_no for r in rows) + 1)]
+    numbers = range(1, max(row.file_no for row in rows) + 1)
+    files = [[row[:3] for row in rows if row.file_no == number] for number in numbers]
     commonest = max(Counter(row[:3] for row in rows).values())
     assert len(rows) == spark.read.parquet(f"{awkward_dir}/crash_bronze.parquet").count()
     assert 4 <= len(files) <= 16
@@ -93,7 +96,7 @@ def test_a_clustered_write_gives_balanced_disjoint_files(spark, awkward_dir):
     assert max(map(len, files)) <= len(rows) / 4 + commonest
 
 
-def test_an_external_table_follows_its_folder_and_leaves_it_when_dropped(spark, workspace, tmp_path):
+def test_an_external_table_follows_its_folder_and_leaves_it_behind(spark, workspace, tmp_path):
     folder, name = Folder(spark, str(tmp_path / "landed"), BY_RUN), workspace.table("external")
     folder.append(frame(spark, [{"run": "a", "key": "1"}]))
     assert register_folder(spark, name, folder.target, BY_RUN).count() == 1

@@ -10,7 +10,7 @@ from tests.builders import answers, bag, day, frame, record
 from tierflow.plans.bronze import open_bronze
 from tierflow.plans.gold import open_gold
 from tierflow.plans.silver import open_silver, typed
-from tierflow.session import overridden
+from tierflow.runtime.session import overridden
 from tierflow.sources.archive import Archive
 from tierflow.storage.tracked import TrackedTable
 from tierflow.streaming import deliveries, layers, monitors
@@ -79,13 +79,14 @@ def test_gold(spark, feed_with_a_stop, workspace):
         load(spark, 2, record("a", hurt=2), record("b", hurt=3)),
         load(spark, 1, record("c", hurt=None)),
     )
-    totals = open_gold(spark, gold).read().selectExpr("crash_records", "injuries", "day(ingest_date)")
+    rows = open_gold(spark, gold).read()
+    totals = rows.selectExpr("crash_records", "injuries", "day(ingest_date)")
     assert totals.collect() == [(3, 5, 2)]
 
 
 def test_a_late_row_joins_two_episodes(spark, feed_with_a_stop, workspace):
     def at(*times):
-        rows = (record("x", crash_date=f"2024-03-05T{time}", street_name="main st") for time in times)
+        rows = (record("x", crash_date=f"2024-03-05T{t}", street_name="main st") for t in times)
         return load(spark, 1, *rows)
 
     table = workspace.table("slots")

@@ -29,7 +29,8 @@ def bronze(spark, tmp_path):
         [record("b"), record("b", report=None), record(""), record("")],
     ]
     for number, records in enumerate(loads, start=1):
-        folder.append(landing_form(frame(spark, records)).withColumn("ingest_date", F.lit(day(number))))
+        landed = landing_form(frame(spark, records))
+        folder.append(landed.withColumn("ingest_date", F.lit(day(number))))
     return folder
 
 

@@ -21,7 +21,7 @@ from tierflow.plans.bronze import bronze_layout, ingest_live, ingest_recorded, o
 from tierflow.plans.gold import GoldTable, open_gold, present
 from tierflow.plans.refresh import refresh
 from tierflow.plans.silver import curate, open_silver
-from tierflow.session import build_session, configure
+from tierflow.runtime.session import build_session, configure
 from tierflow.sources.http import page_urls
 from tierflow.storage.catalog import register_folder
 from tierflow.storage.runs import RunTable

@@ -17,6 +17,9 @@ from tierflow.functions.basics import ColumnOrName, column, let
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 VALUE_KINDS = ("string", "number", "boolean", "nested", "null")
 POINT = "struct<type: string, coordinates: array<double>>"
+# A point as the feed nearly always writes it.
+_DEGREES = r"-?[1-9]\d{0,2}\.\d{1,17}"
+PLAIN_POINT = rf'\A\{{"type": ?"Point", ?"coordinates": ?\[{_DEGREES}, ?{_DEGREES}\]\}}\z'
 
 
 def array_objects(text: ColumnOrName) -> Column:
@@ -65,7 +68,15 @@ def parse_point(text: ColumnOrName) -> Column:
         )
 
     point = _read_whole(location, POINT, '{"type":"%s"}', lambda seal: seal["type"])
-    return F.when(location.isNotNull(), let(point, checked))
+    plain = F.when(location.rlike(PLAIN_POINT), _cut_plain_point(location))
+    return plain.when(location.isNotNull(), let(point, checked))
+
+
+def _cut_plain_point(location: Column) -> Column:
+    """Read a `PLAIN_POINT` by its brackets, which takes a fraction of the JSON parser's time."""
+    pair = F.substring_index(F.substring_index(location, "[", -1), "]", 1)
+    numbers = (F.substring_index(pair, ",", side).cast("double") for side in (1, -1))
+    return F.struct(F.lit("Point").alias("type"), F.array(*numbers).alias("coordinates"))
 
 
 def _read_whole(
@@ -105,7 +116,7 @@ def _kind(marked: Column) -> Column:
 
 
 def _last_entries(values: Column) -> Column:
-    """The entries of a map from `from_json`, which keeps repeated keys, without the earlier ones."""
+    """The last entry of each key in a map from `from_json`, which keeps repeated keys."""
     keys, entries = F.map_keys(values), F.map_entries(values)
     last_only = F.filter(
         entries,

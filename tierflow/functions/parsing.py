@@ -20,22 +20,28 @@ NUMBER_PATTERN = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+"
 
 def parse_time(name: str) -> Column:
     """A real calendar time in the feed's format, with nothing around it."""
-    return _parse(name, TIME_PATTERN, "timestamp")
+    return _cast_if(_matches(name, TIME_PATTERN), name, "timestamp")
 
 
 def parse_int(name: str) -> Column:
     """An optional sign and digits that fit 32 bits. Outer white space is ignored."""
-    return _parse(name, INTEGER_PATTERN, "int")
+    text = quoted(name)
+    # Most counts are one digit, which is quicker to see than by the pattern.
+    is_digit = f"octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'"
+    return _cast_if(f"{is_digit} OR {_matches(name, INTEGER_PATTERN)}", name, "int")
 
 
 def parse_number(name: str) -> Column:
     """A decimal number, with or without an exponent. Outer white space is ignored."""
-    return _parse(name, NUMBER_PATTERN, "double")
+    return _cast_if(_matches(name, NUMBER_PATTERN), name, "double")
 
 
-def _parse(name: str, pattern: str, data_type: str) -> Column:
-    text = quoted(name)
-    return F.expr(rf"CASE WHEN {text} RLIKE r'\A{pattern}\z' THEN try_cast({text} AS {data_type}) END")
+def _matches(name: str, pattern: str) -> str:
+    return rf"{quoted(name)} RLIKE r'\A{pattern}\z'"
+
+
+def _cast_if(condition: str, name: str, data_type: str) -> Column:
+    return F.expr(f"CASE WHEN {condition} THEN try_cast({quoted(name)} AS {data_type}) END")
 
 
 def normalized(text: ColumnOrName) -> Column:

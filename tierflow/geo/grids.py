@@ -11,7 +11,7 @@ from tierflow.functions.basics import total
 from tierflow.functions.crashes import people_hurt
 from tierflow.geo.points import located
 from tierflow.operators.components import connected_components
-from tierflow.storage.scratch import materialize_measured
+from tierflow.runtime.scratch import materialize_measured
 
 # The four neighbours that come after a cell; the other four have the cell among theirs.
 LATER_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -61,7 +61,8 @@ def find_hot_spots(
     cells, grid = materialize_measured(
         count_cells(landed, cells_per_degree), records=total("crash_records")
     )
-    dense = cells.where(F.col("crash_records") * float(grid["rows"]) >= times_mean * grid["records"])
+    is_dense = F.col("crash_records") * float(grid["rows"]) >= times_mean * grid["records"]
+    dense = cells.where(is_dense)
     nodes = dense.select(_moved(0, 0).alias("node"), "crash_records", "injuries")
     beside = F.explode(F.array(*(_moved(dx, dy) for dx, dy in LATER_NEIGHBOURS)))
     touching = dense.select(_moved(0, 0).alias("from"), beside.alias("node"))

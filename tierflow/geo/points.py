@@ -12,7 +12,7 @@ from tierflow.spec import RECORD_ID
 
 
 def located(landed: DataFrame) -> DataFrame:
-    """The rows whose coordinates, now doubles, lie on the globe. The feed sends 0, 0 for unknown."""
+    """The rows whose coordinates, now doubles, lie on the globe. The feed's 0, 0 means unknown."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
     on_globe = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
     rows = parse_numbers(landed, (), ("latitude", "longitude"))

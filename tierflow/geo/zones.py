@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.geo.points import located
-from tierflow.operators.frames import cached, collect_bounded, report_frame
-from tierflow.storage.scratch import materialize_measured
+from tierflow.runtime.frames import cached, collect_bounded, report_frame
+from tierflow.runtime.scratch import materialize_measured
 
 KM_PER_DEGREE = 111.195
 GRID_KM = 0.2
@@ -138,7 +138,7 @@ def _spread_left(plane: _Plane, zones: list[_Zone]) -> float:
     middle = tuple(sum(z.mean[axis] * z.records for z in zones) / records for axis in (0, 1))
     within = sum(zone.squared_km for zone in zones)
     between = sum(
-        zone.records * (plane.squared_km(zone.mean, middle) - plane.squared_km(zone.mean, zone.centre))
-        for zone in zones
+        z.records * (plane.squared_km(z.mean, middle) - plane.squared_km(z.mean, z.centre))
+        for z in zones
     )
     return within / (within + between) if within else 0.0

@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tierflow.operators.frames import collect_bounded, report_frame
 from tierflow.operators.joins import lookup
+from tierflow.runtime.frames import collect_bounded, report_frame
+from tierflow.runtime.scratch import materialize
 from tierflow.storage.rewrite import finish_rewrites, rewrite_partitions
-from tierflow.storage.scratch import materialize
 from tierflow.storage.stores import Store
 
 log = logging.getLogger(__name__)

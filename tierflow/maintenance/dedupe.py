@@ -13,8 +13,8 @@ from tierflow.functions.basics import column, total
 from tierflow.functions.keys import is_identified
 from tierflow.operators.columns import with_absent_as_null
 from tierflow.operators.joins import lookup
+from tierflow.runtime.scratch import materialize_measured
 from tierflow.spec import INGEST_DATE, RECORD_ID
-from tierflow.storage.scratch import materialize_measured
 from tierflow.storage.stores import Store
 
 log = logging.getLogger(__name__)

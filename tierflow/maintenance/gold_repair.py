@@ -30,7 +30,7 @@ def presented_runs(gold: GoldTable) -> list[str]:
 
 
 def presented_rows(silver: RunTable, gold: GoldTable) -> DataFrame:
-    """The silver rows that gold counts. Rows of a run that is yet to come must not be repaired in."""
+    """The silver rows that gold counts. A run that is yet to come must not be repaired in."""
     gold.recover()
     return silver.read().where(F.col(RUN_ID).isin(presented_runs(gold)))
 

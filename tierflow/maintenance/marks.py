@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tierflow.errors import RunStateError, require
 from tierflow.functions.basics import total
-from tierflow.operators.frames import distinct_times
 from tierflow.operators.joins import lookup
 from tierflow.plans.silver import append_run
+from tierflow.runtime.frames import distinct_times
+from tierflow.runtime.scratch import materialize
 from tierflow.sources.schedule import Schedule
 from tierflow.spec import CRASHES, INGEST_DATE, RUN_ID, FeedSpec
 from tierflow.storage.runs import RunTable
-from tierflow.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -86,6 +86,7 @@ def repair_gaps(landed: DataFrame, silver: RunTable, run_id: str, spec: FeedSpec
         return 0
     if silver.report(run_id):
         raise RunStateError(f"Run {run_id} has finished; new gaps need a new run id")
-    added = append_run(landed.where(F.col(INGEST_DATE).isin(missed)), silver, run_id, spec).kept_rows
+    rows = landed.where(F.col(INGEST_DATE).isin(missed))
+    added = append_run(rows, silver, run_id, spec).kept_rows
     log.warning("Curated %d rows of %d loads that the mark had passed", added, len(missed))
     return added

@@ -22,9 +22,9 @@ from tierflow.operators.joins import lookup
 from tierflow.plans.bronze import open_bronze
 from tierflow.plans.replay import replay_gold, replay_refresh, restore_bronze
 from tierflow.plans.silver import curate_rows, open_silver, typed
+from tierflow.runtime.scratch import Workspace, materialize
 from tierflow.sources.archive import TWO_RUNS, Archive
 from tierflow.spec import CRASHES, INGEST_DATE, RECORD_ID, RUN_ID
-from tierflow.storage.scratch import Workspace, materialize
 from tierflow.storage.stores import Folder
 from tierflow.times import utc
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.parsing import parse_time
-from tierflow.operators.frames import collect_bounded, report_frame
+from tierflow.runtime.frames import collect_bounded, report_frame
 from tierflow.spec import CRASHES, FeedSpec
 from tierflow.storage.rewrite import finish_rewrites, rewrite_partitions
 from tierflow.storage.stores import Store

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import total
-from tierflow.operators.frames import report_frame
-from tierflow.storage.scratch import materialize_measured
+from tierflow.runtime.frames import report_frame
+from tierflow.runtime.scratch import materialize_measured
 
 FEATURES = "feature_values"
 MAX_FEATURE_VALUES = 2_000
@@ -23,7 +23,7 @@ PRIOR_RECORDS = 2.0
 
 def feature_values(features: Mapping[str, Column]) -> Column:
     """A record's features as `name=value` texts. Null is a value of its own."""
-    texts = (F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in features.items())
+    texts = (F.concat_ws("=", F.lit(name), features[name].cast("string")) for name in features)
     return F.array(*texts).alias(FEATURES)
 
 
@@ -52,4 +52,5 @@ def train(examples: DataFrame, classes: int) -> PipelineModel:
 def with_probabilities(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Replace `feature_values` by `probabilities`, one per class. Unseen values have no effect."""
     kept = rows.drop(FEATURES).columns
-    return model.transform(rows).select(*kept, vector_to_array("probability").alias("probabilities"))
+    probabilities = vector_to_array("probability").alias("probabilities")
+    return model.transform(rows).select(*kept, probabilities)

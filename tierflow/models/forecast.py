@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.basics import or_zero, total
 from tierflow.functions.crashes import crash_day, region
-from tierflow.storage.scratch import materialize_measured
+from tierflow.runtime.scratch import materialize_measured
 
 DAYS_PER_YEAR = 365.25
 SEASON_HARMONICS = 2
@@ -42,7 +42,8 @@ def forecast_year(landed: DataFrame, year: int) -> DataFrame:
     )
     days = history["days"] or 1
     earlier = daily.where(is_earlier)
-    level = _fit_relative_level(earlier, new_year - timedelta(days), days, history["records"] / days)
+    first_day = new_year - timedelta(days)
+    level = _fit_relative_level(earlier, first_day, days, history["records"] / days)
     return (
         earlier.groupBy("region")
         .agg((F.sum("actual") / days).alias("baseline"))
@@ -74,7 +75,8 @@ def _fit_relative_level(daily: DataFrame, first_day: date, days: int, mean: floa
         .withColumn("features", array_to_vector(F.array(*terms)))
     )
     model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    weighted = (term * float(weight) for term, weight in zip(terms, model.coefficients, strict=True))
+    weights = map(float, model.coefficients)
+    weighted = (term * weight for term, weight in zip(terms, weights, strict=True))
     return sum(weighted, F.lit(model.intercept))
 
 

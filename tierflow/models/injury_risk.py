@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.crashes import crash_time, people_hurt
 from tierflow.functions.parsing import normalized, parse_int
 from tierflow.models.classifier import feature_values, train, with_probabilities
-from tierflow.operators.frames import collect_bounded
+from tierflow.runtime.frames import collect_bounded
 from tierflow.spec import RECORD_ID
 
 RISK_STEPS = 10_000
@@ -54,20 +54,21 @@ def train_risk_model(landed: DataFrame, path: str) -> None:
 
 
 def score_risk(landed: DataFrame, path: str) -> DataFrame:
-    """Each raw record with the `risk` that the saved model gives it, and whether it was `injured`."""
+    """Each raw record with the `risk` that the saved model gives it, and whether `injured`."""
     scored = with_probabilities(_examples(landed), PipelineModel.load(path))
     return scored.withColumn("risk", F.col("probabilities")[1]).drop("probabilities")
 
 
 def measure_quality(scored: DataFrame) -> RiskQuality:
-    """Judge scored records from a fine histogram of their risks, which takes one pass and no sort."""
+    """Judge scored records from a fine histogram of their risks: one pass, and no sort."""
     steps = (
         scored.where(F.col("injured").isNotNull())
         .groupBy(F.floor(F.col("risk") * RISK_STEPS))
         .agg(F.count_if("injured"), F.count_if(~F.col("injured")), F.sum("risk"))
     )
     hurt = unhurt = risk = ordered_pairs = 0
-    for _, positives, negatives, risk_sum in sorted(collect_bounded(steps, "risks", RISK_STEPS + 1)):
+    histogram = sorted(collect_bounded(steps, "risks", RISK_STEPS + 1))
+    for _, positives, negatives, risk_sum in histogram:
         ordered_pairs += positives * (unhurt + negatives / 2)
         hurt, unhurt, risk = hurt + positives, unhurt + negatives, risk + risk_sum
     if not (rows := hurt + unhurt):

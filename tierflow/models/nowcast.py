@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tierflow.functions.basics import total
 from tierflow.functions.calendar import month_number, month_start
 from tierflow.functions.crashes import crash_day
+from tierflow.runtime.scratch import materialize_measured
 from tierflow.spec import INGEST_DATE
-from tierflow.storage.scratch import materialize_measured
 
 
 def nowcast_months(landed: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def nowcast_months(landed: DataFrame) -> DataFrame:
     # Step k takes a month from age k to k + 1, and is seen in the months that are older than k.
     # The window sees one row per month of age.
     growth = F.try_divide(
-        total(F.when(delay <= step + 1, F.col("count"))), total(F.when(delay <= step, F.col("count")))
+        total(F.when(delay <= step + 1, F.col("count"))),
+        total(F.when(delay <= step, F.col("count"))),
     )
     factors = (
         triangle.where(age > 0)

@@ -11,8 +11,8 @@ from tierflow.models import injury_risk, report_types
 from tierflow.models.forecast import forecast_year
 from tierflow.models.nowcast import nowcast_months
 from tierflow.models.rate_factors import fit_rate_factors
+from tierflow.runtime.scratch import Workspace, materialize
 from tierflow.sources.archive import CUTOVER, Archive
-from tierflow.storage.scratch import Workspace, materialize
 
 log = logging.getLogger(__name__)
 

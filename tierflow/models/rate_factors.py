@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.crashes import people_hurt
 from tierflow.functions.parsing import normalized
-from tierflow.storage.scratch import materialize
+from tierflow.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 

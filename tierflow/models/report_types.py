@@ -51,7 +51,8 @@ def predict_types(landed: DataFrame, model: PipelineModel) -> DataFrame:
     best = F.array_position("probabilities", confidence).cast("int")
     predicted = F.element_at(F.lit(list(REPORT_TYPES)), best)
     scored = with_probabilities(rows, model)
-    return scored.withColumns({"predicted": predicted, "confidence": confidence}).drop("probabilities")
+    verdict = {"predicted": predicted, "confidence": confidence}
+    return scored.withColumns(verdict).drop("probabilities")
 
 
 def measure_accuracy(predictions: DataFrame) -> float | None:

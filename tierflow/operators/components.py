@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.joins import lookup
-from tierflow.storage.scratch import materialize, materialize_measured
+from tierflow.runtime.scratch import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,7 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         followed = lookup(parents, roots.toDF("parent", "root"), ["parent"])
         roots = followed.select("node", F.coalesce("root", "parent").alias("parent"))
     roots = materialize(roots)
-    names = roots.groupBy("parent").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    names = roots.groupBy("parent").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup(roots, names, ["parent"], "inner").drop("parent")
 
 

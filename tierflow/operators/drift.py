@@ -22,7 +22,8 @@ class Drift:
         return bool(self.added or self.missing or self.type_changed)
 
     def __str__(self) -> str:
-        return "; ".join(f"{kind} {', '.join(names)}" for kind, names in vars(self).items() if names)
+        kinds = vars(self).items()
+        return "; ".join(f"{kind} {', '.join(names)}" for kind, names in kinds if names)
 
 
 def column_types(schema: StructType) -> dict[str, str]:

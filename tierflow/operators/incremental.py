@@ -62,7 +62,8 @@ def subtract_rows(rows: DataFrame, taken: DataFrame) -> DataFrame:
     many tasks share, rather than in the memory of a single task.
     """
     values = [column(name) for name in rows.columns]
-    signed = rows.withColumn("_copies", F.lit(1)).unionByName(taken.withColumn("_copies", F.lit(-1)))
+    credits, debits = rows.withColumn("_copies", F.lit(1)), taken.withColumn("_copies", F.lit(-1))
+    signed = credits.unionByName(debits)
     copies, first, size = F.col("_copies"), F.col("_first"), F.lit(COPIES_PER_CHUNK).cast("bigint")
     return (
         signed.groupBy(*values)

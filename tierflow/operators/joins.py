@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import all_of, column
-from tierflow.storage.scratch import materialize_measured
+from tierflow.runtime.scratch import materialize_measured
 
 ROWS_PER_LANE = 1_000
 

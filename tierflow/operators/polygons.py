@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.joins import lookup
-from tierflow.storage.scratch import materialize_measured
+from tierflow.runtime.scratch import materialize_measured
 
 SMALLEST_EXTENT_DEGREES = 4.0**-10
 
@@ -60,12 +60,14 @@ def _index(outlines: DataFrame, code: str) -> DataFrame:
 
     def in_row(edge: Column) -> Column:
         bottom = F.col("cell_y") * side
-        return (F.greatest(edge.y1, edge.y2) >= bottom) & (F.least(edge.y1, edge.y2) < bottom + side)
+        low, high = F.least(edge.y1, edge.y2), F.greatest(edge.y1, edge.y2)
+        return (high >= bottom) & (low < bottom + side)
 
     def not_west_of_cell(edge: Column) -> Column:
         return F.greatest(edge.x1, edge.x2) >= F.col("cell_x") * side
 
-    candidate = F.struct(F.col(code).alias("code"), F.filter("edges", not_west_of_cell).alias("edges"))
+    edges = F.filter("edges", not_west_of_cell)
+    candidate = F.struct(F.col(code).alias("code"), edges.alias("edges"))
     return (
         outlines.where((F.size(ring) >= 4) & is_whole)
         .withColumn("side", F.pow(4, F.floor(F.log(4.0, extent)) - 1))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.basics import all_of, total
 from tierflow.operators.components import connected_components
 from tierflow.operators.joins import join_many_to_many, lookup
-from tierflow.storage.scratch import materialize, materialize_measured
+from tierflow.runtime.scratch import materialize, materialize_measured
 
 EARTH_RADIUS_METRES = 6_371_000
 # A cell is this many reaches wide, so that most sightings have few cells to look into.
@@ -29,6 +29,7 @@ MAX_BLIND_COMPARISONS = 10_000_000
 SLACK = 1 + 1e-6
 
 POSITION = ("t", "latitude", "longitude")
+OTHER_POSITION = tuple(f"other_{name}" for name in POSITION)
 
 
 @dataclass(frozen=True)
@@ -68,10 +69,13 @@ def near_groups(sightings: DataFrame, reach: Reach) -> DataFrame:
     size and not to its square.
     """
     side = reach.metres / SLACK / math.sqrt(3)
-    box = F.array(*(F.floor(F.col(axis) / side) for axis in "xyz"), F.floor(F.col("t") / reach.millis))
+    sides = {**dict.fromkeys("xyz", side), "t": reach.millis}
+    box = F.array(*(F.floor(F.col(axis) / length) for axis, length in sides.items()))
     boxed = _on_grid(materialize(sightings.select("owner", *POSITION).distinct()), reach)
     boxed = boxed.select(F.col("owner").alias("member"), *POSITION, box.alias("box"))
-    shared = boxed.groupBy("box").agg(F.min("member").alias("leader"), F.count("*").alias("members"))
+    shared = boxed.groupBy("box").agg(
+        F.min("member").alias("leader"), F.count("*").alias("members")
+    )
     led = materialize(
         lookup(boxed, shared.where(F.col("members") > 1), ["box"]).select(
             "member", F.coalesce("leader", "member").alias("owner"), *POSITION
@@ -149,7 +153,7 @@ def _bundles_in_reach(sites: DataFrame, reach: Reach) -> DataFrame:
     return (
         join_many_to_many(probes, bundles, "cell")
         .where((F.col("owner") != F.col("other")) & in_box)
-        .select("owner", *POSITION, "cell", "other", "bundle_size", *(f"other_{n}" for n in POSITION))
+        .select("owner", *POSITION, "cell", "other", "bundle_size", *OTHER_POSITION)
     )
 
 

@@ -8,19 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import ColumnOrName, total
-from tierflow.operators.frames import collect_bounded, report_frame
 from tierflow.operators.joins import lookup
-from tierflow.storage.scratch import materialize
+from tierflow.runtime.frames import collect_bounded, report_frame
+from tierflow.runtime.scratch import materialize
 
 
 def rank_with_running_sum(rows: DataFrame, order: Sequence[ColumnOrName], value: str) -> DataFrame:
-    """Add each row's `place` in a total order, and the `running_sum` and `grand_total` of an integer.
+    """Add each row's `place` in a total order, and an integer's `running_sum` and `grand_total`.
 
     The rows are cut into ranges of the order, and each range is ranked on its own. What precedes a
     range comes from a list with one entry per range.
     """
     # The cuts come from a sample, so they are stored to be the same in both passes.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    cut = rows.repartitionByRange(*order)
+    ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
     sizes = collect_bounded(ranged.groupBy("_range").agg(F.count("*"), total(value)), "ranges")
     offsets, rows_before, sum_before = [], 0, 0
     for number, count, subtotal in sorted(sizes):
@@ -28,7 +29,8 @@ def rank_with_running_sum(rows: DataFrame, order: Sequence[ColumnOrName], value:
         rows_before, sum_before = rows_before + count, sum_before + subtotal
     offsets = report_frame(rows.sparkSession, offsets, "_range int, _rows bigint, _sum bigint")
 
-    in_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_range = so_far.partitionBy("_range")
     return ranged.join(offsets, "_range").select(
         *rows.columns,
         (F.col("_rows") + F.row_number().over(in_range)).alias("place"),
@@ -58,7 +60,8 @@ def exact_percentiles(
         .select(*by, "_bucket", "_percent", "_position")
     )
     target = (*by, "_percent", "_position")
-    candidates = lookup(bucketed, targets, [*by, "_bucket"], "inner").groupBy(*target, value).count()
+    in_buckets = lookup(bucketed, targets, [*by, "_bucket"], "inner")
+    candidates = in_buckets.groupBy(*target, value).count()
     found = _with_counts_before(candidates, target, value).where(
         (F.col("_position") - F.col("_before")).between(1, F.col("count"))
     )

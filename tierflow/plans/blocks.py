@@ -8,7 +8,7 @@ from tierflow.functions.calendar import month_start, year_month
 from tierflow.functions.crashes import block
 from tierflow.operators.columns import stamp
 from tierflow.plans.gold import additive_rule, latest_stamp, measures
-from tierflow.session import configure
+from tierflow.runtime.session import configure
 from tierflow.storage.tracked import Commit, TableShape, TrackedTable
 
 BLOCK_MONTHS = TableShape(

@@ -20,9 +20,10 @@ from tierflow.functions.basics import column
 from tierflow.functions.parsing import parse_int, parse_time
 from tierflow.operators.columns import conform, stamp, stringify, with_absent_as_null
 from tierflow.operators.drift import warn_on_drift
-from tierflow.operators.frames import cached
 from tierflow.operators.incremental import key_bytes, new_records, subtract_rows
-from tierflow.session import configure
+from tierflow.runtime.frames import cached
+from tierflow.runtime.scratch import materialize, materialize_measured
+from tierflow.runtime.session import configure
 from tierflow.sources.archive import each_pull
 from tierflow.sources.http import RetryPolicy, fetch_pages
 from tierflow.sources.pages import body_records
@@ -30,7 +31,6 @@ from tierflow.sources.records import parse_records, with_storable_names
 from tierflow.spec import CRASHES, GROUP_ID, INGEST_DATE, RUN_ID, FeedSpec
 from tierflow.storage.layout import Layout
 from tierflow.storage.rewrite import finish_rewrites
-from tierflow.storage.scratch import materialize, materialize_measured
 from tierflow.storage.stores import Folder
 from tierflow.times import now, utc
 
@@ -110,7 +110,8 @@ def land(
         new_rows = _resume(batch, bronze, stored, ingested_at, spec.key)
     else:
         new_rows = bronze.append(new_records(batch, stored, spec.key, size_of_keys))
-    log.info("%s had %d rows; landed %d of %d", bronze.target, existing_rows, new_rows, incoming_rows)
+    counts = (existing_rows, new_rows, incoming_rows)
+    log.info("%s had %d rows; landed %d of %d", bronze.target, *counts)
     return LoadReport(ingested_at, existing_rows, incoming_rows, new_rows, null_id_rows)
 
 

@@ -17,7 +17,7 @@ from tierflow.functions.keys import hash_key
 from tierflow.operators.changes import Combine, add, add_known, take_incoming
 from tierflow.operators.incremental import for_run
 from tierflow.plans.silver import open_silver
-from tierflow.session import configure
+from tierflow.runtime.session import configure
 from tierflow.spec import CRASHES, INGEST_DATE, RUN_ID, FeedSpec
 from tierflow.storage.layout import Layout
 from tierflow.storage.runs import RunTable
@@ -53,7 +53,7 @@ def gold_shape(spec: FeedSpec = CRASHES) -> TableShape:
 
 
 def measures(spec: FeedSpec = CRASHES) -> list[Column]:
-    """Aggregates over typed rows: their number, and each sum, which is null if no value is known."""
+    """Aggregates over typed rows: their number, and each sum, null if no value is known."""
     sums = {name: F.sum(field) for name, field in spec.sums.items()}
     return named({spec.count: F.count("*"), **sums})
 

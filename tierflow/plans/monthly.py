@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.basics import total
 from tierflow.functions.calendar import month_start
 from tierflow.operators.changes import add, change_sign
-from tierflow.session import configure
+from tierflow.runtime.session import configure
 from tierflow.storage.tracked import Commit, TableShape, TrackedTable
 
 MEASURES = ("gold_rows", "crash_records", "fatalities", "injuries", "unknown_injury_rows")

@@ -9,7 +9,6 @@ from tierflow.cli import Request, run_task
 from tierflow.functions.basics import named, or_zero, total
 from tierflow.operators.changes import CHANGE_TYPE, INSERT, change_counts, change_sign
 from tierflow.operators.columns import conform, lead_with, stamp
-from tierflow.operators.frames import distinct_times, report_frame
 from tierflow.operators.incremental import high_water_mark, new_records, subtract_rows
 from tierflow.operators.joins import lookup
 from tierflow.plans.blocks import add_run_to_blocks, open_block_summary
@@ -25,13 +24,14 @@ from tierflow.plans.replay import (
     restore_bronze,
 )
 from tierflow.plans.silver import SILVER_KEYS, curate, typed
+from tierflow.runtime.frames import distinct_times, report_frame
+from tierflow.runtime.scratch import Workspace, materialize
 from tierflow.sources.archive import CUTOVER, TWO_RUNS, Archive, each_pull, records_of
 from tierflow.sources.pages import page_outcomes
 from tierflow.spec import CRASHES, INGEST_DATE, INJURY_FIELDS, RECORD_ID, REGION, RUN_ID
 from tierflow.storage.catalog import register_folder
 from tierflow.storage.clustered import read_with_file_numbers, write_clustered
 from tierflow.storage.layout import Layout
-from tierflow.storage.scratch import Workspace, materialize
 from tierflow.storage.stores import Table
 from tierflow.storage.tracked import COMMIT_ID
 from tierflow.times import MICROSECOND, now, utc
@@ -188,7 +188,8 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         size = open_gold(spark, gold).read().agg(F.count("*"), total(CRASHES.count)).first()
         endings.append((curated, size))
 
-    applied_by = {commit.commit_id: commit.applied_by for commit in open_gold(spark, gold).history()}
+    commits = open_gold(spark, gold).history()
+    applied_by = {commit.commit_id: commit.applied_by for commit in commits}
     return report_frame(
         spark,
         [(run.run_id, run.kept_rows, applied_by.get(run.run_id), *size) for run, size in endings],

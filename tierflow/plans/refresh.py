@@ -43,7 +43,7 @@ def refresh(
     Earlier runs that were curated but never presented are found by comparing the ledgers of the
     two tables, and are applied first, in their order.
     """
-    require(bronze_path=bronze_path, silver_table=silver_table, gold_table=gold_table, run_id=run_id)
+    require(bronze_path=bronze_path, silver_table=silver_table, gold_table=gold_table)
     curated = curate(spark, bronze_path, silver_table, run_id, spec, until=until, strict=strict)
 
     silver, gold = open_silver(spark, silver_table), open_gold(spark, gold_table, spec)

@@ -10,10 +10,10 @@ from tierflow.plans.bronze import open_bronze
 from tierflow.plans.gold import GoldTable, open_gold
 from tierflow.plans.refresh import refresh
 from tierflow.plans.silver import curate, open_silver, typed
+from tierflow.runtime.scratch import Workspace
 from tierflow.sources.archive import Archive
 from tierflow.sources.schedule import Schedule
 from tierflow.storage.runs import RunTable
-from tierflow.storage.scratch import Workspace
 from tierflow.storage.stores import Folder
 from tierflow.storage.tracked import Commit
 

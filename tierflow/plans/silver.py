@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.errors import UnreadableValue, require
-from tierflow.functions.basics import column
+from tierflow.functions.basics import any_of, column
 from tierflow.functions.json_text import parse_point
 from tierflow.functions.keys import hash_key
 from tierflow.functions.parsing import parse_int, parse_number, parse_time
@@ -22,7 +23,7 @@ from tierflow.operators.columns import (
 )
 from tierflow.operators.incremental import after_mark
 from tierflow.plans.bronze import open_bronze
-from tierflow.session import configure
+from tierflow.runtime.session import configure
 from tierflow.spec import CRASHES, GROUP_ID, INGEST_DATE, RUN_ID, FeedSpec
 from tierflow.storage.runs import RunReport, RunTable
 from tierflow.times import utc
@@ -64,27 +65,38 @@ def append_run(
     return silver.add_run(run_id, keyed, convert=lambda rows: _with_values(rows, spec))
 
 
+def is_unreadable(spec: FeedSpec = CRASHES) -> Column:
+    """Whether a raw row has a time or number that is there but doesn't parse."""
+    return any_of(fails for _, _, fails in _parse_checks(spec))
+
+
 def unreadable_values(spec: FeedSpec = CRASHES) -> Column:
-    """A raw row's values that are there but don't parse: `column_name`, `raw_value`, `expected`."""
-    checks = [
-        *((name, parse_time, "timestamp") for name in spec.times),
-        *((name, parse_int, "int") for name in spec.integers),
-        *((name, parse_number, "double") for name in spec.numbers),
-    ]
+    """The values that make a raw row unreadable: `column_name`, `raw_value` and `expected`."""
     findings = (
         F.when(
-            column(name).isNotNull() & parse(name).isNull(),
+            fails,
             F.struct(
                 F.lit(name).alias("column_name"),
                 column(name).alias("raw_value"),
                 F.lit(expected).alias("expected"),
             ),
         )
-        for name, parse, expected in checks
+        for name, expected, fails in _parse_checks(spec)
     )
     return F.array_compact(F.array(*findings))
 
 
+def _parse_checks(spec: FeedSpec) -> Iterator[tuple[str, str, Column]]:
+    """Each typed field, with its type and the test for text that isn't of that type."""
+    for names, parse, expected in (
+        (spec.times, parse_time, "timestamp"),
+        (spec.integers, parse_int, "int"),
+        (spec.numbers, parse_number, "double"),
+    ):
+        for name in names:
+            yield name, expected, column(name).isNotNull() & parse(name).isNull()
+
+
 def curate(
     spark: SparkSession,
     source_path: str,
@@ -119,9 +131,13 @@ def curate_rows(
         return report
     mark = silver.mark()
     landed = with_absent_as_null(after_mark(raw, mark), spec.fields)
-    if strict and (bad := landed.select(F.inline(unreadable_values(spec))).first()):
-        raise UnreadableValue(f"{bad.column_name} is {bad.raw_value!r}, which is no {bad.expected}")
-
+    if strict:
+        _refuse_unreadable(landed, spec)
     report = append_run(landed, silver, run_id, spec)
     log.info("Run %s kept %d rows stamped after %s", run_id, report.kept_rows, mark)
     return report
+
+
+def _refuse_unreadable(raw: DataFrame, spec: FeedSpec) -> None:
+    if bad := raw.where(is_unreadable(spec)).select(F.inline(unreadable_values(spec))).first():
+        raise UnreadableValue(f"{bad.column_name} is {bad.raw_value!r}, which is no {bad.expected}")

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.keys import hash_key
 from tierflow.operators.columns import lead_with, parse_numbers, split_times, stamp, stringify
-from tierflow.operators.frames import report_frame
 from tierflow.operators.incremental import after_mark, high_water_mark
 from tierflow.plans.bronze import land, landing_form, open_bronze
 from tierflow.plans.gold import open_gold
 from tierflow.plans.refresh import refresh
 from tierflow.plans.replay import replay_curation, restore_bronze
 from tierflow.plans.silver import SILVER_KEYS, typed
+from tierflow.runtime.frames import report_frame
+from tierflow.runtime.scratch import Workspace
 from tierflow.sources.archive import CUTOVER, TWO_RUNS, Archive, each_pull, records_of
 from tierflow.sources.pages import explode_records
 from tierflow.sources.records import COMPUTED_PREFIX, parse_records, with_storable_names
 from tierflow.spec import CRASHES, GROUP_ID, INGEST_DATE, RECORD_ID, REGION, RUN_ID
-from tierflow.storage.scratch import Workspace
 
 
 def scan_if_exists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def run_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_or_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold kept in plain folders over two runs that skip unknown sums: a full recompute's totals."""
+    """Gold in plain folders after two runs that skip unknown sums: a full recompute's totals."""
     bronze, workspace = Archive(spark, data_dir).path("crash_bronze"), Workspace(spark)
     silver, gold = workspace.folder("silver"), workspace.folder("gold")
     for run in TWO_RUNS:

@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 from tierflow.functions.basics import or_zero
 from tierflow.functions.json_text import VALUE_KINDS, field_kinds
 from tierflow.operators.drift import column_types
-from tierflow.operators.frames import collect_bounded
+from tierflow.runtime.frames import collect_bounded
+from tierflow.runtime.scratch import materialize, materialize_measured
 from tierflow.sources.pages import explode_records
 from tierflow.sources.records import COMPUTED_PREFIX
-from tierflow.storage.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import column, or_zero, total
-from tierflow.operators.frames import report_frame
 from tierflow.operators.joins import lookup
+from tierflow.runtime.frames import report_frame
+from tierflow.runtime.scratch import materialize
 from tierflow.sources.schedule import Schedule
 from tierflow.spec import INGEST_DATE, RUN_ID
-from tierflow.storage.scratch import materialize
 
 CATEGORY_COLUMNS = (
     "report_type",
@@ -57,7 +57,7 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
 
 
 def column_arrivals(table: DataFrame, schedule: Schedule) -> DataFrame:
-    """Per column of a table that widened run by run: the first and last run to fill it, and gaps."""
+    """Per column of a table that widened run by run: the first and last run to fill it; gaps."""
     names = [name for name in table.columns if name != RUN_ID]
     per_run = table.groupBy(RUN_ID).agg(
         F.count("*").alias("_rows"), *(F.count(column(name)).alias(name) for name in names)

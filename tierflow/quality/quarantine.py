@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tierflow.errors import RowCountMismatch
 from tierflow.operators.columns import stamp, with_absent_as_null
-from tierflow.plans.silver import append_run, unreadable_values
-from tierflow.session import configure
+from tierflow.plans.silver import append_run, is_unreadable, unreadable_values
+from tierflow.runtime.session import configure
 from tierflow.spec import CRASHES, RUN_ID, FeedSpec
 from tierflow.storage.layout import Layout
 from tierflow.storage.runs import RunTable
@@ -34,12 +34,10 @@ def curate_readable(
     A row with a time or number that doesn't parse is quarantined unchanged, with all such values
     listed in `reasons`. Starting the run again doubles nothing.
     """
-    rows = with_absent_as_null(raw, spec.fields)
-    reasons = unreadable_values(spec)
-    is_readable = F.size(reasons) == 0
-    failing = stamp(rows.where(~is_readable).withColumn(REASONS, reasons), run_id=run_id)
+    rows, fails = with_absent_as_null(raw, spec.fields), is_unreadable(spec)
+    failing = stamp(rows.where(fails).withColumn(REASONS, unreadable_values(spec)), run_id=run_id)
     set_aside = quarantine.replace([(run_id,)], failing)["rows"]
-    curated = append_run(rows.where(is_readable), silver, run_id, spec).kept_rows
+    curated = append_run(rows.where(~fails), silver, run_id, spec).kept_rows
     if curated + set_aside != (expected := raw.count()):
         raise RowCountMismatch(f"{curated:,} curated and {set_aside:,} set aside, of {expected:,}")
     log.info("Run %s curated %d rows and quarantined %d", run_id, curated, set_aside)

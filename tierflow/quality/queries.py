@@ -11,9 +11,9 @@ from tierflow.quality.profiles import drift_by_load, profile_text_columns
 from tierflow.quality.quarantine import REASONS, curate_readable, open_quarantine
 from tierflow.quality.rules import check_locations, key_conflicts, score_loads
 from tierflow.quality.sampling import draw_sample
+from tierflow.runtime.scratch import Workspace
 from tierflow.sources.archive import Archive
 from tierflow.spec import CRASHES, INGEST_DATE, RECORD_ID
-from tierflow.storage.scratch import Workspace
 
 IDS_PER_STRATUM = 20
 

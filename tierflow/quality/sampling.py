@@ -12,7 +12,7 @@ from tierflow.operators.joins import lookup
 
 
 def draw_sample(rows: DataFrame, key: str, strata: Sequence[str], size: int) -> DataFrame:
-    """From each stratum, the `size` keys with the least SHA-1, with the weight that each stands for.
+    """From each stratum, the `size` keys with the least SHA-1, and the weight that each has.
 
     Hash order makes the draw independent of row order and of repeats. Spark applies the limit
     within every task before the shuffle, so a hot stratum sends only `size` rows per task.

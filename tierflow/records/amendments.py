@@ -13,7 +13,7 @@ from tierflow.operators.changes import add
 from tierflow.operators.incremental import narrow_to_batch
 from tierflow.operators.joins import lookup
 from tierflow.plans.silver import typed
-from tierflow.session import configure
+from tierflow.runtime.session import configure
 from tierflow.spec import CRASHES, INJURY_FIELDS, RECORD_ID
 from tierflow.storage.tracked import Commit, TableShape, TrackedTable
 

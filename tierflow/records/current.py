@@ -12,10 +12,10 @@ from tierflow.operators.incremental import narrow_to_batch
 from tierflow.operators.joins import lookup
 from tierflow.plans.bronze import bronze_layout, landing_form
 from tierflow.records.amendments import latest_deliveries
-from tierflow.session import configure
+from tierflow.runtime.scratch import materialize
+from tierflow.runtime.session import configure
 from tierflow.spec import INGEST_DATE, RECORD_ID
 from tierflow.storage.layout import Layout
-from tierflow.storage.scratch import materialize
 from tierflow.storage.stores import companion, open_store
 from tierflow.times import utc
 

@@ -11,7 +11,7 @@ from tierflow.functions.basics import any_of, or_zero
 from tierflow.functions.calendar import year_month
 from tierflow.operators.incremental import narrow_to_batch
 from tierflow.records.amendments import latest_deliveries
-from tierflow.session import configure
+from tierflow.runtime.session import configure
 from tierflow.spec import RECORD_ID
 from tierflow.storage.tracked import Commit, TableShape, TrackedTable
 from tierflow.times import utc

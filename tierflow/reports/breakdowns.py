@@ -11,8 +11,8 @@ from tierflow.operators.joins import lookup
 from tierflow.operators.ranking import exact_percentiles
 from tierflow.plans.gold import measures
 from tierflow.plans.silver import typed
+from tierflow.runtime.scratch import materialize
 from tierflow.spec import CRASHES, INJURY_GRADES
-from tierflow.storage.scratch import materialize
 from tierflow.times import MILLIS_PER_MINUTE
 
 SEVERITIES = ("fatal", "severe", "slight", "unhurt", "unknown")
@@ -40,7 +40,7 @@ def subtotals(landed: DataFrame) -> DataFrame:
 
 
 def by_hour_of_week(landed: DataFrame) -> DataFrame:
-    """For each of the 168 hours of the week, its share of records and how often they hurt anyone."""
+    """For each of the week's 168 hours, its share of records and how often they hurt anyone."""
     time, hurt = F.col("time"), F.col("hurt")
     counts = (
         landed.select(crash_time().alias("time"), people_hurt().alias("hurt"))

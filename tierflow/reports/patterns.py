@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tierflow.functions.basics import named, total
 from tierflow.functions.crashes import people_hurt
 from tierflow.functions.parsing import normalized
-from tierflow.operators.frames import collect_bounded
-from tierflow.storage.scratch import materialize_measured
+from tierflow.runtime.frames import collect_bounded
+from tierflow.runtime.scratch import materialize_measured
 
 CONDITIONS = (
     "collision_kind",
@@ -55,6 +55,7 @@ def frequent_conditions(
         return F.when(F.col(name).isin(values), F.concat(F.lit(f"{name}="), name)).alias(name)
 
     chosen = F.array_compact(F.array(*conditions))
+    injury_rate = F.col("injury_records") / F.col("crash_records")
     usual_rate = F.try_divide(F.lit(overall["injured"]), F.lit(overall["records"]))
     return (
         combinations.groupBy(*map(frequent_item, conditions))
@@ -67,6 +68,6 @@ def frequent_conditions(
             "items",
             "crash_records",
             "injury_records",
-            F.try_divide(F.col("injury_records") / F.col("crash_records"), usual_rate).alias("lift"),
+            F.try_divide(injury_rate, usual_rate).alias("lift"),
         )
     )

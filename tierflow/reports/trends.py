@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tierflow.functions.basics import or_zero, total
 from tierflow.functions.calendar import month_number, month_start
 from tierflow.functions.crashes import crash_day, people_hurt, region
+from tierflow.runtime.scratch import materialize_measured
 from tierflow.spec import INGEST_DATE
-from tierflow.storage.scratch import materialize_measured
 
 BASELINE_WEEKS = 8
 SPIKE_SCORE = 3
@@ -74,7 +74,8 @@ def find_spikes(landed: DataFrame) -> DataFrame:
         first_day=F.min(day),
     )
     weeks_before = Window.partitionBy(F.dayofweek("crash_date")).orderBy(day)
-    earlier = F.collect_list("crash_records").over(weeks_before.rangeBetween(-7 * BASELINE_WEEKS, -7))
+    baseline_weeks = weeks_before.rangeBetween(-7 * BASELINE_WEEKS, -7)
+    earlier = F.collect_list("crash_records").over(baseline_weeks)
 
     # In descending order, the days without rows are the zeros beyond the end of the list.
     descending = F.sort_array("earlier", asc=False)

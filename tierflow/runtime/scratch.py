@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tierflow.errors import MissingArgument
 from tierflow.functions.basics import sql_literal
-from tierflow.operators.frames import observed
-from tierflow.storage.files import OwnDirectory
+from tierflow.runtime.files import OwnDirectory
+from tierflow.runtime.frames import observed
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

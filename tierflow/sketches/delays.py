@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.crashes import crash_time, region
-from tierflow.operators.frames import report_frame
+from tierflow.runtime.frames import report_frame
 from tierflow.spec import INGEST_DATE
 
 PERCENTS = (50, 90, 99)

@@ -1,4 +1,4 @@
-"""Distinct records and addresses at any level, from one HyperLogLog sketch per load and partition."""
+"""Distinct records and addresses at any level, from a HyperLogLog sketch per load and partition."""
 
 from __future__ import annotations
 

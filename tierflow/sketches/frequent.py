@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.crashes import block, has_address, street
-from tierflow.operators.frames import report_frame
+from tierflow.runtime.frames import report_frame
 
 # A sketch that tracks m items is off by less than 3.5 N / m, so with 20 per share of N it errs by
 # under a fifth of that share.
@@ -40,9 +40,12 @@ def frequent_blocks(landed: DataFrame, one_in: int = 1000) -> DataFrame:
         .agg(*merged)
     )
     parts = F.split("item", " ", 2)
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")
+    # Halfway between the share that must be reported and the share that must not.
+    threshold = F.col("total_records") * 0.75 / one_in
     return (
-        overall.select("total_records", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
-        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("total_records") * 0.75 / one_in))
+        overall.select("total_records", F.inline(leaders))
+        .where(F.col("item").isNotNull() & (F.col("count") >= threshold))
         .select(
             parts[1].alias("street"),
             parts[0].cast("int").alias("block"),

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import all_of, column
-from tierflow.operators.frames import collect_bounded
 from tierflow.operators.joins import lookup
-from tierflow.session import configure
+from tierflow.runtime.frames import collect_bounded
+from tierflow.runtime.session import configure
 from tierflow.storage.layout import Layout
 from tierflow.storage.rewrite import finish_rewrites, rewrite_partitions
 from tierflow.storage.stores import open_store
@@ -52,7 +52,7 @@ class KeyFilter:
             self.store.replace([(level,)], _merged(_blocks(hashes, level), level), shuffle=False)
 
     def screen(self, rows: DataFrame, key: str, verdict: str = "maybe_known") -> DataFrame:
-        """Add a column that is true for every key that was added, and false for nearly all others."""
+        """Add a column that is true for every key that was added, and for hardly any other."""
         screened = rows.withColumns({verdict: F.lit(False), "_hash": F.xxhash64(column(key))})
         for (level,) in self.store.layout.partitions_of(self.store.read()):
             has_bits = all_of(
@@ -69,10 +69,11 @@ class KeyFilter:
         return self.store.read().where(F.col("level") == level).drop("level")
 
     def _keys_per_level(self) -> dict[int, float]:
-        """Estimate how many different keys each filter holds from the share of its bits that are set."""
+        """Estimate how many different keys each filter holds, from the share of set bits."""
         set_bits = F.sum(sum(F.bit_count(word) for word in WORDS))
         held = {}
-        for level, used in collect_bounded(self.store.read().groupBy("level").agg(set_bits), "levels"):
+        levels = self.store.read().groupBy("level").agg(set_bits)
+        for level, used in collect_bounded(levels, "levels"):
             size = BITS_PER_BLOCK * 2**level
             held[level] = -size / BITS_PER_KEY * math.log1p(-used / size)
         return held

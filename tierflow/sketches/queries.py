@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierflow.runtime.scratch import Workspace
 from tierflow.sketches.delays import landing_delays
 from tierflow.sketches.distinct import estimate_distinct, summarize_loads
 from tierflow.sketches.frequent import frequent_blocks
 from tierflow.sketches.key_filter import KeyFilter
 from tierflow.sources.archive import Archive
 from tierflow.spec import RECORD_ID
-from tierflow.storage.scratch import Workspace
 from tierflow.storage.stores import Table
 
 

@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.operators.frames import distinct_times
-from tierflow.session import configure
+from tierflow.runtime.frames import distinct_times
+from tierflow.runtime.session import configure
 from tierflow.sources.schedule import Schedule
 from tierflow.storage.stores import Folder
 from tierflow.times import utc

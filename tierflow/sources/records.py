@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tierflow.functions.basics import quoted
-from tierflow.operators.frames import collect_bounded
+from tierflow.runtime.frames import collect_bounded
 
 # The feed puts this before the names of the fields that it computes itself.
 COMPUTED_PREFIX = ":@"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import ColumnOrName, column, sql_literal
-from tierflow.operators.frames import collect_bounded, report_frame
+from tierflow.runtime.frames import collect_bounded, report_frame
 from tierflow.spec import INGEST_DATE, RUN_ID
 from tierflow.times import MICROSECOND, from_micros, to_micros, utc
 
@@ -34,7 +34,8 @@ class Schedule:
     def from_table(cls, job_runs: DataFrame) -> Schedule:
         """The runs of a table with `run_id`, `started_at` and `present_state`."""
         presented = F.col("present_state").eqNullSafe("SUCCESS")
-        rows = collect_bounded(job_runs.select(F.unix_micros("started_at"), RUN_ID, presented), "runs")
+        runs = job_runs.select(F.unix_micros("started_at"), RUN_ID, presented)
+        rows = collect_bounded(runs, "runs")
         return cls([Run(run_id, from_micros(start), ok) for start, run_id, ok in sorted(rows)])
 
     @classmethod

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.clustering import cut_into_ranges
-from tierflow.operators.frames import collect_bounded, report_frame
+from tierflow.runtime.frames import collect_bounded, report_frame
 from tierflow.storage.stores import Store
 
 FILE = "file"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.basics import all_of, any_of
 from tierflow.operators.clustering import spread_by_range
-from tierflow.operators.frames import collect_bounded
+from tierflow.runtime.frames import collect_bounded
 
 # The values of the partition columns. Null is a value like any other.
 Partition = tuple[int | str | None, ...]

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from typing import Any
 from urllib.parse import quote, unquote
 
-from tierflow.storage.files import Directory
+from tierflow.runtime.files import Directory
 from tierflow.storage.stores import Store
 
 BEGUN, DONE, ABANDONED = "begun", "done", "abandoned"

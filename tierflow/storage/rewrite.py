@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tierflow.errors import RowCountMismatch
-from tierflow.storage.files import OwnDirectory
+from tierflow.runtime.files import OwnDirectory
 from tierflow.storage.layout import Partition
 from tierflow.storage.ledger import Ledger, Step
 from tierflow.storage.stores import Store

@@ -23,9 +23,9 @@ from tierflow.errors import SchemaError
 from tierflow.functions.basics import column, quoted, sql_literal
 from tierflow.operators.columns import conform, require_columns
 from tierflow.operators.drift import column_types, compare_schemas
-from tierflow.operators.frames import empty_frame, observed
-from tierflow.session import overridden
-from tierflow.storage.files import Directory
+from tierflow.runtime.files import Directory
+from tierflow.runtime.frames import empty_frame, observed
+from tierflow.runtime.session import overridden
 from tierflow.storage.layout import Layout, Partition
 
 OVERWRITE_MODE = "partitionOverwriteMode"

@@ -29,7 +29,7 @@ from tierflow.operators.changes import (
     replay_changes,
     take_incoming,
 )
-from tierflow.operators.frames import cached, collect_bounded
+from tierflow.runtime.frames import cached, collect_bounded
 from tierflow.storage.layout import Layout
 from tierflow.storage.ledger import Ledger, Step
 from tierflow.storage.rewrite import finish_rewrites

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tierflow.functions.crashes import crash_time, people_hurt
 from tierflow.functions.keys import is_identified
-from tierflow.operators.frames import collect_bounded, report_frame
 from tierflow.operators.joins import lookup
+from tierflow.runtime.frames import collect_bounded, report_frame
 from tierflow.spec import RECORD_ID
 from tierflow.streaming.sinks import BATCH_NO, open_batch_log, write_batch
 from tierflow.times import from_micros
@@ -38,7 +38,7 @@ ON_TIME, LATE, LEFT_OUT = "on_time", "late", "left_out"
 def record_state_job(deliveries: DataFrame, table: str) -> DataStreamWriter:
     """Publish, after each batch, the state of the records that it touched. Use `STATE_ON_DISK`.
 
-    A record's first and latest delivery are a minimum and a maximum, so arrival order is irrelevant.
+    A record's first and latest delivery are a minimum and a maximum, so they may come in any order.
     """
     edition = F.struct("pulled_at", "delivery_id", "report_type", people_hurt().alias("injuries"))
     first, latest = F.col("first"), F.col("latest")
@@ -73,7 +73,8 @@ def record_states(spark: SparkSession, table: str) -> DataFrame:
     """Each record as `record_state_job` last published it."""
     published = open_batch_log(spark, table, RECORD_STATE).read()
     state = F.struct(*published.drop(BATCH_NO).columns)
-    return published.groupBy(RECORD_ID).agg(F.max_by(state, BATCH_NO).alias("last")).select("last.*")
+    last = published.groupBy(RECORD_ID).agg(F.max_by(state, BATCH_NO).alias("state"))
+    return last.select("state.*")
 
 
 def lateness_job(
@@ -126,7 +127,8 @@ def _with_verdicts(batch: DataFrame, earlier_counts: DataFrame, limit: timedelta
         for (pulled_at, _), latest in zip(pulls[1:], latest_so_far)
     ]
     cutoffs = report_frame(batch.sparkSession, cutoffs, "pulled_at timestamp, cutoff timestamp")
-    verdict = F.when(event.isNull(), LEFT_OUT).when(event < F.col("cutoff"), LATE).otherwise(ON_TIME)
+    is_late = event < F.col("cutoff")
+    verdict = F.when(event.isNull(), LEFT_OUT).when(is_late, LATE).otherwise(ON_TIME)
     return lookup(rows, cutoffs, ["pulled_at"]).withColumn("verdict", verdict)
 
 

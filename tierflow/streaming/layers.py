@@ -11,11 +11,11 @@ from tierflow.functions.basics import column
 from tierflow.functions.calendar import calendar_fields
 from tierflow.functions.keys import hash_key
 from tierflow.operators.columns import stamp, with_absent_as_null
-from tierflow.operators.frames import cached
 from tierflow.operators.incremental import new_records
 from tierflow.plans.bronze import landing_form, open_bronze
 from tierflow.plans.gold import ID, gold_shape, latest_stamp, measures
 from tierflow.plans.silver import append_run, open_silver, typed
+from tierflow.runtime.frames import cached
 from tierflow.sources.pages import OK, body_records
 from tierflow.sources.records import discover_fields, parse_records
 from tierflow.spec import CRASHES, INGEST_DATE, FeedSpec
@@ -41,7 +41,8 @@ def ingest_job(
         spark = batch.sparkSession
         with cached(batch.withColumn("records", body_records())) as answers:
             unreadable = answers.where((F.col("status") == OK) & F.col("records").isNull())
-            write_batch(unreadable.drop("records"), open_batch_log(spark, quarantine_table), batch_id)
+            quarantine = open_batch_log(spark, quarantine_table)
+            write_batch(unreadable.drop("records"), quarantine, batch_id)
             _land_first_records(answers, open_bronze(spark, bronze_path, spec), spec)
 
     return responses.writeStream.foreachBatch(land_batch)

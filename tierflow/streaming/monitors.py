@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -38,7 +38,7 @@ def region_windows_job(landed: DataFrame, table: str, name: str = "stream") -> D
         merge_batch(windows, table, REGION_WINDOWS, batch_name(name, batch_id))
 
     windows = (
-        landed.select(region().alias("region"), crash_time().alias("at"), people_hurt().alias("hurt"))
+        _timed(landed, region().alias("region"))
         .groupBy("region", F.window("at", "24 hours", "6 hours"))
         .agg(F.count("*").alias("crash_records"), total("hurt").alias("injuries"))
         .withColumn("window_start", F.col("window.start"))
@@ -52,11 +52,12 @@ def street_slots_job(landed: DataFrame, table: str, name: str = "stream") -> Dat
     The rows of one slot always share an episode, and slots merge by plain addition. A session
     window would instead gather a whole street in one task, and could never let go of its state.
     """
-    combine = {"first_time": F.least, "last_time": F.greatest, "crash_records": add, "injuries": add}
+    ends = {"first_time": F.least, "last_time": F.greatest}
+    combine = {**ends, "crash_records": add, "injuries": add}
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         slots = (
-            batch.select(street().alias("street"), crash_time().alias("at"), people_hurt().alias("hurt"))
+            _timed(batch, street().alias("street"))
             .dropna(subset=["street", "at"])
             .groupBy("street", F.floor(F.unix_millis("at") / EPISODE_GAP_MILLIS).alias("slot"))
             .agg(
@@ -92,3 +93,7 @@ def street_episodes(slots: DataFrame) -> DataFrame:
         .where(F.col("crash_records") > 1)
         .drop("episode")
     )
+
+
+def _timed(landed: DataFrame, place: Column) -> DataFrame:
+    return landed.select(place, crash_time().alias("at"), people_hurt().alias("hurt"))

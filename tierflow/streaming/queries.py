@@ -5,16 +5,18 @@ Every job is stopped after each wave and resumed from its checkpoint for the nex
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.operators.frames import distinct_times
 from tierflow.plans.bronze import open_bronze
 from tierflow.plans.gold import open_gold
 from tierflow.plans.silver import open_silver
+from tierflow.runtime.frames import distinct_times
+from tierflow.runtime.scratch import Workspace
 from tierflow.sources.archive import Archive, each_pull
 from tierflow.spec import CRASHES, INGEST_DATE, RECORD_ID, REGION, RUN_ID
-from tierflow.storage.scratch import Workspace
 from tierflow.storage.tracked import TrackedTable
 from tierflow.streaming import deliveries, layers, monitors
 from tierflow.streaming.running import replay
@@ -82,7 +84,8 @@ def stream_record_state(spark: SparkSession, data_dir: str) -> DataFrame:
     sent, table = Archive(spark, data_dir).deliveries(), Workspace(spark).table("record_states")
     pulls = distinct_times(sent, "pulled_at")
     waves = (sent.where(F.col("pulled_at").isin(pulls[at::3])).select(*needed) for at in (1, 2, 0))
-    replay(waves, lambda stream: deliveries.record_state_job(stream, table), deliveries.STATE_ON_DISK)
+    job = partial(deliveries.record_state_job, table=table)
+    replay(waves, job, deliveries.STATE_ON_DISK)
     return deliveries.record_states(spark, table)
 
 

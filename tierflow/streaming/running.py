@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tierflow.session import configure, overridden
-from tierflow.storage.scratch import Workspace
+from tierflow.runtime.scratch import Workspace
+from tierflow.runtime.session import configure, overridden
 
 Job = Callable[[DataFrame], DataStreamWriter]
 
