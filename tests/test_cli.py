@@ -1,34 +1,138 @@
-"""The command line."""
+"""The command line, and the tasks behind it."""
 
 from __future__ import annotations
 
+import json
+from datetime import date
+
 import pytest
 
-from tests.builders import FIRST_BATCH, SECOND_BATCH, answers, bag, day
-from tierflow.cli import main
+from tests.builders import FIRST_BATCH, SECOND_BATCH, answers, bag, data_files, day
+from tests.comparing import assert_matches_sql
+from tierflow.cli import build_parser, main
+from tierflow.equivalent_sql import equivalent_sql
 from tierflow.plans.gold import open_gold
+from tierflow.plans.replay import restore_bronze
+from tierflow.quality import queries as quality
+from tierflow.records import queries as records
+from tierflow.reports import queries as reports
+from tierflow.sources.archive import Archive
+from tierflow.streaming import queries as streaming
+from tierflow.tasks.registry import JOBS
+from tierflow.times import now
+
+
+def run(name: str, source: str, target: str, *flags: str, **options: object) -> None:
+    """Run a task such as "load ingest", which must succeed."""
+    job, task = name.split()
+    given = {"job": job, "task": task, "source_path": source, "target_path": target, **options}
+    assert main([*(f"--{key}={value}" for key, value in given.items()), *flags]) == 0
 
 
-def run(job, task, source, target, *more):
-    places = ["--source_path", source, "--target_path", target]
-    return main(["--job", job, "--task", task, *places, "--log_level", "warning", *more])
+@pytest.fixture
+def archive(spark, awkward_dir) -> Archive:
+    return Archive(spark, awkward_dir)
 
 
-def test_from_recorded_pages_to_gold(spark, workspace):
+def test_from_recorded_pages_to_gold_and_beyond(spark, workspace):
     feed, bronze = workspace.folder("feed"), workspace.folder("bronze")
     external, silver, gold = map(workspace.table, ("bronze", "silver", "gold"))
     pulls = answers(spark, FIRST_BATCH).union(answers(spark, SECOND_BATCH, pulled_at=day(2)))
     pulls.write.parquet(feed)
 
-    assert run("load", "ingest", feed, bronze, "--flag_of_the_scheduler") == 0
-    assert run("load", "register", bronze, external) == 0
-    assert run("refresh", "curate", bronze, silver, "--run_id", "1", "--until", "2024-04-01") == 0
-    both_tasks = ("--silver_table", silver, "--run_id", "2", "--skip_nulls")
-    assert run("refresh", "all", bronze, gold, *both_tasks) == 0
-    assert run("tidy", "recluster", silver, gold) == 0
+    def result_of(name, source, **options):
+        target = workspace.table(name.replace(" ", "_"))
+        run(name, source, target, run_id=1, **options)
+        return spark.table(target)
 
+    run("load ingest", feed, bronze, "--flag_of_the_scheduler", key_index=workspace.table("keys"))
+    run("load register", bronze, external, log_level="warning")
+    run("refresh curate", bronze, silver, run_id=1, until="2024-04-01", log_level=20)
+    before_gold = now()
+    run("refresh all", bronze, gold, "--skip_nulls", silver_table=silver, run_id=2)
+    run("tidy recluster", silver, gold)
+
+    injuries = {6: 1, 0: 1, 4: 1, 1: 1}
     assert spark.table(external).count() == 7
-    assert bag(open_gold(spark, gold).read(), "injuries") == {6: 1, 0: 1, 4: 1, 1: 1}
+    assert bag(open_gold(spark, gold).read(), "injuries") == injuries
+    assert bag(result_of("export snapshot", gold, as_of=now()), "injuries") == injuries
+    assert bag(result_of("export changes", gold, as_of=before_gold), "change_type") == {"insert": 4}
+    assert bag(result_of("refresh monthly", gold), "crash_records") == {4: 1, 2: 1, 1: 1}
+    assert bag(result_of("refresh blocks", silver), "crash_records") == {3: 1, 1: 1}
+    audit = result_of("check layers", gold, bronze_path=external, silver_table=silver)
+    assert bag(audit, "gold_records", "never_presented") == {(6, 0): 1, (1, 0): 1}
+
+
+def test_another_feed_needs_only_a_spec(spark, workspace, tmp_path):
+    roles = {
+        "key": "trip",
+        "event_time": "started",
+        "year": "year",
+        "month": "month",
+        "weekday": "weekday",
+        "times": {"started": "started_at"},
+        "integers": ["weekday", "riders"],
+        "numbers": [],
+        "points": [],
+        "categories": ["line"],
+        "count": "trips",
+        "sums": {"passengers": "riders"},
+    }
+    spec = tmp_path / "trips.json"
+    spec.write_text(json.dumps(roles))
+    feed, bronze, silver, gold = map(workspace.folder, ("feed", "bronze", "silver", "gold"))
+    trip = {"started": "2024-03-05T08:00:00.000", "month": 3, "line": "A"}
+    answers(spark, [trip | {"trip": n, "riders": n} for n in (2, 3)]).write.parquet(feed)
+
+    run("load ingest", feed, bronze, spec=spec)
+    run("refresh all", bronze, gold, silver_table=silver, run_id=1, spec=spec)
+    totals = bag(spark.read.parquet(gold), "line", "started", "trips", "passengers")
+    assert totals == {("A", date(2024, 3, 5), 2, 5): 1}
+
+    spec.write_text(json.dumps(roles | {"sums": {"passengers": "line"}}))
+    assert main(["--job=load", "--task=ingest", f"--spec={spec}"]) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "source", "query"),
+    [
+        ("check drift", "feed_responses", quality.schema_drift),
+        ("check amendments", "crash_deliveries", records.amended_fields),
+        ("check corrections", "crash_deliveries", records.gold_corrections),
+        ("report years", "crash_bronze", reports.year_over_year),
+        ("records history", "crash_deliveries", records.record_history),
+    ],
+)
+def test_a_task_stores_what_its_query_returns(spark, awkward_dir, workspace, name, source, query):
+    path, target = Archive(spark, awkward_dir).path, workspace.table("result")
+    others = {"bronze_path": path("crash_bronze"), "outlines_path": path("region_outlines")}
+    for _ in range(2):
+        run(name, path(source), target, run_id="today", **others)
+    stored = spark.table(target).drop("edition", "period")
+    assert_matches_sql(stored, equivalent_sql(query), awkward_dir)
+
+
+def test_earlier_editions_and_sketches_stay(spark, archive, workspace):
+    target = workspace.folder("distinct")
+    run("estimate distinct", archive.path("crash_bronze"), target, run_id="monday")
+    files = data_files(target) | data_files(f"{target}_sketches")
+    run("estimate distinct", archive.path("crash_bronze"), target, run_id="tuesday")
+    assert all(path.exists() for path in files)
+    overall = spark.read.parquet(target).where("level = 'all'")
+    assert bag(overall, "stored_rows") == {archive.bronze().count(): 2}
+
+
+def test_a_stream_follows_the_bronze_folder_across_restarts(spark, archive, awkward_dir, workspace):
+    landed, is_late = archive.bronze(), "year(ingest_date) > 2023"
+    bronze = restore_bronze(landed.where(is_late))
+    slots, episodes = map(workspace.table, ("slots", "episodes"))
+    progress = {"run_id": "s", "checkpoint": workspace.folder("checkpoint"), "files_per_batch": 9}
+    run("stream streets", bronze.target, slots, **progress)
+    bronze.append(landed.where(f"NOT {is_late}"))
+    run("stream streets", bronze.target, slots, **progress)
+    run("report episodes", slots, episodes, run_id="today")
+    statement = equivalent_sql(streaming.stream_street_episodes)
+    assert_matches_sql(spark.table(episodes).drop("edition"), statement, awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -36,6 +140,7 @@ def test_from_recorded_pages_to_gold(spark, workspace):
     [
         ("--task ingest", "Missing required argument: job"),
         ("--job load", "Missing required argument: task"),
+        ("--job unload --task all", "There is no job unload"),
         ("--job load --task present", "has no task present"),
         ("--job refresh --task curate --source_path a/b --target_path c", "run_id"),
         ("--job refresh --task curate --source_path a/b --target_path c --run_id 1", "Nothing is"),
@@ -44,3 +149,13 @@ def test_from_recorded_pages_to_gold(spark, workspace):
 def test_bad_requests_are_refused(spark, caplog, arguments, complaint):
     assert main(arguments.split()) == 1
     assert complaint in caplog.text
+
+
+def test_every_task_has_help_and_names_the_argument_that_it_lacks(spark, caplog):
+    help_text = build_parser().format_help()
+    for job, tasks in JOBS.items():
+        for name, task in tasks.items():
+            caplog.clear()
+            assert main(["--job", job, "--task", name]) == 1
+            assert "Missing required argument" in caplog.text
+            assert task.__doc__ in help_text

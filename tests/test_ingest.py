@@ -11,6 +11,8 @@ from tests.builders import FIRST_BATCH, SECOND_BATCH, answers, bag, data_files,
 from tierflow.operators import incremental
 from tierflow.operators.incremental import new_records, subtract_rows
 from tierflow.plans.bronze import ingest_pull, land, open_bronze
+from tierflow.storage.key_index import KeyIndex
+from tierflow.times import utc
 
 KEY = "crash_record_id"
 
@@ -72,6 +74,25 @@ def test_a_stopped_load_resumes_without_losing_or_doubling_rows(spark, bronze):
     assert bag(bronze.read(), KEY) == {**dict.fromkeys("abcd", 1), None: 2, "x": 3}
 
 
+def test_the_key_index_takes_in_loads_made_without_it_and_mends_itself(spark, bronze, workspace):
+    def land_indexed(keys, stamp):
+        index = KeyIndex(spark, workspace.table("keys"), KEY, buckets=3)
+        return land(frame(spark, list(map(record, keys))), bronze, stamp, index=index).new_rows
+
+    assert land_indexed(["a", None], utc("2024-02-01")) == 2
+    assert land_indexed(["a", "b", "b", None], utc("2024-03-01")) == 3
+    store = KeyIndex(spark, workspace.table("keys"), KEY).store
+    february = data_files(store.location())
+    land(frame(spark, [record("c")]), bronze, day(1))
+    assert land_indexed(["a", "b", "c", "d"], day(2)) == 1
+    store.clear([(202403,)])
+    assert land_indexed(["b", "d", "e"], day(3)) == 1
+
+    assert store.layout.bucket_by == (KEY, 3)
+    assert february and february <= data_files(store.location())
+    assert bag(bronze.read(), KEY) == {**dict.fromkeys("acde", 1), "b": 2, None: 2}
+
+
 def test_a_folder_with_zoneless_stamps_stays_readable_after_a_load(spark, bronze):
     earlier = frame(spark, [record("a", ingest_date=day(1), crash_year="2024")])
     earlier = earlier.withColumn("ingest_date", earlier.ingest_date.cast("timestamp_ntz"))

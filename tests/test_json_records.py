@@ -82,6 +82,10 @@ def test_names_that_clash_are_merged_or_told_apart(spark):
 def test_points(spark):
     expected = {
         '{"coordinates": [1, 2.5, 3], "type": "Point", "fix": 1}': ("Point", [1.0, 2.5, 3.0]),
+        '{"type": "Point", "coordinates": [-38.41299, 44.1]}': ("Point", [-38.41299, 44.1]),
+        '{"type":"Point","coordinates":[1.10000000000000009,-2.0]}': ("Point", [1.1, -2.0]),
+        '{"type": "Point", "coordinates": [01.5, 2.5]}': (None, None),
+        '{"type": "Point", "coordinates": [1.5, 2.5]}]': (None, None),
         '{"coordinates": ["a"], "type": "Point"}': ("Point", None),
         '{"type": "Point", "coordinates": [1, null]}': ("Point", None),
         '{"type": "Point"} x': (None, None),

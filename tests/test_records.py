@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from tests.builders import bag, data_files, day, frame, record
+import pytest
+
+from tests.builders import bag, data_files, day, frame, record, stopping_at
+from tierflow.errors import RunStateError
+from tierflow.operators import incremental
 from tierflow.operators.columns import stamp
 from tierflow.plans.bronze import landing_form
 from tierflow.records.amendments import apply_corrections, corrections, create_corrected_summary
 from tierflow.records.current import CurrentRecords
 from tierflow.records.history import extend_history, open_history
+from tierflow.runtime.scratch import materialize
+from tierflow.storage.ledger import Ledger
 
 
 def pull(spark, number, *records):
@@ -41,6 +47,39 @@ def test_the_latest_delivery_replaces_all_copies_in_whichever_partition(spark, p
     assert bag(current.quarantine.read(), "crash_record_id") == {None: 1, "": 1}
 
 
+@pytest.mark.parametrize("broadcast_limit", [incremental.MAX_BROADCAST_BYTES, 0])
+def test_a_record_that_was_left_in_two_partitions_ends_in_one(
+    spark, workspace, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_BYTES", broadcast_limit)
+    current = CurrentRecords(spark, workspace.folder("current"))
+    current.start_from(landed(spark, record("a", "2023-01-01"), record("b"), record(None)))
+    old_copy = materialize(current.store.read().where("crash_year = 2023"))
+    amended = pull(spark, 1, record("a", hurt=2))
+    current.apply_pull(amended, day(1))
+    current.store.append(old_copy)
+
+    current.apply_pull(amended, day(1))
+    rows = bag(current.store.read(), "crash_record_id", "injuries_total")
+    assert rows == {("a", "2"): 1, ("b", "1"): 1, (None, "1"): 1}
+
+
+def test_current_records_start_from_bronze_exactly_once(spark, place):
+    current, start = CurrentRecords(spark, place("current")), landed(spark, record("a"))
+    with stopping_at(Ledger, "finish"):
+        current.start_from(start)
+    current.start_from(start)
+    assert current.store.read().count() == 1
+    current.apply_pull(pull(spark, 1, record("a", hurt=2)), day(1))
+    current.start_from(start)
+    assert bag(current.store.read(), "injuries_total") == {"2": 1}
+
+    other = CurrentRecords(spark, place("other"))
+    other.apply_pull(pull(spark, 1, record("b")), day(1))
+    with pytest.raises(RunStateError):
+        other.start_from(start)
+
+
 def test_changing_back_is_a_new_version_and_repeating_a_pull_is_none(spark, workspace):
     history = open_history(spark, workspace.table("history"))
     for number, hurt in [(1, 1), (2, None), (3, None), (4, 1), (2, None)]:

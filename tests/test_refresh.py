@@ -18,7 +18,6 @@ from tests.builders import (
     record,
     stopping_at,
 )
-from tierflow.cli import Request, run_task
 from tierflow.errors import MissingArgument, RunStateError, UnreadableValue
 from tierflow.plans.bronze import land, open_bronze
 from tierflow.plans.gold import open_gold, present
@@ -26,6 +25,8 @@ from tierflow.plans.monthly import follow_gold, open_monthly
 from tierflow.plans.refresh import refresh
 from tierflow.plans.silver import curate, open_silver
 from tierflow.storage.ledger import Ledger
+from tierflow.tasks.registry import run_task
+from tierflow.tasks.request import Request
 
 AFTER_TWO_RUNS = {
     date(2024, 3, 5): (3, 1, 6, "r2"),
@@ -220,6 +221,47 @@ def test_a_withdrawn_run_leaves_silver_gold_and_the_monthly_table(spark, two_loa
     }
 
 
+def test_the_rest_of_a_load_that_was_curated_half_written_is_repaired(spark, blank):
+    located = record("a", location='{"type": "Point", "coordinates": [1.5, 2.5]}')
+    batch = [located, record(None), record(None), located, record("b")]
+    blank.land(batch[:2], 1)
+    blank.curate("r1")
+    blank.land(batch, 1)
+
+    repair = Request("repair", "gaps", blank.bronze, blank.silver, run_id="repair")
+    assert [run_task(spark, repair), run_task(spark, repair)] == [3, 0]
+    assert bag(blank.silver_rows(), "crash_record_id") == {"a": 2, None: 2, "b": 1}
+
+
+def test_curation_waits_for_a_stopped_rewrite_of_bronze(spark, blank):
+    blank.land(FIRST_BATCH, 1)
+    blank.land(SECOND_BATCH, 2)
+    compaction = Request("tidy", "compact", target_path=blank.bronze)
+    with stopping_at(Ledger, "finish"):
+        run_task(spark, compaction)
+    with pytest.raises(RunStateError, match="rewrite"):
+        blank.curate("r1")
+    run_task(spark, compaction)
+    assert blank.curate("r1").kept_rows == 7
+
+
+def test_validation_takes_each_load_once_even_if_it_is_all_unreadable(spark, blank):
+    def run(job, task, run_id):
+        request = Request(job, task, blank.bronze, blank.silver, run_id, strict=True)
+        return run_task(spark, request)
+
+    blank.land([record("good"), record("bad", hurt="1.0", fatal="")], 1)
+    blank.land([record("worse", crash_hour="noon")], 2)
+    for run_id in ("r1", "r1", "r2"):
+        run("refresh", "validate", run_id)
+    assert run("repair", "gaps", "repair") == 0
+
+    assert bag(blank.silver_rows(), "crash_record_id") == {"good": 1}
+    set_aside = spark.table(f"{blank.silver}_quarantine")
+    reasons = bag(set_aside.selectExpr("crash_record_id", "size(reasons)"))
+    assert reasons == {("bad", 2): 1, ("worse", 1): 1}
+
+
 def test_a_slow_load_is_passed_over_until_it_is_repaired(spark, blank):
     blank.land([record("quick")], 3)
     blank.curate("r1")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import FIRST_BATCH, day, frame
 from tierflow.geo import queries as geo
 from tierflow.operators.clustering import spread_by_range
+from tierflow.operators.columns import stamp
 from tierflow.operators.incremental import MAX_BROADCAST_BYTES, after_mark, new_records
 from tierflow.operators.joins import lookup
 from tierflow.plans import queries as jobs
@@ -18,6 +19,7 @@ from tierflow.plans.silver import curate, open_silver, typed
 from tierflow.quality import queries as quality
 from tierflow.reports import queries as reports
 from tierflow.runtime.session import overridden
+from tierflow.storage.key_index import KeyIndex
 
 # Makes a few megabytes look to Spark like too much for one task or for a broadcast.
 AS_IF_LARGE = {
@@ -88,6 +90,17 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(skewed, how):
     assert "skew=true" in plan(result)
 
 
+@pytest.mark.parametrize(("size", "join"), [(1, "ShuffledHashJoin"), (2**40, "SortMergeJoin")])
+def test_the_key_index_is_joined_where_it_lies(spark, workspace, skewed, size, join):
+    index = KeyIndex(spark, workspace.table("keys"), "key", buckets=5)
+    index.catch_up(stamp(skewed, ingested_at=day(1)))
+    known = index.matching(frame(spark, [{"key": key} for key in ("0", "1", "3", None)]), size)
+    assert sorted(known.collect()) == [("0",), ("1",)]
+    before_index, _ = plan(known).split("Bucketed: true")
+    assert join in before_index
+    assert "Exchange" not in before_index
+
+
 def test_clustering_splits_the_hot_key(skewed):
     assert largest_share(spread_by_range(skewed, ["key"])) < 0.1
 

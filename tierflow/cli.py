@@ -4,213 +4,48 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime
+from collections.abc import Sequence
+from dataclasses import fields
+from pathlib import Path
 
-from pyspark.sql import SparkSession
-
-from tierflow.errors import MissingArgument, TierflowError, require
-from tierflow.maintenance import gold_repair
-from tierflow.maintenance.compaction import compact
-from tierflow.maintenance.dedupe import remove_copies
-from tierflow.maintenance.marks import repair_gaps
-from tierflow.maintenance.reclustering import recluster
-from tierflow.maintenance.refiling import refile
-from tierflow.plans.bronze import bronze_layout, ingest_live, ingest_recorded, open_bronze
-from tierflow.plans.gold import GoldTable, open_gold, present
-from tierflow.plans.refresh import refresh
-from tierflow.plans.silver import curate, open_silver
-from tierflow.runtime.session import build_session, configure
-from tierflow.sources.http import page_urls
-from tierflow.storage.catalog import register_folder
-from tierflow.storage.runs import RunTable
-from tierflow.storage.stores import Folder, companion
-from tierflow.times import utc
+from tierflow.errors import TierflowError
+from tierflow.runtime.session import build_session
+from tierflow.spec import FeedSpec
+from tierflow.tasks.registry import JOBS, find_task
+from tierflow.tasks.request import Request
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Request:
-    """A task to run, with its arguments. `build_parser` says what each one means."""
-
-    job: str | None = None
-    task: str | None = None
-    source_path: str | None = None
-    target_path: str | None = None
-    silver_table: str | None = None
-    run_id: str | None = None
-    api_url: str | None = None
-    pages: int = 1
-    page_size: int = 1000
-    pulled_at: datetime | None = None
-    until: datetime | None = None
-    first_day: date | None = None
-    last_day: date | None = None
-    strict: bool = False
-    skip_nulls: bool = False
-
-
-def _ingest(spark: SparkSession, request: Request) -> object:
-    """Land unseen records from --api_url, or from answers stored at --source_path, in bronze."""
-    options = {"pulled_at": request.pulled_at, "strict": request.strict}
-    if request.api_url:
-        urls = page_urls(spark, request.api_url, request.pages, request.page_size)
-        return ingest_live(urls, request.target_path, **options)
-    return ingest_recorded(spark, request.source_path, request.target_path, **options)
-
-
-def _register(spark: SparkSession, request: Request) -> None:
-    """Show the bronze folder as an external table, or bring that table up to date."""
-    register_folder(spark, request.target_path, request.source_path, bronze_layout())
-
-
-def _curate(spark: SparkSession, request: Request) -> object:
-    """Type the newly landed bronze rows and append them to silver."""
-    places = (request.source_path, request.target_path)
-    return curate(spark, *places, request.run_id, until=request.until, strict=request.strict)
-
-
-def _present(spark: SparkSession, request: Request) -> object:
-    """Add one run of silver to gold."""
-    places = (request.source_path, request.target_path)
-    return present(spark, *places, request.run_id, skip_nulls=request.skip_nulls)
-
-
-def _refresh(spark: SparkSession, request: Request) -> object:
-    """Curate bronze into --silver_table, then present all unapplied runs into gold."""
-    places = (request.source_path, request.silver_table, request.target_path)
-    options = {"until": request.until, "strict": request.strict, "skip_nulls": request.skip_nulls}
-    return refresh(spark, *places, request.run_id, **options)
-
-
-def _compact(spark: SparkSession, request: Request) -> None:
-    """Merge the small files of the bronze folder at --target_path."""
-    compact(open_bronze(spark, request.target_path))
-
-
-def _refile(spark: SparkSession, request: Request) -> None:
-    """Move misfiled rows of the bronze folder at --target_path to their own partition."""
-    refile(open_bronze(spark, request.target_path))
-
-
-def _dedupe(spark: SparkSession, request: Request) -> None:
-    """Copy bronze to a new folder with one row per id, and quarantine the rest beside it."""
-    bronze, kept = open_bronze(spark, request.source_path), open_bronze(spark, request.target_path)
-    remove_copies(bronze, kept, Folder(spark, companion(kept.target, "quarantine")))
-
-
-def _recluster(spark: SparkSession, request: Request) -> None:
-    """Restore the clustering of silver (--source_path) and gold (--target_path)."""
-    for table in _silver_and_gold(spark, request):
-        table.recover()
-        recluster(table.store)
-
-
-def _fill_gaps(spark: SparkSession, request: Request) -> object:
-    """Curate the slow loads of bronze that silver's high-water mark passed over."""
-    bronze, silver = open_bronze(spark, request.source_path), open_silver(spark, request.target_path)
-    return repair_gaps(bronze.read(), silver, request.run_id)
-
-
-def _reconcile(spark: SparkSession, request: Request) -> object:
-    """Restore, from silver, the totals of gold that were lost to unknown sums."""
-    silver, gold = _silver_and_gold(spark, request)
-    lost = gold_repair.find_lost_totals(gold_repair.presented_rows(silver, gold), gold)
-    return gold_repair.restore_totals(lost, gold, request.run_id)
-
-
-def _reprocess(spark: SparkSession, request: Request) -> object:
-    """Recompute gold from silver for --first_day through --last_day."""
-    silver, gold = _silver_and_gold(spark, request)
-    rows = gold_repair.presented_rows(silver, gold)
-    return gold_repair.reprocess(rows, gold, request.first_day, request.last_day, request.run_id)
-
-
-def _withdraw(spark: SparkSession, request: Request) -> object:
-    """Take the run --run_id out of silver and gold."""
-    silver, gold = _silver_and_gold(spark, request)
-    return gold_repair.withdraw_run(silver, gold, request.run_id, skip_nulls=request.skip_nulls)
-
-
-def _silver_and_gold(spark: SparkSession, request: Request) -> tuple[RunTable, GoldTable]:
-    return open_silver(spark, request.source_path), open_gold(spark, request.target_path)
-
-
-Task = Callable[[SparkSession, Request], object]
-TASKS: dict[tuple[str, str], Task] = {
-    ("load", "ingest"): _ingest,
-    ("load", "register"): _register,
-    ("refresh", "curate"): _curate,
-    ("refresh", "present"): _present,
-    ("refresh", "all"): _refresh,
-    ("tidy", "compact"): _compact,
-    ("tidy", "refile"): _refile,
-    ("tidy", "dedupe"): _dedupe,
-    ("tidy", "recluster"): _recluster,
-    ("repair", "gaps"): _fill_gaps,
-    ("repair", "reconcile"): _reconcile,
-    ("repair", "reprocess"): _reprocess,
-    ("repair", "withdraw"): _withdraw,
-}
-
-
-def find_task(request: Request) -> Task:
-    """The task that the request names."""
-    require(job=request.job, task=request.task)
-    if (request.job, request.task) not in TASKS:
-        known = ", ".join(" ".join(name) for name in TASKS)
-        raise MissingArgument(f"Job {request.job} has no task {request.task}; there are: {known}")
-    return TASKS[request.job, request.task]
-
-
-def run_task(spark: SparkSession, request: Request) -> object:
-    """Run one task in the given session and return its report."""
-    return find_task(request)(configure(spark), request)
-
-
 def build_parser() -> argparse.ArgumentParser:
-    """The command line."""
-    listing = "\n".join(f"  {' '.join(name):20}{task.__doc__}" for name, task in TASKS.items())
+    """The command line: one option per field of `Request`, under a list of all tasks."""
+    listing = "\n\n".join(
+        "\n".join(f"  {f'{job} {name}':21}{task.__doc__}" for name, task in tasks.items())
+        for job, tasks in JOBS.items()
+    )
     parser = argparse.ArgumentParser(
         prog="tierflow",
-        description=f"Run one task. The jobs and their tasks are:\n\n{listing}",
+        description=f"{Request.__doc__}\n\njobs and their tasks:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
         argument_default=argparse.SUPPRESS,
         allow_abbrev=False,
     )
-    option = parser.add_argument
-    option("--job", help="the job that the task belongs to")
-    option("--task", help="the task to run")
-    option("--source_path", help="the folder or table to read")
-    option("--target_path", help="the folder or table to write; a name with a slash is a folder")
-    option("--silver_table", help="the table between bronze and gold")
-    option("--run_id", help="names the run; use the same id to start it again")
-    option("--api_url", help="the feed's address; may hold {page}, {offset} and {limit}")
-    option("--pages", type=int, help="how many pages to fetch (default 1)")
-    option("--page_size", type=int, help="records per page (default 1000)")
-    option("--pulled_at", type=utc, help="the load's stamp; use the same to resume a load")
-    option("--until", type=utc, help="leave rows stamped after this time for a later run")
-    option("--first_day", type=date.fromisoformat, help="the first day to reprocess")
-    option("--last_day", type=date.fromisoformat, help="the last day to reprocess")
-    option("--strict", action="store_true", help="fail on a bad page or an unreadable value")
-    option("--skip_nulls", action="store_true", help="don't let an unknown sum erase a total")
-    option("--log_level", type=str.upper, default="INFO", help="default INFO")
+    for argument in fields(Request):
+        parser.add_argument(f"--{argument.name}", **argument.metadata)
+    parser.add_argument("--log_level", type=log_level, default="INFO", help="a name or a number")
     return parser
 
 
+def log_level(text: str) -> int:
+    """The logging level of that name or number."""
+    return logging.getLevelNamesMapping().get(text.upper()) or int(text)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the task that the arguments name, and return the exit status."""
-    # Schedulers add flags of their own, so unknown ones are only pointed out.
-    parsed, unknown = build_parser().parse_known_args(argv)
-    arguments = vars(parsed)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger(__package__).setLevel(arguments.pop("log_level"))
-    if unknown:
-        log.warning("Ignoring unknown arguments: %s", " ".join(unknown))
-    request = Request(**arguments)
     try:
+        request = _parse(argv)
         task = find_task(request)
         report = task(build_session(f"tierflow {request.job} {request.task}"), request)
     except (TierflowError, FileNotFoundError) as error:
@@ -218,3 +53,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     log.info("Finished %s %s: %s", request.job, request.task, "done" if report is None else report)
     return 0
+
+
+def _parse(argv: Sequence[str] | None) -> Request:
+    # Schedulers add flags of their own, so unknown ones are only pointed out.
+    parsed, unknown = build_parser().parse_known_args(argv)
+    arguments = vars(parsed)
+    logging.getLogger(__package__).setLevel(arguments.pop("log_level"))
+    if unknown:
+        log.warning("Ignoring unknown arguments: %s", " ".join(unknown))
+    if "spec" in arguments:
+        arguments["spec"] = FeedSpec.from_json(Path(arguments["spec"]).read_text(encoding="utf-8"))
+    return Request(**arguments)

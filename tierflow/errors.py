@@ -9,6 +9,10 @@ class MissingArgument(TierflowError, ValueError):
     """A job was started without a value that it needs."""
 
 
+class UnknownTask(TierflowError, ValueError):
+    """No job or task has the name that was asked for."""
+
+
 class SchemaError(TierflowError, ValueError):
     """Rows don't have the columns or types that their target needs."""
 

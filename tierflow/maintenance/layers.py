@@ -1,37 +1,72 @@
-"""Account for every bronze row in silver and gold."""
+"""Account for every bronze row in silver and gold.
+
+Rows wait for curation until a run starts after they landed. They never reach gold if that run
+failed to present and nothing caught up on it. Both functions give the same figures per crash
+month: one as they should be by the list of runs, and the other as they are in the tables.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.basics import total
+from tierflow.functions.basics import named, total
 from tierflow.functions.calendar import month_start
 from tierflow.functions.crashes import crash_day, people_hurt
+from tierflow.maintenance.gold_repair import presented_runs
+from tierflow.plans.gold import GoldTable
 from tierflow.sources.schedule import Schedule
 from tierflow.spec import INGEST_DATE, RUN_ID
+from tierflow.storage.runs import RunTable
 
 
 def account_for_rows(landed: DataFrame, schedule: Schedule) -> DataFrame:
-    """Per crash month, how many rows each layer has and how many are stuck between two layers.
-
-    Rows wait for curation until a run starts after they landed. They never reach gold if that run
-    failed to present and nothing caught up on it.
-    """
+    """How many rows each layer has after these runs, and how many are stuck between two layers."""
     per_load = landed.groupBy(month_start(crash_day()).alias("month_start"), INGEST_DATE).agg(
-        F.count("*").alias("rows"), total(people_hurt()).alias("injuries")
+        F.count("*").alias("in_bronze"), total(people_hurt()).alias("injuries")
+    )
+    rows, is_curated = F.col("in_bronze"), F.col(RUN_ID).isNotNull()
+    is_presented = is_curated & F.col(RUN_ID).isin([r.run_id for r in schedule if r.presented])
+    with_runs = per_load.withColumn(RUN_ID, schedule.run_id(schedule.first_run_no(INGEST_DATE)))
+    entries = {
+        "in_silver": F.when(is_curated, rows),
+        "in_gold": F.when(is_presented, rows),
+        "injuries": F.when(~is_presented, F.col("injuries")),
+    }
+    return _balance(with_runs.withColumns(entries))
+
+
+def audit_layers(landed: DataFrame, silver: RunTable, gold: GoldTable) -> DataFrame:
+    """How many rows each stored layer has, and how many are stuck between two layers."""
+
+    def entries(rows: DataFrame, day: Column, **figures: Column) -> DataFrame:
+        return rows.select(month_start(day).alias("month_start"), *named(figures))
+
+    curated = silver.store.read_as("run_id string, crash_date date, injuries_total int")
+    day, hurt = F.col("crash_date"), F.col("injuries_total").cast("bigint")
+    presented_injuries = F.when(F.col(RUN_ID).isin(presented_runs(gold)), hurt)
+    layers = (
+        entries(landed, crash_day(), in_bronze=F.lit(1), injuries=people_hurt()),
+        entries(curated, day, in_silver=F.lit(1), injuries=-presented_injuries),
+        entries(gold.read(), day, in_gold=F.col("crash_records")),
     )
-    rows, in_silver = F.col("rows"), F.col(RUN_ID).isNotNull()
-    in_gold = in_silver & F.col(RUN_ID).isin([run.run_id for run in schedule if run.presented])
-    return (
-        per_load.withColumn(RUN_ID, schedule.run_id(schedule.first_run_no(INGEST_DATE)))
-        .groupBy("month_start")
-        .agg(
-            total(rows).alias("bronze_rows"),
-            total(F.when(in_silver, rows)).alias("silver_rows"),
-            total(F.when(in_gold, rows)).alias("gold_records"),
-            total(F.when(~in_silver, rows)).alias("awaiting_curation"),
-            total(F.when(in_silver & ~in_gold, rows)).alias("never_presented"),
-            total(F.when(~in_gold, F.col("injuries"))).alias("missing_injuries"),
-        )
+    return _balance(reduce(_stacked, layers))
+
+
+def _stacked(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    return upper.unionByName(lower, allowMissingColumns=True)
+
+
+def _balance(entries: DataFrame) -> DataFrame:
+    """Add up rows `in_bronze`, `in_silver` and `in_gold`, and `injuries` that gold lacks."""
+    bronze, silver, gold = map(total, ("in_bronze", "in_silver", "in_gold"))
+    return entries.groupBy("month_start").agg(
+        bronze.alias("bronze_rows"),
+        silver.alias("silver_rows"),
+        gold.alias("gold_records"),
+        (bronze - silver).alias("awaiting_curation"),
+        (silver - gold).alias("never_presented"),
+        total("injuries").alias("missing_injuries"),
     )

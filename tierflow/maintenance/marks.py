@@ -1,25 +1,30 @@
 """Trace curation's high-water mark, and curate the loads that it passed over.
 
 A load is stamped when it starts but shows only when it commits. If a later load is curated in
-between, the mark moves past the slow load's stamp, and no regular run ever takes its rows.
+between, the mark moves past the slow load's stamp, and no regular run ever takes its rows. The same
+happens to the rest of a load that is curated after it stopped halfway, and only then resumed.
 """
 
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.errors import RunStateError, require
 from tierflow.functions.basics import total
+from tierflow.operators.columns import conform, stamp
+from tierflow.operators.incremental import subtract_rows
 from tierflow.operators.joins import lookup
-from tierflow.plans.silver import append_run
-from tierflow.runtime.frames import distinct_times
+from tierflow.plans.silver import typed
+from tierflow.runtime.frames import collect_bounded
 from tierflow.runtime.scratch import materialize
 from tierflow.sources.schedule import Schedule
 from tierflow.spec import CRASHES, INGEST_DATE, RUN_ID, FeedSpec
 from tierflow.storage.runs import RunTable
+from tierflow.times import from_micros
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +74,7 @@ def trace_marks(landed: DataFrame, loads: DataFrame, schedule: Schedule) -> Data
 
 
 def repair_gaps(landed: DataFrame, silver: RunTable, run_id: str, spec: FeedSpec = CRASHES) -> int:
-    """Curate, as a run of their own, the loads behind the mark that silver has no row of.
+    """Curate, as a run of their own, the rows behind the mark that silver lacks.
 
     Only the two tables are consulted. Returns the number of rows added, which is 0 once there are
     no gaps. The loads of a withdrawn run count as gaps too.
@@ -79,14 +84,30 @@ def repair_gaps(landed: DataFrame, silver: RunTable, run_id: str, spec: FeedSpec
     mark = silver.mark()
     if mark is None:
         return 0
-    passed = landed.where(F.col(INGEST_DATE) <= mark).select(INGEST_DATE).distinct()
-    curated = silver.read().select(INGEST_DATE).distinct()
-    missed = distinct_times(passed.join(curated, INGEST_DATE, "left_anti"), INGEST_DATE)
-    if not missed:
+    curated = silver.read().drop(RUN_ID)
+    short = _short_loads(landed.where(F.col(INGEST_DATE) <= mark), curated)
+    if not short:
         return 0
     if silver.report(run_id):
         raise RunStateError(f"Run {run_id} has finished; new gaps need a new run id")
-    rows = landed.where(F.col(INGEST_DATE).isin(missed))
-    added = append_run(rows, silver, run_id, spec).kept_rows
-    log.warning("Curated %d rows of %d loads that the mark had passed", added, len(missed))
+
+    is_short = F.col(INGEST_DATE).isin(list(short))
+    missed = typed(landed.where(is_short), spec)
+    if any(short.values()):
+        missed = subtract_rows(missed, conform(curated.where(is_short), missed.schema))
+    added = silver.add_run(run_id, stamp(missed, run_id=run_id)).kept_rows
+    log.warning("Curated %d rows of %d loads that the mark had passed", added, len(short))
     return added
+
+
+def _short_loads(landed: DataFrame, curated: DataFrame) -> dict[datetime, int]:
+    """The loads that have fewer rows in silver than in bronze, with their rows in silver."""
+    load, is_curated = F.unix_micros(INGEST_DATE).alias("load"), F.col("is_curated")
+    sizes = (
+        landed.select(load, F.lit(False).alias("is_curated"))
+        .union(curated.select(load, F.lit(True)))
+        .groupBy("load")
+        .agg(F.count_if(is_curated).alias("in_silver"), F.count_if(~is_curated).alias("in_bronze"))
+    )
+    short = collect_bounded(sizes.where(F.col("in_silver") < F.col("in_bronze")), "loads")
+    return {from_micros(row.load): row.in_silver for row in short}

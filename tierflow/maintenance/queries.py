@@ -15,12 +15,13 @@ from tierflow.maintenance.gold_repair import (
     restore_totals,
     withdraw_run,
 )
-from tierflow.maintenance.layers import account_for_rows
+from tierflow.maintenance.layers import account_for_rows, audit_layers
 from tierflow.maintenance.marks import loads_by_run, repair_gaps, trace_marks
 from tierflow.maintenance.refiling import refile
 from tierflow.operators.joins import lookup
 from tierflow.plans.bronze import open_bronze
-from tierflow.plans.replay import replay_gold, replay_refresh, restore_bronze
+from tierflow.plans.gold import open_gold, present_run
+from tierflow.plans.replay import replay_curation, replay_gold, replay_refresh, restore_bronze
 from tierflow.plans.silver import curate_rows, open_silver, typed
 from tierflow.runtime.scratch import Workspace, materialize
 from tierflow.sources.archive import TWO_RUNS, Archive
@@ -38,6 +39,18 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_for_rows(archive.bronze(), archive.schedule())
 
 
+def audit_stored_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of `reconcile_layers`, counted in tables that the recorded runs really wrote."""
+    archive = Archive(spark, data_dir)
+    schedule = archive.schedule()
+    silver = replay_curation(archive, schedule)
+    gold = open_gold(spark, Workspace(spark).table("gold"))
+    for run in schedule:
+        if run.presented:
+            present_run(silver, gold, run.run_id)
+    return audit_layers(archive.bronze(), silver, gold)
+
+
 def reconcile_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold rows whose totals were lost to a run's unknown sums, which are then repaired."""
     archive = Archive(spark, data_dir)

@@ -73,19 +73,20 @@ def merge_changes(
     after = F.when(before.isNull(), F.struct(*names)).otherwise(F.struct(*map(merged, names)))
     if delete_when is not None:
         after = F.when(delete_when(after), None).otherwise(after)
-    return _change_rows(lookup(source, stored, keys).select(before, after.alias("_after")))
+    return change_rows(lookup(source, stored, keys).select(before, after))
 
 
 def difference(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes that turn the old rows into the new ones. Both have unique keys."""
     row = F.struct(*old.columns)
     same_key = all_of(F.col("_before")[key].eqNullSafe(F.col("_after")[key]) for key in keys)
-    return _change_rows(
+    return change_rows(
         old.select(row.alias("_before")).join(new.select(row.alias("_after")), same_key, "full")
     )
 
 
-def _change_rows(pairs: DataFrame) -> DataFrame:
+def change_rows(pairs: DataFrame) -> DataFrame:
+    """The changes between two struct columns: a row before and after, null where it is absent."""
     before, after = F.col("_before"), F.col("_after")
     leaves = F.when(after.isNull(), DELETE).otherwise(PREIMAGE)
     enters = F.when(before.isNull(), INSERT).otherwise(POSTIMAGE)
@@ -94,7 +95,8 @@ def _change_rows(pairs: DataFrame) -> DataFrame:
         F.struct(after.alias("row"), enters.alias(CHANGE_TYPE)),
     )
     return (
-        pairs.select(F.inline(F.when(~before.eqNullSafe(after), images)))
+        pairs.toDF("_before", "_after")
+        .select(F.inline(F.when(~before.eqNullSafe(after), images)))
         .where(F.col("row").isNotNull())
         .select("row.*", CHANGE_TYPE)
     )
@@ -102,8 +104,9 @@ def _change_rows(pairs: DataFrame) -> DataFrame:
 
 def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target after one merge's changes."""
-    untouched = lookup(target, changes.select(*keys), keys, "left_anti")
-    return untouched.unionByName(changes.where(is_after_image()).select(*target.columns))
+    enters = is_after_image()
+    untouched = lookup(target, changes.where(~enters).select(*keys), keys, "left_anti")
+    return untouched.unionByName(changes.where(enters).select(*target.columns))
 
 
 def replay_changes(

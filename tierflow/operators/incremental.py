@@ -25,6 +25,11 @@ def key_bytes(key: Column) -> Column:
     return total(F.octet_length(key) + BYTES_PER_HASH_ENTRY)
 
 
+def fits_in_memory(hash_table_bytes: float) -> bool:
+    """Whether every task can hold a hash table of this size, as `key_bytes` measures it."""
+    return hash_table_bytes <= MAX_BROADCAST_BYTES
+
+
 def narrow_to_batch(
     stored: DataFrame, batch: DataFrame, key: str, batch_key_bytes: int | None = None
 ) -> DataFrame:
@@ -37,7 +42,7 @@ def narrow_to_batch(
     has_key = column(key).isNotNull()
     if batch_key_bytes is None:
         batch_key_bytes = batch.agg(key_bytes(column(key))).first()[0]
-    if batch_key_bytes > MAX_BROADCAST_BYTES:
+    if not fits_in_memory(batch_key_bytes):
         return stored.where(has_key)
     return stored.join(F.broadcast(batch.select(column(key)).where(has_key)), key, "left_semi")
 

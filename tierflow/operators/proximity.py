@@ -22,7 +22,7 @@ from tierflow.runtime.scratch import materialize, materialize_measured
 
 EARTH_RADIUS_METRES = 6_371_000
 # A cell is this many reaches wide, so that most sightings have few cells to look into.
-CELL_REACHES = 4
+CELL_REACHES = 8
 # More comparisons than this are first thinned out by the links that are known already.
 MAX_BLIND_COMPARISONS = 10_000_000
 # Widens the grid's limits by a hair, so that rounding can't hide a pair that is just in reach.

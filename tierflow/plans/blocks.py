@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.functions.calendar import month_start, year_month
 from tierflow.functions.crashes import block
-from tierflow.operators.columns import stamp
+from tierflow.operators.columns import stamp, with_absent_as_null
 from tierflow.plans.gold import additive_rule, latest_stamp, measures
 from tierflow.runtime.session import configure
 from tierflow.storage.tracked import Commit, TableShape, TrackedTable
@@ -29,6 +29,7 @@ def add_run_to_blocks(rows: DataFrame, summary: TrackedTable, run_id: str) -> Co
 
     A side without known values is skipped, so the summary always equals a full recompute.
     """
+    rows = with_absent_as_null(rows, ("street_name", "street_no"))
     keys = ("street_name", block().alias("block"), month_start("crash_date").alias("month_start"))
     totals = stamp(rows.groupBy(*keys).agg(*measures(), latest_stamp()), run_id=run_id)
     return summary.merge(run_id, totals, additive_rule(skip_nulls=True))

@@ -24,11 +24,12 @@ from tierflow.operators.incremental import key_bytes, new_records, subtract_rows
 from tierflow.runtime.frames import cached
 from tierflow.runtime.scratch import materialize, materialize_measured
 from tierflow.runtime.session import configure
-from tierflow.sources.archive import each_pull
 from tierflow.sources.http import RetryPolicy, fetch_pages
 from tierflow.sources.pages import body_records
+from tierflow.sources.pulls import each_pull
 from tierflow.sources.records import parse_records, with_storable_names
 from tierflow.spec import CRASHES, GROUP_ID, INGEST_DATE, RUN_ID, FeedSpec
+from tierflow.storage.key_index import KeyIndex
 from tierflow.storage.layout import Layout
 from tierflow.storage.rewrite import finish_rewrites
 from tierflow.storage.stores import Folder
@@ -78,12 +79,19 @@ def landing_form(
 
 
 def land(
-    records: DataFrame, bronze: Folder, ingested_at: datetime, spec: FeedSpec = CRASHES
+    records: DataFrame,
+    bronze: Folder,
+    ingested_at: datetime,
+    spec: FeedSpec = CRASHES,
+    *,
+    index: KeyIndex | None = None,
 ) -> LoadReport:
     """Append the records whose key wasn't stored before this load, stamped `ingested_at`.
 
     The stamp names the load. Started again with the same records and stamp, a load that stopped
     halfway writes only what is still missing, and one that had finished writes nothing.
+
+    A load with too many keys to broadcast shuffles all of bronze's keys, unless it has an `index`.
     """
     ingested_at = utc(ingested_at)
     finish_rewrites(bronze)
@@ -109,6 +117,9 @@ def land(
     elif rows_with_stamp:
         new_rows = _resume(batch, bronze, stored, ingested_at, spec.key)
     else:
+        if index and stored is not None:
+            index.catch_up(stored)
+            stored = index.matching(batch, size_of_keys)
         new_rows = bronze.append(new_records(batch, stored, spec.key, size_of_keys))
     counts = (existing_rows, new_rows, incoming_rows)
     log.info("%s had %d rows; landed %d of %d", bronze.target, *counts)
@@ -140,6 +151,7 @@ def ingest_pull(
     spec: FeedSpec = CRASHES,
     *,
     strict: bool = False,
+    index: KeyIndex | None = None,
 ) -> LoadReport:
     """Land the unseen records in the HTTP answers of one pull, with all the fields they bring.
 
@@ -149,7 +161,8 @@ def ingest_pull(
     with cached(responses.select("url", body_records().alias("records"))) as answers:
         failed_pages = _report_failed_pages(answers, strict)
         with cached(parse_records(answers.select(F.explode("records").alias("record")))) as records:
-            return replace(land(records, bronze, pulled_at, spec), failed_pages=failed_pages)
+            report = land(records, bronze, pulled_at, spec, index=index)
+    return replace(report, failed_pages=failed_pages)
 
 
 def _report_failed_pages(answers: DataFrame, strict: bool) -> int:
@@ -171,16 +184,15 @@ def ingest_recorded(
     *,
     pulled_at: datetime | None = None,
     strict: bool = False,
+    index: KeyIndex | None = None,
 ) -> list[LoadReport]:
     """Land stored HTTP answers pull by pull in time order, or only the pull at `pulled_at`."""
     require(source_path=source_path, target_path=target_path)
     bronze = open_bronze(spark, target_path, spec)
-    responses = Folder(spark, source_path).read()
-    if pulled_at is None:
-        pulls = each_pull(responses)
-    else:
-        pulls = [(pulled_at, responses.where(F.col("pulled_at") == utc(pulled_at)))]
-    return [ingest_pull(answers, bronze, at, spec, strict=strict) for at, answers in pulls]
+    return [
+        ingest_pull(answers, bronze, at, spec, strict=strict, index=index)
+        for at, answers in each_pull(Folder(spark, source_path).read(), only=pulled_at)
+    ]
 
 
 def ingest_live(
@@ -190,14 +202,19 @@ def ingest_live(
     *,
     pulled_at: datetime | None = None,
     strict: bool = False,
+    index: KeyIndex | None = None,
     policy: RetryPolicy = RetryPolicy(),
     open_session: Callable[[], requests.Session] = requests.Session,
 ) -> LoadReport:
     """Fetch every `url` in parallel and land the unseen records, stamped now by default.
 
-    The answers are stored first, so a lost executor doesn't ask the server for them again.
+    The answers are stored first, so a lost executor doesn't ask the server for them again. A pull
+    that has failed pages and no record at all is an error even without `strict`.
     """
     bronze = open_bronze(urls.sparkSession, target_path, spec)
     pulled_at = pulled_at or now()
     responses = materialize(fetch_pages(urls, pulled_at, policy, open_session))
-    return ingest_pull(responses, bronze, pulled_at, spec, strict=strict)
+    report = ingest_pull(responses, bronze, pulled_at, spec, strict=strict, index=index)
+    if report.failed_pages and not report.incoming_rows:
+        raise PullFailed(f"{report.failed_pages} pages failed, and no other brought a record")
+    return report

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.errors import RunStateError, require
+from tierflow.errors import require
 from tierflow.functions.basics import any_of, named
 from tierflow.functions.calendar import calendar_fields
 from tierflow.functions.keys import hash_key
@@ -212,19 +212,11 @@ def present_run(
     if commit := gold.find(run_id):
         log.info("Run %s is in %s already", run_id, gold.store.target)
         return commit
-    rows = _finished_rows(silver, run_id)
-    periods = [] if rows is None else gold.summarize_runs(rows, [run_id])[run_id]
+    if (curated := silver.report(run_id)) and not curated.kept_rows:
+        periods = []
+    else:
+        periods = gold.summarize_runs(silver.finished_rows(run_id), [run_id])[run_id]
     commit = gold.add_summary(run_id, periods, skip_nulls=skip_nulls, applied_by=applied_by)
     counts = (commit.num_inserted_rows, commit.num_updated_rows)
     log.info("Run %s inserted %d and updated %d rows of %s", run_id, *counts, gold.store.target)
     return commit
-
-
-def _finished_rows(silver: RunTable, run_id: str) -> DataFrame | None:
-    """The run's rows; None if it finished without any."""
-    if report := silver.report(run_id):
-        return silver.rows_of(run_id) if report.kept_rows else None
-    # A table that another tool filled has no ledger, and there the rows are the only evidence.
-    if silver.is_unfinished(run_id) or silver.rows_of(run_id).isEmpty():
-        raise RunStateError(f"Run {run_id} hasn't been curated into {silver.store.target}")
-    return silver.rows_of(run_id)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.cli import Request, run_task
-from tierflow.functions.basics import named, or_zero, total
-from tierflow.operators.changes import CHANGE_TYPE, INSERT, change_counts, change_sign
+from tierflow.functions.basics import or_zero, total
+from tierflow.operators.changes import CHANGE_TYPE, INSERT
 from tierflow.operators.columns import conform, lead_with, stamp
 from tierflow.operators.incremental import high_water_mark, new_records, subtract_rows
 from tierflow.operators.joins import lookup
@@ -26,14 +25,18 @@ from tierflow.plans.replay import (
 from tierflow.plans.silver import SILVER_KEYS, curate, typed
 from tierflow.runtime.frames import distinct_times, report_frame
 from tierflow.runtime.scratch import Workspace, materialize
-from tierflow.sources.archive import CUTOVER, TWO_RUNS, Archive, each_pull, records_of
+from tierflow.sources.archive import CUTOVER, TWO_RUNS, Archive
 from tierflow.sources.pages import page_outcomes
+from tierflow.sources.pulls import each_pull, records_of
 from tierflow.spec import CRASHES, INGEST_DATE, INJURY_FIELDS, RECORD_ID, REGION, RUN_ID
 from tierflow.storage.catalog import register_folder
 from tierflow.storage.clustered import read_with_file_numbers, write_clustered
+from tierflow.storage.key_index import KeyIndex
 from tierflow.storage.layout import Layout
 from tierflow.storage.stores import Table
 from tierflow.storage.tracked import COMMIT_ID
+from tierflow.tasks.registry import run_task
+from tierflow.tasks.request import Request
 from tierflow.times import MICROSECOND, now, utc
 
 PUBLICATION_TO_REPRODUCE = utc("2024-06-01")
@@ -82,12 +85,21 @@ def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that each pull of deliveries reports as it is loaded into the existing bronze."""
-    archive = Archive(spark, data_dir)
-    bronze = restore_bronze(archive.bronze())
-    loads = [land(records_of(pull), bronze, at) for at, pull in each_pull(archive.deliveries())]
+    return _load_each_pull(Archive(spark, data_dir), index=None)
+
+
+def indexed_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`load_counts` when known keys are found in a bucketed index rather than in bronze itself."""
+    index = KeyIndex(spark, Workspace(spark).table("bronze_keys"), RECORD_ID)
+    return _load_each_pull(Archive(spark, data_dir), index)
+
+
+def _load_each_pull(archive: Archive, index: KeyIndex | None) -> DataFrame:
+    bronze, pulls = restore_bronze(archive.bronze()), each_pull(archive.deliveries())
+    loads = [land(records_of(pull), bronze, at, index=index) for at, pull in pulls]
     counts = ("existing_rows", "incoming_rows", "new_rows", "dropped_rows", "null_id_rows")
     return report_frame(
-        spark,
+        archive.spark,
         [(load.ingested_at, *(getattr(load, name) for name in counts)) for load in loads],
         "pulled_at timestamp, " + ", ".join(f"{name} bigint" for name in counts),
     )
@@ -221,13 +233,16 @@ def change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recorded run, the silver rows that its merge added and the gold rows that it changed."""
     archive = Archive(spark, data_dir)
-    schedule = archive.schedule()
-    counts = {"silver_rows": F.sum(change_sign() * F.col(CRASHES.count)), **change_counts()}
-    del counts["num_deleted_rows"]
-    changes = replay_gold(archive.bronze(), schedule).changes()
-    merges = changes.groupBy(F.col(COMMIT_ID).alias(RUN_ID)).agg(*named(counts))
-    runs = lookup(schedule.to_frame(spark), merges, [RUN_ID])
-    return runs.select(RUN_ID, *(or_zero(name).alias(name) for name in counts))
+    gold = replay_gold(archive.bronze(), archive.schedule())
+    counts = ("num_inserted_rows", "num_updated_rows", "num_affected_rows")
+    merges = report_frame(
+        spark,
+        [(merge.commit_id, *(getattr(merge, name) for name in counts)) for merge in gold.history()],
+        "run_id string, " + ", ".join(f"{name} bigint" for name in counts),
+    )
+    sizes = gold.summaries.read().groupBy(RUN_ID).agg(F.sum(CRASHES.count).alias("rows"))
+    silver_rows = or_zero("rows").alias("silver_rows")
+    return lookup(merges, sizes, [RUN_ID]).select(RUN_ID, silver_rows, *counts)
 
 
 def gold_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from tierflow.operators.incremental import after_mark
 from tierflow.plans.bronze import open_bronze
 from tierflow.runtime.session import configure
 from tierflow.spec import CRASHES, GROUP_ID, INGEST_DATE, RUN_ID, FeedSpec
+from tierflow.storage.rewrite import read_settled
 from tierflow.storage.runs import RunReport, RunTable
 from tierflow.times import utc
 
@@ -65,9 +66,11 @@ def append_run(
     return silver.add_run(run_id, keyed, convert=lambda rows: _with_values(rows, spec))
 
 
-def is_unreadable(spec: FeedSpec = CRASHES) -> Column:
-    """Whether a raw row has a time or number that is there but doesn't parse."""
-    return any_of(fails for _, _, fails in _parse_checks(spec))
+def split_readable(raw: DataFrame, spec: FeedSpec = CRASHES) -> tuple[DataFrame, DataFrame]:
+    """The raw rows in which every time and number parses or is null, and the other rows."""
+    rows = with_absent_as_null(raw, spec.fields)
+    is_unreadable = any_of(fails for _, _, fails in _parse_checks(spec))
+    return rows.where(~is_unreadable), rows.where(is_unreadable)
 
 
 def unreadable_values(spec: FeedSpec = CRASHES) -> Column:
@@ -113,7 +116,7 @@ def curate(
     nothing when it is started again.
     """
     require(source_path=source_path, target_table=target_table, run_id=run_id)
-    raw = open_bronze(spark, source_path, spec).read()
+    raw = read_settled(open_bronze(spark, source_path, spec))
     if until is not None:
         raw = raw.where(F.col(INGEST_DATE) <= utc(until))
     return curate_rows(raw, open_silver(spark, target_table), run_id, spec, strict=strict)
@@ -130,7 +133,7 @@ def curate_rows(
         log.info("Run %s is in %s already", run_id, silver.store.target)
         return report
     mark = silver.mark()
-    landed = with_absent_as_null(after_mark(raw, mark), spec.fields)
+    landed = after_mark(raw, mark)
     if strict:
         _refuse_unreadable(landed, spec)
     report = append_run(landed, silver, run_id, spec)
@@ -139,5 +142,6 @@ def curate_rows(
 
 
 def _refuse_unreadable(raw: DataFrame, spec: FeedSpec) -> None:
-    if bad := raw.where(is_unreadable(spec)).select(F.inline(unreadable_values(spec))).first():
+    _, unreadable = split_readable(raw, spec)
+    if bad := unreadable.select(F.inline(unreadable_values(spec))).first():
         raise UnreadableValue(f"{bad.column_name} is {bad.raw_value!r}, which is no {bad.expected}")

@@ -15,8 +15,9 @@ from tierflow.plans.replay import replay_curation, restore_bronze
 from tierflow.plans.silver import SILVER_KEYS, typed
 from tierflow.runtime.frames import report_frame
 from tierflow.runtime.scratch import Workspace
-from tierflow.sources.archive import CUTOVER, TWO_RUNS, Archive, each_pull, records_of
+from tierflow.sources.archive import CUTOVER, TWO_RUNS, Archive
 from tierflow.sources.pages import explode_records
+from tierflow.sources.pulls import each_pull, records_of
 from tierflow.sources.records import COMPUTED_PREFIX, parse_records, with_storable_names
 from tierflow.spec import CRASHES, GROUP_ID, INGEST_DATE, RECORD_ID, REGION, RUN_ID
 

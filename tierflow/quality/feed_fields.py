@@ -6,7 +6,6 @@ import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tierflow.functions.basics import or_zero
 from tierflow.functions.json_text import VALUE_KINDS, field_kinds
@@ -15,6 +14,7 @@ from tierflow.runtime.frames import collect_bounded
 from tierflow.runtime.scratch import materialize, materialize_measured
 from tierflow.sources.pages import explode_records
 from tierflow.sources.records import COMPUTED_PREFIX
+from tierflow.spec import CRASHES, INGEST_DATE, FeedSpec
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +41,8 @@ def profile_fields(responses: DataFrame) -> DataFrame:
     return named_fields.select("field", *counts, absent, "first_pull", "last_pull")
 
 
-def drift_by_pull(responses: DataFrame, stored: StructType) -> DataFrame:
-    """Compare the fields of each pull that has records with the stored columns, by name.
+def drift_by_pull(responses: DataFrame, landed: DataFrame, spec: FeedSpec = CRASHES) -> DataFrame:
+    """Compare the fields of each pull that has records with bronze's underived columns, by name.
 
     `status` is "same", "added", "missing" or "type_changed"; all but the first are also logged.
     `incoming_filled` counts the pull's records with a value in the column.
@@ -60,7 +60,8 @@ def drift_by_pull(responses: DataFrame, stored: StructType) -> DataFrame:
         .groupBy("pulled_at", F.col("col").alias("column_name"))
         .agg(F.count_if(F.col("pos") < F.col("size")).alias("filled"))
     )
-    stored_types = F.create_map(*(F.lit(x) for pair in column_types(stored).items() for x in pair))
+    stored = column_types(landed.drop(spec.year, INGEST_DATE).schema)
+    stored_types = F.map_from_arrays(F.lit(list(stored)), F.lit(list(stored.values())))
     expected = incoming.select("pulled_at").distinct()
     expected = expected.select("*", F.explode(stored_types).alias("column_name", "stored_type"))
 

@@ -7,11 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.errors import RowCountMismatch
-from tierflow.operators.columns import stamp, with_absent_as_null
-from tierflow.plans.silver import append_run, is_unreadable, unreadable_values
+from tierflow.errors import RowCountMismatch, require
+from tierflow.operators.columns import stamp
+from tierflow.operators.incremental import after_mark, for_run, high_water_mark
+from tierflow.plans.silver import append_run, split_readable, unreadable_values
 from tierflow.runtime.session import configure
-from tierflow.spec import CRASHES, RUN_ID, FeedSpec
+from tierflow.spec import CRASHES, INGEST_DATE, RUN_ID, FeedSpec
 from tierflow.storage.layout import Layout
 from tierflow.storage.runs import RunTable
 from tierflow.storage.stores import Store, open_store
@@ -29,16 +30,24 @@ def open_quarantine(spark: SparkSession, table: str) -> Store:
 def curate_readable(
     raw: DataFrame, silver: RunTable, quarantine: Store, run_id: str, spec: FeedSpec = CRASHES
 ) -> tuple[int, int]:
-    """Send every raw row to exactly one of the two tables, and return how many went to each.
+    """Send each newly landed row to one of the two tables, and return how many went to each.
 
     A row with a time or number that doesn't parse is quarantined unchanged, with all such values
     listed in `reasons`. Starting the run again doubles nothing.
     """
-    rows, fails = with_absent_as_null(raw, spec.fields), is_unreadable(spec)
-    failing = stamp(rows.where(fails).withColumn(REASONS, unreadable_values(spec)), run_id=run_id)
+    require(run_id=run_id)
+    earlier = quarantine.read_as(f"{RUN_ID} string, {INGEST_DATE} timestamp")
+    if report := silver.report(run_id):
+        return report.kept_rows, for_run(earlier, run_id).count()
+    # A load whose rows were all set aside hasn't moved silver's own mark.
+    set_aside_until = high_water_mark(earlier.where(F.col(RUN_ID).isin(silver.run_ids())))
+    landed = after_mark(after_mark(raw, silver.mark()), set_aside_until)
+
+    readable, unreadable = split_readable(landed, spec)
+    failing = stamp(unreadable.withColumn(REASONS, unreadable_values(spec)), run_id=run_id)
     set_aside = quarantine.replace([(run_id,)], failing)["rows"]
-    curated = append_run(rows.where(~fails), silver, run_id, spec).kept_rows
-    if curated + set_aside != (expected := raw.count()):
+    curated = append_run(readable, silver, run_id, spec).kept_rows
+    if curated + set_aside != (expected := landed.count()):
         raise RowCountMismatch(f"{curated:,} curated and {set_aside:,} set aside, of {expected:,}")
     log.info("Run %s curated %d rows and quarantined %d", run_id, curated, set_aside)
     return curated, set_aside

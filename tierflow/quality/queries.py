@@ -13,9 +13,7 @@ from tierflow.quality.rules import check_locations, key_conflicts, score_loads
 from tierflow.quality.sampling import draw_sample
 from tierflow.runtime.scratch import Workspace
 from tierflow.sources.archive import Archive
-from tierflow.spec import CRASHES, INGEST_DATE, RECORD_ID
-
-IDS_PER_STRATUM = 20
+from tierflow.spec import INGEST_DATE, RECORD_ID
 
 
 def infer_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +24,7 @@ def infer_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull's columns beside those of bronze, apart from the two that landing derives."""
     archive = Archive(spark, data_dir)
-    stored = archive.bronze().drop(CRASHES.year, INGEST_DATE)
-    return drift_by_pull(archive.responses(), stored.schema)
+    return drift_by_pull(archive.responses(), archive.bronze())
 
 
 def quarantine_unreadable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,5 +62,4 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty record ids from each load and crash type, the same ones every time, with weights."""
-    landed = Archive(spark, data_dir).bronze()
-    return draw_sample(landed, RECORD_ID, (INGEST_DATE, "crash_type"), IDS_PER_STRATUM)
+    return draw_sample(Archive(spark, data_dir).bronze())

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.keys import is_identified
 from tierflow.operators.joins import lookup
+from tierflow.spec import INGEST_DATE, RECORD_ID
 
 
-def draw_sample(rows: DataFrame, key: str, strata: Sequence[str], size: int) -> DataFrame:
+def draw_sample(
+    rows: DataFrame,
+    key: str = RECORD_ID,
+    strata: Sequence[str] = (INGEST_DATE, "crash_type"),
+    size: int = 20,
+) -> DataFrame:
     """From each stratum, the `size` keys with the least SHA-1, and the weight that each has.
 
     Hash order makes the draw independent of row order and of repeats. Spark applies the limit

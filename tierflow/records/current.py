@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.errors import RunStateError
 from tierflow.functions.keys import is_identified
-from tierflow.operators.incremental import narrow_to_batch
+from tierflow.operators.incremental import fits_in_memory, key_bytes, narrow_to_batch
 from tierflow.operators.joins import lookup
 from tierflow.plans.bronze import bronze_layout, landing_form
 from tierflow.records.amendments import latest_deliveries
-from tierflow.runtime.scratch import materialize
+from tierflow.runtime.scratch import materialize_measured
 from tierflow.runtime.session import configure
 from tierflow.spec import INGEST_DATE, RECORD_ID
 from tierflow.storage.layout import Layout
+from tierflow.storage.ledger import Ledger
 from tierflow.storage.stores import companion, open_store
 from tierflow.times import utc
 
@@ -36,9 +38,17 @@ class CurrentRecords:
         self.quarantine = open_store(spark, companion(target, "quarantine"), by_pull)
 
     def start_from(self, landed: DataFrame) -> None:
-        """Fill a new table with bronze's rows as they are, repeats included."""
+        """Fill a new table with bronze's rows as they are. Asking again changes nothing."""
+        ledger = Ledger(self.store, "start")
+        if ledger.done():
+            return
+        if not ledger.steps() and self.store.read_if_exists() is not None:
+            raise RunStateError(f"{self.store.target} has started from deliveries alone")
         origin = {"delivery_id": F.lit(None).cast("bigint"), ACTION: F.lit(KEPT)}
-        self.store.append(landed.withColumns(origin))
+        rows = self.store.prepare(landed.withColumns(origin))
+        step = ledger.begin("bronze")
+        self.store.replace([], rows)
+        ledger.finish(step)
 
     def apply_pull(self, deliveries: DataFrame, pulled_at: datetime) -> None:
         """Let each record's latest delivery replace all its stored rows, unless those are as new.
@@ -50,33 +60,52 @@ class CurrentRecords:
         nameless = deliveries.where(~is_identified(RECORD_ID)).withColumn("pull", F.lit(pull))
         self.quarantine.replace([(pull,)], nameless, shuffle=False)
 
-        layout, stored = self.store.layout, self.store.read_if_exists()
+        stored = self.store.read_if_exists()
         incoming = landing_form(latest_deliveries(deliveries))
         incoming = incoming.withColumnRenamed("pulled_at", INGEST_DATE)
         if stored is None:
             self.store.append(incoming.withColumn(ACTION, F.lit(INSERTED)))
             return
 
-        place = F.struct(*layout.partition_by)
         edition = F.when(F.col("delivery_id").isNotNull(), F.struct(INGEST_DATE, "delivery_id"))
         known = (
             narrow_to_batch(stored, deliveries, RECORD_ID)
             .groupBy(RECORD_ID)
             .agg(
                 F.max(edition).alias("_edition"),
+                F.count("*").alias("_copies"),
                 F.bool_or(F.col(ACTION) != INSERTED).alias("_from_start"),
-                F.collect_set(place).alias("_places"),
+                F.collect_set(self._partition()).alias("_leaves"),
             )
         )
-        newer = materialize(
+        held = F.col("_edition")
+        # A try that stopped between two partitions may have left an old copy beside the new one.
+        is_half_moved = (edition == held) & (F.col("_copies") > 1)
+        newer, measured = materialize_measured(
             lookup(incoming, known, [RECORD_ID])
-            .where(F.col("_edition").isNull() | (edition > F.col("_edition")))
+            .where(held.isNull() | (edition > held) | is_half_moved)
             .withColumn(ACTION, F.when(F.col("_from_start"), UPDATED).otherwise(INSERTED))
-            .drop("_edition", "_from_start")
+            .drop("_edition", "_copies", "_from_start"),
+            size_of_keys=key_bytes(F.col(RECORD_ID)),
         )
-        places = F.coalesce(F.array_append("_places", place), F.array(place))
-        if touched := layout.partitions_of(newer.select(F.inline(places))):
-            neighbours = stored.where(layout.within(touched))
-            rows = lookup(neighbours, newer.select(RECORD_ID), [RECORD_ID], "left_anti")
-            rows = rows.unionByName(newer.drop("_places"), allowMissingColumns=True)
-            self.store.replace(touched, rows)
+        if measured["rows"]:
+            self._swap_in(stored, newer, measured["size_of_keys"])
+
+    def _swap_in(self, stored: DataFrame, newer: DataFrame, size_of_keys: int) -> None:
+        """Rewrite the partitions that the newer rows enter, and those that each `_leaves`."""
+        layout, enters = self.store.layout, self._partition()
+        moves = F.coalesce(F.array_append("_leaves", enters), F.array(enters))
+        touched = layout.partitions_of(newer.select(F.inline(moves)))
+        neighbours, replaced = stored.where(layout.within(touched)), newer.select(RECORD_ID)
+        arriving = newer.drop("_leaves")
+        if is_small := fits_in_memory(size_of_keys):
+            # The many rows that stay go from their old files to the new ones without a shuffle.
+            staying = lookup(neighbours, F.broadcast(replaced), [RECORD_ID], "left_anti")
+            arriving = layout.distribute(arriving)
+        else:
+            staying = lookup(neighbours, replaced, [RECORD_ID], "left_anti")
+        rows = staying.unionByName(arriving, allowMissingColumns=True)
+        self.store.replace(touched, rows, shuffle=not is_small)
+
+    def _partition(self) -> Column:
+        return F.struct(*self.store.layout.partition_by)

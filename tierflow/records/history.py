@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.basics import any_of, or_zero
 from tierflow.functions.calendar import year_month
+from tierflow.operators.changes import change_rows
 from tierflow.operators.incremental import narrow_to_batch
 from tierflow.records.amendments import latest_deliveries
 from tierflow.runtime.session import configure
@@ -50,10 +51,14 @@ def extend_history(deliveries: DataFrame, history: TrackedTable, pulled_at: date
         F.lit(None).cast("timestamp").alias("valid_to"),
         *VERSIONED_FIELDS,
     )
+    steps = (
+        F.struct(before.alias("before"), after.alias("after"))
+        for before, after in ((current, closed), (F.lit(None), opened))
+    )
     versions = (
         latest_deliveries(deliveries, VERSIONED_FIELDS)
         .join(open_versions, RECORD_ID, "left")
         .where(current.isNull() | (differs & (F.col("pulled_at") > current["valid_from"])))
-        .select(F.inline(F.array_compact(F.array(closed, opened))))
+        .select(F.inline(F.array(*steps)))
     )
-    return history.merge(f"pull {utc(pulled_at).isoformat()}", versions)
+    return history.commit(f"pull {utc(pulled_at).isoformat()}", change_rows(versions))

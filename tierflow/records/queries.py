@@ -13,7 +13,8 @@ from tierflow.records.amendments import (
 from tierflow.records.current import CurrentRecords
 from tierflow.records.history import extend_history, open_history
 from tierflow.runtime.scratch import Workspace, materialize
-from tierflow.sources.archive import Archive, each_pull
+from tierflow.sources.archive import Archive
+from tierflow.sources.pulls import each_pull
 
 
 def amended_fields(spark: SparkSession, data_dir: str) -> DataFrame:

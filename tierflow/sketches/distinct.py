@@ -4,24 +4,41 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import or_zero, total
 from tierflow.functions.keys import is_identified
+from tierflow.runtime.session import configure
 from tierflow.spec import CRASHES, INGEST_DATE, RECORD_ID
+from tierflow.storage.digests import BY_MONTH_OF_LANDING, LANDED_IN, update_digest
+from tierflow.storage.layout import Layout
+from tierflow.storage.stores import Store, open_store
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 REGISTER_BITS = 14
 LEVELS = {"month": (CRASHES.year, CRASHES.month), "year": (CRASHES.year,), "all": ()}
+SKETCHES = (
+    "ingest_date timestamp, crash_year int, crash_month int, stored_rows bigint, "
+    f"ids binary, addresses binary, {LANDED_IN} int"
+)
 
 
-def summarize_loads(landed: DataFrame) -> DataFrame:
-    """The summary rows to store for these loads. Those of later loads are simply appended."""
+def open_sketches(spark: SparkSession, target: str) -> Store:
+    """The sketches of that name or path, which needn't exist yet."""
+    return open_store(configure(spark), target, Layout(BY_MONTH_OF_LANDING), SKETCHES)
+
+
+def sketch_new_loads(landed: DataFrame, sketches: Store) -> None:
+    """Store sketches for the loads that have none yet, or whose rows have changed."""
+    update_digest(landed, sketches, _sketch_loads, compare_by=LEVELS["month"])
+
+
+def _sketch_loads(landed: DataFrame) -> DataFrame:
     has_address = F.col("street_name").isNotNull() & F.col("street_no").isNotNull()
     record = F.when(is_identified(RECORD_ID), F.xxhash64(RECORD_ID))
     address = F.when(has_address, F.xxhash64("street_name", "street_no"))
-    group = (INGEST_DATE, *LEVELS["month"])
+    group = (LANDED_IN, INGEST_DATE, *LEVELS["month"])
     return (
         landed.select(*group, record.alias("record"), address.alias("address"))
         .groupBy(*group)

@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.runtime.scratch import Workspace
 from tierflow.sketches.delays import landing_delays
-from tierflow.sketches.distinct import estimate_distinct, summarize_loads
+from tierflow.sketches.distinct import estimate_distinct, open_sketches, sketch_new_loads
 from tierflow.sketches.frequent import frequent_blocks
 from tierflow.sketches.key_filter import KeyFilter
 from tierflow.sources.archive import Archive
 from tierflow.spec import RECORD_ID
-from tierflow.storage.stores import Table
 
 
 def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records and addresses per month, year and overall, from stored per-load sketches."""
     landed = Archive(spark, data_dir).bronze()
-    summaries = Table(spark, Workspace(spark).table("load_summaries"))
-    summaries.append(summarize_loads(landed))
-    return estimate_distinct(summaries.read())
+    sketches = open_sketches(spark, Workspace(spark).table("load_sketches"))
+    sketch_new_loads(landed, sketches)
+    return estimate_distinct(sketches.read())
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tierflow.runtime.frames import distinct_times
 from tierflow.runtime.session import configure
 from tierflow.sources.schedule import Schedule
 from tierflow.storage.stores import Folder
@@ -56,14 +51,3 @@ class Archive:
 
     def _read(self, table: str) -> DataFrame:
         return Folder(self.spark, self.path(table)).read()
-
-
-def each_pull(rows: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
-    """Every `pulled_at` with its rows, earliest first."""
-    for pulled_at in distinct_times(rows, "pulled_at"):
-        yield pulled_at, rows.where(F.col("pulled_at") == pulled_at)
-
-
-def records_of(deliveries: DataFrame) -> DataFrame:
-    """The delivered records alone, without the columns that say how they arrived."""
-    return deliveries.drop("delivery_id", "pulled_at")

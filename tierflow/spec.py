@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from tierflow.errors import SchemaError
+
 # Columns that the jobs add to the records of any feed.
 INGEST_DATE = "ingest_date"
 RUN_ID = "run_id"
@@ -27,7 +30,7 @@ class FeedSpec:
         points: Fields that hold a GeoJSON point.
         categories: With the day of `event_time`, these make up one group of gold.
         count: Name for gold's row count.
-        sums: Each of gold's totals, with the field that it adds up.
+        sums: Each of gold's totals, with the field that it adds up, one of `integers`.
     """
 
     key: str
@@ -43,6 +46,23 @@ class FeedSpec:
     count: str
     sums: Mapping[str, str]
 
+    def __post_init__(self) -> None:
+        if self.event_time not in self.times:
+            raise SchemaError(f"The event time {self.event_time} must be one of the times")
+        if unparsed := sorted(set(self.sums.values()) - set(self.integers)):
+            raise SchemaError(f"Only integers can be summed, not {', '.join(unparsed)}")
+        if self.weekday not in self.integers:
+            raise SchemaError(f"The weekday {self.weekday} must be one of the integers")
+
+    @classmethod
+    def from_json(cls, text: str) -> FeedSpec:
+        """The spec in a JSON object that has one entry per attribute."""
+        try:
+            roles = json.loads(text).items()
+            return cls(**{role: tuple(v) if isinstance(v, list) else v for role, v in roles})
+        except (json.JSONDecodeError, TypeError) as error:
+            raise SchemaError(f"Not a feed spec: {error}") from error
+
     @property
     def group(self) -> tuple[str, ...]:
         """The columns that define a group of gold, in the order in which they are hashed."""

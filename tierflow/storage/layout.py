@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.basics import all_of, any_of
+from tierflow.functions.basics import all_of, any_of, column
 from tierflow.operators.clustering import spread_by_range
 from tierflow.runtime.frames import collect_bounded
 
@@ -19,10 +19,17 @@ Partition = tuple[int | str | None, ...]
 
 @dataclass(frozen=True)
 class Layout:
-    """Partition columns with their types ("int" or "string"), and the keys that order the files."""
+    """Where each row goes.
+
+    Attributes:
+        partition_by: The partition columns, each with its type, "int" or "string".
+        cluster_by: The keys that order the files of a partition.
+        bucket_by: A column and the number of hash buckets for it. Only tables keep buckets.
+    """
 
     partition_by: Mapping[str, str] = field(default_factory=dict)
     cluster_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, int] | None = None
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -39,6 +46,9 @@ class Layout:
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a write makes few files, while a hot partition gets many tasks."""
+        if self.bucket_by:
+            key, count = self.bucket_by
+            return rows.repartition(count, column(key))
         if self.cluster_by:
             return spread_by_range(rows, self.keys)
         if self.partition_by:

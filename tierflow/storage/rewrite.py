@@ -14,7 +14,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tierflow.errors import RowCountMismatch
+from tierflow.errors import RowCountMismatch, RunStateError
 from tierflow.runtime.files import OwnDirectory
 from tierflow.storage.layout import Partition
 from tierflow.storage.ledger import Ledger, Step
@@ -66,6 +66,13 @@ def finish_rewrites(store: Store) -> None:
         log.warning("Finished a stopped rewrite of %s; %s may be removed", store.target, step.name)
 
 
+def read_settled(store: Store) -> DataFrame:
+    """The stored rows, unless a rewrite is under way or has stopped: rows may be missing then."""
+    if _ledger(store).unfinished():
+        raise RunStateError(f"A rewrite of {store.target} must finish, or be started again, first")
+    return store.read()
+
+
 def _swap_in(store: Store, step: Step, arrange: Arrange) -> None:
     ledger = _ledger(store)
     plan = ledger.details(step)

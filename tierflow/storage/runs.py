@@ -10,13 +10,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.errors import require
+from tierflow.errors import RunStateError, require
 from tierflow.operators.columns import lead_with, require_columns
 from tierflow.operators.drift import warn_on_drift
 from tierflow.operators.incremental import for_run, high_water_mark
 from tierflow.spec import INGEST_DATE, RUN_ID
 from tierflow.storage.layout import Layout
-from tierflow.storage.ledger import Ledger, Step
+from tierflow.storage.ledger import DONE, Ledger, Step
 from tierflow.storage.rewrite import finish_rewrites
 from tierflow.storage.stores import open_store
 from tierflow.times import from_micros, to_micros
@@ -55,16 +55,22 @@ class RunTable:
         """The rows of one run."""
         return for_run(self.read(), run_id)
 
+    def finished_rows(self, run_id: str) -> DataFrame:
+        """The rows of a run, for a job that takes each run once and so needs all of them."""
+        require(run_id=run_id)
+        states = {step.state for step in self._ledger.steps() if step.name == run_id}
+        rows = self.rows_of(run_id)
+        # A table that another tool filled has no ledger, and there the rows are the only evidence.
+        if DONE not in states and (states or rows.isEmpty()):
+            raise RunStateError(f"Run {run_id} hasn't been curated into {self.store.target}")
+        return rows
+
     def run_ids(self) -> list[str]:
         """The finished runs that weren't withdrawn, oldest first, including those without rows."""
         names = [step.name for step in self._ledger.done()]
         done = set(names)
         return [n for n in names if not n.startswith(WITHDRAWAL) and WITHDRAWAL + n not in done]
 
-    def is_unfinished(self, run_id: str) -> bool:
-        """Whether the run is being written, or stopped while it was."""
-        return any(step.name == run_id for step in self._ledger.unfinished())
-
     def report(self, run_id: str) -> RunReport | None:
         """What the run did; None unless it has finished."""
         step = self._ledger.find(run_id)

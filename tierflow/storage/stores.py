@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
+from functools import cached_property
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tierflow.errors import SchemaError
+from tierflow.errors import SchemaError, require
 from tierflow.functions.basics import column, quoted, sql_literal
 from tierflow.operators.columns import conform, require_columns
 from tierflow.operators.drift import column_types, compare_schemas
@@ -143,7 +144,7 @@ class Folder(Store):
         return _cast_columns(rows, _zoneless_times(rows.schema), "timestamp")
 
     def _scan(self) -> DataFrame | None:
-        if not Directory(self.spark, self.target).exists():
+        if not self._visible_names():
             return None
         if self.schema is not None:
             return self.spark.read.schema(self.schema).parquet(self.target)
@@ -175,10 +176,13 @@ class Folder(Store):
     def _check_partitioning(self) -> None:
         """Files that lie outside the layout's directories would outlive an overwrite."""
         keys = list(self.layout.partition_by)
-        allowed = ("_", ".", f"{keys[0]}=" if keys else "")
-        if not all(name.startswith(allowed) for name in Directory(self.spark, self.target).names()):
+        if keys and not all(name.startswith(f"{keys[0]}=") for name in self._visible_names()):
             raise SchemaError(f"{self.target} must be partitioned by {keys}")
 
+    def _visible_names(self) -> list[str]:
+        names = Directory(self.spark, self.target).names()
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def _save(self, rows: DataFrame, overwrite: bool) -> None:
         writer = rows.write.partitionBy(*self.layout.partition_by).option(OVERWRITE_MODE, "dynamic")
         writer.mode("overwrite" if overwrite else "append").parquet(self.target)
@@ -205,15 +209,17 @@ class Table(Store):
 
     _location: str | None = None
     _is_fresh = False
-    _is_checked = False
 
     def location(self) -> str | None:
         if self._location is None and self.spark.catalog.tableExists(self.target):
-            self._location = unquote(self._describe()["location"])
+            self._location = unquote(self.definition["location"])
         return self._location
 
-    def _describe(self) -> dict[str, Any]:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.target} AS JSON").first()[0])
+    @cached_property
+    def definition(self) -> dict[str, Any]:
+        """What the catalog says of the existing table: its location, partitions and buckets."""
+        ((text,),) = self.spark.sql(f"DESCRIBE EXTENDED {self.target} AS JSON").collect()
+        return json.loads(text)
 
     def read_if_exists(self) -> DataFrame | None:
         if not self._is_fresh:
@@ -242,17 +248,19 @@ class Table(Store):
         statement += f" OPTIONS ({OVERWRITE_MODE} 'dynamic')"
         if self.layout.partition_by:
             statement += f" PARTITIONED BY ({', '.join(self.layout.partition_by)})"
+        if self.layout.bucket_by:
+            key, count = self.layout.bucket_by
+            statement += f" CLUSTERED BY ({quoted(key)}) INTO {count} BUCKETS"
         if location is not None:
             statement += f" LOCATION {sql_literal(Directory(self.spark, location).qualified())}"
         self.spark.sql(statement)
-        self._is_checked = True
+        self._is_fresh = True
 
     def _check_partitioning(self) -> None:
         """Overwriting a table that is partitioned in another way would replace the wrong rows."""
         expected = list(self.layout.partition_by)
-        if not self._is_checked and self._describe().get("partition_columns", []) != expected:
+        if self.definition.get("partition_columns", []) != expected:
             raise SchemaError(f"{self.target} must be partitioned by {expected}")
-        self._is_checked = True
 
     def _save(self, rows: DataFrame, overwrite: bool) -> None:
         # Our own tables carry this as an option, but one that another tool made may not.
@@ -275,6 +283,7 @@ def open_store(
     schema: StructType | str | None = None,
 ) -> Store:
     """The folder at `target` if that has a slash in it, and otherwise the table of that name."""
+    require(target=target)
     return (Folder if "/" in target else Table)(spark, target, layout, schema)
 
 

@@ -188,10 +188,11 @@ class TrackedTable:
 
     def restate(self, commit_id: str, old: DataFrame, new: DataFrame) -> Commit:
         """Replace some of the stored rows, `old`, by `new`. Rows that are equal aren't touched."""
-        if commit := self._already_committed(commit_id):
-            return commit
-        changes = difference(old.select(*self.columns), new, self.shape.keys)
-        return self._commit(commit_id, changes, None, None)
+        return self.commit(commit_id, difference(old.select(*self.columns), new, self.shape.keys))
+
+    def commit(self, commit_id: str, changes: DataFrame) -> Commit:
+        """Apply `change_rows` that the caller has worked out from the current rows."""
+        return self._already_committed(commit_id) or self._commit(commit_id, changes, None, None)
 
     def recover(self) -> None:
         """Finish a commit that stopped. Call this before reading rows that a commit is based on."""

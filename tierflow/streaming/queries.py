@@ -15,7 +15,8 @@ from tierflow.plans.gold import open_gold
 from tierflow.plans.silver import open_silver
 from tierflow.runtime.frames import distinct_times
 from tierflow.runtime.scratch import Workspace
-from tierflow.sources.archive import Archive, each_pull
+from tierflow.sources.archive import Archive
+from tierflow.sources.pulls import each_pull
 from tierflow.spec import CRASHES, INGEST_DATE, RECORD_ID, REGION, RUN_ID
 from tierflow.storage.tracked import TrackedTable
 from tierflow.streaming import deliveries, layers, monitors

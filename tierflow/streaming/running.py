@@ -24,9 +24,13 @@ def file_stream(
     return reader.parquet(path)
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Resume from the checkpoint, process all that has arrived, and stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def drain(writer: DataStreamWriter, checkpoint: str, every: int | None = None) -> None:
+    """Resume from the checkpoint and process all that has arrived.
+
+    The stream then stops, unless it is to look for more `every` so many seconds.
+    """
+    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
