@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tierflow tests", "local[*]", settings)
+    # A task may fail once, as it can on a cluster.
+    session = build_session("tierflow tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

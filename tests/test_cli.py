@@ -57,6 +57,8 @@ def test_from_recorded_pages_to_gold_and_beyond(spark, workspace):
     assert bag(open_gold(spark, gold).read(), "injuries") == injuries
     assert bag(result_of("export snapshot", gold, as_of=now()), "injuries") == injuries
     assert bag(result_of("export changes", gold, as_of=before_gold), "change_type") == {"insert": 4}
+    commits = result_of("export history", gold)
+    assert bag(commits, "applied_by", "num_inserted_rows") == {("2", 3): 1, ("2", 1): 1}
     assert bag(result_of("refresh monthly", gold), "crash_records") == {4: 1, 2: 1, 1: 1}
     assert bag(result_of("refresh blocks", silver), "crash_records") == {3: 1, 1: 1}
     audit = result_of("check layers", gold, bronze_path=external, silver_table=silver)

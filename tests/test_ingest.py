@@ -109,6 +109,15 @@ def test_new_records_are_the_same_with_and_without_broadcast(spark, monkeypatch,
     assert bag(new_records(incoming, stored, KEY)) == {"a ": 1, "b": 2, None: 1}
 
 
+@pytest.mark.parametrize("filter_level", [incremental.MAX_FILTER_LEVEL, 0])
+def test_a_load_that_is_screened_by_a_filter_is_exact(spark, bronze, monkeypatch, filter_level):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(incremental, "MAX_FILTER_LEVEL", filter_level)
+    for number, keys in enumerate((range(300), range(200, 500)), start=1):
+        land(frame(spark, list(map(record, (*map(str, keys), None, "")))), bronze, day(number))
+    assert bag(bronze.read(), KEY) == {**dict.fromkeys(map(str, range(500)), 1), None: 2, "": 1}
+
+
 def test_all_rows_are_new_if_a_side_has_no_key(spark, caplog):
     keyed, keyless = frame(spark, [{KEY: "a"}]), frame(spark, [{"other": "a"}])
     assert new_records(keyed, keyless, KEY) is keyed

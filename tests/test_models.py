@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparing import assert_matches_sql
 from tierflow.equivalent_sql import with_shared_views
-from tierflow.geo.points import located
 from tierflow.geo.zones import divide_into_zones
 from tierflow.models import injury_risk, queries
 from tierflow.models.forecast import forecast_year
 from tierflow.models.rate_factors import FACTORS
+from tierflow.operators.crashes import located
 from tierflow.sources.archive import Archive
 
 

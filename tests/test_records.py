@@ -64,6 +64,20 @@ def test_a_record_that_was_left_in_two_partitions_ends_in_one(
     assert rows == {("a", "2"): 1, ("b", "1"): 1, (None, "1"): 1}
 
 
+def test_a_pull_that_stops_while_partitions_are_swapped_loses_nothing(spark, place):
+    current = CurrentRecords(spark, place("current"))
+    current.start_from(landed(spark, record("a", "2023-01-01"), record("b"), record(None)))
+    amended = pull(spark, 1, record("a", hurt=2))
+    with stopping_at(Ledger, "finish"):
+        current.apply_pull(amended, day(1))
+    # The worst case: the partition was gone and its replacement not yet in place.
+    current.store.clear([(2024, 3)])
+
+    current.apply_pull(amended, day(1))
+    rows = bag(current.store.read(), "crash_record_id", "injuries_total")
+    assert rows == {("a", "2"): 1, ("b", "1"): 1, (None, "1"): 1}
+
+
 def test_current_records_start_from_bronze_exactly_once(spark, place):
     current, start = CurrentRecords(spark, place("current")), landed(spark, record("a"))
     with stopping_at(Ledger, "finish"):

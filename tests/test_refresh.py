@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
@@ -145,6 +146,22 @@ def test_a_merge_that_stopped_is_applied_exactly_once(spark, layers, moment):
     assert layers.gold_by_day() == AFTER_TWO_RUNS
 
 
+def test_a_run_that_another_overtakes_fails_and_never_reaches_gold(spark, layers):
+    finish = Ledger.finish
+
+    def let_another_run_in(ledger, step, **details):
+        if step.name == "slow":
+            layers.curate("quick")
+        return finish(ledger, step, **details)
+
+    with patch.object(Ledger, "finish", let_another_run_in):
+        with pytest.raises(RunStateError, match="Another job"):
+            layers.curate("slow")
+    layers.refresh("next")
+    assert open_gold(spark, layers.gold).commit_ids() == ["quick", "next"]
+    assert sum(records for records, *_ in layers.gold_by_day().values()) == 7
+
+
 def test_strict_curation_fails_before_it_writes(spark, blank):
     blank.land([record("a"), record("b", hurt="1.0")], 1)
     with pytest.raises(UnreadableValue, match="injuries_total is '1.0'"):

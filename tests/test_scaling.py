@@ -7,11 +7,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import FIRST_BATCH, day, frame
+from tests.builders import FIRST_BATCH, SECOND_BATCH, bag, data_files, day, frame
 from tierflow.geo import queries as geo
+from tierflow.operators import incremental
 from tierflow.operators.clustering import spread_by_range
 from tierflow.operators.columns import stamp
-from tierflow.operators.incremental import MAX_BROADCAST_BYTES, after_mark, new_records
+from tierflow.operators.incremental import (
+    MAX_BROADCAST_BYTES,
+    MAX_FILTERED_KEYS,
+    after_mark,
+    from_own_files,
+    new_records,
+    screen_by_batch,
+)
 from tierflow.operators.joins import lookup
 from tierflow.plans import queries as jobs
 from tierflow.plans.bronze import bronze_layout, land, open_bronze
@@ -20,6 +28,8 @@ from tierflow.quality import queries as quality
 from tierflow.reports import queries as reports
 from tierflow.runtime.session import overridden
 from tierflow.storage.key_index import KeyIndex
+from tierflow.storage.layout import Layout
+from tierflow.storage.stores import Folder
 
 # Makes a few megabytes look to Spark like too much for one task or for a broadcast.
 AS_IF_LARGE = {
@@ -59,6 +69,46 @@ def test_the_mark_reaches_the_scan_and_a_run_is_one_partition(spark, workspace):
     assert re.search(r"PartitionFilters: \[.*= r1", plan(open_silver(spark, silver).rows_of("r1")))
 
 
+def test_older_files_are_not_even_opened(spark, tmp_path):
+    bronze = open_bronze(spark, str(tmp_path / "with space"))
+    land(frame(spark, FIRST_BATCH), bronze, day(1))
+    older = data_files(bronze.target)
+    land(frame(spark, SECOND_BATCH), bronze, day(2))
+    for path in data_files(bronze.target) - older:
+        path.rename(path.with_name(f"it's 100% é {path.name}"))
+    fresh, none = (from_own_files(after_mark(bronze.read(), day(number))) for number in (1, 2))
+    for path in older:
+        # Deliberately corrupted for the test.
+        path.write_text("not Parquet")
+    assert bag(fresh, "crash_record_id") == dict.fromkeys("efg", 1)
+    assert none.isEmpty()
+
+
+def test_rows_in_too_many_files_to_name_are_all_kept(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_NAMED_FILES", 2)
+    spark.range(0, 50, 1, 5).write.parquet(str(tmp_path / "rows"))
+    assert from_own_files(spark.read.parquet(str(tmp_path / "rows")).where("id > 14")).count() == 35
+
+
+@pytest.mark.parametrize(
+    ("query", "field"),
+    [
+        (geo.grid_density, "latitude"),
+        (reports.rolling_trend, "crash_date"),
+        (reports.late_arrivals, "crash_date"),
+    ],
+)
+def test_a_filtered_field_is_parsed_once(spark, awkward_dir, query, field):
+    assert plan(query(spark, awkward_dir)).count(f"RLIKE({field}#") == 1
+
+
+def test_a_small_result_is_stored_as_one_file(spark, tmp_path):
+    store = Folder(spark, str(tmp_path), Layout({"run": "string"}))
+    totals = spark.range(5000).groupBy(F.lit("r").alias("run"), F.sha1(F.hex("id"))).count()
+    store.append(totals, shuffle=False)
+    assert len(data_files(store.target)) == 1
+
+
 def test_the_daily_summary_reads_few_columns_and_shuffles_once(spark, awkward_dir):
     text = plan(jobs.daily_summary(spark, awkward_dir))
     assert text.count("Exchange") == 1
@@ -82,6 +132,16 @@ def test_a_batch_is_broadcast_only_if_it_is_measured_to_be_small(skewed):
     assert "Broadcast" not in plan(new_records(skewed, stored, "key", MAX_BROADCAST_BYTES + 1))
 
 
+def test_a_filter_of_a_larger_batch_stops_other_keys_before_any_shuffle(spark, skewed):
+    stored = spark.range(ROWS * 3).selectExpr("string(id) AS key")
+    passed = screen_by_batch(stored, skewed, "key", ROWS)
+    matches = skewed.select("key").distinct()
+    assert matches.join(passed, "key", "left_anti").isEmpty()
+    assert passed.count() - matches.count() < ROWS * 3 / 1000
+    assert "Exchange" not in plan(passed).split("BroadcastExchange")[0]
+    assert screen_by_batch(stored, skewed, "key", MAX_FILTERED_KEYS + 1) is stored
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_in_an_aggregate_splits_the_hot_key(skewed, how):
     joined = lookup(skewed, skewed.groupBy("key").count(), ["key"], how)

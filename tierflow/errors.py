@@ -37,6 +37,10 @@ class RunStateError(TierflowError):
     """A run isn't in the state that the requested step needs."""
 
 
+class NoFit(TierflowError):
+    """A model's iterations didn't reach the accuracy that its result promises."""
+
+
 class LimitExceeded(TierflowError):
     """A list that is small by nature, such as runs, partitions or columns, turned out huge."""
 

@@ -41,11 +41,6 @@ def block() -> Column:
     return F.floor(parse_int("street_no") / NUMBERS_PER_BLOCK).cast("int")
 
 
-def has_address() -> Column:
-    """Whether the record can be placed on a block of a street."""
-    return street().isNotNull() & (block() >= 0)
-
-
 def notification_millis() -> Column:
     """Milliseconds from the crash until police were told; negative if the report came first."""
     return F.unix_millis(parse_time("date_police_notified")) - F.unix_millis(crash_time())

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.crashes import crash_time
 from tierflow.functions.keys import is_identified
-from tierflow.geo.points import located
+from tierflow.operators.crashes import located, timed
 from tierflow.operators.proximity import Reach, near_groups, near_pairs
 from tierflow.spec import RECORD_ID
 from tierflow.times import MILLIS_PER_MINUTE
@@ -16,9 +15,9 @@ SAME_INCIDENT = Reach(metres=50, millis=30 * MILLIS_PER_MINUTE)
 
 
 def _sightings(landed: DataFrame) -> DataFrame:
-    owner, time = F.col(RECORD_ID).alias("owner"), F.unix_millis(crash_time()).alias("t")
-    identified = located(landed).where(is_identified(RECORD_ID))
-    return identified.select(owner, time, "latitude", "longitude").where(F.col("t").isNotNull())
+    owner, time = F.col(RECORD_ID).alias("owner"), F.unix_millis("crash_timestamp").alias("t")
+    identified = landed.where(is_identified(RECORD_ID))
+    return timed(located(identified)).select(owner, time, "latitude", "longitude")
 
 
 def pair_reports(landed: DataFrame, reach: Reach = SAME_INCIDENT) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.geo.grids import find_hot_spots, smoothed_density
 from tierflow.geo.incidents import group_reports, pair_reports
-from tierflow.geo.points import wrong_regions
+from tierflow.geo.regions import wrong_regions
 from tierflow.geo.zones import divide_into_zones
 from tierflow.sources.archive import Archive
 

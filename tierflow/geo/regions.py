@@ -1,4 +1,4 @@
-"""The records that can be put on a map."""
+"""Check the region that the feed gives a record against the regions' outlines."""
 
 from __future__ import annotations
 
@@ -6,19 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.crashes import region
-from tierflow.operators.columns import parse_numbers
+from tierflow.operators.crashes import located
 from tierflow.operators.polygons import containing_outline
 from tierflow.spec import RECORD_ID
 
 
-def located(landed: DataFrame) -> DataFrame:
-    """The rows whose coordinates, now doubles, lie on the globe. The feed's 0, 0 means unknown."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    on_globe = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
-    rows = parse_numbers(landed, (), ("latitude", "longitude"))
-    return rows.where(on_globe & ((latitude != 0) | (longitude != 0)))
-
-
 def wrong_regions(landed: DataFrame, outlines: DataFrame) -> DataFrame:
     """The located records whose stored region isn't the one that contains them."""
     points = located(landed).select(

@@ -13,7 +13,7 @@ from tierflow.functions.basics import column, total
 from tierflow.functions.keys import is_identified
 from tierflow.operators.columns import with_absent_as_null
 from tierflow.operators.joins import lookup
-from tierflow.runtime.scratch import materialize_measured
+from tierflow.runtime.scratch import materialize, materialize_measured
 from tierflow.spec import INGEST_DATE, RECORD_ID
 from tierflow.storage.stores import Store
 
@@ -42,9 +42,11 @@ def remove_copies(
             raise RunStateError(f"{store.target} exists; writing to it again would double its rows")
     rows = bronze.read().withColumn("_place", _place_in_files())
     order = [part for name in tie_breakers for part in (column(name).isNull(), column(name))]
+    identified = with_absent_as_null(rows, tie_breakers).where(is_identified(key))
+    # Choosing a winner takes a sort, and counting doesn't, so the many single keys go first.
+    not_single = identified.groupBy(key).count().where(F.col("count") > 1).select(key)
     repeated, found = materialize_measured(
-        with_absent_as_null(rows, tie_breakers)
-        .where(is_identified(key))
+        lookup(identified, materialize(not_single), [key], "left_semi")
         .groupBy(key)
         .agg(
             F.min(F.struct(INGEST_DATE, *order, "_place"))["_place"].alias("_winner"),

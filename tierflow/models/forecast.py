@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import or_zero, total
-from tierflow.functions.crashes import crash_day, region
+from tierflow.functions.crashes import region
+from tierflow.operators.crashes import dated
 from tierflow.runtime.scratch import materialize_measured
 
 DAYS_PER_YEAR = 365.25
@@ -34,9 +35,9 @@ def forecast_year(landed: DataFrame, year: int) -> DataFrame:
     new_year, day = date(year, 1, 1), F.col("crash_date")
     is_earlier = day < new_year
     daily, history = materialize_measured(
-        landed.groupBy(region().alias("region"), crash_day().alias("crash_date"))
-        .agg(F.count("*").alias("actual"))
-        .dropna(),
+        dated(landed.where(region().isNotNull()))
+        .groupBy(region().alias("region"), day)
+        .agg(F.count("*").alias("actual")),
         days=F.max(F.when(is_earlier, F.date_diff(F.lit(new_year), day))),
         records=total(F.when(is_earlier, F.col("actual"))),
     )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.functions.basics import total
+from tierflow.functions.basics import named, total
 from tierflow.functions.calendar import month_number, month_start
-from tierflow.functions.crashes import crash_day
+from tierflow.operators.crashes import dated
 from tierflow.runtime.scratch import materialize_measured
 from tierflow.spec import INGEST_DATE
 
@@ -18,14 +18,9 @@ def nowcast_months(landed: DataFrame) -> DataFrame:
     Months before the first load are left out: they arrived all at once, which says nothing about
     how late reports come.
     """
+    months = {"month_start": month_start("crash_date"), "landed": month_number(INGEST_DATE)}
     arrivals, loads = materialize_measured(
-        landed.groupBy(
-            month_start(crash_day()).alias("month_start"), month_number(INGEST_DATE).alias("landed")
-        )
-        .count()
-        .where(F.col("month_start").isNotNull()),
-        first=F.min("landed"),
-        last=F.max("landed"),
+        dated(landed).groupBy(*named(months)).count(), first=F.min("landed"), last=F.max("landed")
     )
     month, age, delay, step = month_number("month_start"), *map(F.col, ("age", "delay", "step"))
     triangle = arrivals.where(month.between(F.lit(loads["first"]), F.lit(loads["last"]))).select(

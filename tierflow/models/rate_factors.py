@@ -6,17 +6,14 @@ injuries match its real ones. That is the maximum-likelihood fit of a multiplica
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierflow.errors import NoFit
 from tierflow.functions.crashes import people_hurt
 from tierflow.functions.parsing import normalized
 from tierflow.runtime.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 FACTORS = {
     "collision_kind": "kind_factor",
     "lighting": "lighting_factor",
@@ -46,10 +43,8 @@ def fit_rate_factors(landed: DataFrame) -> DataFrame:
             cells = _rescaled(cells, condition)
         cells = materialize(cells)
         if _misfits(cells).isEmpty():
-            break
-    else:
-        log.warning("The factors still don't fit after %d sweeps", MAX_CHECKS * SWEEPS_PER_CHECK)
-    return cells.withColumn("expected_injuries", _expected())
+            return cells.withColumn("expected_injuries", _expected())
+    raise NoFit(f"The factors still don't fit after {MAX_CHECKS * SWEEPS_PER_CHECK:,} sweeps")
 
 
 def _expected() -> Column:

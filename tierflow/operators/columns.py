@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from tierflow.errors import SchemaError
-from tierflow.functions.basics import column, quoted
+from tierflow.functions.basics import column, named, quoted
 from tierflow.functions.parsing import parse_int, parse_number, parse_time
 from tierflow.spec import INGEST_DATE, RUN_ID
 from tierflow.times import utc
@@ -31,6 +31,17 @@ def with_absent_as_null(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumns(absent) if absent else rows
 
 
+def with_computed_once(rows: DataFrame, **expressions: Column) -> DataFrame:
+    """`withColumns` for costly expressions that a later filter tests.
+
+    Spark moves a filter below a projection by pasting the expression in at every mention. It can't
+    do that past a generator, so the values come from one that gives exactly one row.
+    """
+    values = F.explode(F.array(F.struct(*named(expressions))))
+    unpacked = {name: F.col("_values")[name] for name in expressions}
+    return rows.withColumn("_values", values).withColumns(unpacked).drop("_values")
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns in its order, with null for those that the rows lack."""
     present = set(rows.columns)

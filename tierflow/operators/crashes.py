@@ -1,0 +1,37 @@
+"""The raw crash records that can be placed in time, on a street or on a map."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierflow.functions.crashes import block, crash_time, street
+from tierflow.functions.parsing import parse_number
+from tierflow.operators.columns import with_computed_once
+
+
+def timed(landed: DataFrame) -> DataFrame:
+    """The rows whose crash time parses, with that time as `crash_timestamp`."""
+    rows = with_computed_once(landed, crash_timestamp=crash_time())
+    return rows.where(F.col("crash_timestamp").isNotNull())
+
+
+def dated(landed: DataFrame) -> DataFrame:
+    """The `timed` rows, in which `crash_date` has become the day."""
+    return timed(landed).withColumn("crash_date", F.to_date("crash_timestamp"))
+
+
+def addressed(landed: DataFrame) -> DataFrame:
+    """The rows that lie on a block of a street, with that `street` and `block`."""
+    rows = with_computed_once(landed, street=street(), block=block())
+    return rows.where(F.col("street").isNotNull() & (F.col("block") >= 0))
+
+
+def located(landed: DataFrame) -> DataFrame:
+    """The rows whose coordinates, now doubles, lie on the globe. The feed's 0, 0 means unknown."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    on_globe = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
+    rows = with_computed_once(
+        landed, latitude=parse_number("latitude"), longitude=parse_number("longitude")
+    )
+    return rows.where(on_globe & ((latitude != 0) | (longitude != 0)))

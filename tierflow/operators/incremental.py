@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.basics import column, total
+from tierflow.functions.basics import column, sql_literal, total
+from tierflow.operators import bloom
 from tierflow.operators.joins import lookup
 from tierflow.spec import INGEST_DATE, RUN_ID
 from tierflow.times import from_micros, utc
@@ -17,7 +18,12 @@ log = logging.getLogger(__name__)
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_HASH_ENTRY = 48
+# A Bloom filter of this level takes at most 64 MB as a broadcast. Filled with that many keys, it
+# still stops nine in ten of all others.
+MAX_FILTER_LEVEL = 20
+MAX_FILTERED_KEYS = 40 * 2**MAX_FILTER_LEVEL
 COPIES_PER_CHUNK = 1_000
+MAX_NAMED_FILES = 20_000
 
 
 def key_bytes(key: Column) -> Column:
@@ -47,6 +53,19 @@ def narrow_to_batch(
     return stored.join(F.broadcast(batch.select(column(key)).where(has_key)), key, "left_semi")
 
 
+def screen_by_batch(stored: DataFrame, batch: DataFrame, key: str, batch_keys: int) -> DataFrame:
+    """Drop most stored rows that can't match a batch whose keys don't fit a broadcast.
+
+    A Bloom filter of bounded size goes to the scan instead of the keys, of which the batch has at
+    most `batch_keys`. A batch that would overfill even that leaves the rows as they are.
+    """
+    if batch_keys > MAX_FILTERED_KEYS:
+        return stored
+    level = min(bloom.level_for(batch_keys), MAX_FILTER_LEVEL)
+    blocks = F.broadcast(bloom.build_filter(batch, key, level))
+    return bloom.probe(stored, key, blocks, level, "_passes").where("_passes").drop("_passes")
+
+
 def new_records(
     incoming: DataFrame, stored: DataFrame | None, key: str, incoming_key_bytes: int | None = None
 ) -> DataFrame:
@@ -96,6 +115,20 @@ def after_mark(rows: DataFrame, mark: datetime | None, name: str = INGEST_DATE)
     return rows if mark is None else rows.where(column(name) > F.lit(utc(mark)))
 
 
+def from_own_files(rows: DataFrame) -> DataFrame:
+    """The same rows of a filtered file scan, read from only the files that hold any of them.
+
+    One pass over the filter's columns finds those files. Without it every later pass opens all
+    files, and decodes all their columns where Spark can't use statistics, as with INT96 or zoneless
+    times. Rows that lie in too many files to name are returned as they are.
+    """
+    files = rows.select("_metadata.file_name").distinct().take(MAX_NAMED_FILES + 1)
+    if len(files) > MAX_NAMED_FILES:
+        return rows
+    names = ", ".join(sql_literal(name) for (name,) in files)
+    return rows.where(f"_metadata.file_name IN ({names})" if files else "false")
+
+
 def for_run(rows: DataFrame, run_id: str) -> DataFrame:
     """The rows of one run. On a table partitioned by run this reads a single partition."""
     return rows.where(F.col(RUN_ID) == run_id)

@@ -20,10 +20,17 @@ from tierflow.functions.basics import column
 from tierflow.functions.parsing import parse_int, parse_time
 from tierflow.operators.columns import conform, stamp, stringify, with_absent_as_null
 from tierflow.operators.drift import warn_on_drift
-from tierflow.operators.incremental import key_bytes, new_records, subtract_rows
+from tierflow.operators.incremental import (
+    fits_in_memory,
+    key_bytes,
+    new_records,
+    screen_by_batch,
+    subtract_rows,
+)
 from tierflow.runtime.frames import cached
 from tierflow.runtime.scratch import materialize, materialize_measured
 from tierflow.runtime.session import configure
+from tierflow.sources.feed import Feed
 from tierflow.sources.http import RetryPolicy, fetch_pages
 from tierflow.sources.pages import body_records
 from tierflow.sources.pulls import each_pull
@@ -70,8 +77,8 @@ def landing_form(
     records: DataFrame, spec: FeedSpec = CRASHES, stored_columns: Iterable[str] = ()
 ) -> DataFrame:
     """Decoded records as bronze holds them: points as JSON text, and with partition columns."""
-    derived = (INGEST_DATE, RUN_ID, GROUP_ID, spec.year, *spec.times.values())
-    named = with_storable_names(records, (*spec.fields, *stored_columns), reserved=derived)
+    reserved = (INGEST_DATE, RUN_ID, GROUP_ID, spec.year, *spec.times.values(), "_metadata")
+    named = with_storable_names(records, (*spec.fields, *stored_columns), reserved)
     rows = with_absent_as_null(named, (spec.event_time, spec.month))
     return stringify(rows, (*spec.points, spec.month)).withColumns(
         {spec.year: F.year(parse_time(spec.event_time)), spec.month: parse_int(spec.month)}
@@ -91,7 +98,8 @@ def land(
     The stamp names the load. Started again with the same records and stamp, a load that stopped
     halfway writes only what is still missing, and one that had finished writes nothing.
 
-    A load with too many keys to broadcast shuffles all of bronze's keys, unless it has an `index`.
+    Bronze's keys are matched during the scan, against the load's keys or a Bloom filter of them.
+    A load that is too large for both shuffles all of bronze's keys, unless it has an `index`.
     """
     ingested_at = utc(ingested_at)
     finish_rewrites(bronze)
@@ -120,6 +128,9 @@ def land(
         if index and stored is not None:
             index.catch_up(stored)
             stored = index.matching(batch, size_of_keys)
+        elif stored is not None and not fits_in_memory(size_of_keys):
+            keyed = with_absent_as_null(stored, [spec.key])
+            stored = screen_by_batch(keyed, batch, spec.key, incoming_rows - null_id_rows)
         new_rows = bronze.append(new_records(batch, stored, spec.key, size_of_keys))
     counts = (existing_rows, new_rows, incoming_rows)
     log.info("%s had %d rows; landed %d of %d", bronze.target, *counts)
@@ -214,7 +225,27 @@ def ingest_live(
     bronze = open_bronze(urls.sparkSession, target_path, spec)
     pulled_at = pulled_at or now()
     responses = materialize(fetch_pages(urls, pulled_at, policy, open_session))
-    report = ingest_pull(responses, bronze, pulled_at, spec, strict=strict, index=index)
+    return _unless_lost(ingest_pull(responses, bronze, pulled_at, spec, strict=strict, index=index))
+
+
+def ingest_feed(
+    spark: SparkSession,
+    feed: Feed,
+    target_path: str,
+    spec: FeedSpec = CRASHES,
+    *,
+    pulled_at: datetime | None = None,
+    strict: bool = False,
+    index: KeyIndex | None = None,
+) -> LoadReport:
+    """`ingest_live` for a feed whose pages are numbered rather than listed."""
+    bronze = open_bronze(spark, target_path, spec)
+    pulled_at = pulled_at or now()
+    responses = feed.pull(spark, pulled_at)
+    return _unless_lost(ingest_pull(responses, bronze, pulled_at, spec, strict=strict, index=index))
+
+
+def _unless_lost(report: LoadReport) -> LoadReport:
     if report.failed_pages and not report.incoming_rows:
         raise PullFailed(f"{report.failed_pages} pages failed, and no other brought a record")
     return report

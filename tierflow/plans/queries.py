@@ -22,7 +22,7 @@ from tierflow.plans.replay import (
     replay_refresh,
     restore_bronze,
 )
-from tierflow.plans.silver import SILVER_KEYS, curate, typed
+from tierflow.plans.silver import SILVER_KEYS, curate, typed, with_keys, with_values
 from tierflow.runtime.frames import distinct_times, report_frame
 from tierflow.runtime.scratch import Workspace, materialize
 from tierflow.sources.archive import CUTOVER, TWO_RUNS, Archive
@@ -161,9 +161,9 @@ def curate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver row with the file that holds it, after a write into disjoint key ranges."""
-    rows = lead_with(typed(TWO_RUNS.assign(Archive(spark, data_dir).bronze())), SILVER_KEYS)
+    rows = lead_with(with_keys(TWO_RUNS.assign(Archive(spark, data_dir).bronze())), SILVER_KEYS)
     silver = Table(spark, Workspace(spark).table("silver"), Layout(cluster_by=SILVER_KEYS))
-    write_clustered(rows, silver, CLUSTERED_FILES)
+    write_clustered(rows, silver, CLUSTERED_FILES, convert=with_values)
     return read_with_file_numbers(silver).select(*SILVER_KEYS, RECORD_ID, "file_no")
 
 
@@ -235,11 +235,7 @@ def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     gold = replay_gold(archive.bronze(), archive.schedule())
     counts = ("num_inserted_rows", "num_updated_rows", "num_affected_rows")
-    merges = report_frame(
-        spark,
-        [(merge.commit_id, *(getattr(merge, name) for name in counts)) for merge in gold.history()],
-        "run_id string, " + ", ".join(f"{name} bigint" for name in counts),
-    )
+    merges = gold.read_history().withColumnRenamed(COMMIT_ID, RUN_ID)
     sizes = gold.summaries.read().groupBy(RUN_ID).agg(F.sum(CRASHES.count).alias("rows"))
     silver_rows = or_zero("rows").alias("silver_rows")
     return lookup(merges, sizes, [RUN_ID]).select(RUN_ID, silver_rows, *counts)

@@ -21,7 +21,7 @@ from tierflow.operators.columns import (
     stamp,
     with_absent_as_null,
 )
-from tierflow.operators.incremental import after_mark
+from tierflow.operators.incremental import after_mark, from_own_files
 from tierflow.plans.bronze import open_bronze
 from tierflow.runtime.session import configure
 from tierflow.spec import CRASHES, GROUP_ID, INGEST_DATE, RUN_ID, FeedSpec
@@ -45,15 +45,17 @@ def typed(raw: DataFrame, spec: FeedSpec = CRASHES) -> DataFrame:
 
     What doesn't parse is null, and so is a field that the rows lack. Other columns pass unchanged.
     """
-    return _with_values(_with_times(raw, spec), spec)
+    return with_values(with_keys(raw, spec), spec)
 
 
-def _with_times(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+def with_keys(raw: DataFrame, spec: FeedSpec = CRASHES) -> DataFrame:
+    """The first half of `typed`: the times and `group_id`, which are all that clustering needs."""
     rows = split_times(with_absent_as_null(raw, spec.fields), spec.times)
     return rows.withColumn(GROUP_ID, hash_key(*spec.group))
 
 
-def _with_values(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+def with_values(rows: DataFrame, spec: FeedSpec = CRASHES) -> DataFrame:
+    """The second half of `typed`: the numbers and the points."""
     rows = parse_numbers(rows, spec.integers, spec.numbers)
     return rows.withColumns({name: parse_point(name) for name in spec.points})
 
@@ -62,8 +64,8 @@ def append_run(
     raw: DataFrame, silver: RunTable, run_id: str, spec: FeedSpec = CRASHES
 ) -> RunReport:
     """Store the bronze rows in silver, `typed`, as one run. Drift of the columns is logged."""
-    keyed = lead_with(stamp(_with_times(raw, spec), run_id=run_id), SILVER_KEYS)
-    return silver.add_run(run_id, keyed, convert=lambda rows: _with_values(rows, spec))
+    keyed = lead_with(stamp(with_keys(raw, spec), run_id=run_id), SILVER_KEYS)
+    return silver.add_run(run_id, keyed, convert=lambda rows: with_values(rows, spec))
 
 
 def split_readable(raw: DataFrame, spec: FeedSpec = CRASHES) -> tuple[DataFrame, DataFrame]:
@@ -119,7 +121,10 @@ def curate(
     raw = read_settled(open_bronze(spark, source_path, spec))
     if until is not None:
         raw = raw.where(F.col(INGEST_DATE) <= utc(until))
-    return curate_rows(raw, open_silver(spark, target_table), run_id, spec, strict=strict)
+    silver = open_silver(spark, target_table)
+    if not silver.report(run_id) and (mark := silver.mark()):
+        raw = from_own_files(after_mark(raw, mark))
+    return curate_rows(raw, silver, run_id, spec, strict=strict)
 
 
 def curate_rows(

@@ -15,11 +15,11 @@ from tierflow.plans.bronze import bronze_layout, landing_form
 from tierflow.records.amendments import latest_deliveries
 from tierflow.runtime.scratch import materialize_measured
 from tierflow.runtime.session import configure
+from tierflow.sources.pulls import BY_PULL, PULL, pull_name
 from tierflow.spec import INGEST_DATE, RECORD_ID
-from tierflow.storage.layout import Layout
 from tierflow.storage.ledger import Ledger
+from tierflow.storage.rewrite import finish_rewrites, rewrite_partitions
 from tierflow.storage.stores import companion, open_store
-from tierflow.times import utc
 
 ACTION = "action"
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
@@ -30,12 +30,15 @@ class CurrentRecords:
 
     Each row remembers the `delivery_id` that it came from, and its `action` says how it relates to
     the rows that the table started with.
+
+    The table holds the only copy of its rows, so partitions are staged before they are replaced.
+    That writes them twice. A table that won't outlive the process needn't be `durable`.
     """
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
+    def __init__(self, spark: SparkSession, target: str, *, durable: bool = True) -> None:
         self.store = open_store(configure(spark), target, bronze_layout())
-        by_pull = Layout({"pull": "string"})
-        self.quarantine = open_store(spark, companion(target, "quarantine"), by_pull)
+        self.quarantine = open_store(spark, companion(target, "quarantine"), BY_PULL)
+        self._durable = durable
 
     def start_from(self, landed: DataFrame) -> None:
         """Fill a new table with bronze's rows as they are. Asking again changes nothing."""
@@ -56,8 +59,9 @@ class CurrentRecords:
         So pulls may come in any order and more than once. Only the partitions that a record leaves
         or enters are rewritten.
         """
-        pull = f"{utc(pulled_at):%Y%m%dT%H%M%S%f}"
-        nameless = deliveries.where(~is_identified(RECORD_ID)).withColumn("pull", F.lit(pull))
+        finish_rewrites(self.store)
+        pull = pull_name(pulled_at)
+        nameless = deliveries.where(~is_identified(RECORD_ID)).withColumn(PULL, F.lit(pull))
         self.quarantine.replace([(pull,)], nameless, shuffle=False)
 
         stored = self.store.read_if_exists()
@@ -79,7 +83,7 @@ class CurrentRecords:
             )
         )
         held = F.col("_edition")
-        # A try that stopped between two partitions may have left an old copy beside the new one.
+        # An unstaged write that stopped between two partitions leaves an old copy beside the new.
         is_half_moved = (edition == held) & (F.col("_copies") > 1)
         newer, measured = materialize_measured(
             lookup(incoming, known, [RECORD_ID])
@@ -105,7 +109,10 @@ class CurrentRecords:
         else:
             staying = lookup(neighbours, replaced, [RECORD_ID], "left_anti")
         rows = staying.unionByName(arriving, allowMissingColumns=True)
-        self.store.replace(touched, rows, shuffle=not is_small)
+        if self._durable:
+            rewrite_partitions(self.store, touched, rows)
+        else:
+            self.store.replace(touched, rows, shuffle=not is_small)
 
     def _partition(self) -> Column:
         return F.struct(*self.store.layout.partition_by)

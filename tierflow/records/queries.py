@@ -36,7 +36,7 @@ def gold_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current records after every pull has replaced what bronze had for the ids it sent."""
     archive = Archive(spark, data_dir)
-    current = CurrentRecords(spark, Workspace(spark).folder("current_records"))
+    current = CurrentRecords(spark, Workspace(spark).folder("current_records"), durable=False)
     current.start_from(archive.bronze())
     for pulled_at, pull in each_pull(archive.deliveries()):
         current.apply_pull(pull, pulled_at)

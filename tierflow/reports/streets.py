@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import total
-from tierflow.functions.crashes import block, has_address, people_hurt, region, street
+from tierflow.functions.crashes import people_hurt, region, street
 from tierflow.functions.parsing import parse_int
+from tierflow.operators.crashes import addressed
 from tierflow.operators.ranking import rank_with_running_sum
 
 HARM_FIELDS = ("injuries_fatal", "injuries_incapacitating")
@@ -38,8 +39,8 @@ def rank_blocks_by_harm(landed: DataFrame) -> DataFrame:
     """
     harm = sum(total(F.greatest(parse_int(name), F.lit(0))) for name in HARM_FIELDS)
     blocks = (
-        landed.where(has_address())
-        .groupBy(street().alias("street"), block().alias("block"))
+        addressed(landed)
+        .groupBy("street", "block")
         .agg(F.count("*").alias("crash_records"), harm.alias("harm"))
         .where(F.col("harm") > 0)
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.basics import or_zero, total
 from tierflow.functions.calendar import month_number, month_start
-from tierflow.functions.crashes import crash_day, people_hurt, region
+from tierflow.functions.crashes import people_hurt, region
+from tierflow.operators.crashes import dated
 from tierflow.runtime.scratch import materialize_measured
 from tierflow.spec import INGEST_DATE
 
@@ -16,11 +17,11 @@ SPIKE_SCORE = 3
 SPIKE_RATIO = 1.5
 
 
-def _totals_by_region(landed: DataFrame, period: Column, name: str) -> DataFrame:
+def _totals_by_region(landed: DataFrame, period: Column) -> DataFrame:
     return (
-        landed.groupBy(region().alias("region"), period.alias(name))
+        dated(landed)
+        .groupBy(region().alias("region"), period)
         .agg(F.count("*").alias("crash_records"), total(people_hurt()).alias("injuries"))
-        .where(F.col(name).isNotNull())
     )
 
 
@@ -31,7 +32,7 @@ def trailing_totals(landed: DataFrame) -> DataFrame:
     def last(days: int, name: str) -> Column:
         return F.sum(name).over(by_day.rangeBetween(1 - days, 0))
 
-    return _totals_by_region(landed, crash_day(), "crash_date").withColumns(
+    return _totals_by_region(landed, F.col("crash_date")).withColumns(
         {
             "records_7d": last(7, "crash_records"),
             "records_28d": last(28, "crash_records"),
@@ -49,7 +50,7 @@ def compare_with_prior_year(landed: DataFrame, outlines: DataFrame) -> DataFrame
         return or_zero(F.sum(name).over(by_month.rangeBetween(-12, -12)))
 
     names = outlines.select(F.col("region_code").alias("region"), "region_name")
-    monthly = _totals_by_region(landed, month_start(crash_day()), "month_start")
+    monthly = _totals_by_region(landed, month_start("crash_date").alias("month_start"))
     return monthly.join(names, "region", "left").select(
         "region",
         "month_start",
@@ -70,7 +71,7 @@ def find_spikes(landed: DataFrame) -> DataFrame:
     """
     day = F.unix_date("crash_date")
     daily, span = materialize_measured(
-        landed.groupBy(crash_day().alias("crash_date")).agg(F.count("*").alias("crash_records")),
+        dated(landed).groupBy("crash_date").agg(F.count("*").alias("crash_records")),
         first_day=F.min(day),
     )
     weeks_before = Window.partitionBy(F.dayofweek("crash_date")).orderBy(day)
@@ -97,11 +98,10 @@ def find_spikes(landed: DataFrame) -> DataFrame:
 
 def arrivals_by_lateness(landed: DataFrame) -> DataFrame:
     """Per crash month, how many records `arrived` with each delay in calendar months."""
-    delay = F.greatest(month_number(INGEST_DATE) - month_number("month_start"), F.lit(0))
+    delay = F.greatest(month_number(INGEST_DATE) - month_number("crash_date"), F.lit(0))
     return (
-        landed.select(month_start(crash_day()).alias("month_start"), INGEST_DATE)
-        .where(F.col("month_start").isNotNull())
-        .groupBy("month_start", delay.alias("months_late"))
+        dated(landed)
+        .groupBy(month_start("crash_date").alias("month_start"), delay.alias("months_late"))
         .agg(F.count("*").alias("arrived"))
     )
 

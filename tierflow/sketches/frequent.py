@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.crashes import block, has_address, street
+from tierflow.operators.crashes import addressed
 from tierflow.runtime.frames import report_frame
 
 # A sketch that tracks m items is off by less than 3.5 N / m, so with 20 per share of N it errs by
@@ -21,7 +21,7 @@ def frequent_blocks(landed: DataFrame, one_in: int = 1000) -> DataFrame:
     no task has to take in one from every other.
     """
     tracked = TRACKED_PER_SHARE * one_in
-    address = F.when(has_address(), F.concat_ws(" ", block(), street()))
+    addresses = addressed(landed).select(F.concat_ws(" ", "block", "street"))
     # Spark can't merge an empty set of sketches, so one row without an address is always there.
     placeholder = report_frame(landed.sparkSession, [(None,)], "address string")
     merged = (
@@ -29,7 +29,7 @@ def frequent_blocks(landed: DataFrame, one_in: int = 1000) -> DataFrame:
         F.sum("total_records").alias("total_records"),
     )
     overall = (
-        placeholder.union(landed.select(address))
+        placeholder.union(addresses)
         .groupBy(F.spark_partition_id().alias("task"))
         .agg(
             F.expr(f"approx_top_k_accumulate(address, {tracked})").alias("sketch"),

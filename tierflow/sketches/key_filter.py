@@ -1,103 +1,56 @@
-"""A Bloom filter of stored keys, kept as a table so that it may outgrow any one machine.
+"""A stored Bloom filter of bronze's keys, which grows with later loads.
 
-A key sets eight bits within one 256-bit block, and a block is one row. Adding keys is therefore an
-aggregation and screening is an equi-join (Putze, Sanders and Singler, "Cache-, hash- and
-space-efficient Bloom filters", 2007). When the filter is full, a larger one is started beside it
-(Almeida and others, "Scalable Bloom filters", 2007). A key takes 3 to 6 bytes, and each filter
-passes fewer than one unknown key in a thousand.
+When the filter is full, a larger one is started beside it (Almeida and others, "Scalable Bloom
+filters", 2007). A key takes 3 to 6 bytes.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.functions.basics import all_of, column
-from tierflow.operators.joins import lookup
+from tierflow.functions.basics import any_of, column
+from tierflow.operators import bloom
 from tierflow.runtime.frames import collect_bounded
 from tierflow.runtime.session import configure
 from tierflow.storage.layout import Layout
-from tierflow.storage.rewrite import finish_rewrites, rewrite_partitions
+from tierflow.storage.rewrite import finish_rewrites, read_settled, rewrite_partitions
 from tierflow.storage.stores import open_store
 
-WORDS = ("word_0", "word_1", "word_2", "word_3")
-BITS_PER_BLOCK = 64 * len(WORDS)
-BITS_PER_KEY = 2 * len(WORDS)
-KEYS_PER_BLOCK = 14
-SCHEMA = f"block bigint, {', '.join(f'{word} bigint' for word in WORDS)}, level int"
+LEVEL = "level"
 
 
 class KeyFilter:
-    """The filter stored at `target`. The partition `level` holds a filter of 2^level blocks."""
+    """The filters stored at `target`, each in the partition of its `level`."""
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self.store = open_store(configure(spark), target, Layout({"level": "int"}), SCHEMA)
+        schema = f"{bloom.BLOCKS}, {LEVEL} int"
+        self.store = open_store(configure(spark), target, Layout({LEVEL: "int"}), schema)
 
     def add(self, rows: DataFrame, key: str) -> None:
         """Take in the keys of a load."""
         finish_rewrites(self.store)
-        hashes = rows.where(column(key).isNotNull()).select(F.xxhash64(column(key)).alias("_hash"))
-        new_keys = hashes.agg(F.approx_count_distinct("_hash")).first()[0]
+        new_keys = rows.agg(F.approx_count_distinct(column(key))).first()[0]
         if not new_keys:
             return
-        held = self._keys_per_level()
-        top = max(held, default=-1)
-        if held and held[top] + new_keys <= KEYS_PER_BLOCK * 2**top:
-            blocks = _merged(_blocks(hashes, top).unionByName(self._level(top)), top)
-            rewrite_partitions(self.store, [(top,)], blocks)
+        bits = self.store.read().groupBy(LEVEL).agg(bloom.set_bits())
+        top, used = max(collect_bounded(bits, "levels"), default=(-1, None))
+        if used and bloom.level_for(bloom.keys_held(used, top) + new_keys) <= top:
+            blocks = bloom.merge_blocks(bloom.build_filter(rows, key, top).union(self._blocks(top)))
+            rewrite_partitions(self.store, [(top,)], blocks.withColumn(LEVEL, F.lit(top)))
         else:
-            level = max(top + 1, math.ceil(math.log2(new_keys / KEYS_PER_BLOCK)))
-            self.store.replace([(level,)], _merged(_blocks(hashes, level), level), shuffle=False)
+            level = max(top + 1, bloom.level_for(new_keys))
+            blocks = bloom.build_filter(rows, key, level).withColumn(LEVEL, F.lit(level))
+            self.store.replace([(level,)], blocks, shuffle=False)
 
     def screen(self, rows: DataFrame, key: str, verdict: str = "maybe_known") -> DataFrame:
         """Add a column that is true for every key that was added, and for hardly any other."""
-        screened = rows.withColumns({verdict: F.lit(False), "_hash": F.xxhash64(column(key))})
-        for (level,) in self.store.layout.partitions_of(self.store.read()):
-            has_bits = all_of(
-                F.col(word).bitwiseAND(bits).eqNullSafe(bits) for word, bits in _bits(level).items()
-            )
-            screened = (
-                lookup(screened.withColumn("block", _block(level)), self._level(level), ["block"])
-                .withColumn(verdict, F.col(verdict) | (column(key).isNotNull() & has_bits))
-                .drop("block", *WORDS)
-            )
-        return screened.drop("_hash")
-
-    def _level(self, level: int) -> DataFrame:
-        return self.store.read().where(F.col("level") == level).drop("level")
-
-    def _keys_per_level(self) -> dict[int, float]:
-        """Estimate how many different keys each filter holds, from the share of set bits."""
-        set_bits = F.sum(sum(F.bit_count(word) for word in WORDS))
-        held = {}
-        levels = self.store.read().groupBy("level").agg(set_bits)
-        for level, used in collect_bounded(levels, "levels"):
-            size = BITS_PER_BLOCK * 2**level
-            held[level] = -size / BITS_PER_KEY * math.log1p(-used / size)
-        return held
-
-
-def _block(level: int) -> Column:
-    return F.col("_hash").bitwiseAND(2**level - 1)
-
-
-def _bits(level: int) -> dict[str, Column]:
-    """Two bits in each word, chosen by six bits each of a second hash."""
-    choices = F.xxhash64("_hash", F.lit(level))
-
-    def bit(number: int) -> Column:
-        place = F.shiftright(choices, 6 * number).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-    return {word: bit(2 * at).bitwiseOR(bit(2 * at + 1)) for at, word in enumerate(WORDS)}
-
-
-def _blocks(hashes: DataFrame, level: int) -> DataFrame:
-    return hashes.withColumns({"block": _block(level), **_bits(level)}).drop("_hash")
-
-
-def _merged(blocks: DataFrame, level: int) -> DataFrame:
-    merged = blocks.groupBy("block").agg(*(F.bit_or(word).alias(word) for word in WORDS))
-    return merged.withColumn("level", F.lit(level))
+        levels = self.store.layout.partitions_of(read_settled(self.store))
+        findings = {level: f"_in_level_{level}" for (level,) in levels}
+        for level, finding in findings.items():
+            rows = bloom.probe(rows, key, self._blocks(level), level, finding)
+        in_any_level = any_of(map(F.col, findings.values()))
+        return rows.withColumn(verdict, in_any_level).drop(*findings.values())
+
+    def _blocks(self, level: int) -> DataFrame:
+        return self.store.read().where(F.col(LEVEL) == level).drop(LEVEL)

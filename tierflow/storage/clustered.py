@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,18 @@ from tierflow.storage.stores import Store
 FILE = "file"
 
 
-def write_clustered(rows: DataFrame, store: Store, files: int) -> int:
-    """Append the rows as at most `files` files, each with its own range of the store's keys."""
-    return store.append(cut_into_ranges(rows, store.layout.keys, files), shuffle=False)
+def write_clustered(
+    rows: DataFrame,
+    store: Store,
+    files: int,
+    convert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> int:
+    """Append the rows as at most `files` files, each with its own range of the store's keys.
+
+    The rows are computed twice, first to choose the ranges. Costly projections that the keys don't
+    depend on belong in `convert`, which is applied only after the shuffle.
+    """
+    return store.append(convert(cut_into_ranges(rows, store.layout.keys, files)), shuffle=False)
 
 
 def read_with_file(store: Store) -> DataFrame:
@@ -33,8 +44,9 @@ def file_ranges(store: Store) -> DataFrame:
 
 
 def read_with_file_numbers(store: Store) -> DataFrame:
-    """The stored rows with `file_no`, which numbers the files from 1 in key order."""
-    files = collect_bounded(file_ranges(store).orderBy("low", FILE).select(FILE), "files")
+    """The stored rows with `file_no`, which numbers the files from 1 by their first row's key."""
+    first_rows = read_with_file(store).where(F.col("_metadata.row_index") == 0)
+    files = collect_bounded(first_rows.orderBy(*store.layout.keys, FILE).select(FILE), "files")
     numbered = [(path, number) for number, (path,) in enumerate(files, start=1)]
     numbers = report_frame(store.spark, numbered, f"{FILE} string, file_no int")
     return read_with_file(store).join(numbers, FILE).drop(FILE)

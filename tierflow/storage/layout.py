@@ -37,8 +37,8 @@ class Layout:
         return tuple(dict.fromkeys((*self.partition_by, *self.cluster_by)))
 
     @property
-    def write_settings(self) -> dict[str, str]:
-        """Session settings that speed up a write."""
+    def shuffle_settings(self) -> dict[str, str]:
+        """Session settings for writing rows that went through `distribute`."""
         if self.cluster_by or not self.partition_by:
             return {}
         # A small load still opens a file in every partition, which one task would do in turn.

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from typing import Any
 from urllib.parse import quote, unquote
 
+from tierflow.errors import RunStateError
 from tierflow.runtime.files import Directory
 from tierflow.storage.stores import Store
 
@@ -76,7 +77,11 @@ class Ledger:
         return self._mark(Step(self.next_number(), name, BEGUN), details)
 
     def finish(self, step: Step, **details: Any) -> Step:
-        """Record that the step is complete."""
+        """Record that the step is complete, unless another job took it for stopped meanwhile."""
+        if step not in self.unfinished():
+            raise RunStateError(
+                f"Another job wrote to {self._store.target} during {step.name} and settled it"
+            )
         return self._mark(replace(step, state=DONE), details)
 
     def abandon(self, step: Step) -> Step:

@@ -115,7 +115,7 @@ class Store(ABC):
         rows, observation = observed(self.layout.distribute(rows) if shuffle else rows, metrics)
         if self.layout.keys:
             rows = rows.sortWithinPartitions(*self.layout.keys)
-        with overridden(rows.sparkSession, self.layout.write_settings):
+        with overridden(rows.sparkSession, self.layout.shuffle_settings if shuffle else {}):
             self._save(rows, overwrite)
         return observation.get
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +29,7 @@ from tierflow.operators.changes import (
     replay_changes,
     take_incoming,
 )
-from tierflow.runtime.frames import cached, collect_bounded
+from tierflow.runtime.frames import cached, collect_bounded, report_frame
 from tierflow.storage.layout import Layout
 from tierflow.storage.ledger import Ledger, Step
 from tierflow.storage.rewrite import finish_rewrites
@@ -41,6 +41,11 @@ log = logging.getLogger(__name__)
 PERIOD = "period"
 COMMIT_NO = "commit_no"
 COMMIT_ID = "commit_id"
+COMMITS = (
+    f"{COMMIT_NO} int, {COMMIT_ID} string, applied_by string, published_at timestamp, "
+    "num_inserted_rows bigint, num_updated_rows bigint, num_deleted_rows bigint, "
+    "num_affected_rows bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -114,6 +119,10 @@ class TrackedTable:
         """The finished commits, oldest first."""
         return [self._describe(step) for step in self._ledger.done()]
 
+    def read_history(self) -> DataFrame:
+        """The `history` as a table."""
+        return report_frame(self.store.spark, map(astuple, self.history()), COMMITS)
+
     def find(self, commit_id: str) -> Commit | None:
         """The finished commit with that id, if there is one."""
         step = self._ledger.find(commit_id)

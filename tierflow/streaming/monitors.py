@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tierflow.functions.basics import total
-from tierflow.functions.crashes import crash_time, people_hurt, region, street
+from tierflow.functions.crashes import people_hurt, region, street
 from tierflow.operators.changes import add
+from tierflow.operators.crashes import timed
 from tierflow.storage.tracked import TableShape, TrackedTable
 from tierflow.streaming.sinks import batch_name, merge_batch
 from tierflow.times import MILLIS_PER_MINUTE
@@ -38,8 +39,9 @@ def region_windows_job(landed: DataFrame, table: str, name: str = "stream") -> D
         merge_batch(windows, table, REGION_WINDOWS, batch_name(name, batch_id))
 
     windows = (
-        _timed(landed, region().alias("region"))
-        .groupBy("region", F.window("at", "24 hours", "6 hours"))
+        timed(landed)
+        .select(region().alias("region"), "crash_timestamp", people_hurt().alias("hurt"))
+        .groupBy("region", F.window("crash_timestamp", "24 hours", "6 hours"))
         .agg(F.count("*").alias("crash_records"), total("hurt").alias("injuries"))
         .withColumn("window_start", F.col("window.start"))
     )
@@ -54,17 +56,17 @@ def street_slots_job(landed: DataFrame, table: str, name: str = "stream") -> Dat
     """
     ends = {"first_time": F.least, "last_time": F.greatest}
     combine = {**ends, "crash_records": add, "injuries": add}
+    slot = F.floor(F.unix_millis("crash_timestamp") / EPISODE_GAP_MILLIS)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         slots = (
-            _timed(batch, street().alias("street"))
-            .dropna(subset=["street", "at"])
-            .groupBy("street", F.floor(F.unix_millis("at") / EPISODE_GAP_MILLIS).alias("slot"))
+            timed(batch.where(street().isNotNull()))
+            .groupBy(street().alias("street"), slot.alias("slot"))
             .agg(
-                F.min("at").alias("first_time"),
-                F.max("at").alias("last_time"),
+                F.min("crash_timestamp").alias("first_time"),
+                F.max("crash_timestamp").alias("last_time"),
                 F.count("*").alias("crash_records"),
-                total("hurt").alias("injuries"),
+                total(people_hurt()).alias("injuries"),
             )
         )
         stored = TrackedTable(batch.sparkSession, table, STREET_SLOTS)
@@ -93,7 +95,3 @@ def street_episodes(slots: DataFrame) -> DataFrame:
         .where(F.col("crash_records") > 1)
         .drop("episode")
     )
-
-
-def _timed(landed: DataFrame, place: Column) -> DataFrame:
-    return landed.select(place, crash_time().alias("at"), people_hurt().alias("hurt"))

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.geo import grids, incidents, points, zones
+from tierflow.geo import grids, incidents, regions, zones
 from tierflow.maintenance.layers import audit_layers
 from tierflow.models import forecast, injury_risk, nowcast, rate_factors, report_types
 from tierflow.operators.incremental import new_records
@@ -23,6 +23,7 @@ from tierflow.records import amendments
 from tierflow.reports import breakdowns, patterns, streets, trends
 from tierflow.sketches import delays, distinct, frequent
 from tierflow.sketches.key_filter import KeyFilter
+from tierflow.sources.pages import page_outcomes
 from tierflow.storage.layout import Layout
 from tierflow.storage.stores import companion, open_store
 from tierflow.streaming import deliveries, monitors
@@ -55,6 +56,11 @@ def _of_source(function: Callable[..., DataFrame], meaning: str, *other_inputs:
     return _published(analysis, meaning)
 
 
+def _pages(spark: SparkSession, request: Request) -> DataFrame:
+    """How each page in stored HTTP answers ended; with --strict, a failed page is an error."""
+    return page_outcomes(request.read(spark), fail_pull=request.strict)
+
+
 def _drift(spark: SparkSession, request: Request) -> DataFrame:
     """The columns of each pull of stored HTTP answers, beside those of --bronze_path."""
     landed = request.read(spark, "bronze_path")
@@ -97,6 +103,11 @@ def _net_changes(spark: SparkSession, request: Request) -> DataFrame:
     return gold.net_changes_since(gold.version_at(request.as_of))
 
 
+def _history(spark: SparkSession, request: Request) -> DataFrame:
+    """Every merge and repair of gold, with the rows that it inserted, updated and deleted."""
+    return open_gold(spark, request.source_path, request.spec).read_history()
+
+
 def _record_states(spark: SparkSession, request: Request) -> DataFrame:
     """Each record as `stream states` last published it."""
     request.require("source_path")
@@ -154,6 +165,7 @@ def _forecast(spark: SparkSession, request: Request) -> DataFrame:
 
 
 CHECK: dict[str, Task] = {
+    "pages": _published(_pages),
     "fields": _of_source(feed_fields.profile_fields, "The fields in stored HTTP answers."),
     "drift": _published(_drift),
     "unseen": _published(_unseen),
@@ -166,7 +178,7 @@ CHECK: dict[str, Task] = {
     "conflicts": _of_source(rules.key_conflicts, "Groups whose calendar fields disagree."),
     "locations": _of_source(rules.check_locations, "Each location against its coordinates."),
     "regions": _of_source(
-        points.wrong_regions, "Stored regions that --outlines_path contradicts.", "outlines_path"
+        regions.wrong_regions, "Stored regions that --outlines_path contradicts.", "outlines_path"
     ),
     "sample": _of_source(sampling.draw_sample, "A repeatable sample of ids to check by hand."),
 }
@@ -195,7 +207,11 @@ REPORT: dict[str, Task] = {
     "states": _published(_record_states),
     "lateness": _published(_lateness),
 }
-EXPORT: dict[str, Task] = {"snapshot": _published(_snapshot), "changes": _published(_net_changes)}
+EXPORT: dict[str, Task] = {
+    "snapshot": _published(_snapshot),
+    "changes": _published(_net_changes),
+    "history": _published(_history),
+}
 ESTIMATE: dict[str, Task] = {
     "distinct": _published(_distinct),
     "delays": _of_source(delays.landing_delays, "Quantiles of the time from crash to bronze."),

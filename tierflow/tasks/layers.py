@@ -8,7 +8,7 @@ from tierflow.plans.blocks import add_run_to_blocks, open_block_summary
 from tierflow.plans.bronze import (
     LoadReport,
     bronze_layout,
-    ingest_live,
+    ingest_feed,
     ingest_recorded,
     land,
     open_bronze,
@@ -20,7 +20,7 @@ from tierflow.plans.silver import curate, open_silver
 from tierflow.quality.quarantine import curate_readable, open_quarantine
 from tierflow.records.current import CurrentRecords
 from tierflow.records.history import extend_history, open_history
-from tierflow.sources.http import page_urls
+from tierflow.sources.feed import Feed, record_pull
 from tierflow.sources.pulls import each_pull, records_of
 from tierflow.storage.catalog import register_folder
 from tierflow.storage.key_index import KeyIndex
@@ -28,6 +28,13 @@ from tierflow.storage.runs import RunReport
 from tierflow.storage.stores import companion
 from tierflow.storage.tracked import Commit
 from tierflow.tasks.request import Request, Task
+from tierflow.times import now
+
+
+def _fetch(spark: SparkSession, request: Request) -> str:
+    """Pull --api_url and add its HTTP answers to a folder, from which ingest can be replayed."""
+    tries = record_pull(spark, _feed(request), request.target_path, request.pulled_at or now())
+    return f"{tries:,} answers"
 
 
 def _ingest(spark: SparkSession, request: Request) -> list[LoadReport]:
@@ -37,8 +44,7 @@ def _ingest(spark: SparkSession, request: Request) -> list[LoadReport]:
     if not request.api_url:
         places = (request.source_path, request.target_path)
         return ingest_recorded(spark, *places, request.spec, **options)
-    urls = page_urls(spark, request.api_url, request.pages, request.page_size, request.connections)
-    return [ingest_live(urls, request.target_path, request.spec, **options)]
+    return [ingest_feed(spark, _feed(request), request.target_path, request.spec, **options)]
 
 
 def _land(spark: SparkSession, request: Request) -> list[LoadReport]:
@@ -49,6 +55,10 @@ def _land(spark: SparkSession, request: Request) -> list[LoadReport]:
     return [land(records_of(pull), bronze, at, request.spec, index=index) for at, pull in pulls]
 
 
+def _feed(request: Request) -> Feed:
+    return Feed(request.api_url, request.pages, request.page_size, request.connections)
+
+
 def _key_index(spark: SparkSession, request: Request) -> KeyIndex | None:
     return KeyIndex(spark, request.key_index, request.spec.key) if request.key_index else None
 
@@ -114,7 +124,7 @@ def _history(spark: SparkSession, request: Request) -> list[Commit]:
     return [extend_history(pull, history, pulled_at) for pulled_at, pull in pulls]
 
 
-LOAD: dict[str, Task] = {"ingest": _ingest, "land": _land, "register": _register}
+LOAD: dict[str, Task] = {"fetch": _fetch, "ingest": _ingest, "land": _land, "register": _register}
 REFRESH: dict[str, Task] = {
     "curate": _curate,
     "validate": _validate,

@@ -44,7 +44,7 @@ class Request:
     key_filter: str | None = _option("the place of the Bloom filter of bronze's keys")
 
     api_url: str | None = _option("the feed's address; may hold {page}, {offset} and {limit}")
-    pages: int = _option("how many pages to fetch (default 1)", int, 1)
+    pages: int | None = _option("how many pages to fetch (default: until one is empty)", int)
     page_size: int = _option("records per page (default 1000)", int, 1000)
     connections: int = _option("how many pages to fetch at a time (default 8)", int, 8)
 
