@@ -36,6 +36,8 @@ BAD_LOCATIONS = [
     '{"type": "Point", "coordinates": [1]}',
     '{"type": "Point", "coordinates": [1, 2]} trailing',
     '{"type": "Point", "coordinates": [1, 2',
+    '{"type": "Line", "coordinates": [[1, 2]], "type": "Point", "coordinates": [3, 4]}',
+    '{"coordinates": [{"type": "Inner"}, 1], "type": "Point"}',
 ]
 CHOICES = {
     "report_type": ["SCENE", "SCENE", "DESK", "ONLINE", None, "", "desk ", 'DÉ"P\\Ô\nT 😀'],
@@ -165,6 +167,7 @@ def _responses(chance: random.Random) -> list[tuple]:
             [(502, None)] * 5 + [(200, mixed)],
             [(504, pages[3])],
             [(429, "slow down"), (200, "[]")],
+            [(200, '[{"crash_record_id":"a","crash_record_id":"b","ok":1,"ok":null}]')],
             *([(200, body)] for body in (None, "", "[]", "{}", pages[4][:-1], pages[4] + "]")),
         ]
         for page, script in enumerate(scripts):

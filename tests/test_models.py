@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import frame, record
 from tests.comparing import assert_matches_sql
 from tierflow.equivalent_sql import with_shared_views
 from tierflow.geo.zones import divide_into_zones
@@ -15,6 +17,7 @@ from tierflow.models.forecast import forecast_year
 from tierflow.models.rate_factors import FACTORS
 from tierflow.operators.crashes import located
 from tierflow.sources.archive import Archive
+from tierflow.spec import REGION
 
 
 @pytest.fixture(params=["awkward", "sf0.01"])
@@ -74,6 +77,14 @@ def test_the_forecast_beats_the_baseline_without_seeing_its_year(spark, data_roo
     assert np.allclose(blind.forecast, days.forecast, rtol=1e-9) and blind.actual.sum() == 0
 
 
+def test_a_doubled_load_and_a_stray_old_date_hardly_move_the_forecast(spark):
+    days = [date(2024, 1, 1) - timedelta(back) for back in range(1, 800)] * 4
+    days += [date(2023, 6, 1)] * 2000 + [date.min]
+    landed = frame(spark, [record("a", day.isoformat(), **{REGION: "1"}) for day in days])
+    forecast = forecast_year(landed, 2024).toPandas().forecast
+    assert list(forecast) == pytest.approx([4] * 366, abs=0.2)
+
+
 def test_the_forecast_keeps_exact_counts_beside_it(spark, awkward_dir):
     days = queries.daily_count_forecast(spark, awkward_dir)
     statement = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.builders import FIRST_BATCH, SECOND_BATCH, bag, data_files, day, frame
@@ -26,7 +27,7 @@ from tierflow.plans.bronze import bronze_layout, land, open_bronze
 from tierflow.plans.silver import curate, open_silver, typed
 from tierflow.quality import queries as quality
 from tierflow.reports import queries as reports
-from tierflow.runtime.session import overridden
+from tierflow.runtime.session import SHUFFLE_PARTITIONS, configure, overridden
 from tierflow.storage.key_index import KeyIndex
 from tierflow.storage.layout import Layout
 from tierflow.storage.stores import Folder
@@ -161,6 +162,14 @@ def test_the_key_index_is_joined_where_it_lies(spark, workspace, skewed, size, j
     assert "Exchange" not in before_index
 
 
+def test_shuffles_grow_with_the_cluster_unless_the_session_sizes_them(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1000)
+    with overridden(spark, {SHUFFLE_PARTITIONS: "7"}):
+        assert configure(spark).conf.get(SHUFFLE_PARTITIONS) == "7"
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+        assert configure(spark).conf.get(SHUFFLE_PARTITIONS) == "4000"
+
+
 def test_clustering_splits_the_hot_key(skewed):
     assert largest_share(spread_by_range(skewed, ["key"])) < 0.1
 

@@ -12,6 +12,7 @@ from tierflow.plans.gold import open_gold
 from tierflow.plans.silver import open_silver, typed
 from tierflow.runtime.session import overridden
 from tierflow.sources.archive import Archive
+from tierflow.spec import REGION
 from tierflow.storage.tracked import TrackedTable
 from tierflow.streaming import deliveries, layers, monitors
 from tierflow.streaming.queries import stream_curate
@@ -84,6 +85,20 @@ def test_gold(spark, feed_with_a_stop, workspace):
     assert totals.collect() == [(3, 5, 2)]
 
 
+def test_a_late_row_revises_its_four_windows(spark, feed_with_a_stop, workspace):
+    def at(time):
+        return load(spark, 1, record("x", crash_date=f"2024-03-05T{time}", **{REGION: None}))
+
+    table = workspace.table("windows")
+    feed_with_a_stop(
+        lambda stream: monitors.region_windows_job(stream, table),
+        at("06:00:00.000"),
+        at("05:59:59.999"),
+    )
+    windows = TrackedTable(spark, table, monitors.REGION_WINDOWS).read().orderBy("window_start")
+    assert [window.crash_records for window in windows.collect()] == [1, 2, 2, 2, 1]
+
+
 def test_a_late_row_joins_two_episodes(spark, feed_with_a_stop, workspace):
     def at(*times):
         rows = (record("x", crash_date=f"2024-03-05T{t}", street_name="main st") for t in times)
@@ -95,7 +110,7 @@ def test_a_late_row_joins_two_episodes(spark, feed_with_a_stop, workspace):
         at("08:00:00.000", "08:30:00.000", "10:30:00.000", "10:40:00.000", "11:40:00.001"),
         at("09:30:00.000"),
     )
-    episodes = monitors.street_episodes(TrackedTable(spark, table, monitors.STREET_SLOTS).read())
+    episodes = monitors.street_episodes(monitors.open_street_slots(spark, table).read())
     assert bag(episodes, "street", "crash_records") == {("MAIN ST", 5): 1}
 
 

@@ -46,6 +46,11 @@ def test_compaction_leaves_one_file_per_small_partition(spark, bronze):
     assert (bag(bronze.read()), december(bronze)) == (rows, tidy)
 
 
+def test_a_store_without_files_needs_no_compaction(spark, tmp_path):
+    store = Folder(spark, str(tmp_path), Layout({"part": "int"}), "id bigint, part int")
+    assert compact(store).isEmpty()
+
+
 def test_a_large_partition_is_compacted_into_several_files(spark, tmp_path):
     store = Folder(spark, str(tmp_path), Layout({"part": "int"}))
     store.append(spark.range(0, 9000, 1, 9).withColumn("part", F.lit(1)), shuffle=False)

@@ -23,9 +23,10 @@ FILES_PER_REWRITE = 8_000
 def partition_sizes(store: Store) -> DataFrame:
     """The `files`, `bytes` and `rows` of each partition. No column data is read for this."""
     keys = list(store.layout.partition_by)
+    if (stored := store.read_if_exists()) is None:
+        return store.read().selectExpr(*keys, "0L AS files", "0L AS bytes", "0L AS rows")
     return (
-        store.read()
-        .select(*keys, "_metadata.file_path", "_metadata.file_size")
+        stored.select(*keys, "_metadata.file_path", "_metadata.file_size")
         .groupBy(*keys, "file_path", "file_size")
         .count()
         .groupBy(*keys)

@@ -7,17 +7,17 @@ are fitted to the city's daily totals, and each region gets its usual share of t
 from __future__ import annotations
 
 import math
-from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.basics import or_zero, total
+from tierflow.functions.basics import or_zero
 from tierflow.functions.crashes import region
 from tierflow.operators.crashes import dated
-from tierflow.runtime.scratch import materialize_measured
+from tierflow.operators.joins import lookup
+from tierflow.runtime.scratch import materialize, materialize_measured
 
 DAYS_PER_YEAR = 365.25
 SEASON_HARMONICS = 2
@@ -25,6 +25,10 @@ SEASON_HARMONICS = 2
 DAYS_FOR_WEEKDAYS = 28
 DAYS_FOR_SEASON = 365
 DAYS_FOR_TREND = 730
+# Patterns come from this many days at most, so that one stray old date adds no empty decades.
+FITTED_DAYS = 1461
+# A storm or a doubled load counts for no more than this many median days.
+MAX_TIMES_MEDIAN = 3
 
 
 def forecast_year(landed: DataFrame, year: int) -> DataFrame:
@@ -32,57 +36,62 @@ def forecast_year(landed: DataFrame, year: int) -> DataFrame:
 
     Only earlier crashes are learned from. The baseline is the region's mean per day until then.
     """
-    new_year, day = date(year, 1, 1), F.col("crash_date")
-    is_earlier = day < new_year
-    daily, history = materialize_measured(
+    new_year, day = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.col("crash_date")
+    age = F.date_diff(new_year, day)
+    daily = materialize(
         dated(landed.where(region().isNotNull()))
         .groupBy(region().alias("region"), day)
-        .agg(F.count("*").alias("actual")),
-        days=F.max(F.when(is_earlier, F.date_diff(F.lit(new_year), day))),
-        records=total(F.when(is_earlier, F.col("actual"))),
+        .agg(F.count("*").alias("actual"))
     )
-    days = history["days"] or 1
-    earlier = daily.where(is_earlier)
-    first_day = new_year - timedelta(days)
-    level = _fit_relative_level(earlier, first_day, days, history["records"] / days)
+    city, history = materialize_measured(
+        daily.where(age > 0).groupBy(day).agg(F.sum("actual").alias("records")),
+        days=F.max(age),
+        fitted_days=F.max(F.when(age <= FITTED_DAYS, age)),
+        median=or_zero(F.median("records")),
+    )
+    city = city.withColumn("usual", F.least("records", F.lit(MAX_TIMES_MEDIAN * history["median"])))
+    regions, overall = materialize_measured(
+        lookup(daily, city, ["crash_date"], "inner")
+        .groupBy("region")
+        .agg(
+            (F.sum("actual") / F.lit(history["days"])).alias("baseline"),
+            F.sum(F.col("actual") * F.col("usual") / F.col("records")).alias("usual"),
+        ),
+        usual=F.sum("usual"),
+    )
+    level = F.greatest(_fit_city(city, new_year, history["fitted_days"] or 1), F.lit(0.0))
+    whole_year = F.sequence(new_year, F.add_months(new_year, 12) - 1)
     return (
-        earlier.groupBy("region")
-        .agg((F.sum("actual") / days).alias("baseline"))
-        .withColumn("crash_date", F.explode(F.sequence(F.lit(new_year), F.lit(date(year, 12, 31)))))
+        regions.withColumn("crash_date", F.explode(whole_year))
         .join(daily.where(F.year(day) == year), ["region", "crash_date"], "left")
         .select(
             "region",
             day,
             or_zero("actual").alias("actual"),
             "baseline",
-            (F.col("baseline") * F.greatest(level, F.lit(0.0))).alias("forecast"),
+            (level * F.col("usual") / F.lit(overall["usual"])).alias("forecast"),
         )
     )
 
 
-def _fit_relative_level(daily: DataFrame, first_day: date, days: int, mean: float) -> Column:
-    """An expression for the city's records on `crash_date`, as a multiple of its daily mean."""
-    terms = _calendar_terms(first_day, days)
-    if not terms:
-        return F.lit(1.0)
-    every_day = daily.sparkSession.range(days).select(
-        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("crash_date"),
-        F.lit(0).cast("bigint").alias("actual"),
-    )
-    examples = (
-        every_day.unionByName(daily.drop("region"))
-        .groupBy("crash_date")
-        .agg((F.sum("actual") / mean).alias("label"))
-        .withColumn("features", array_to_vector(F.array(*terms)))
+def _fit_city(city: DataFrame, new_year: Column, days: int) -> Column:
+    """An expression for the city's records on `crash_date`, fitted to so many days before."""
+    every_day = city.sparkSession.range(-days, 0).select(
+        F.date_add(new_year, F.col("id").cast("int")).alias("crash_date")
     )
+    examples = every_day.join(city, "crash_date", "left").withColumn("label", or_zero("usual"))
+    terms = _calendar_terms(new_year, days)
+    if not terms:
+        return F.lit(examples.agg(F.avg("label")).first()[0])
+    examples = examples.withColumn("features", array_to_vector(F.array(*terms)))
     model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
     weights = map(float, model.coefficients)
     weighted = (term * weight for term, weight in zip(terms, weights, strict=True))
     return sum(weighted, F.lit(model.intercept))
 
 
-def _calendar_terms(first_day: date, days: int) -> list[Column]:
-    years = F.date_diff("crash_date", F.lit(first_day)) / DAYS_PER_YEAR
+def _calendar_terms(new_year: Column, days: int) -> list[Column]:
+    years = F.date_diff("crash_date", new_year) / DAYS_PER_YEAR
     terms = []
     if days >= DAYS_FOR_WEEKDAYS:
         terms += [(F.dayofweek("crash_date") == weekday).cast("double") for weekday in range(2, 8)]

@@ -22,6 +22,7 @@ from tierflow.operators.columns import conform, stamp, stringify, with_absent_as
 from tierflow.operators.drift import warn_on_drift
 from tierflow.operators.incremental import (
     fits_in_memory,
+    from_own_files,
     key_bytes,
     new_records,
     screen_by_batch,
@@ -146,9 +147,10 @@ def _resume(
     So the rows with this load's stamp are cancelled against the batch one for one.
     """
     has_stamp = F.col(INGEST_DATE).eqNullSafe(ingested_at)
-    stored = conform(stored, batch.schema)
-    stamped = stored.where(has_stamp)
-    of_other_loads = stored.where(~has_stamp).unionByName(subtract_rows(stamped, batch))
+    stamped = conform(from_own_files(stored.where(has_stamp)), batch.schema)
+    of_other_loads = conform(stored.where(~has_stamp), batch.schema)
+    # A stamped row that the batch can't account for came from another load with the same stamp.
+    of_other_loads = of_other_loads.unionByName(subtract_rows(stamped, batch))
     missing, counted = materialize_measured(
         subtract_rows(new_records(batch, of_other_loads, key), stamped)
     )

@@ -62,7 +62,8 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = (*CRASHES.times, *CRASHES.categories, "injuries_total", "injuries_fatal", "num_units")
     fields = ", ".join(f"{name} string" for name in (*shown, REGION, "work_zone", "location"))
     stored = bronze.read_as(f"{LANDING_COLUMNS}, {fields}").where(of_pulls)
-    return subtract_rows(stored, conform(existing.where(of_pulls), stored.schema))
+    there_before = conform(existing.where(of_pulls), stored.schema)
+    return stored if there_before.isEmpty() else subtract_rows(stored, there_before)
 
 
 def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,17 +20,30 @@ SETTINGS = {
     # The JVM's own case tables are enough, and loading ICU's takes seconds on every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
-# Speed-ups for jobs that plan many queries, which can be set only before the session starts.
+# These can be set only before the session starts.
 AT_START = {
+    # Unattended jobs serve no web page. Spark's event log holds the same figures.
+    "spark.ui.enabled": "false",
+    # Speed-ups for jobs that plan many queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+PARTITIONS_PER_CORE = 4
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SETTINGS` to a running session. Every job calls this when it starts."""
+    """Apply `SETTINGS` to a running session. Every job calls this when it starts.
+
+    Spark's default number of shuffle partitions would leave most of a large cluster idle, so it is
+    raised to a few per core, unless the session has a number of its own.
+    """
     for name, value in SETTINGS.items():
         spark.conf.set(name, value)
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        wanted = PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+        if wanted > int(spark.conf.get(SHUFFLE_PARTITIONS)):
+            spark.conf.set(SHUFFLE_PARTITIONS, wanted)
     return spark
 
 

@@ -28,7 +28,12 @@ crashes AS (
         floor(i_street_no / 100)::INT AS block,
         coalesce(abs(n_latitude) <= 90 AND abs(n_longitude) <= 180
                  AND (n_latitude <> 0 OR n_longitude <> 0), false) AS is_point,
-        CASE WHEN json_valid(location) THEN location::JSON END AS location_json,
+        CASE WHEN json_valid(location) THEN location::JSON END AS location_sent,
+        -- DuckDB reads the first of two equal field names, so all but the last are taken out.
+        json_keys(location_sent) AS location_names,
+        json_extract(location_sent, '$.*') AS location_values,
+        to_json(map_from_entries([(name, location_values[n]) FOR name, n IN location_names
+                                  IF name NOT IN location_names[n + 1:]])) AS location_json,
         location_json ->> '$.type' AS location_type,
         CASE WHEN json_type(location_json, '$.coordinates') = 'ARRAY'
               AND list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE'], json_type(location_json, '$.coordinates[*]'))
@@ -59,19 +64,22 @@ feed_arrays AS (
 ),
 feed_records AS (
     SELECT
-        pulled_at, response_id, place, record,
+        pulled_at, response_id, place,
+        json_keys(sent) AS sent_names,
+        json_extract(sent, '$.*') AS sent_values,
+        to_json(map_from_entries([(name, sent_values[n]) FOR name, n IN sent_names
+                                  IF name NOT IN sent_names[n + 1:]])) AS record,
         record ->> 'crash_record_id' AS crash_record_id,
         try_strptime(regexp_extract(record ->> 'crash_date', '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}$'),
                      '%Y-%m-%dT%H:%M:%S.%g')::TIMESTAMP AS t_crash_date,
         try_cast(regexp_extract(record ->> 'crash_month', '^\s*([+-]?\d+)\s*$', 1) AS INT) AS i_crash_month
-    FROM (SELECT pulled_at, response_id, unnest(items) AS record, generate_subscripts(items, 1) AS place
+    FROM (SELECT pulled_at, response_id, unnest(items) AS sent, generate_subscripts(items, 1) AS place
           FROM feed_arrays)
-    WHERE json_type(record) = 'OBJECT'
+    WHERE json_type(sent) = 'OBJECT'
 ),
 feed_fields AS (
-    SELECT r.pulled_at, r.response_id, r.place, f.key AS field, arg_max(f.type, f.id) AS kind
+    SELECT r.pulled_at, r.response_id, r.place, f.key AS field, f.type AS kind
     FROM feed_records r, json_each(r.record) f
-    GROUP BY ALL
 ),
 
 -- Runs: each bronze row with the first run to start at or after its stamp, and gold after each run.

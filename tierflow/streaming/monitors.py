@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tierflow.functions.basics import total
 from tierflow.functions.crashes import people_hurt, region, street
-from tierflow.operators.changes import add
 from tierflow.operators.crashes import timed
-from tierflow.storage.tracked import TableShape, TrackedTable
-from tierflow.streaming.sinks import batch_name, merge_batch
+from tierflow.storage.stores import Store
+from tierflow.storage.tracked import TableShape
+from tierflow.streaming.sinks import batch_name, merge_batch, open_batch_log, write_batch
 from tierflow.times import MILLIS_PER_MINUTE
 
 EPISODE_GAP_MILLIS = 60 * MILLIS_PER_MINUTE
@@ -21,11 +21,9 @@ REGION_WINDOWS = TableShape(
     keys=("region", "window_start"),
     period=lambda: F.year("window_start"),
 )
-STREET_SLOTS = TableShape(
-    schema="street string, slot bigint, first_time timestamp, last_time timestamp, "
-    "crash_records bigint, injuries bigint",
-    keys=("street", "slot"),
-    period=lambda: F.year(F.timestamp_millis(F.col("slot") * EPISODE_GAP_MILLIS)),
+STREET_SLOTS = (
+    "street string, slot bigint, first_time timestamp, last_time timestamp, "
+    "crash_records bigint, injuries bigint"
 )
 
 
@@ -48,14 +46,18 @@ def region_windows_job(landed: DataFrame, table: str, name: str = "stream") -> D
     return windows.writeStream.outputMode("update").foreachBatch(publish)
 
 
-def street_slots_job(landed: DataFrame, table: str, name: str = "stream") -> DataStreamWriter:
-    """Keep what `street_episodes` needs: totals per street and time slot as long as the gap.
+def open_street_slots(spark: SparkSession, table: str) -> Store:
+    """The table of `street_slots_job`, with one partition per batch."""
+    return open_batch_log(spark, table, STREET_SLOTS)
 
-    The rows of one slot always share an episode, and slots merge by plain addition. A session
-    window would instead gather a whole street in one task, and could never let go of its state.
+
+def street_slots_job(landed: DataFrame, table: str) -> DataStreamWriter:
+    """Store what `street_episodes` needs: totals per street and time slot as long as the gap.
+
+    The rows of one slot always share an episode, and a slot's totals from several batches simply
+    add up, so a batch never reads earlier ones. A session window would instead gather a whole
+    street in one task, and could never let go of its state.
     """
-    ends = {"first_time": F.least, "last_time": F.greatest}
-    combine = {**ends, "crash_records": add, "injuries": add}
     slot = F.floor(F.unix_millis("crash_timestamp") / EPISODE_GAP_MILLIS)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -69,8 +71,7 @@ def street_slots_job(landed: DataFrame, table: str, name: str = "stream") -> Dat
                 total(people_hurt()).alias("injuries"),
             )
         )
-        stored = TrackedTable(batch.sparkSession, table, STREET_SLOTS)
-        stored.merge(batch_name(name, batch_id), slots, combine)
+        write_batch(slots, open_street_slots(batch.sparkSession, table), batch_id)
 
     return landed.writeStream.foreachBatch(add_batch)
 
@@ -82,16 +83,18 @@ def street_episodes(slots: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("street").orderBy("slot")
     pause = F.unix_millis("first_time") - F.unix_millis(F.lag("last_time").over(in_order))
-    return (
-        slots.withColumn("starts_episode", pause > EPISODE_GAP_MILLIS)
+    numbered = (
+        _added_up(slots, "slot")
+        .withColumn("starts_episode", pause > EPISODE_GAP_MILLIS)
         .withColumn("episode", F.count_if("starts_episode").over(in_order))
-        .groupBy("street", "episode")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("crash_records").alias("crash_records"),
-            F.sum("injuries").alias("injuries"),
-        )
-        .where(F.col("crash_records") > 1)
-        .drop("episode")
+    )
+    return _added_up(numbered, "episode").where(F.col("crash_records") > 1).drop("episode")
+
+
+def _added_up(slots: DataFrame, span: str) -> DataFrame:
+    return slots.groupBy("street", span).agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("crash_records").alias("crash_records"),
+        F.sum("injuries").alias("injuries"),
     )

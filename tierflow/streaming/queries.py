@@ -76,7 +76,7 @@ def stream_street_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     landed, table = Archive(spark, data_dir).bronze(), Workspace(spark).table("street_slots")
     waves = _out_of_order(landed.select(INGEST_DATE, "street_name", "crash_date", "injuries_total"))
     replay(waves, lambda stream: monitors.street_slots_job(stream, table))
-    return monitors.street_episodes(TrackedTable(spark, table, monitors.STREET_SLOTS).read())
+    return monitors.street_episodes(monitors.open_street_slots(spark, table).read())
 
 
 def stream_record_state(spark: SparkSession, data_dir: str) -> DataFrame:

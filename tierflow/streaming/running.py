@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tierflow.runtime.scratch import Workspace
-from tierflow.runtime.session import configure, overridden
+from tierflow.runtime.session import SHUFFLE_PARTITIONS, configure, overridden
 
 Job = Callable[[DataFrame], DataStreamWriter]
 
@@ -46,6 +46,6 @@ def replay(waves: Iterable[DataFrame], job: Job, settings: Mapping[str, str] | N
         inbox = workspace.folder("inbox")
         wave.write.mode("append").parquet(inbox)
         # State can't be coalesced like a shuffle, so it gets one partition per core.
-        cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        cores = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
         with overridden(spark, {**cores, **(settings or {})}):
             drain(job(file_stream(spark, inbox, wave.schema)), workspace.folder("checkpoint"))

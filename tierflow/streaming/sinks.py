@@ -18,7 +18,7 @@ def batch_name(stream_name: str, batch_id: int) -> str:
 
 
 def open_batch_log(spark: SparkSession, target: str, schema: str | None = None) -> Store:
-    """A store with one partition per batch."""
+    """A store with one partition per batch. A stream with a new checkpoint needs a new one."""
     stored_schema = None if schema is None else f"{schema}, {BATCH_NO} int"
     return open_store(spark, target, Layout({BATCH_NO: "int"}), stored_schema)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tierflow.operators.incremental import after_mark, from_own_files
 from tierflow.plans.blocks import add_run_to_blocks, open_block_summary
 from tierflow.plans.bronze import (
     LoadReport,
@@ -79,7 +80,8 @@ def _validate(spark: SparkSession, request: Request) -> None:
     """Curate bronze into silver, but quarantine rows with unreadable values beside it."""
     silver = open_silver(spark, request.target_path)
     quarantine = open_quarantine(spark, companion(request.target_path, "quarantine"))
-    curate_readable(request.read(spark), silver, quarantine, request.run_id, request.spec)
+    landed = from_own_files(after_mark(request.read(spark), silver.mark()))
+    curate_readable(landed, silver, quarantine, request.run_id, request.spec)
 
 
 def _present(spark: SparkSession, request: Request) -> Commit:

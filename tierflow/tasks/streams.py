@@ -57,7 +57,7 @@ def _windows(landed: DataFrame, request: Request) -> DataStreamWriter:
 
 def _streets(landed: DataFrame, request: Request) -> DataStreamWriter:
     """Keep bronze's totals per street and hour, which `report episodes` reads."""
-    return monitors.street_slots_job(landed, request.target_path, request.run_id)
+    return monitors.street_slots_job(landed, request.target_path)
 
 
 def _states(sent: DataFrame, request: Request) -> DataStreamWriter:
