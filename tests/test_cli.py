@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import json
+import shutil
 from datetime import date
 
 import pytest
 
 from tests.builders import FIRST_BATCH, SECOND_BATCH, answers, bag, data_files, day
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, connect
 from tierflow.cli import build_parser, main
 from tierflow.equivalent_sql import equivalent_sql
+from tierflow.geo import queries as geo
+from tierflow.plans import queries as jobs
 from tierflow.plans.gold import open_gold
 from tierflow.plans.replay import restore_bronze
 from tierflow.quality import queries as quality
 from tierflow.records import queries as records
 from tierflow.reports import queries as reports
 from tierflow.sources.archive import Archive
+from tierflow.storage.stores import Folder
 from tierflow.streaming import queries as streaming
 from tierflow.tasks.registry import JOBS
 from tierflow.times import now
@@ -98,6 +102,9 @@ def test_another_feed_needs_only_a_spec(spark, workspace, tmp_path):
 @pytest.mark.parametrize(
     ("name", "source", "query"),
     [
+        ("check pages", "feed_responses", jobs.rest_json_source),
+        ("check fields", "feed_responses", quality.infer_json_records),
+        ("check regions", "crash_bronze", geo.assign_regions),
         ("check drift", "feed_responses", quality.schema_drift),
         ("check amendments", "crash_deliveries", records.amended_fields),
         ("check corrections", "crash_deliveries", records.gold_corrections),
@@ -114,6 +121,60 @@ def test_a_task_stores_what_its_query_returns(spark, awkward_dir, workspace, nam
     assert_matches_sql(stored, equivalent_sql(query), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("names", "source", "query"),
+    [
+        (["check unseen"], "crash_deliveries", jobs.anti_join_new_records),
+        (["records upsert"], "crash_deliveries", records.upsert_latest_records),
+        (["stream ingest"], "feed_responses", streaming.stream_ingest),
+        (["stream gold"], "crash_bronze", streaming.stream_gold),
+        (["stream windows"], "crash_bronze", streaming.stream_region_windows),
+        (["stream states", "report states"], "crash_deliveries", streaming.stream_record_state),
+        (["stream lateness", "report lateness"], "crash_deliveries", streaming.stream_late_rows),
+    ],
+)
+def test_tasks_in_a_row_store_their_querys_columns(
+    spark, archive, awkward_dir, tmp_path, names, source, query
+):
+    place = tmp_path / "inbox"
+    place.mkdir()
+    shutil.copy(archive.path(source), place)
+    others = {"bronze_path": archive.path("crash_bronze"), "checkpoint": tmp_path / "checkpoint"}
+    for name in names:
+        run(name, place, tmp_path / name, run_id="today", **others)
+        place = tmp_path / name
+    statement = equivalent_sql(query)
+    with connect(awkward_dir) as connection:
+        stored = Folder(spark, str(place)).read().select(connection.sql(statement).columns)
+    assert_matches_sql(stored, statement, awkward_dir)
+
+
+def test_deliveries_are_landed_screened_and_curated_from_a_stream(spark, archive, workspace):
+    sent, bronze = archive.path("crash_deliveries"), workspace.folder("bronze")
+    keys, screened, silver = map(workspace.table, ("keys", "screened", "silver"))
+    run("load land", sent, bronze)
+    run("estimate keys", bronze, keys)
+    run("estimate screen", sent, screened, run_id="today", key_filter=keys)
+    run("stream curate", bronze, silver, run_id="s", checkpoint=workspace.folder("checkpoint"))
+
+    landed = bag(spark.read.parquet(bronze), "crash_record_id")
+    assert set(landed) == set(bag(archive.deliveries(), "crash_record_id"))
+    assert set(bag(spark.table(screened).where("NOT maybe_known"), "crash_record_id")) == {None}
+    assert bag(spark.table(silver), "crash_record_id") == landed
+
+
+def test_models_are_trained_and_applied(spark, archive, workspace):
+    bronze, model = archive.path("crash_bronze"), workspace.folder("model")
+    risks, types, forecast = map(workspace.table, ("risks", "types", "forecast"))
+    targets = {"train": "", "score": risks, "impute": types, "forecast": forecast}
+    for name, target in targets.items():
+        run(f"model {name}", bronze, target, run_id="today", model_path=model, year=2024)
+    untyped = archive.bronze().where("coalesce(report_type, '') = ''")
+    assert spark.table(risks).where("risk BETWEEN 0 AND 1").count() == archive.bronze().count()
+    assert spark.table(types).dropna(subset="predicted").count() == untyped.count()
+    assert len(bag(spark.table(forecast), "crash_date")) == 366
+
+
 def test_earlier_editions_and_sketches_stay(spark, archive, workspace):
     target = workspace.folder("distinct")
     run("estimate distinct", archive.path("crash_bronze"), target, run_id="monday")

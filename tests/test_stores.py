@@ -51,6 +51,19 @@ def test_a_store_refuses_a_missing_key_and_a_changed_type(spark, place):
         store.append(rows.withColumn("n", F.lit(1)))
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, place):
+    store = open_store(spark, place("killed"), BY_RUN)
+    store.append(frame(spark, [{"run": "r", "key": "a"}]))
+    (written,) = data_files(store.location())
+    # Where Hadoop keeps the file of a task that finished in a job that didn't.
+    left_behind = written.parents[1] / "_temporary/0/task_2024_0001_m_000000/run=r/part-0.parquet"
+    left_behind.parent.mkdir(parents=True)
+    left_behind.write_bytes(written.read_bytes())
+
+    store.append(frame(spark, [{"run": "r", "key": "b"}]))
+    assert bag(store.read(), "key") == {"a": 1, "b": 1}
+
+
 def test_replacing_partitions_empties_those_that_get_no_rows(spark, place):
     store = open_store(spark, place("parts"), BY_RUN)
     runs = ("a", "it's 5%/6", None, "d")

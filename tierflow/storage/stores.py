@@ -8,6 +8,7 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from functools import cached_property
@@ -30,6 +31,7 @@ from tierflow.runtime.session import overridden
 from tierflow.storage.layout import Layout, Partition
 
 OVERWRITE_MODE = "partitionOverwriteMode"
+JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 class Store(ABC):
@@ -115,7 +117,12 @@ class Store(ABC):
         rows, observation = observed(self.layout.distribute(rows) if shuffle else rows, metrics)
         if self.layout.keys:
             rows = rows.sortWithinPartitions(*self.layout.keys)
-        with overridden(rows.sparkSession, self.layout.shuffle_settings if shuffle else {}):
+        # Hadoop publishes all the task files that it finds under a job's attempt number. Spark
+        # leaves that at 0, so an append would also publish those that a killed one left behind.
+        settings = {JOB_ATTEMPT: str(1 + secrets.randbits(30))}
+        if shuffle:
+            settings |= self.layout.shuffle_settings
+        with overridden(rows.sparkSession, settings):
             self._save(rows, overwrite)
         return observation.get
 
@@ -155,7 +162,7 @@ class Folder(Store):
                 return None
             raise
         # Spark guesses partition types from directory names, and would take run "007" for 7.
-        declared = self.layout.partition_by
+        declared = self.layout.partition_by if self._follows_layout() else {}
         if all(declared.get(name, kind) == kind for name, kind in rows.dtypes):
             return rows
         fields = [
@@ -175,10 +182,14 @@ class Folder(Store):
 
     def _check_partitioning(self) -> None:
         """Files that lie outside the layout's directories would outlive an overwrite."""
-        keys = list(self.layout.partition_by)
-        if keys and not all(name.startswith(f"{keys[0]}=") for name in self._visible_names()):
+        if not self._follows_layout():
+            keys = list(self.layout.partition_by)
             raise SchemaError(f"{self.target} must be partitioned by {keys}")
 
+    def _follows_layout(self) -> bool:
+        keys = list(self.layout.partition_by)
+        return not keys or all(name.startswith(f"{keys[0]}=") for name in self._visible_names())
+
     def _visible_names(self) -> list[str]:
         names = Directory(self.spark, self.target).names()
         return [name for name in names if not name.startswith(("_", "."))]
