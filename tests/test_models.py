@@ -15,7 +15,7 @@ from tierflow.geo.zones import divide_into_zones
 from tierflow.models import injury_risk, queries
 from tierflow.models.forecast import forecast_year
 from tierflow.models.rate_factors import FACTORS
-from tierflow.operators.crashes import located
+from tierflow.operators.placing import located
 from tierflow.sources.archive import Archive
 from tierflow.spec import REGION
 
@@ -88,7 +88,7 @@ def test_a_doubled_load_and_a_stray_old_date_hardly_move_the_forecast(spark):
 def test_the_forecast_keeps_exact_counts_beside_it(spark, awkward_dir):
     days = queries.daily_count_forecast(spark, awkward_dir)
     statement = """
-        WITH used AS (FROM crashes WHERE region IS NOT NULL),
+        WITH used AS (FROM curated WHERE region IS NOT NULL),
              before AS (FROM used WHERE year(day) < 2024)
         SELECT r.region, d::DATE AS crash_date,
                (SELECT count(*) FROM used u WHERE u.region = r.region AND day = d) AS actual,

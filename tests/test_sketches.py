@@ -45,7 +45,7 @@ def test_delay_quantiles(spark, data_dir):
         data_dir,
         """SELECT grouping(region) = 1, region,
                   list_sort(list((epoch_us(ingest_date) - epoch_us(t_crash_date)) / 3.6e9))
-           FROM crashes WHERE day IS NOT NULL GROUP BY ROLLUP (region)""",
+           FROM curated WHERE day IS NOT NULL GROUP BY ROLLUP (region)""",
     )
     result = queries.approx_delay_quantiles(spark, data_dir).collect()
     estimates = {row[:2]: row[2:] for row in result}
@@ -70,7 +70,7 @@ def assert_frequent(reported, counts):
 def test_frequent_blocks(spark, data_dir):
     truth = exact(
         data_dir,
-        """SELECT street, block, count(*) FROM crashes
+        """SELECT street, block, count(*) FROM curated
            WHERE street IS NOT NULL AND i_street_no >= 0 GROUP BY ALL""",
     )
     reported = queries.approx_frequent_blocks(spark, data_dir).collect()

@@ -126,8 +126,8 @@ def test_an_older_delivery_never_replaces_a_newer_one(spark, feed_with_a_stop, w
 
 
 def test_the_cutoff_survives_a_restart_and_moves_within_a_batch(spark, feed_with_a_stop, workspace):
-    def sent(*crashes):
-        return frame(spark, [record(key, on, pulled_at=day(pull)) for key, on, pull in crashes])
+    def sent(*pulled):
+        return frame(spark, [record(key, on, pulled_at=day(pull)) for key, on, pull in pulled])
 
     counts, side = workspace.table("counts"), workspace.table("side")
     feed_with_a_stop(

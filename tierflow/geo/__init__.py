@@ -1 +1 @@
-"""Where crashes happen: map grids, hot spots, regions, zones, and reports of one incident."""
+"""Where people get hurt: map grids, hot spots, regions, zones, and reports of one incident."""

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import total
-from tierflow.functions.crashes import people_hurt
+from tierflow.functions.record_fields import people_hurt
 from tierflow.operators.components import connected_components
-from tierflow.operators.crashes import located
+from tierflow.operators.placing import located
 from tierflow.runtime.scratch import materialize_measured
 
 # The four neighbours that come after a cell; the other four have the cell among theirs.

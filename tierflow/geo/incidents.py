@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.keys import is_identified
-from tierflow.operators.crashes import located, timed
+from tierflow.operators.placing import located, timed
 from tierflow.operators.proximity import Reach, near_groups, near_pairs
 from tierflow.spec import RECORD_ID
 from tierflow.times import MILLIS_PER_MINUTE

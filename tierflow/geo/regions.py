@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.crashes import region
-from tierflow.operators.crashes import located
+from tierflow.functions.record_fields import region
+from tierflow.operators.placing import located
 from tierflow.operators.polygons import containing_outline
 from tierflow.spec import RECORD_ID
 

@@ -1,7 +1,7 @@
 WITH RECURSIVE dense AS MATERIALIZED (
     SELECT [floor(n_longitude * 1024)::INT, floor(n_latitude * 1024)::INT] AS cell, count(*) AS records,
            coalesce(sum(i_injuries_total), 0) AS hurt
-    FROM crashes WHERE is_point GROUP BY 1
+    FROM curated WHERE is_point GROUP BY 1
     QUALIFY records * count(*) OVER () >= 1.5 * sum(records) OVER ()
 ), touching AS MATERIALIZED (
     SELECT a.cell AS here, b.cell AS there

@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.operators.crashes import located
+from tierflow.operators.placing import located
 from tierflow.runtime.frames import cached, collect_bounded, report_frame
 from tierflow.runtime.scratch import materialize_measured
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.basics import named, total
 from tierflow.functions.calendar import month_start
-from tierflow.functions.crashes import crash_day, people_hurt
+from tierflow.functions.record_fields import crash_day, people_hurt
 from tierflow.maintenance.gold_repair import presented_runs
 from tierflow.plans.gold import GoldTable
 from tierflow.sources.schedule import Schedule

@@ -22,7 +22,7 @@ from tierflow.plans.silver import typed
 from tierflow.runtime.frames import collect_bounded
 from tierflow.runtime.scratch import materialize
 from tierflow.sources.schedule import Schedule
-from tierflow.spec import CRASHES, INGEST_DATE, RUN_ID, FeedSpec
+from tierflow.spec import INGEST_DATE, RUN_ID, TRAFFIC, FeedSpec
 from tierflow.storage.runs import RunTable
 from tierflow.times import from_micros
 
@@ -73,7 +73,7 @@ def trace_marks(landed: DataFrame, loads: DataFrame, schedule: Schedule) -> Data
     )
 
 
-def repair_gaps(landed: DataFrame, silver: RunTable, run_id: str, spec: FeedSpec = CRASHES) -> int:
+def repair_gaps(landed: DataFrame, silver: RunTable, run_id: str, spec: FeedSpec = TRAFFIC) -> int:
     """Curate, as a run of their own, the rows behind the mark that silver lacks.
 
     Only the two tables are consulted. Returns the number of rows added, which is 0 once there are

@@ -25,7 +25,7 @@ from tierflow.plans.replay import replay_curation, replay_gold, replay_refresh,
 from tierflow.plans.silver import curate_rows, open_silver, typed
 from tierflow.runtime.scratch import Workspace, materialize
 from tierflow.sources.archive import TWO_RUNS, Archive
-from tierflow.spec import CRASHES, INGEST_DATE, RECORD_ID, RUN_ID
+from tierflow.spec import INGEST_DATE, RECORD_ID, RUN_ID, TRAFFIC
 from tierflow.storage.stores import Folder
 from tierflow.times import utc
 
@@ -58,9 +58,9 @@ def reconcile_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = replay_gold(landed, schedule)
     lost = materialize(find_lost_totals(typed(schedule.assign(landed)), gold))
     restore_totals(lost, gold, "reconcile")
-    sums = ((F.col(name).alias(f"gold_{name}"), f"true_{name}") for name in CRASHES.sums)
+    sums = ((F.col(name).alias(f"gold_{name}"), f"true_{name}") for name in TRAFFIC.sums)
     return lost.select(
-        *CRASHES.group, CRASHES.count, *(side for both in sums for side in both), "first_null_run"
+        *TRAFFIC.group, TRAFFIC.count, *(side for both in sums for side in both), "first_null_run"
     )
 
 
@@ -74,10 +74,10 @@ def rollback_run(spark: SparkSession, data_dir: str) -> DataFrame:
         withdraw_run(silver, gold, bad_run.run_id)
     before, after = F.col("before"), F.col("after")
     return gold.net_changes_since(version).select(
-        *(f"before.{name}" for name in CRASHES.group),
+        *(f"before.{name}" for name in TRAFFIC.group),
         F.when(after.isNull(), "deleted").otherwise("restated").alias("action"),
-        (before[CRASHES.count] - or_zero(after[CRASHES.count])).alias("removed_records"),
-        *(f"after.{name}" for name in (*CRASHES.measures, RUN_ID)),
+        (before[TRAFFIC.count] - or_zero(after[TRAFFIC.count])).alias("removed_records"),
+        *(f"after.{name}" for name in (*TRAFFIC.measures, RUN_ID)),
     )
 
 
@@ -86,7 +86,7 @@ def reprocess_period(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Archive(spark, data_dir).bronze()
     gold = replay_gold(landed, TWO_RUNS)
     reprocess(typed(landed), gold, *PERIOD_TO_REPROCESS, run_id="fix")
-    return gold.read().select(*CRASHES.group, *CRASHES.measures, RUN_ID)
+    return gold.read().select(*TRAFFIC.group, *TRAFFIC.measures, RUN_ID)
 
 
 def latest_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

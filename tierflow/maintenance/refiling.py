@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.parsing import parse_time
 from tierflow.runtime.frames import collect_bounded, report_frame
-from tierflow.spec import CRASHES, FeedSpec
+from tierflow.spec import TRAFFIC, FeedSpec
 from tierflow.storage.rewrite import finish_rewrites, rewrite_partitions
 from tierflow.storage.stores import Store
 
@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 MOVES = "from_year int, from_month int, to_year int, to_month int, moved_rows bigint"
 
 
-def refile(bronze: Store, spec: FeedSpec = CRASHES) -> DataFrame:
+def refile(bronze: Store, spec: FeedSpec = TRAFFIC) -> DataFrame:
     """File every row under the year and month of its own time, and report the moves.
 
     Rows whose time doesn't parse stay. Only partitions that lose or gain rows are rewritten.

@@ -2,7 +2,7 @@ WITH parts AS (
     SELECT report_type, crash_type, day,
            CASE WHEN day BETWEEN DATE '2023-10-01' AND DATE '2023-12-31' THEN 'fix' ELSE half END AS part,
            count(*) AS records, sum(i_injuries_fatal) AS killed, sum(i_injuries_total) AS hurt
-    FROM crashes GROUP BY ALL
+    FROM curated GROUP BY ALL
 )
 SELECT report_type, crash_type, day AS crash_date, sum(records)::BIGINT AS crash_records,
        CASE WHEN count(killed) = count(*) THEN sum(killed) END::BIGINT AS fatalities,

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import or_zero
-from tierflow.functions.crashes import region
-from tierflow.operators.crashes import dated
+from tierflow.functions.record_fields import region
 from tierflow.operators.joins import lookup
+from tierflow.operators.placing import dated
 from tierflow.runtime.scratch import materialize, materialize_measured
 
 DAYS_PER_YEAR = 365.25
@@ -34,7 +34,7 @@ MAX_TIMES_MEDIAN = 3
 def forecast_year(landed: DataFrame, year: int) -> DataFrame:
     """For each day of the year and each region seen before it: `actual`, `baseline`, `forecast`.
 
-    Only earlier crashes are learned from. The baseline is the region's mean per day until then.
+    Only earlier records are learned from. The baseline is the region's mean per day until then.
     """
     new_year, day = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.col("crash_date")
     age = F.date_diff(new_year, day)

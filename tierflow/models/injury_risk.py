@@ -8,8 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.crashes import crash_time, people_hurt
 from tierflow.functions.parsing import normalized, parse_int
+from tierflow.functions.record_fields import crash_time, people_hurt
 from tierflow.models.classifier import feature_values, train, with_probabilities
 from tierflow.runtime.frames import collect_bounded
 from tierflow.spec import RECORD_ID

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.basics import named, total
 from tierflow.functions.calendar import month_number, month_start
-from tierflow.operators.crashes import dated
+from tierflow.operators.placing import dated
 from tierflow.runtime.scratch import materialize_measured
 from tierflow.spec import INGEST_DATE
 

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.functions.crashes import crash_time
+from tierflow.functions.record_fields import crash_time
 from tierflow.models import injury_risk, report_types
 from tierflow.models.forecast import forecast_year
 from tierflow.models.nowcast import nowcast_months

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.errors import NoFit
-from tierflow.functions.crashes import people_hurt
 from tierflow.functions.parsing import normalized
+from tierflow.functions.record_fields import people_hurt
 from tierflow.runtime.scratch import materialize
 
 FACTORS = {

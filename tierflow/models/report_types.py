@@ -6,8 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.crashes import crash_time, notification_millis, people_hurt
 from tierflow.functions.parsing import normalized
+from tierflow.functions.record_fields import crash_time, notification_millis, people_hurt
 from tierflow.models.classifier import feature_values, train, with_probabilities
 from tierflow.spec import RECORD_ID
 from tierflow.times import MILLIS_PER_MINUTE

@@ -1,6 +1,6 @@
 WITH dated AS (
     SELECT date_trunc('month', day)::DATE AS month_start, date_trunc('month', ingest_date)::DATE AS landed
-    FROM crashes WHERE day IS NOT NULL
+    FROM curated WHERE day IS NOT NULL
 ), listed AS (
     SELECT month_start, date_diff('month', month_start, max(landed) OVER ())::INT AS age,
            date_diff('month', month_start, landed) AS delay

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.crashes import block, crash_time, street
 from tierflow.functions.parsing import parse_number
+from tierflow.functions.record_fields import block, crash_time, street
 from tierflow.operators.columns import with_computed_once
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.functions.calendar import month_start, year_month
-from tierflow.functions.crashes import block
+from tierflow.functions.record_fields import block
 from tierflow.operators.columns import stamp, with_absent_as_null
 from tierflow.plans.gold import additive_rule, latest_stamp, measures
 from tierflow.runtime.session import configure

@@ -36,7 +36,7 @@ from tierflow.sources.http import RetryPolicy, fetch_pages
 from tierflow.sources.pages import body_records
 from tierflow.sources.pulls import each_pull
 from tierflow.sources.records import parse_records, with_storable_names
-from tierflow.spec import CRASHES, GROUP_ID, INGEST_DATE, RUN_ID, FeedSpec
+from tierflow.spec import GROUP_ID, INGEST_DATE, RUN_ID, TRAFFIC, FeedSpec
 from tierflow.storage.key_index import KeyIndex
 from tierflow.storage.layout import Layout
 from tierflow.storage.rewrite import finish_rewrites
@@ -63,19 +63,19 @@ class LoadReport:
         return self.incoming_rows - self.new_rows
 
 
-def bronze_layout(spec: FeedSpec = CRASHES) -> Layout:
+def bronze_layout(spec: FeedSpec = TRAFFIC) -> Layout:
     """One partition per year and month."""
     return Layout({spec.year: "int", spec.month: "int"})
 
 
-def open_bronze(spark: SparkSession, path: str, spec: FeedSpec = CRASHES) -> Folder:
+def open_bronze(spark: SparkSession, path: str, spec: FeedSpec = TRAFFIC) -> Folder:
     """The bronze folder at `path`, which needn't exist yet."""
     require(bronze_path=path)
     return Folder(configure(spark), path, bronze_layout(spec))
 
 
 def landing_form(
-    records: DataFrame, spec: FeedSpec = CRASHES, stored_columns: Iterable[str] = ()
+    records: DataFrame, spec: FeedSpec = TRAFFIC, stored_columns: Iterable[str] = ()
 ) -> DataFrame:
     """Decoded records as bronze holds them: points as JSON text, and with partition columns."""
     reserved = (INGEST_DATE, RUN_ID, GROUP_ID, spec.year, *spec.times.values(), "_metadata")
@@ -90,7 +90,7 @@ def land(
     records: DataFrame,
     bronze: Folder,
     ingested_at: datetime,
-    spec: FeedSpec = CRASHES,
+    spec: FeedSpec = TRAFFIC,
     *,
     index: KeyIndex | None = None,
 ) -> LoadReport:
@@ -161,7 +161,7 @@ def ingest_pull(
     responses: DataFrame,
     bronze: Folder,
     pulled_at: datetime,
-    spec: FeedSpec = CRASHES,
+    spec: FeedSpec = TRAFFIC,
     *,
     strict: bool = False,
     index: KeyIndex | None = None,
@@ -193,7 +193,7 @@ def ingest_recorded(
     spark: SparkSession,
     source_path: str,
     target_path: str,
-    spec: FeedSpec = CRASHES,
+    spec: FeedSpec = TRAFFIC,
     *,
     pulled_at: datetime | None = None,
     strict: bool = False,
@@ -211,7 +211,7 @@ def ingest_recorded(
 def ingest_live(
     urls: DataFrame,
     target_path: str,
-    spec: FeedSpec = CRASHES,
+    spec: FeedSpec = TRAFFIC,
     *,
     pulled_at: datetime | None = None,
     strict: bool = False,
@@ -234,7 +234,7 @@ def ingest_feed(
     spark: SparkSession,
     feed: Feed,
     target_path: str,
-    spec: FeedSpec = CRASHES,
+    spec: FeedSpec = TRAFFIC,
     *,
     pulled_at: datetime | None = None,
     strict: bool = False,

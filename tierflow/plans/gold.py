@@ -18,7 +18,7 @@ from tierflow.operators.changes import Combine, add, add_known, take_incoming
 from tierflow.operators.incremental import for_run
 from tierflow.plans.silver import open_silver
 from tierflow.runtime.session import configure
-from tierflow.spec import CRASHES, INGEST_DATE, RUN_ID, FeedSpec
+from tierflow.spec import INGEST_DATE, RUN_ID, TRAFFIC, FeedSpec
 from tierflow.storage.layout import Layout
 from tierflow.storage.runs import RunTable
 from tierflow.storage.stores import companion, open_store
@@ -30,7 +30,7 @@ ID = "id"
 IN_CONFLICT = "in_conflict"
 
 
-def gold_shape(spec: FeedSpec = CRASHES) -> TableShape:
+def gold_shape(spec: FeedSpec = TRAFFIC) -> TableShape:
     """One row per group, in one partition per year of the group's own day.
 
     The feed's year and month can't partition gold: they may be wrong, and so differ between runs.
@@ -52,7 +52,7 @@ def gold_shape(spec: FeedSpec = CRASHES) -> TableShape:
     )
 
 
-def measures(spec: FeedSpec = CRASHES) -> list[Column]:
+def measures(spec: FeedSpec = TRAFFIC) -> list[Column]:
     """Aggregates over typed rows: their number, and each sum, null if no value is known."""
     sums = {name: F.sum(field) for name, field in spec.sums.items()}
     return named({spec.count: F.count("*"), **sums})
@@ -63,7 +63,7 @@ def latest_stamp() -> Column:
     return F.max(INGEST_DATE).alias(INGEST_DATE)
 
 
-def additive_rule(spec: FeedSpec = CRASHES, *, skip_nulls: bool = False) -> dict[str, Combine]:
+def additive_rule(spec: FeedSpec = TRAFFIC, *, skip_nulls: bool = False) -> dict[str, Combine]:
     """How a known group takes in a run: the measures add up, and the audit columns are the run's.
 
     By default a sum that is null on either side stays null for good, so that a total is never
@@ -73,7 +73,7 @@ def additive_rule(spec: FeedSpec = CRASHES, *, skip_nulls: bool = False) -> dict
     return sums | {INGEST_DATE: take_incoming, RUN_ID: take_incoming}
 
 
-def summary_by_feed_calendar(rows: DataFrame, spec: FeedSpec = CRASHES) -> DataFrame:
+def summary_by_feed_calendar(rows: DataFrame, spec: FeedSpec = TRAFFIC) -> DataFrame:
     """Typed rows summed per group and per year, month and weekday as the feed gave them.
 
     A wrong month or weekday gives an `id` a further row, so this can't be merged on `id`.
@@ -83,7 +83,7 @@ def summary_by_feed_calendar(rows: DataFrame, spec: FeedSpec = CRASHES) -> DataF
 
 
 def summary_by_group(
-    rows: DataFrame, spec: FeedSpec = CRASHES, by: Sequence[str] = (RUN_ID,)
+    rows: DataFrame, spec: FeedSpec = TRAFFIC, by: Sequence[str] = (RUN_ID,)
 ) -> DataFrame:
     """Typed rows summed to one row per `id`, separately for each value of `by`.
 
@@ -122,7 +122,7 @@ class GoldTable(TrackedTable):
     silver again.
     """
 
-    def __init__(self, spark: SparkSession, target: str, spec: FeedSpec = CRASHES) -> None:
+    def __init__(self, spark: SparkSession, target: str, spec: FeedSpec = TRAFFIC) -> None:
         super().__init__(spark, target, gold_shape(spec))
         self.spec = spec
         self.summaries = open_store(
@@ -174,7 +174,7 @@ class GoldTable(TrackedTable):
         return self.merge(run_id, summary, rule, periods=periods, **audit)
 
 
-def open_gold(spark: SparkSession, table: str, spec: FeedSpec = CRASHES) -> GoldTable:
+def open_gold(spark: SparkSession, table: str, spec: FeedSpec = TRAFFIC) -> GoldTable:
     """The gold table of that name or path, which needn't exist yet."""
     require(gold_table=table)
     return GoldTable(configure(spark), table, spec)
@@ -185,7 +185,7 @@ def present(
     source_table: str,
     target_table: str,
     run_id: str,
-    spec: FeedSpec = CRASHES,
+    spec: FeedSpec = TRAFFIC,
     *,
     skip_nulls: bool = False,
 ) -> Commit:

@@ -28,7 +28,7 @@ from tierflow.runtime.scratch import Workspace, materialize
 from tierflow.sources.archive import CUTOVER, TWO_RUNS, Archive
 from tierflow.sources.pages import page_outcomes
 from tierflow.sources.pulls import each_pull, records_of
-from tierflow.spec import CRASHES, INGEST_DATE, INJURY_FIELDS, RECORD_ID, REGION, RUN_ID
+from tierflow.spec import INGEST_DATE, INJURY_FIELDS, RECORD_ID, REGION, RUN_ID, TRAFFIC
 from tierflow.storage.catalog import register_folder
 from tierflow.storage.clustered import read_with_file_numbers, write_clustered
 from tierflow.storage.key_index import KeyIndex
@@ -43,7 +43,7 @@ PUBLICATION_TO_REPRODUCE = utc("2024-06-01")
 LAST_SYNC_OF_COPY = utc("2023-07-01")
 CLUSTERED_FILES = 16
 
-PARTITION = (CRASHES.year, CRASHES.month)
+PARTITION = (TRAFFIC.year, TRAFFIC.month)
 LANDING_COLUMNS = "crash_record_id string, ingest_date timestamp, crash_year int, crash_month int"
 
 
@@ -59,7 +59,7 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = restore_bronze(existing)
     request = Request("load", "ingest", archive.path("feed_responses"), bronze.target)
     of_pulls = F.col(INGEST_DATE).isin([load.ingested_at for load in run_task(spark, request)])
-    shown = (*CRASHES.times, *CRASHES.categories, "injuries_total", "injuries_fatal", "num_units")
+    shown = (*TRAFFIC.times, *TRAFFIC.categories, "injuries_total", "injuries_fatal", "num_units")
     fields = ", ".join(f"{name} string" for name in (*shown, REGION, "work_zone", "location"))
     stored = bronze.read_as(f"{LANDING_COLUMNS}, {fields}").where(of_pulls)
     there_before = conform(existing.where(of_pulls), stored.schema)
@@ -144,14 +144,14 @@ def curate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(
         *SILVER_KEYS,
         RECORD_ID,
-        *(name for raw, timestamp in CRASHES.times.items() for name in (timestamp, raw)),
-        *CRASHES.calendar,
+        *(name for raw, timestamp in TRAFFIC.times.items() for name in (timestamp, raw)),
+        *TRAFFIC.calendar,
         "crash_hour",
-        *CRASHES.categories,
+        *TRAFFIC.categories,
         *INJURY_FIELDS,
         "num_units",
         "posted_speed_limit",
-        *CRASHES.numbers,
+        *TRAFFIC.numbers,
         F.col("location.type").alias("location_type"),
         F.get("location.coordinates", 0).alias("location_x"),
         F.get("location.coordinates", 1).alias("location_y"),
@@ -183,7 +183,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the refresh job has curated and presented every recorded run."""
     archive = Archive(spark, data_dir)
     _, gold = replay_refresh(archive, archive.schedule())
-    return gold.read().drop(*CRASHES.calendar)
+    return gold.read().drop(*TRAFFIC.calendar)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         curated = curate(spark, bronze, silver, run.run_id, until=run.started_at)
         for _ in range(2 if run.presented else 0):
             refresh(spark, bronze, silver, gold, run.run_id, until=run.started_at)
-        size = open_gold(spark, gold).read().agg(F.count("*"), total(CRASHES.count)).first()
+        size = open_gold(spark, gold).read().agg(F.count("*"), total(TRAFFIC.count)).first()
         endings.append((curated, size))
 
     commits = open_gold(spark, gold).history()
@@ -221,14 +221,14 @@ def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         if load.new_rows:
             run_task(spark, Request("refresh", "curate", bronze, silver, run_id=f"r{number}"))
             run_task(spark, Request("refresh", "present", silver, gold, run_id=f"r{number}"))
-    return open_gold(spark, gold).read().drop(*CRASHES.calendar)
+    return open_gold(spark, gold).read().drop(*TRAFFIC.calendar)
 
 
 def change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each recorded run inserted into gold, and both images of those it updated."""
     archive = Archive(spark, data_dir)
     changes = replay_gold(archive.bronze(), archive.schedule()).changes()
-    return changes.select(F.col(COMMIT_ID).alias(RUN_ID), "id", CHANGE_TYPE, *CRASHES.measures)
+    return changes.select(F.col(COMMIT_ID).alias(RUN_ID), "id", CHANGE_TYPE, *TRAFFIC.measures)
 
 
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +237,7 @@ def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = replay_gold(archive.bronze(), archive.schedule())
     counts = ("num_inserted_rows", "num_updated_rows", "num_affected_rows")
     merges = gold.read_history().withColumnRenamed(COMMIT_ID, RUN_ID)
-    sizes = gold.summaries.read().groupBy(RUN_ID).agg(F.sum(CRASHES.count).alias("rows"))
+    sizes = gold.summaries.read().groupBy(RUN_ID).agg(F.sum(TRAFFIC.count).alias("rows"))
     silver_rows = or_zero("rows").alias("silver_rows")
     return lookup(merges, sizes, [RUN_ID]).select(RUN_ID, silver_rows, *counts)
 
@@ -247,7 +247,7 @@ def gold_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     gold = replay_gold(archive.bronze(), archive.schedule())
     then = gold.as_of(gold.version_at(PUBLICATION_TO_REPRODUCE))
-    return then.select(*CRASHES.group, *CRASHES.measures, RUN_ID)
+    return then.select(*TRAFFIC.group, *TRAFFIC.measures, RUN_ID)
 
 
 def gold_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +255,7 @@ def gold_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     gold = replay_gold(archive.bronze(), archive.schedule())
     return gold.net_changes_since(gold.version_at(LAST_SYNC_OF_COPY - MICROSECOND)).select(
-        *(f"after.{name}" for name in CRASHES.group),
+        *(f"after.{name}" for name in TRAFFIC.group),
         CHANGE_TYPE,
         F.col("commits").alias("runs"),
         F.col("before.crash_records").alias("records_before"),

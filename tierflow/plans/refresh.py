@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tierflow.errors import require
 from tierflow.plans.gold import open_gold, present_run
 from tierflow.plans.silver import curate, open_silver
-from tierflow.spec import CRASHES, FeedSpec
+from tierflow.spec import TRAFFIC, FeedSpec
 from tierflow.storage.runs import RunReport
 from tierflow.storage.tracked import Commit
 
@@ -32,7 +32,7 @@ def refresh(
     silver_table: str,
     gold_table: str,
     run_id: str,
-    spec: FeedSpec = CRASHES,
+    spec: FeedSpec = TRAFFIC,
     *,
     until: datetime | None = None,
     strict: bool = False,

@@ -24,7 +24,7 @@ from tierflow.operators.columns import (
 from tierflow.operators.incremental import after_mark, from_own_files
 from tierflow.plans.bronze import open_bronze
 from tierflow.runtime.session import configure
-from tierflow.spec import CRASHES, GROUP_ID, INGEST_DATE, RUN_ID, FeedSpec
+from tierflow.spec import GROUP_ID, INGEST_DATE, RUN_ID, TRAFFIC, FeedSpec
 from tierflow.storage.rewrite import read_settled
 from tierflow.storage.runs import RunReport, RunTable
 from tierflow.times import utc
@@ -40,7 +40,7 @@ def open_silver(spark: SparkSession, table: str) -> RunTable:
     return RunTable(configure(spark), table, SILVER_KEYS)
 
 
-def typed(raw: DataFrame, spec: FeedSpec = CRASHES) -> DataFrame:
+def typed(raw: DataFrame, spec: FeedSpec = TRAFFIC) -> DataFrame:
     """Bronze rows with their times, numbers and points parsed, and with their `group_id`.
 
     What doesn't parse is null, and so is a field that the rows lack. Other columns pass unchanged.
@@ -48,34 +48,34 @@ def typed(raw: DataFrame, spec: FeedSpec = CRASHES) -> DataFrame:
     return with_values(with_keys(raw, spec), spec)
 
 
-def with_keys(raw: DataFrame, spec: FeedSpec = CRASHES) -> DataFrame:
+def with_keys(raw: DataFrame, spec: FeedSpec = TRAFFIC) -> DataFrame:
     """The first half of `typed`: the times and `group_id`, which are all that clustering needs."""
     rows = split_times(with_absent_as_null(raw, spec.fields), spec.times)
     return rows.withColumn(GROUP_ID, hash_key(*spec.group))
 
 
-def with_values(rows: DataFrame, spec: FeedSpec = CRASHES) -> DataFrame:
+def with_values(rows: DataFrame, spec: FeedSpec = TRAFFIC) -> DataFrame:
     """The second half of `typed`: the numbers and the points."""
     rows = parse_numbers(rows, spec.integers, spec.numbers)
     return rows.withColumns({name: parse_point(name) for name in spec.points})
 
 
 def append_run(
-    raw: DataFrame, silver: RunTable, run_id: str, spec: FeedSpec = CRASHES
+    raw: DataFrame, silver: RunTable, run_id: str, spec: FeedSpec = TRAFFIC
 ) -> RunReport:
     """Store the bronze rows in silver, `typed`, as one run. Drift of the columns is logged."""
     keyed = lead_with(stamp(with_keys(raw, spec), run_id=run_id), SILVER_KEYS)
     return silver.add_run(run_id, keyed, convert=lambda rows: with_values(rows, spec))
 
 
-def split_readable(raw: DataFrame, spec: FeedSpec = CRASHES) -> tuple[DataFrame, DataFrame]:
+def split_readable(raw: DataFrame, spec: FeedSpec = TRAFFIC) -> tuple[DataFrame, DataFrame]:
     """The raw rows in which every time and number parses or is null, and the other rows."""
     rows = with_absent_as_null(raw, spec.fields)
     is_unreadable = any_of(fails for _, _, fails in _parse_checks(spec))
     return rows.where(~is_unreadable), rows.where(is_unreadable)
 
 
-def unreadable_values(spec: FeedSpec = CRASHES) -> Column:
+def unreadable_values(spec: FeedSpec = TRAFFIC) -> Column:
     """The values that make a raw row unreadable: `column_name`, `raw_value` and `expected`."""
     findings = (
         F.when(
@@ -107,7 +107,7 @@ def curate(
     source_path: str,
     target_table: str,
     run_id: str,
-    spec: FeedSpec = CRASHES,
+    spec: FeedSpec = TRAFFIC,
     *,
     until: datetime | None = None,
     strict: bool = False,
@@ -128,7 +128,7 @@ def curate(
 
 
 def curate_rows(
-    raw: DataFrame, silver: RunTable, run_id: str, spec: FeedSpec = CRASHES, *, strict: bool = False
+    raw: DataFrame, silver: RunTable, run_id: str, spec: FeedSpec = TRAFFIC, *, strict: bool = False
 ) -> RunReport:
     """`curate` for rows that are already open.
 

@@ -3,5 +3,5 @@ SELECT street_name, block, date_trunc('month', day)::DATE AS month_start, count(
        max(ingest_date) AS ingest_date, max(half) AS run_id,
        CASE WHEN max(half) = 'r1' THEN 'kept' WHEN min(half) = 'r2' THEN 'inserted'
             ELSE 'updated' END AS action
-FROM crashes
+FROM curated
 GROUP BY 1, 2, 3

@@ -7,4 +7,4 @@ SELECT half AS run_id, ingest_date, id AS group_id, crash_record_id,
        n_latitude AS latitude, n_longitude AS longitude,
        location_type, coordinates[1] AS location_x, coordinates[2] AS location_y,
        computed_region_rpca_8um6, street_name
-FROM crashes
+FROM curated

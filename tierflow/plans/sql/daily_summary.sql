@@ -2,5 +2,5 @@ SELECT id, report_type, crash_type, day AS crash_date, crash_year, crash_month,
        i_crash_day_of_week AS crash_day_of_week, count(*) AS crash_records,
        sum(i_injuries_fatal)::BIGINT AS fatalities, sum(i_injuries_total)::BIGINT AS injuries,
        max(ingest_date) AS ingest_date, 'full' AS run_id
-FROM crashes
+FROM curated
 GROUP BY 1, 2, 3, 4, 5, 6, 7

@@ -1,2 +1,2 @@
 SELECT DISTINCT report_type, crash_type, day AS crash_date, id AS group_id
-FROM crashes
+FROM curated

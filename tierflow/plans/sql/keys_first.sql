@@ -9,4 +9,4 @@ SELECT 'preview' AS run_id, ingest_date, id AS group_id, crash_record_id, day AS
        computed_region_rpca_8um6, street_name, street_no, collision_kind, weather, lighting, hit_and_run,
        remarks, legacy_report_no, crash_year, crash_month,
        t_crash_date AS crash_timestamp, t_date_police_notified AS timestamp_police_notified
-FROM crashes
+FROM curated

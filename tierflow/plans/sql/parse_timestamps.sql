@@ -1,2 +1,2 @@
 SELECT crash_record_id, t_crash_date AS crash_timestamp, t_date_police_notified AS timestamp_police_notified
-FROM crashes
+FROM curated

@@ -6,7 +6,7 @@ WITH halves AS (
                 ELSE dayofweek(day) + 1 END AS w,
            count(*) AS records, sum(i_injuries_fatal) AS killed, sum(i_injuries_total) AS hurt,
            max(ingest_date) AS latest
-    FROM crashes GROUP BY id, report_type, crash_type, day, half
+    FROM curated GROUP BY id, report_type, crash_type, day, half
 )
 SELECT id, report_type, crash_type, day AS crash_date,
        first(y ORDER BY half)::INT AS crash_year, first(m ORDER BY half)::INT AS crash_month,

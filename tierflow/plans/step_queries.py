@@ -19,7 +19,7 @@ from tierflow.sources.archive import CUTOVER, TWO_RUNS, Archive
 from tierflow.sources.pages import explode_records
 from tierflow.sources.pulls import each_pull, records_of
 from tierflow.sources.records import COMPUTED_PREFIX, parse_records, with_storable_names
-from tierflow.spec import CRASHES, GROUP_ID, INGEST_DATE, RECORD_ID, REGION, RUN_ID
+from tierflow.spec import GROUP_ID, INGEST_DATE, RECORD_ID, REGION, RUN_ID, TRAFFIC
 
 
 def scan_if_exists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +56,13 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's location as the JSON text that bronze stores."""
     deliveries = Archive(spark, data_dir).deliveries()
-    return stringify(deliveries, CRASHES.points).select("delivery_id", *CRASHES.points)
+    return stringify(deliveries, TRAFFIC.points).select("delivery_id", *TRAFFIC.points)
 
 
 def derive_partition_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze partition that each delivery would land in."""
     rows = landing_form(Archive(spark, data_dir).deliveries())
-    return rows.select("delivery_id", CRASHES.event_time, CRASHES.year, CRASHES.month)
+    return rows.select("delivery_id", TRAFFIC.event_time, TRAFFIC.year, TRAFFIC.month)
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,32 +73,32 @@ def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's crash and notification time, null where the text doesn't parse."""
-    rows = split_times(Archive(spark, data_dir).bronze(), CRASHES.times)
-    return rows.select(RECORD_ID, *CRASHES.times.values())
+    rows = split_times(Archive(spark, data_dir).bronze(), TRAFFIC.times)
+    return rows.select(RECORD_ID, *TRAFFIC.times.values())
 
 
 def derive_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's crash and notification day, which replace the raw text in silver."""
-    rows = split_times(Archive(spark, data_dir).bronze(), CRASHES.times)
-    return rows.select(RECORD_ID, *CRASHES.times)
+    rows = split_times(Archive(spark, data_dir).bronze(), TRAFFIC.times)
+    return rows.select(RECORD_ID, *TRAFFIC.times)
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's counts and coordinates as numbers, null where the text doesn't parse."""
-    rows = parse_numbers(Archive(spark, data_dir).bronze(), CRASHES.integers, CRASHES.numbers)
-    return rows.select(RECORD_ID, *CRASHES.integers, *CRASHES.numbers)
+    rows = parse_numbers(Archive(spark, data_dir).bronze(), TRAFFIC.integers, TRAFFIC.numbers)
+    return rows.select(RECORD_ID, *TRAFFIC.integers, *TRAFFIC.numbers)
 
 
 def group_key_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory of gold's keys: every group in bronze with the id that it hashes to."""
-    rows = split_times(Archive(spark, data_dir).bronze(), CRASHES.times)
-    return rows.select(*CRASHES.group).distinct().withColumn(GROUP_ID, hash_key(*CRASHES.group))
+    rows = split_times(Archive(spark, data_dir).bronze(), TRAFFIC.times)
+    return rows.select(*TRAFFIC.group).distinct().withColumn(GROUP_ID, hash_key(*TRAFFIC.group))
 
 
 def keys_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of silver in its stored column order, with the location shown as JSON."""
     rows = stamp(typed(Archive(spark, data_dir).bronze()), run_id="preview")
-    return stringify(lead_with(rows, SILVER_KEYS), CRASHES.points)
+    return stringify(lead_with(rows, SILVER_KEYS), TRAFFIC.points)
 
 
 def high_watermark_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,4 +134,4 @@ def create_or_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     silver, gold = workspace.folder("silver"), workspace.folder("gold")
     for run in TWO_RUNS:
         refresh(spark, bronze, silver, gold, run.run_id, until=run.started_at, skip_nulls=True)
-    return open_gold(spark, gold).read().drop(*CRASHES.calendar)
+    return open_gold(spark, gold).read().drop(*TRAFFIC.calendar)

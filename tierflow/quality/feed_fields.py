@@ -14,7 +14,7 @@ from tierflow.runtime.frames import collect_bounded
 from tierflow.runtime.scratch import materialize, materialize_measured
 from tierflow.sources.pages import explode_records
 from tierflow.sources.records import COMPUTED_PREFIX
-from tierflow.spec import CRASHES, INGEST_DATE, FeedSpec
+from tierflow.spec import INGEST_DATE, TRAFFIC, FeedSpec
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def profile_fields(responses: DataFrame) -> DataFrame:
     return named_fields.select("field", *counts, absent, "first_pull", "last_pull")
 
 
-def drift_by_pull(responses: DataFrame, landed: DataFrame, spec: FeedSpec = CRASHES) -> DataFrame:
+def drift_by_pull(responses: DataFrame, landed: DataFrame, spec: FeedSpec = TRAFFIC) -> DataFrame:
     """Compare the fields of each pull that has records with bronze's underived columns, by name.
 
     `status` is "same", "added", "missing" or "type_changed"; all but the first are also logged.

@@ -12,7 +12,7 @@ from tierflow.operators.columns import stamp
 from tierflow.operators.incremental import after_mark, for_run, high_water_mark
 from tierflow.plans.silver import append_run, split_readable, unreadable_values
 from tierflow.runtime.session import configure
-from tierflow.spec import CRASHES, INGEST_DATE, RUN_ID, FeedSpec
+from tierflow.spec import INGEST_DATE, RUN_ID, TRAFFIC, FeedSpec
 from tierflow.storage.layout import Layout
 from tierflow.storage.runs import RunTable
 from tierflow.storage.stores import Store, open_store
@@ -28,7 +28,7 @@ def open_quarantine(spark: SparkSession, table: str) -> Store:
 
 
 def curate_readable(
-    raw: DataFrame, silver: RunTable, quarantine: Store, run_id: str, spec: FeedSpec = CRASHES
+    raw: DataFrame, silver: RunTable, quarantine: Store, run_id: str, spec: FeedSpec = TRAFFIC
 ) -> tuple[int, int]:
     """Send each newly landed row to one of the two tables, and return how many went to each.
 

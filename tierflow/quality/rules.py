@@ -9,12 +9,12 @@ from tierflow.functions.basics import all_of, named, total
 from tierflow.functions.calendar import calendar_fields
 from tierflow.plans.gold import ID, summary_by_feed_calendar
 from tierflow.plans.silver import typed
-from tierflow.spec import CRASHES, INGEST_DATE, INJURY_GRADES, RECORD_ID, FeedSpec
+from tierflow.spec import INGEST_DATE, INJURY_GRADES, RECORD_ID, TRAFFIC, FeedSpec
 
 SAME_PLACE_DEGREES = 1e-7
 
 
-def key_conflicts(landed: DataFrame, spec: FeedSpec = CRASHES) -> DataFrame:
+def key_conflicts(landed: DataFrame, spec: FeedSpec = TRAFFIC) -> DataFrame:
     """The groups whose rows disagree on the feed's year, month or weekday.
 
     `variants` counts the combinations that occur, and `wrong_rows` the rows that contradict the

@@ -9,7 +9,7 @@ WITH verdicts AS (
                crash_month = month(day),
                i_crash_day_of_week = dayofweek(day) + 1,
                i_crash_hour = hour(t_crash_date)]) AS holds
-    FROM crashes
+    FROM curated
 )
 SELECT ingest_date, rule, count(*) FILTER (holds) AS passed, count(*) FILTER (NOT holds) AS failed,
        count(*) - count(holds) AS unchecked, failed / nullif(passed + failed, 0) AS failure_rate

@@ -3,6 +3,6 @@ SELECT id, report_type, crash_type, day AS crash_date,
        CASE WHEN day IS NOT NULL THEN count(*) FILTER (
            [crash_year, crash_month, i_crash_day_of_week]
            IS DISTINCT FROM [year(day), month(day), dayofweek(day) + 1]) END AS wrong_rows
-FROM crashes
+FROM curated
 GROUP BY id, report_type, crash_type, day
 HAVING variants > 1

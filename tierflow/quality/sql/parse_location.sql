@@ -6,4 +6,4 @@ SELECT crash_record_id, location_type, len(coordinates)::INT AS coordinate_count
             WHEN abs(location_x - n_longitude) <= 1e-7 AND abs(location_y - n_latitude) <= 1e-7 THEN 'match'
             WHEN abs(location_x - n_latitude) <= 1e-7 AND abs(location_y - n_longitude) <= 1e-7 THEN 'swapped'
             ELSE 'mismatch' END AS status
-FROM crashes
+FROM curated

@@ -14,12 +14,12 @@ from tierflow.operators.incremental import narrow_to_batch
 from tierflow.operators.joins import lookup
 from tierflow.plans.silver import typed
 from tierflow.runtime.session import configure
-from tierflow.spec import CRASHES, INJURY_FIELDS, RECORD_ID
+from tierflow.spec import INJURY_FIELDS, RECORD_ID, TRAFFIC
 from tierflow.storage.tracked import Commit, TableShape, TrackedTable
 
 COMPARED_FIELDS = (
-    *CRASHES.times,
-    *CRASHES.categories,
+    *TRAFFIC.times,
+    *TRAFFIC.categories,
     "num_units",
     "posted_speed_limit",
     *INJURY_FIELDS,
@@ -32,7 +32,7 @@ DELTAS = {
 CORRECTED_SUMMARY = TableShape(
     schema="report_type string, crash_type string, crash_date date, "
     "crash_records bigint, fatalities bigint, injuries bigint",
-    keys=CRASHES.group,
+    keys=TRAFFIC.group,
     period=lambda: F.year("crash_date"),
 )
 
@@ -83,7 +83,7 @@ def corrections(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
     All of a record's stored rows are retracted and the delivery is added once, each in its own
     group, so a record that moved to another day or type corrects two groups.
     """
-    fields = (*CRASHES.group, *CRASHES.sums.values())
+    fields = (*TRAFFIC.group, *TRAFFIC.sums.values())
     latest = latest_deliveries(deliveries, fields).select(RECORD_ID, *fields)
     stored = narrow_to_batch(landed.select(RECORD_ID, *fields), deliveries, RECORD_ID)
     retracted = lookup(stored, latest.select(RECORD_ID), [RECORD_ID], "left_semi")
@@ -115,11 +115,11 @@ def apply_corrections(deltas: DataFrame, summary: TrackedTable, commit_id: str)
         commit_id,
         deltas.withColumnsRenamed({delta: measure for measure, delta in DELTAS.items()}),
         dict.fromkeys(DELTAS, add),
-        delete_when=lambda group: group[CRASHES.count] == 0,
+        delete_when=lambda group: group[TRAFFIC.count] == 0,
     )
 
 
 def _signed_totals(raw: DataFrame) -> DataFrame:
     sign = F.col("sign")
-    sums = {name: total(sign * F.col(f).cast("bigint")) for name, f in CRASHES.sums.items()}
-    return typed(raw).groupBy(*CRASHES.group).agg(*named({CRASHES.count: total(sign), **sums}))
+    sums = {name: total(sign * F.col(f).cast("bigint")) for name, f in TRAFFIC.sums.items()}
+    return typed(raw).groupBy(*TRAFFIC.group).agg(*named({TRAFFIC.count: total(sign), **sums}))

@@ -1,6 +1,6 @@
 WITH signed AS (
     SELECT report_type, crash_type, day, -1::BIGINT AS sign, i_injuries_fatal, i_injuries_total
-    FROM crashes SEMI JOIN latest_deliveries USING (crash_record_id)
+    FROM curated SEMI JOIN latest_deliveries USING (crash_record_id)
     UNION ALL
     SELECT report_type, crash_type, t_crash_date::DATE, 1, i_injuries_fatal, i_injuries_total
     FROM latest_deliveries SEMI JOIN crash_bronze USING (crash_record_id)

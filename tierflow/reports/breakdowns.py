@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import all_of, or_zero
-from tierflow.functions.crashes import crash_time, notification_millis, people_hurt
+from tierflow.functions.record_fields import crash_time, notification_millis, people_hurt
 from tierflow.operators.joins import lookup
 from tierflow.operators.ranking import exact_percentiles
 from tierflow.plans.gold import measures
 from tierflow.plans.silver import typed
 from tierflow.runtime.scratch import materialize
-from tierflow.spec import CRASHES, INJURY_GRADES
+from tierflow.spec import INJURY_GRADES, TRAFFIC
 from tierflow.times import MILLIS_PER_MINUTE
 
 SEVERITIES = ("fatal", "severe", "slight", "unhurt", "unknown")
@@ -25,7 +25,7 @@ def subtotals(landed: DataFrame) -> DataFrame:
     `level` adds 4, 2 and 1 for these three in turn where they are summed over. The cube is taken
     over the finest totals, so that the records themselves aren't expanded eightfold.
     """
-    dimensions = (CRASHES.year, *CRASHES.categories)
+    dimensions = (TRAFFIC.year, *TRAFFIC.categories)
     return (
         typed(landed)
         .groupBy(*dimensions)
@@ -33,9 +33,9 @@ def subtotals(landed: DataFrame) -> DataFrame:
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("level"),
-            *(F.sum(name).alias(name) for name in CRASHES.measures),
+            *(F.sum(name).alias(name) for name in TRAFFIC.measures),
         )
-        .select("level", *dimensions, *CRASHES.measures)
+        .select("level", *dimensions, *TRAFFIC.measures)
     )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import named, total
-from tierflow.functions.crashes import people_hurt
 from tierflow.functions.parsing import normalized
+from tierflow.functions.record_fields import people_hurt
 from tierflow.runtime.frames import collect_bounded
 from tierflow.runtime.scratch import materialize_measured
 

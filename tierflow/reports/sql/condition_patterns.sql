@@ -7,7 +7,7 @@ WITH baskets AS (
                'num_units=' || nullif(upper(trim(num_units, ' ')), ''),
                'posted_speed_limit=' || nullif(upper(trim(posted_speed_limit, ' ')), ''),
                'weather=' || nullif(upper(trim(weather, ' ')), '')] IF item IS NOT NULL] AS basket
-    FROM crashes WHERE i_injuries_total >= 0
+    FROM curated WHERE i_injuries_total >= 0
 ), subsets AS (
     SELECT injured, list_filter(basket, lambda item, place: (mask >> (place - 1)) & 1 = 1) AS subset
     FROM (SELECT *, unnest(range(1, 1 << len(basket))) AS mask FROM baskets)

@@ -1,5 +1,5 @@
 WITH daily AS (
-    SELECT day, count(*) AS records FROM crashes WHERE day IS NOT NULL GROUP BY day
+    SELECT day, count(*) AS records FROM curated WHERE day IS NOT NULL GROUP BY day
 ), looked_back AS (
     SELECT *, day - unnest(range(7, 57, 7))::INT AS earlier_day
     FROM daily WHERE day >= (SELECT min(day) + 56 FROM daily)

@@ -1,7 +1,7 @@
 WITH blocks AS (
     SELECT street, block, count(*) AS crash_records,
            (sum(greatest(i_injuries_fatal, 0)) + sum(greatest(i_injuries_incapacitating, 0)))::BIGINT AS harm
-    FROM crashes WHERE street IS NOT NULL AND i_street_no >= 0
+    FROM curated WHERE street IS NOT NULL AND i_street_no >= 0
     GROUP BY ALL HAVING harm > 0
 )
 SELECT *, row_number() OVER worst_first AS place,

@@ -1,7 +1,7 @@
 WITH sorted AS (
     SELECT year(day)::INT AS year, report_type, count(*) FILTER (minutes >= 0) AS n,
            count(*) FILTER (minutes < 0) AS negative, list(minutes ORDER BY minutes) FILTER (minutes >= 0) AS ascending
-    FROM (SELECT *, (epoch_ms(t_date_police_notified) - epoch_ms(t_crash_date)) / 60000 AS minutes FROM crashes)
+    FROM (SELECT *, (epoch_ms(t_date_police_notified) - epoch_ms(t_crash_date)) / 60000 AS minutes FROM curated)
     WHERE minutes IS NOT NULL
     GROUP BY 1, 2
 )

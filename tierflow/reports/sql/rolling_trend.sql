@@ -1,6 +1,6 @@
 WITH daily AS (
     SELECT region, day, count(*) AS records, coalesce(sum(i_injuries_total), 0)::BIGINT AS hurt
-    FROM crashes WHERE day IS NOT NULL GROUP BY ALL
+    FROM curated WHERE day IS NOT NULL GROUP BY ALL
 )
 SELECT d.region, d.day AS crash_date, d.records AS crash_records, d.hurt AS injuries,
        (sum(e.records) FILTER (e.day > d.day - 7))::BIGINT AS records_7d,

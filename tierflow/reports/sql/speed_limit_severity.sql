@@ -6,7 +6,7 @@ WITH graded AS (
                 WHEN i_injuries_fatal = 0 AND i_injuries_incapacitating = 0
                      AND i_injuries_non_incapacitating = 0 AND i_injuries_reported_not_evident = 0 THEN 'unhurt'
            END AS worst
-    FROM crashes
+    FROM curated
 )
 SELECT posted_speed_limit, count(*) AS crash_records, count(*) FILTER (worst = 'fatal') AS fatal_records,
        count(*) FILTER (worst = 'severe') AS severe_records, count(*) FILTER (worst = 'slight') AS slight_records,

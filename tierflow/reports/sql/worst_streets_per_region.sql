@@ -1,7 +1,7 @@
 WITH streets AS (
     SELECT region, crash_year, street, count(*) AS crash_records,
            coalesce(sum(i_injuries_total), 0)::BIGINT AS injuries
-    FROM crashes WHERE region IS NOT NULL AND crash_year IS NOT NULL AND street IS NOT NULL
+    FROM curated WHERE region IS NOT NULL AND crash_year IS NOT NULL AND street IS NOT NULL
     GROUP BY ALL
 )
 SELECT region, crash_year,

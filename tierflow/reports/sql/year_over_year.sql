@@ -1,7 +1,7 @@
 WITH monthly AS (
     SELECT region, date_trunc('month', day)::DATE AS month_start, count(*) AS records,
            coalesce(sum(i_injuries_total), 0)::BIGINT AS hurt
-    FROM crashes WHERE day IS NOT NULL GROUP BY ALL
+    FROM curated WHERE day IS NOT NULL GROUP BY ALL
 )
 SELECT m.region, m.month_start, region_name, m.records AS crash_records, m.hurt AS injuries,
        coalesce(p.records, 0) AS prior_records, coalesce(p.hurt, 0) AS prior_injuries,

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import total
-from tierflow.functions.crashes import people_hurt, region, street
 from tierflow.functions.parsing import parse_int
-from tierflow.operators.crashes import addressed
+from tierflow.functions.record_fields import people_hurt, region, street
+from tierflow.operators.placing import addressed
 from tierflow.operators.ranking import rank_with_running_sum
 
 HARM_FIELDS = ("injuries_fatal", "injuries_incapacitating")

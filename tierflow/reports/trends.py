@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.basics import or_zero, total
 from tierflow.functions.calendar import month_number, month_start
-from tierflow.functions.crashes import people_hurt, region
-from tierflow.operators.crashes import dated
+from tierflow.functions.record_fields import people_hurt, region
+from tierflow.operators.placing import dated
 from tierflow.runtime.scratch import materialize_measured
 from tierflow.spec import INGEST_DATE
 

@@ -17,7 +17,7 @@ parsed_bronze AS (
                            '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) AS "n_\1"
     FROM crash_bronze
 ),
-crashes AS (
+curated AS (
     SELECT
         *,
         t_crash_date::DATE AS day,
@@ -90,7 +90,7 @@ runs AS (
 ),
 run_rows AS (
     SELECT c.*, r.run_id, r.run_no, r.started_at, r.present_state
-    FROM crashes c LEFT JOIN runs r
+    FROM curated c LEFT JOIN runs r
       ON c.ingest_date <= r.started_at AND c.ingest_date > coalesce(r.previous_start, '-infinity')
 ),
 run_sums AS (
@@ -114,7 +114,7 @@ gold_states AS (
 -- The high-water mark: when each row showed, and each run's mark.
 visible_rows AS (
     SELECT c.*, coalesce(l.committed_at, c.ingest_date) AS visible_at
-    FROM crashes c LEFT JOIN bronze_loads l USING (ingest_date)
+    FROM curated c LEFT JOIN bronze_loads l USING (ingest_date)
 ),
 run_marks AS (
     SELECT *, lag(mark_after) OVER (ORDER BY run_no) AS mark_before
@@ -131,7 +131,7 @@ first_sightings AS (
 sightings AS (
     SELECT DISTINCT crash_record_id, t_crash_date AS seen_at,
            radians(n_latitude) AS lat, radians(n_longitude) AS lon
-    FROM crashes WHERE is_point AND crash_record_id <> '' AND t_crash_date IS NOT NULL
+    FROM curated WHERE is_point AND crash_record_id <> '' AND t_crash_date IS NOT NULL
 ),
 near_rows AS (
     SELECT a.crash_record_id AS id_a, b.crash_record_id AS id_b,

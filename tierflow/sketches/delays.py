@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.crashes import crash_time, region
+from tierflow.functions.record_fields import crash_time, region
 from tierflow.runtime.frames import report_frame
 from tierflow.spec import INGEST_DATE
 

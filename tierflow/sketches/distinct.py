@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tierflow.functions.basics import or_zero, total
 from tierflow.functions.keys import is_identified
 from tierflow.runtime.session import configure
-from tierflow.spec import CRASHES, INGEST_DATE, RECORD_ID
+from tierflow.spec import INGEST_DATE, RECORD_ID, TRAFFIC
 from tierflow.storage.digests import BY_MONTH_OF_LANDING, LANDED_IN, update_digest
 from tierflow.storage.layout import Layout
 from tierflow.storage.stores import Store, open_store
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 REGISTER_BITS = 14
-LEVELS = {"month": (CRASHES.year, CRASHES.month), "year": (CRASHES.year,), "all": ()}
+LEVELS = {"month": (TRAFFIC.year, TRAFFIC.month), "year": (TRAFFIC.year,), "all": ()}
 SKETCHES = (
     "ingest_date timestamp, crash_year int, crash_month int, stored_rows bigint, "
     f"ids binary, addresses binary, {LANDED_IN} int"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.operators.crashes import addressed
+from tierflow.operators.placing import addressed
 from tierflow.runtime.frames import report_frame
 
 # A sketch that tracks m items is off by less than 3.5 N / m, so with 20 per share of N it errs by

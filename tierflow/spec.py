@@ -95,7 +95,7 @@ INJURY_GRADES = (
     "injuries_reported_not_evident",
 )
 INJURY_FIELDS = ("injuries_total", *INJURY_GRADES, "injuries_no_indication", "injuries_unknown")
-CRASHES = FeedSpec(
+TRAFFIC = FeedSpec(
     key=RECORD_ID,
     event_time="crash_date",
     year="crash_year",

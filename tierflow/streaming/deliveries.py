@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tierflow.functions.crashes import crash_time, people_hurt
 from tierflow.functions.keys import is_identified
+from tierflow.functions.record_fields import crash_time, people_hurt
 from tierflow.operators.joins import lookup
 from tierflow.runtime.frames import collect_bounded, report_frame
 from tierflow.spec import RECORD_ID

@@ -18,7 +18,7 @@ from tierflow.plans.silver import append_run, open_silver, typed
 from tierflow.runtime.frames import cached
 from tierflow.sources.pages import OK, body_records
 from tierflow.sources.records import discover_fields, parse_records
-from tierflow.spec import CRASHES, INGEST_DATE, FeedSpec
+from tierflow.spec import INGEST_DATE, TRAFFIC, FeedSpec
 from tierflow.storage.rewrite import finish_rewrites
 from tierflow.storage.stores import Folder
 from tierflow.streaming.sinks import batch_name, merge_batch, open_batch_log, write_batch
@@ -28,7 +28,7 @@ _IDENTITY = "_identity"
 
 
 def ingest_job(
-    responses: DataFrame, bronze_path: str, quarantine_table: str, spec: FeedSpec = CRASHES
+    responses: DataFrame, bronze_path: str, quarantine_table: str, spec: FeedSpec = TRAFFIC
 ) -> DataStreamWriter:
     """Land the first record of each key, by `pulled_at`, `response_id` and place on the page.
 
@@ -75,7 +75,7 @@ def _identity(key: Column) -> Column:
 
 
 def curate_job(
-    landed: DataFrame, silver_table: str, spec: FeedSpec = CRASHES, name: str = "stream"
+    landed: DataFrame, silver_table: str, spec: FeedSpec = TRAFFIC, name: str = "stream"
 ) -> DataStreamWriter:
     """Append each batch of bronze rows to silver as a run of its own.
 
@@ -90,7 +90,7 @@ def curate_job(
 
 
 def gold_job(
-    landed: DataFrame, gold_table: str, spec: FeedSpec = CRASHES, name: str = "stream"
+    landed: DataFrame, gold_table: str, spec: FeedSpec = TRAFFIC, name: str = "stream"
 ) -> DataStreamWriter:
     """Keep gold equal to a full recompute over the bronze rows so far, however late they come.
 

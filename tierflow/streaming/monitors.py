@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tierflow.functions.basics import total
-from tierflow.functions.crashes import people_hurt, region, street
-from tierflow.operators.crashes import timed
+from tierflow.functions.record_fields import people_hurt, region, street
+from tierflow.operators.placing import timed
 from tierflow.storage.stores import Store
 from tierflow.storage.tracked import TableShape
 from tierflow.streaming.sinks import batch_name, merge_batch, open_batch_log, write_batch

@@ -17,7 +17,7 @@ from tierflow.runtime.frames import distinct_times
 from tierflow.runtime.scratch import Workspace
 from tierflow.sources.archive import Archive
 from tierflow.sources.pulls import each_pull
-from tierflow.spec import CRASHES, INGEST_DATE, RECORD_ID, REGION, RUN_ID
+from tierflow.spec import INGEST_DATE, RECORD_ID, REGION, RUN_ID, TRAFFIC
 from tierflow.storage.tracked import TrackedTable
 from tierflow.streaming import deliveries, layers, monitors
 from tierflow.streaming.running import replay
@@ -57,10 +57,10 @@ def stream_curate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary, kept current from a stream of landed records however late they are."""
-    needed = (INGEST_DATE, *CRASHES.group, *CRASHES.sums.values())
+    needed = (INGEST_DATE, *TRAFFIC.group, *TRAFFIC.sums.values())
     landed, gold = Archive(spark, data_dir).bronze().select(*needed), Workspace(spark).table("gold")
     replay(_out_of_order(landed), lambda stream: layers.gold_job(stream, gold))
-    return open_gold(spark, gold).read().drop(*CRASHES.calendar, RUN_ID)
+    return open_gold(spark, gold).read().drop(*TRAFFIC.calendar, RUN_ID)
 
 
 def stream_region_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ WITH gaps AS (
     SELECT street, t_crash_date, i_injuries_total,
            t_crash_date - INTERVAL 60 MINUTE
                > lag(t_crash_date) OVER (PARTITION BY street ORDER BY t_crash_date) AS starts_episode
-    FROM crashes WHERE street IS NOT NULL AND t_crash_date IS NOT NULL
+    FROM curated WHERE street IS NOT NULL AND t_crash_date IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (starts_episode) OVER (PARTITION BY street ORDER BY t_crash_date) AS episode
     FROM gaps

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.errors import require
 from tierflow.plans.bronze import bronze_layout
-from tierflow.spec import CRASHES, FeedSpec
+from tierflow.spec import TRAFFIC, FeedSpec
 from tierflow.storage.rewrite import read_settled
 from tierflow.storage.stores import open_store
 from tierflow.times import utc
@@ -34,7 +34,7 @@ class Request:
     source_path: str | None = _option("the place to read")
     target_path: str | None = _option("the place to write")
     run_id: str | None = _option("names a run, stream or report; use the same id to start it again")
-    spec: FeedSpec = _option("a JSON file that describes another feed", default=CRASHES)
+    spec: FeedSpec = _option("a JSON file that describes another feed", default=TRAFFIC)
 
     bronze_path: str | None = _option("the bronze folder, where that isn't the source")
     silver_table: str | None = _option("the silver table, where that is neither source nor target")
