@@ -84,7 +84,7 @@ class Tokenizer:
     def _merge(self, piece: bytes) -> list[int]:
         """Merge neighbours, lowest rank first and then leftmost, in O(n log n) steps.
 
-        A part is known by its start. A heap entry is stale if its two parts no longer fill its span.
+        A part is known by its start. A heap entry is stale unless two parts still fill its span.
         """
         rank_of, size = self._ranks.get, len(piece)
         after, before = list(range(1, size + 2)), list(range(-1, size))
@@ -138,7 +138,7 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each row's `doc_id` and the bytes `decoded` from its array of `ids`; none for a null array."""
+    """Each row's `doc_id` and the bytes `decoded` from its array of `ids`; none for null."""
     shared = _broadcast(encoded.sparkSession, tokenizer)
 
     def decode(batches: Batches) -> Iterator[pa.RecordBatch]:

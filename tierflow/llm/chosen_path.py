@@ -90,7 +90,7 @@ class Forest:
 
 
 def _stay_together(agreement: float) -> float:
-    """The chance that one tree takes a pair to its last level, given their share of equal tokens."""
+    """The chance that one tree takes a pair to its last level, by their share of equal tokens."""
     step, below = agreement**TOKENS_PER_LEVEL, 1.0
     for _ in range(LEVELS - 1):
         below = 1 - (1 - step * below) ** BRANCHES

@@ -115,7 +115,8 @@ def _furniture(lines: Sequence[Line], blocks: Sequence[Element], chars: np.ndarr
     in_main = covered(block for block in blocks if block.tag == "main")
     in_article = in_main | covered(block for block in blocks if block.tag == "article")
     titles_in = _summing(np.array([line.block == "h1" for line in lines]))
-    chars_in, main_in, total, main_lines = _summing(chars), _summing(in_main), chars.sum(), in_main.sum()
+    chars_in, main_in = _summing(chars), _summing(in_main)
+    total, main_lines = chars.sum(), in_main.sum()
 
     def is_wrapper(block: Element) -> bool:
         has_title = titles_in(block) and 2 * chars_in(block) > total and not block.is_header

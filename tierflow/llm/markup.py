@@ -67,7 +67,7 @@ class Line:
 def read_page(html: str) -> tuple[list[Line], list[Element]]:
     """The visible lines, and the block elements that hold any, inner ones first."""
     reader = _Reader()
-    reader.feed(ENDLESS_REFERENCE.sub("�", html))
+    reader.feed(ENDLESS_REFERENCE.sub("\ufffd", html))
     reader.close()
     return reader.lines, reader.blocks
 

@@ -1,8 +1,8 @@
 """Quality rules for documents, and verdicts on the hosts that they come from.
 
 Simple rules catch only the worst of what a bad host publishes. So their failures are counted per
-host, and a host that fails too often loses its other documents too. Each host's rate is first shrunk
-towards the corpus's, by a beta prior fitted to all hosts, so that two bad pages don't condemn it.
+host, and a host that fails too often loses its other documents too. Each host's rate is first
+shrunk towards the corpus's, by a beta prior fitted to all hosts, so two bad pages don't condemn it.
 """
 
 from __future__ import annotations

@@ -56,7 +56,12 @@ BASE_PARTS = (
 PARTS = (
     *BASE_PARTS,
     Part("key", SECRET, "[A-Za-z0-9+/]{32,}={0,2}", weak=True, requires=("[a-z]", "[A-Z]", r"\d")),
-    Part("pass", SECRET, _assignment("(?<![a-z])(?:pass(?:word|phrase)?|pwd)", r"""[^\s"']+"""), True),
+    Part(
+        "pass",
+        SECRET,
+        _assignment("(?<![a-z])(?:pass(?:word|phrase)?|pwd)", r"""[^\s"']+"""),
+        weak=True,
+    ),
     Part(
         "user",
         IDENTIFIER,
