@@ -31,6 +31,16 @@ LAYOUTS = {
     "comments": f"<article>{BODY}</article><div id=comments><article>{TALK}</article></div>",
     "form around all": f"<form><div>{LINKS}</div><div>{BODY}</div></form>",
     "bare": BODY,
+    "flat": f"<div>We use cookies. {LONG}</div>{LINKS}{BODY}<div>{LINKS}</div><div>© Us</div>",
+    "unnamed comments": f"<div class=x1>{LONG}</div><div class=x2>{BODY}<div class=x3>"
+    + f"<div class=x4><b>Ann</b><p>{LONG}</p><a>Reply</a></div>" * 5,
+    "in parts": f"<div>{LINKS}</div><div class=x1>"
+    + BODY.replace("</h1>", "</h1></div><div class=x2>").replace(
+        "<h2>", "</div><div class=x3><a>Buy now</a></div><div class=x2><h2>"
+    )
+    + "</div><div class=x4>© Us</div>",
+    "line breaks": f"<div class=x1>{LINKS}</div><div class=x2>{'<br><br>'.join(BLOCKS)}</div>© Us",
+    "a box for each": "<div class=x1>" + "".join(f"<div>{text}</div>" for text in BLOCKS),
     "interrupted": "<article><header>"
     + BODY.replace("</h1>", "</h1></header>").replace(
         "<h2>", f"<div class=ad>{LONG}</div><form>Sign up <input></form>{LINKS}<p hidden>x</p><h2>"

@@ -2,12 +2,13 @@
 
 Prose has much text per tag, and menus have little. The ratio of each line is smoothed with its
 neighbours', and the lines are clustered into high and low by one threshold. The content region is
-the part of the page that holds the high lines, so the headings and short paragraphs between them
+the part of the page where the high lines gather, so the headings and short paragraphs between them
 stay. See Weninger, Hsu and Han, "CETR: content extraction via tag ratios" (2010).
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -16,16 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.llm.arrays import Batches, in_slices
-from tierflow.llm.markup import HEADINGS, PARAGRAPHS, Element, Line, read_page
+from tierflow.llm.markup import HEADINGS, PIECES, Element, Line, read_page
 from tierflow.llm.texts import text_of
 
 SIGMA = 1.0
-# The content region holds at least this share of the text of the high lines.
-REGION_SHARE = 2 / 3
-# A line is part of a menu if more than this share of it is links, and its neighbours are alike.
-MENU_LINK_SHARE = 0.6
-# Elements that are a piece of an article rather than all of it.
-PIECES = PARAGRAPHS | set("blockquote dl figure ol section table tbody tr ul".split())
+# Text counts so many times where the markup calls it the article or the main part.
+DECLARED_WEIGHT = 4
+# The article may have just this share of the high text of what follows it, such as comments.
+ARTICLE_SHARE = 0.3
+# So many lines may lie between an article's title and its region.
+TITLE_REACH = 2
+# A line is a link if more than this share of its text is.
+LINK_SHARE = 0.6
 
 
 def extract_pages(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -53,16 +56,15 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     """
     lines, blocks = read_page(html)
     chars = np.array([len(line.text) * (1 - line.link_share) for line in lines])
-    is_open = ~_furniture(lines, blocks, chars)
-    if not (chars * is_open).any():
+    is_declared = _covered((b for b in blocks if b.tag in ("article", "main")), len(lines))
+    is_open = ~_furniture(lines, blocks, chars, is_declared)
+    chars = chars * is_open * np.where(is_declared, DECLARED_WEIGHT, 1)
+    if not chars.any():
         return ""
-    ratios = chars * is_open / np.maximum([line.tags for line in lines], 1)
+    ratios = chars / np.maximum([line.tags for line in lines], 1)
     is_high = high_cluster(smoothed(np.log1p(ratios), sigma)) | (ratios == ratios.max())
-    first, end = _region(blocks, chars * is_open * is_high, chars * is_open)
-    is_kept = is_open & ~_menus(lines)
-    if first and lines[first - 1].block == "h1":
-        first -= 1
-    return "\n".join(lines[at].text for at in range(first, end) if is_kept[at])
+    region, is_kept = _region(lines, blocks, chars * is_high), is_open & ~_menus(lines)
+    return "\n".join(lines[at].text for at in region if is_kept[at])
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -82,38 +84,57 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
     return values >= ordered[np.argmax(between) + 1]
 
 
-def _region(blocks: Sequence[Element], high: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """The lines of the smallest element that holds most of the high text.
+def _seeds(lines: Sequence[Line], high: np.ndarray) -> list[int]:
+    """The article's high lines, given how much `high` text each line has.
 
-    An element that calls itself the article is trusted with less, and a main part before others.
+    Its paragraphs are marked up alike, and are the first such kind of line with much high text. A
+    single line, such as a notice, has to have the most.
     """
-    high_in, text_in = _summing(high), _summing(text)
-    whole = [block for block in blocks if block.tag not in PIECES]
-    articles = [block for block in whole if block.tag == "article" and text_in(block)]
-    holding = [block for block in whole if high_in(block) >= REGION_SHARE * high.sum()]
-    ranked = (
-        *(block for block in articles if len(articles) == 1 or 2 * high_in(block) > high.sum()),
-        *(block for block in holding if block.tag == "main"),
-        *holding,
+    kinds = defaultdict(list)
+    for at in np.flatnonzero(high):
+        kinds[lines[at].path, lines[at].block in PIECES].append(at)
+    most = max(high[kind].sum() for kind in kinds.values())
+    return next(
+        kind
+        for kind in kinds.values()
+        if high[kind].sum() >= (ARTICLE_SHARE * most if len(kind) > 1 else most)
     )
-    return (ranked[0].first, ranked[0].end) if ranked else (0, len(high))
 
 
-def _furniture(lines: Sequence[Line], blocks: Sequence[Element], chars: np.ndarray) -> np.ndarray:
+def _region(lines: Sequence[Line], blocks: Sequence[Element], high: np.ndarray) -> range:
+    """The `_seeds` with all between them, their like around them or their article, and a title."""
+    seeds = _seeds(lines, high)
+    seed, first, end = lines[seeds[0]], seeds[0], seeds[-1] + 1
+
+    def is_alike(line: Line) -> bool:
+        return line.path == seed.path and (line.block in PIECES or seed.block not in PIECES)
+
+    around = (block for block in blocks if block.first <= first and end <= block.end)
+    if article := next((block for block in around if block.tag == "article"), None):
+        first, end = article.first, article.end
+    else:
+        for block in (block for block in blocks if block.tag not in PIECES):
+            if block.path == seed.path and block.first < end and first < block.end:
+                own = [at for at in range(block.first, block.end) if lines[at].path == seed.path]
+                first, end = min([first, *own]), max([end - 1, *own]) + 1
+        while first and is_alike(lines[first - 1]):
+            first -= 1
+        while end < len(lines) and is_alike(lines[end]):
+            end += 1
+    if all(line.block != "h1" for line in lines[first:end]):
+        before = reversed(range(max(first - TITLE_REACH - 1, 0), first))
+        first = next((at for at in before if lines[at].block == "h1"), first)
+    return range(first, end)
+
+
+def _furniture(
+    lines: Sequence[Line], blocks: Sequence[Element], chars: np.ndarray, is_declared: np.ndarray
+) -> np.ndarray:
     """Which lines the markup declares to be no part of the article.
 
     Sites also give such names to wrappers around the article, and to the header with its title.
     """
-
-    def covered(elements: Iterable[Element]) -> np.ndarray:
-        changes = np.zeros(len(lines) + 1, int)
-        for element in elements:
-            changes[element.first] += 1
-            changes[element.end] -= 1
-        return np.cumsum(changes[:-1]) > 0
-
-    in_main = covered(block for block in blocks if block.tag == "main")
-    in_article = in_main | covered(block for block in blocks if block.tag == "article")
+    in_main = _covered((block for block in blocks if block.tag == "main"), len(lines))
     titles_in = _summing(np.array([line.block == "h1" for line in lines]))
     chars_in, main_in = _summing(chars), _summing(in_main)
     total, main_lines = chars.sum(), in_main.sum()
@@ -125,17 +146,27 @@ def _furniture(lines: Sequence[Line], blocks: Sequence[Element], chars: np.ndarr
         )
 
     marked = [block for block in blocks if block.is_furniture and not is_wrapper(block)]
-    is_title = in_article & np.array([line.block in HEADINGS for line in lines], bool)
-    in_header = covered(block for block in marked if block.is_header)
-    return covered(block for block in marked if not block.is_header) | (in_header & ~is_title)
+    is_title = is_declared & np.array([line.block in HEADINGS for line in lines], bool)
+    in_header = _covered((block for block in marked if block.is_header), len(lines))
+    in_other = _covered((block for block in marked if not block.is_header), len(lines))
+    return in_other | (in_header & ~is_title)
 
 
 def _menus(lines: Sequence[Line]) -> np.ndarray:
-    """Which lines are one of several links in a row. A lone link is part of the prose."""
-    is_link = np.array([line.link_share > MENU_LINK_SHARE for line in lines])
+    """Which lines are links in a row or in a box of their own. Others are part of the prose."""
+    is_link = np.array([line.link_share > LINK_SHARE for line in lines])
     is_link &= [line.block not in HEADINGS for line in lines]
-    is_bar = [line.tags > 3 and line.block != "p" for line in lines]
-    return is_link & (np.append(is_link[1:], False) | np.append(False, is_link[:-1]) | is_bar)
+    is_box = [line.block not in PIECES for line in lines]
+    return is_link & (np.append(is_link[1:], False) | np.append(False, is_link[:-1]) | is_box)
+
+
+def _covered(elements: Iterable[Element], lines: int) -> np.ndarray:
+    """Which of so many lines lie in any of the elements."""
+    changes = np.zeros(lines + 1, int)
+    for element in elements:
+        changes[element.first] += 1
+        changes[element.end] -= 1
+    return np.cumsum(changes[:-1]) > 0
 
 
 def _summing(per_line: np.ndarray) -> Callable[[Element], float]:

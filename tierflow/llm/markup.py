@@ -11,9 +11,11 @@ from html.parser import HTMLParser
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | set("address caption dd dt figcaption li p pre summary".split())
-BLOCKS = PARAGRAPHS | set(
-    "article aside blockquote body br center details dialog div dl fieldset figure footer form "
-    "header hgroup hr html main menu nav ol section table tbody td tfoot th thead tr ul".split()
+# Blocks that are a piece of an article, rather than a container that could hold all of it.
+PIECES = PARAGRAPHS | set("blockquote dl figure hgroup ol ul".split())
+BLOCKS = PIECES | set(
+    "article aside body br center details dialog div fieldset footer form header hr html main menu "
+    "nav section table tbody td tfoot th thead tr".split()
 )
 UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
@@ -44,7 +46,10 @@ ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 
 @dataclass(eq=False)
 class Element:
-    """An element, and the lines from `first` to before `end` that lie in it."""
+    """An element, and the lines from `first` to before `end` that lie in it.
+
+    `path` is the same for elements within containers of the same tags and classes.
+    """
 
     tag: str
     first: int
@@ -52,6 +57,7 @@ class Element:
     is_furniture: bool = False
     is_unseen: bool = False
     is_header: bool = False
+    path: int = 0
 
 
 @dataclass
@@ -62,6 +68,7 @@ class Line:
     tags: int
     link_share: float
     block: str
+    path: int
 
 
 def read_page(html: str) -> tuple[list[Line], list[Element]]:
@@ -80,6 +87,7 @@ class _Reader(HTMLParser):
         self._open: list[Element] = []
         self._open_blocks: list[Element] = []
         self._depths: Counter[str] = Counter()
+        self._paths: dict[tuple, int] = {}
         self._pieces: list[str] = []
         self._tags = self._link_chars = self._unseen = 0
 
@@ -93,7 +101,9 @@ class _Reader(HTMLParser):
         if tag not in VOID:
             element = _describe(tag, dict(attrs), len(self.lines))
             self._open.append(element)
-            self._open_blocks += [element] * (tag in BLOCKS)
+            if tag in BLOCKS:
+                element.path = self._path_to(tag, dict(attrs).get("class"))
+                self._open_blocks.append(element)
             self._depths[tag] += 1
             self._unseen += element.is_unseen
 
@@ -119,6 +129,12 @@ class _Reader(HTMLParser):
             self._close(self._open[-1].tag)
         self._end_line()
 
+    def _path_to(self, tag: str, classes: str | None) -> int:
+        above = self._open_blocks[-1].path if self._open_blocks else 0
+        if tag in PIECES:
+            return above
+        return self._paths.setdefault((above, tag, classes), len(self._paths) + 1)
+
     def _close(self, tag: str) -> None:
         """Close the innermost element with this tag, and all that are still open inside it."""
         closed = None
@@ -127,17 +143,19 @@ class _Reader(HTMLParser):
             closed = element.tag
             if closed in BLOCKS:
                 self._end_line()
+                self._open_blocks.pop()
                 element.end = len(self.lines)
-                self.blocks += [self._open_blocks.pop()] * (element.end > element.first)
+                if element.end > element.first:
+                    self.blocks.append(element)
             self._depths[closed] -= 1
             self._unseen -= element.is_unseen
 
     def _end_line(self) -> None:
         if self._pieces and not self._unseen:
             if text := " ".join("".join(self._pieces).split()):
-                block = self._open_blocks[-1].tag if self._open_blocks else "body"
+                block = self._open_blocks[-1] if self._open_blocks else Element("body", 0)
                 link_share = min(self._link_chars / len(text), 1.0)
-                self.lines.append(Line(text, self._tags, link_share, block))
+                self.lines.append(Line(text, self._tags, link_share, block.tag, block.path))
                 self._tags = 0
             self._pieces, self._link_chars = [], 0
 
