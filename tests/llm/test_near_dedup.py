@@ -50,7 +50,7 @@ def edited(original: list[str], edits: int, seed: int) -> str:
 def test_the_groups_equal_those_of_all_pairs(spark, tmp_path, data_root):
     line = prose(1, 11)
     own = [(800, " ".join(line)), (801, " ".join(line[:9])), (802, " ".join(line[3:]))]
-    own += [(803, "One"), (804, " oNE "), (805, "Öne"), (806, "öne"), (807, LONG_TEXT + " and more")]
+    own += [(803, "One"), (804, " oNE "), (805, "Öne"), (806, "öne"), (807, LONG_TEXT + " more")]
     rows = [*recorded(data_root), *ODD_ROWS, *own]
     result = bag(near_duplicate_groups(spark, write_table(tmp_path, "documents", rows)))
     assert result == by_all_pairs(rows, 2)

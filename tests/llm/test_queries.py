@@ -6,7 +6,9 @@ import inspect
 
 import pytest
 
+from tests.comparing import assert_matches_sql
 from tests.llm.corpus import write_table
+from tierflow.equivalent_sql import equivalent_sql
 from tierflow.llm import queries
 
 QUERIES = [
@@ -17,7 +19,13 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None)] * 2], ids=["no rows", "only nulls"])
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", QUERIES)
 def test_a_table_without_content_gives_a_row_for_each_row(spark, tmp_path, query, rows):
     write_table(tmp_path, "pages", rows)
     assert len(query(spark, write_table(tmp_path, "documents", rows)).collect()) == len(rows)
+
+
+@pytest.mark.parametrize("query", list(filter(equivalent_sql, QUERIES)))
+def test_a_query_with_a_fixed_result_matches_its_sql(spark, data_root, query):
+    data_dir = str(data_root / "sf0.01")
+    assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)

@@ -1,8 +1,8 @@
 """Removal of lines that several documents share, such as menus, disclaimers and signatures.
 
 Most lines are unique, and two Bloom filters keep them out of the shuffle. Each line sets its bits
-in the filter `once`; bits that were set already go into `twice` as well. Every repeated line then has
-all its bits in `twice`, and few others do. Only those suspects are compared, to find the first
+in the filter `once`; bits that were set already go into `twice` as well. Every repeated line then
+has all its bits in `twice`, and few others do. Only those suspects are compared, to find the first
 document that holds each. A filter is a table of 64-bit blocks, so it can grow with the corpus.
 """
 
