@@ -67,6 +67,17 @@ def test_records_with_differing_fields_become_text_columns(spark):
     ]
 
 
+def test_numbers_stay_as_they_were_sent(spark):
+    numbers = ["2.50", "1e2", "1E400", "20000000.5", "-0", "-0.0", "0", "17", "1" * 40, "0.1e-07"]
+    sent = [f'{{"n":{n},"in":[{n},{{"x":{n}}}],"s":"\\\\\\"{n}"}}' for n in numbers]
+    (records,) = evaluate(spark, array_objects("text"), [f"[1.0, {' , '.join(sent)}]"])
+    assert records == sent
+    parsed = parse_records(frame(spark, [{"record": text} for text in sent]), ["n", "in", "s"])
+    assert parsed.collect() == [(n, f'[{n},{{"x":{n}}}]', f'\\"{n}') for n in numbers]
+    broken = ["[{1.5:2}]", '[{"a":01.5}]', '[{"a":1.}]', '[{"a":1.5.5}]', '[{"a":-}]']
+    assert evaluate(spark, array_objects("text"), broken) == [None] * len(broken)
+
+
 def test_names_that_clash_are_merged_or_told_apart(spark):
     text = '{":@zone":"1","zone":null,"Kind":"odd","kind":"usual","stamp":"theirs","":"blank"}'
     records = parse_records(frame(spark, [{"record": text}]))
@@ -88,6 +99,8 @@ def test_points(spark):
         '{"type": "Point", "coordinates": [1.5, 2.5]}]': (None, None),
         '{"coordinates": ["a"], "type": "Point"}': ("Point", None),
         '{"type": "Point", "coordinates": [1, null]}': ("Point", None),
+        '{"coordinates": [1, 2], "coordinates": "x", "type": 1.50}': ("1.50", None),
+        '{"coordinates": "[1, 2]"}': (None, None),
         '{"type": "Point"} x': (None, None),
         '{"type": "Point"}, {}': (None, None),
         "[1, 2]": (None, None),

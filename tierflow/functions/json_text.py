@@ -1,29 +1,37 @@
 """Strict readings of JSON text.
 
-`from_json` forgives two things that a feed must not get away with. It ignores whatever follows the
-first value, and when it reads values as text it doesn't say which of them were strings.
-`_read_whole` and `_mark_strings` close these gaps without leaving the JVM.
+`from_json` ignores whatever follows the first value. When it reads values as text, it doesn't say
+which of them were strings, and it passes numbers through a double. `_read_whole`, `_mark_strings`
+and `_quote_numbers` close these gaps without leaving the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tierflow.functions.basics import ColumnOrName, column, let
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 VALUE_KINDS = ("string", "number", "boolean", "nested", "null")
-POINT = "struct<type: string, coordinates: array<double>>"
+RAW_POINT = "struct<type: string, coordinates: string>"
+# Starts a string that stands for a number. Unicode keeps U+FDD0 for such use within a program.
+NUMBER_MARK = "\ufdd0number\ufdd0"
+# All up to the next number that might not be written back as it stands, and then that number.
+FRAGILE_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?:-?[1-9]\d{0,17}+|0)(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+)
 # A point as the feed nearly always writes it.
 _DEGREES = r"-?[1-9]\d{0,2}\.\d{1,17}"
 PLAIN_POINT = rf'\A\{{"type": ?"Point", ?"coordinates": ?\[{_DEGREES}, ?{_DEGREES}\]\}}\z'
 
 
 def array_objects(text: ColumnOrName) -> Column:
-    """The objects directly in a JSON array, each as compact text.
+    """The objects directly in a JSON array, each as compact text with numbers as sent.
 
     Other elements are skipped. The result is null unless the text is one whole array.
     """
@@ -33,9 +41,20 @@ def array_objects(text: ColumnOrName) -> Column:
     may_mislead = body.contains('"{') | body.contains('"\\u007')
     marked = F.from_json(_mark_strings(body), "array<string>", STRICT_JSON)
     verified = F.zip_with(elements, marked, lambda item, mark: F.when(mark.startswith("{"), item))
-    return F.filter(
-        F.when(may_mislead, verified).otherwise(elements), lambda item: item.startswith("{")
-    )
+    items = F.when(may_mislead, verified).otherwise(elements)
+    return F.transform(F.filter(items, lambda item: item.startswith("{")), _unquote_numbers)
+
+
+def field_texts(record: ColumnOrName, names: Sequence[str]) -> Column:
+    """A struct of an object's named fields as text, with numbers exactly as they were sent."""
+    schema = StructType([StructField(name, StringType()) for name in names])
+    # Names may differ only in case, so the fields are picked by their numbers.
+    numbered = StructType([StructField(str(at), StringType()) for at in range(len(names))])
+
+    def restored(fields: Column) -> Column:
+        return F.struct(*(_unquote_numbers(fields[str(at)]).alias(n) for at, n in enumerate(names)))
+
+    return let(F.from_json(_quote_numbers(column(record)), schema).cast(numbered), restored)
 
 
 def field_kinds(record: ColumnOrName) -> Column:
@@ -56,18 +75,21 @@ def parse_point(text: ColumnOrName) -> Column:
     """A GeoJSON point as a struct of `type` and `coordinates`.
 
     Null stays null. A missing or malformed part is null, and text that isn't one JSON object gives
-    a struct of nulls. The coordinates are kept only if every one of them is a number.
+    a struct of nulls. The coordinates are kept only if every one of them is a number. If the object
+    names a field twice, the last counts.
     """
     location = column(text)
 
     def checked(point: Column) -> Column:
-        all_numbers = F.forall(point["coordinates"], lambda number: number.isNotNull())
+        marked = F.from_json(_mark_strings(location), "` coordinates` string")[" coordinates"]
+        numbers = F.from_json(_unquote_numbers(point["coordinates"]), "array<double>", STRICT_JSON)
+        all_numbers = marked.startswith("[") & F.forall(numbers, lambda number: number.isNotNull())
         return F.struct(
-            point["type"].alias("type"),
-            F.when(all_numbers, point["coordinates"]).alias("coordinates"),
+            _unquote_numbers(point["type"]).alias("type"),
+            F.when(all_numbers, numbers).alias("coordinates"),
         )
 
-    point = _read_whole(location, POINT, '{"type":"%s"}', lambda seal: seal["type"])
+    point = _read_whole(location, RAW_POINT, '{"type":"%s"}', lambda seal: seal["type"])
     plain = F.when(location.rlike(PLAIN_POINT), _cut_plain_point(location))
     return plain.when(location.isNotNull(), let(point, checked))
 
@@ -82,20 +104,32 @@ def _cut_plain_point(location: Column) -> Column:
 def _read_whole(
     text: Column, data_type: str, seal_format: str, unseal: Callable[[Column], Column]
 ) -> Column:
-    """The text read as `data_type`; null unless it is exactly one JSON value.
+    """The text, after `_quote_numbers`, as `data_type`; null unless it is exactly one JSON value.
 
     The text is read as the first of two array elements. The second, the seal, is a value of the
     same type that holds a hash of the text. Anything missing or extra keeps it from its place.
     """
     digest = F.xxhash64(text).cast("string")
     before, after = seal_format.split("%s")
-    sealed = F.concat(F.lit("["), text, F.lit(f",{before}"), digest, F.lit(f"{after}]"))
+    seal = F.concat(F.lit(before), digest, F.lit(after))
+    sealed = F.concat(F.lit("["), _quote_numbers(text), F.lit(","), seal, F.lit("]"))
     return let(
         F.from_json(sealed, f"array<{data_type}>", STRICT_JSON),
         lambda pair: F.when(unseal(F.get(pair, 1)) == digest, F.get(pair, 0)),
     )
 
 
+def _quote_numbers(text: Column) -> Column:
+    """Turn numbers other than plain integers into marked strings, which the parser leaves alone."""
+    return F.regexp_replace(text, FRAGILE_NUMBER, f'$1"{NUMBER_MARK}$2"')
+
+
+def _unquote_numbers(value: Column) -> Column:
+    """Undo `_quote_numbers` in a value that was read as text, be it a number or nested JSON."""
+    restored = F.regexp_replace(value, rf'"{NUMBER_MARK}([^"]*+)"|\A{NUMBER_MARK}', "$1")
+    return F.when(value.contains(NUMBER_MARK), restored).otherwise(value)
+
+
 def _mark_strings(text: Column) -> Column:
     """Put a space after every quote. The JSON stays valid, and only strings start with a space."""
     return F.replace(text, F.lit('"'), F.lit('" '))

@@ -6,22 +6,22 @@ import zlib
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tierflow.functions.basics import quoted
+from tierflow.functions.json_text import field_texts
 from tierflow.runtime.frames import collect_bounded
 
 # The feed puts this before the names of the fields that it computes itself.
 COMPUTED_PREFIX = ":@"
 MAX_FIELDS = 10_000
+MAX_RECORD_FIELDS = 1_000
 
 
 def discover_fields(records: DataFrame) -> list[str]:
     """The name of every top-level field in any `record`, even if its value is always null."""
-    names = records.select(F.explode(F.json_object_keys("record"))).distinct()
-    return sorted(name for (name,) in collect_bounded(names, "field names", MAX_FIELDS))
+    return sorted(_distinct_names(records, F.json_object_keys("record")))
 
 
 def parse_records(
@@ -30,13 +30,33 @@ def parse_records(
     """The kept columns, then one text column per field of `record`, named exactly as sent.
 
     Fields are discovered unless they are given. An absent field is null, numbers and booleans
-    become their text, and objects and arrays become JSON.
+    become their text as sent, and objects and arrays become JSON.
     """
     fields = discover_fields(records) if fields is None else fields
     if not fields:
         return records.select(*keep)
-    schema = StructType([StructField(name, StringType()) for name in fields])
-    return records.select(*keep, F.inline(F.array(F.from_json("record", schema))))
+    return records.select(*keep, F.inline(F.array(field_texts("record", fields))))
+
+
+def parse_storable(
+    records: DataFrame, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame | None]:
+    """`parse_records` for all but the records with too many fields; and those, if there are any.
+
+    One such record would otherwise fail its pull, however often that was started again.
+    """
+    names = F.json_object_keys("record")
+    is_too_wide = F.size(names) > MAX_RECORD_FIELDS
+    found = _distinct_names(records, F.when(is_too_wide, F.lit([None])).otherwise(names))
+    if None not in found:
+        return parse_records(records, sorted(found), keep), None
+    parsed = parse_records(records.where(~is_too_wide), sorted(found - {None}), keep)
+    return parsed, records.where(is_too_wide)
+
+
+def _distinct_names(records: DataFrame, names: Column) -> set[str | None]:
+    listed = records.select(F.explode(names)).distinct()
+    return {name for (name,) in collect_bounded(listed, "field names", MAX_FIELDS)}
 
 
 def with_storable_names(
