@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.builders import frame, record
 from tests.comparing import assert_matches_sql
 from tierflow.equivalent_sql import with_shared_views
+from tierflow.errors import NoFit
 from tierflow.geo.zones import divide_into_zones
-from tierflow.models import injury_risk, queries
+from tierflow.models import classifier, injury_risk, queries
 from tierflow.models.forecast import forecast_year
 from tierflow.models.rate_factors import FACTORS
 from tierflow.operators.placing import located
@@ -45,6 +46,14 @@ def test_a_risk_model_without_examples_still_scores_every_record(spark, awkward_
     assert risks == [pytest.approx(0.5)] * landed.count()
 
 
+def test_strong_predictors_survive_thousands_of_junk_values_in_a_fresh_model(spark):
+    strong = spark.range(20_000).selectExpr("array(string(id % 2)) AS f", "int(id % 2) AS label")
+    junk = spark.range(6_000).selectExpr("array('junk' || id DIV 2) AS f", "int(id % 2) AS label")
+    model = classifier.train(strong.union(junk).toDF(classifier.FEATURES, "label"), classes=2)
+    scored = classifier.with_probabilities(strong.toDF(classifier.FEATURES, "label"), model)
+    assert scored.selectExpr("min(probabilities[label])").first()[0] > 0.99
+
+
 def test_report_types_on_later_records(spark, data_dir, awkward_dir):
     rows = queries.report_type_imputation(spark, data_dir).toPandas()
     labelled = rows[rows.report_type.fillna("") != ""]
@@ -85,6 +94,24 @@ def test_a_doubled_load_and_a_stray_old_date_hardly_move_the_forecast(spark):
     assert list(forecast) == pytest.approx([4] * 366, abs=0.2)
 
 
+def test_the_forecast_learns_from_all_of_a_long_history_and_little_from_a_short(spark):
+    def forecast(days: int, records: str):
+        landed = spark.range(1, days + 1).selectExpr(
+            "string(DATE '2024-01-01' - int(id)) || 'T08:00:00.000' AS crash_date",
+            f"explode(array_repeat('1', {records})) AS {REGION}",
+        )
+        return forecast_year(landed, 2024).toPandas().forecast
+
+    assert forecast(2_922, "if(id > 1461, 16, 4)").mean() < 3
+    assert forecast(3, "int(12 - 2 * id)").between(7, 9).all()
+
+
+def test_zones_that_never_settle_are_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tierflow.geo.zones.MAX_PASSES", 0)
+    with pytest.raises(NoFit):
+        divide_into_zones(Archive(spark, awkward_dir).bronze())
+
+
 def test_the_forecast_keeps_exact_counts_beside_it(spark, awkward_dir):
     days = queries.daily_count_forecast(spark, awkward_dir)
     statement = """

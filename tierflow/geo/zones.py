@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.errors import NoFit
 from tierflow.operators.placing import located
 from tierflow.runtime.frames import cached, collect_bounded, report_frame
 from tierflow.runtime.scratch import materialize_measured
@@ -22,6 +23,7 @@ KM_PER_DEGREE = 111.195
 GRID_KM = 0.2
 # A centre is settled once it lies this close to the mean of its points.
 SETTLED_KM = 0.04
+MAX_PASSES = 200
 # k-means starts afresh, with the next seed, if it leaves more of the overall spread than this.
 MAX_SPREAD_LEFT = 0.2
 SEEDS = (1, 2, 3, 4, 5)
@@ -98,7 +100,7 @@ def _rough_centres(plane: _Plane, count: int, seed: int) -> list[Position]:
 
 def _settle(plane: _Plane, centres: list[Position], count: int) -> list[_Zone]:
     """Move each centre to its points' mean until none has far to go and no zone is empty."""
-    while True:
+    for _ in range(MAX_PASSES):
         zones = _assign(plane, centres)
         farthest_move = max(plane.squared_km(zone.centre, zone.mean) for zone in zones)
         if len(zones) == count and farthest_move <= SETTLED_KM**2:
@@ -106,6 +108,7 @@ def _settle(plane: _Plane, centres: list[Position], count: int) -> list[_Zone]:
         widest = sorted(zones, key=lambda zone: plane.squared_km(zone.mean, zone.farthest))[::-1]
         centres = [zone.mean for zone in zones]
         centres += [zone.farthest for zone in widest[: count - len(zones)]]
+    raise NoFit(f"The zones still move after {MAX_PASSES} passes")
 
 
 def _assign(plane: _Plane, centres: list[Position]) -> list[_Zone]:

@@ -16,7 +16,6 @@ from tierflow.runtime.frames import report_frame
 from tierflow.runtime.scratch import materialize_measured
 
 FEATURES = "feature_values"
-MAX_FEATURE_VALUES = 2_000
 # The ridge penalty weighs as much as this many records, so it fades as the data grows.
 PRIOR_RECORDS = 2.0
 
@@ -39,14 +38,18 @@ def train(examples: DataFrame, classes: int) -> PipelineModel:
     # A fraction of a record per class keeps the model defined where a class was never seen.
     prior = [(["prior"], label, 0.1) for label in range(classes)]
     prior = report_frame(examples.sparkSession, prior, "f array<string>, label int, weight double")
-    encoder = CountVectorizer(inputCol=FEATURES, outputCol="features", vocabSize=MAX_FEATURE_VALUES)
+    # Spark's default size would leave out the rarest values.
+    encoder = CountVectorizer(inputCol=FEATURES, outputCol="features", vocabSize=2**31 - 1)
     regression = LogisticRegression(
         weightCol="weight",
         regParam=PRIOR_RECORDS / max(seen["records"], 1),
         standardization=False,
         tol=1e-4,
     )
-    return Pipeline(stages=[encoder, regression]).fit(counts.union(prior))
+    model = Pipeline(stages=[encoder, regression]).fit(counts.union(prior))
+    # The training summary holds the session, which can't travel with the tasks that score.
+    model.stages[-1]._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def with_probabilities(rows: DataFrame, model: PipelineModel) -> DataFrame:

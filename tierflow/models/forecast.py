@@ -1,16 +1,18 @@
 """Forecast each region's daily records for a year, beside what then happened.
 
 One region has too few records a day to show a pattern. So the trend, the season and the weekday
-are fitted to the city's daily totals, and each region gets its usual share of that forecast.
+are fitted to the city's daily totals, and each region gets its usual share of that forecast. It is
+one model for any length of history: a ridge penalty holds back what a short one can't support, and
+Huber's loss keeps a storm or a doubled load from pulling the fit.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import combinations_with_replacement
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import or_zero
@@ -21,20 +23,18 @@ from tierflow.runtime.scratch import materialize, materialize_measured
 
 DAYS_PER_YEAR = 365.25
 SEASON_HARMONICS = 2
-# The least history from which each pattern is taken.
-DAYS_FOR_WEEKDAYS = 28
-DAYS_FOR_SEASON = 365
-DAYS_FOR_TREND = 730
-# Patterns come from this many days at most, so that one stray old date adds no empty decades.
-FITTED_DAYS = 1461
-# A storm or a doubled load counts for no more than this many median days.
-MAX_TIMES_MEDIAN = 3
+# The ridge penalty weighs as much as this many days, so it fades as the history grows.
+PRIOR_DAYS = 5.0
+# The loss turns from squared to linear this many Poisson deviations away from the fit.
+HUBER_DEVIATIONS = 2.5
+REWEIGHTINGS = 4
 
 
 def forecast_year(landed: DataFrame, year: int) -> DataFrame:
     """For each day of the year and each region seen before it: `actual`, `baseline`, `forecast`.
 
-    Only earlier records are learned from. The baseline is the region's mean per day until then.
+    Every day from the earliest record until the year begins is learned from, and no later one. The
+    baseline is the region's mean over those days.
     """
     new_year, day = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.col("crash_date")
     age = F.date_diff(new_year, day)
@@ -46,21 +46,20 @@ def forecast_year(landed: DataFrame, year: int) -> DataFrame:
     city, history = materialize_measured(
         daily.where(age > 0).groupBy(day).agg(F.sum("actual").alias("records")),
         days=F.max(age),
-        fitted_days=F.max(F.when(age <= FITTED_DAYS, age)),
         median=or_zero(F.median("records")),
     )
-    city = city.withColumn("usual", F.least("records", F.lit(MAX_TIMES_MEDIAN * history["median"])))
+    level = _fit_city(_every_day(city, new_year), _calendar_terms(new_year), history["median"])
     regions, overall = materialize_measured(
         lookup(daily, city, ["crash_date"], "inner")
         .groupBy("region")
         .agg(
             (F.sum("actual") / F.lit(history["days"])).alias("baseline"),
-            F.sum(F.col("actual") * F.col("usual") / F.col("records")).alias("usual"),
+            F.sum(F.col("actual") * _huber_weight(level)).alias("usual"),
         ),
         usual=F.sum("usual"),
     )
-    level = F.greatest(_fit_city(city, new_year, history["fitted_days"] or 1), F.lit(0.0))
     whole_year = F.sequence(new_year, F.add_months(new_year, 12) - 1)
+    share = F.col("usual") / F.lit(overall["usual"])
     return (
         regions.withColumn("crash_date", F.explode(whole_year))
         .join(daily.where(F.year(day) == year), ["region", "crash_date"], "left")
@@ -69,35 +68,64 @@ def forecast_year(landed: DataFrame, year: int) -> DataFrame:
             day,
             or_zero("actual").alias("actual"),
             "baseline",
-            (level * F.col("usual") / F.lit(overall["usual"])).alias("forecast"),
+            (F.greatest(level, F.lit(0.0)) * share).alias("forecast"),
         )
     )
 
 
-def _fit_city(city: DataFrame, new_year: Column, days: int) -> Column:
-    """An expression for the city's records on `crash_date`, fitted to so many days before."""
-    every_day = city.sparkSession.range(-days, 0).select(
-        F.date_add(new_year, F.col("id").cast("int")).alias("crash_date")
+def _every_day(city: DataFrame, new_year: Column) -> DataFrame:
+    """Each day from the first with records, with its `records`, be they 0, and its `weight`.
+
+    The longer a run of empty days is, the more likely it is that no feed was kept then, as after a
+    stray old date, and the less each of those days weighs.
+    """
+    seen = F.col("seen")
+    # This window sees one row per day.
+    following = F.coalesce(F.lead(seen).over(Window.orderBy(seen)), new_year)
+    spans = city.withColumnRenamed("crash_date", "seen").withColumn("until", following - 1)
+    is_seen = F.col("crash_date") == seen
+    faded = F.exp(F.date_diff(seen, "until") / DAYS_PER_YEAR)
+    return spans.withColumn("crash_date", F.explode(F.sequence(seen, "until"))).select(
+        "crash_date",
+        F.when(is_seen, F.col("records")).otherwise(0).alias("records"),
+        F.when(is_seen, 1.0).otherwise(faded).alias("weight"),
     )
-    examples = every_day.join(city, "crash_date", "left").withColumn("label", or_zero("usual"))
-    terms = _calendar_terms(new_year, days)
-    if not terms:
-        return F.lit(examples.agg(F.avg("label")).first()[0])
-    examples = examples.withColumn("features", array_to_vector(F.array(*terms)))
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    weights = map(float, model.coefficients)
-    weighted = (term * weight for term, weight in zip(terms, weights, strict=True))
-    return sum(weighted, F.lit(model.intercept))
-
-
-def _calendar_terms(new_year: Column, days: int) -> list[Column]:
+
+
+def _fit_city(days: DataFrame, terms: list[Column], median: float) -> Column:
+    """An expression for the city's records on `crash_date`, by reweighted least squares.
+
+    Spark sums up the normal equations; there are as many as terms, the first being the constant.
+    """
+    names = [f"term_{at}" for at in range(len(terms))]
+    days = materialize(days.withColumns(dict(zip(names, terms, strict=True))))
+    pairs = combinations_with_replacement([*names, "records"], 2)
+    sums = [f"coalesce(sum(weight * {left} * {right}), 0)" for left, right in pairs]
+    penalty = np.diag([1e-9] + [PRIOR_DAYS] * (len(terms) - 1))
+    slopes = [median] + [0.0] * (len(terms) - 1)
+    for _ in range(REWEIGHTINGS):
+        trust = _huber_weight(_combined(list(map(F.col, names)), slopes))
+        moments = np.zeros((len(terms) + 1, len(terms) + 1))
+        weighted = days.withColumn("weight", F.col("weight") * trust)
+        moments[np.triu_indices_from(moments)] = weighted.selectExpr(*sums).first()
+        moments += np.triu(moments, 1).T
+        slopes = np.linalg.solve(moments[:-1, :-1] + penalty, moments[:-1, -1]).tolist()
+    return _combined(terms, slopes)
+
+
+def _combined(terms: list[Column], slopes: list[float]) -> Column:
+    return sum((term * slope for term, slope in zip(terms, slopes, strict=True)), F.lit(0.0))
+
+
+def _huber_weight(level: Column) -> Column:
+    """1 for a day whose `records` lie near the level, and less the further they are from it."""
+    near = HUBER_DEVIATIONS * F.sqrt(F.greatest(level, F.lit(1.0)))
+    return near / F.greatest(near, F.abs(F.col("records") - level))
+
+
+def _calendar_terms(new_year: Column) -> list[Column]:
     years = F.date_diff("crash_date", new_year) / DAYS_PER_YEAR
-    terms = []
-    if days >= DAYS_FOR_WEEKDAYS:
-        terms += [(F.dayofweek("crash_date") == weekday).cast("double") for weekday in range(2, 8)]
-    if days >= DAYS_FOR_SEASON:
-        angles = (years * (math.tau * waves) for waves in range(1, SEASON_HARMONICS + 1))
-        terms += [wave(angle) for angle in angles for wave in (F.sin, F.cos)]
-    if days >= DAYS_FOR_TREND:
-        terms.append(years)
-    return terms
+    weekdays = ((F.dayofweek("crash_date") == weekday).cast("double") for weekday in range(1, 8))
+    angles = (years * (math.tau * waves) for waves in range(1, SEASON_HARMONICS + 1))
+    seasons = (wave(angle) for angle in angles for wave in (F.sin, F.cos))
+    return [F.lit(1.0), years, *weekdays, *seasons]
