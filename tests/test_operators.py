@@ -75,7 +75,9 @@ def seen(spark, sightings):
     return report_frame(spark, sightings, schema)
 
 
-def test_near_pairs(spark, sightings, pairs_by_hand):
+@pytest.mark.parametrize("chunk", [proximity.CHUNK_SIGHTINGS, 1])
+def test_near_pairs(spark, sightings, pairs_by_hand, monkeypatch, chunk):
+    monkeypatch.setattr(proximity, "CHUNK_SIGHTINGS", chunk)
     found = {row[:2]: row[2:] for row in near_pairs(seen(spark, sightings * 2), REACH).collect()}
     assert len(found) > 100
     assert found == {pair: pytest.approx(apart, abs=1e-6) for pair, apart in pairs_by_hand.items()}
@@ -84,6 +86,7 @@ def test_near_pairs(spark, sightings, pairs_by_hand):
 @pytest.mark.parametrize("budget", [proximity.MAX_BLIND_COMPARISONS, 0])
 def test_near_groups(spark, sightings, pairs_by_hand, monkeypatch, budget):
     monkeypatch.setattr(proximity, "MAX_BLIND_COMPARISONS", budget)
+    monkeypatch.setattr(proximity, "CHUNK_SIGHTINGS", min(budget + 1, proximity.CHUNK_SIGHTINGS))
     found = near_groups(seen(spark, sightings), REACH)
     assert set(bag(found, "node", "component", "size")) == components_by_hand(pairs_by_hand)
 
@@ -99,6 +102,16 @@ def test_a_crowd_is_grouped_without_comparing_all_its_pairs(spark):
     assert groups.collect() == [("0", 100_000)]
 
 
+def test_two_large_bundles_are_compared_by_many_tasks(spark):
+    columns = ("string(id % 2) AS owner", "id AS t", "44.3D AS latitude", "-38.4D AS longitude")
+    reach = proximity.Reach(metres=50, millis=5_000)
+    sites = proximity._on_grid(spark.range(5_000).selectExpr(*columns), reach)
+    candidates = proximity._bundles_in_reach(sites, reach)
+    compared = proximity._compare_with_bundles(candidates, sites, reach, "inner")
+    shares = bag(compared.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(shares.elements()) == 2_500**2 and max(shares) < 0.35 * 2_500**2
+
+
 def test_a_join_in_lanes_equals_a_plain_one(spark):
     left = spark.range(60).selectExpr("id AS a", "least(id, 5) AS key")
     right = spark.range(40).selectExpr("id AS b", "least(id + 2, 5) AS key")

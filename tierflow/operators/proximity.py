@@ -19,12 +19,15 @@ from tierflow.functions.basics import all_of, total
 from tierflow.operators.components import connected_components
 from tierflow.operators.joins import join_many_to_many, lookup
 from tierflow.runtime.scratch import materialize, materialize_measured
+from tierflow.runtime.session import SHUFFLE_PARTITIONS
 
 EARTH_RADIUS_METRES = 6_371_000
 # A cell is this many reaches wide, so that most sightings have few cells to look into.
 CELL_REACHES = 8
 # More comparisons than this are first thinned out by the links that are known already.
 MAX_BLIND_COMPARISONS = 10_000_000
+# A larger bundle is cut into chunks of about this many sightings.
+CHUNK_SIGHTINGS = 200
 # Widens the grid's limits by a hair, so that rounding can't hide a pair that is just in reach.
 SLACK = 1 + 1e-6
 
@@ -52,10 +55,8 @@ class Reach:
 def near_pairs(sightings: DataFrame, reach: Reach) -> DataFrame:
     """Each pair of owners `a` < `b` with near sightings, and the least `metres` and `millis`."""
     sites = _on_grid(materialize(sightings.select("owner", *POSITION).distinct()), reach)
-    candidates = _bundles_in_reach(sites, reach).select("owner", *POSITION, "cell", "other")
     return (
-        candidates.join(_as_others(sites), ["cell", "other"])
-        .where(reach.holds())
+        _compare_with_bundles(_bundles_in_reach(sites, reach), sites, reach, "inner")
         .groupBy(F.least("owner", "other").alias("a"), F.greatest("owner", "other").alias("b"))
         .agg(F.min(_metres_apart()).alias("metres"), F.min(_millis_apart()).alias("millis"))
     )
@@ -94,12 +95,10 @@ def near_groups(sightings: DataFrame, reach: Reach) -> DataFrame:
         return connected_components(links)
 
     # A bundle whose sample sighting isn't near may still hold another one that is.
-    unsettled = candidates.where(is_open).select("owner", *POSITION, "cell", "other")
+    unsettled = candidates.where(is_open).drop(*OTHER_POSITION)
     if work["comparisons"] > MAX_BLIND_COMPARISONS:
         unsettled = _not_yet_connected(unsettled, connected_components(links))
-    others = _as_others(sites).withColumnsRenamed({"cell": "in_cell", "other": "in_bundle"})
-    in_bundle = (F.col("cell") == F.col("in_cell")) & (F.col("other") == F.col("in_bundle"))
-    confirmed = unsettled.join(others, in_bundle & reach.holds(), "left_semi")
+    confirmed = _compare_with_bundles(unsettled, sites, reach, "left_semi")
     return connected_components(links.union(confirmed.select("owner", "other")))
 
 
@@ -157,9 +156,32 @@ def _bundles_in_reach(sites: DataFrame, reach: Reach) -> DataFrame:
     )
 
 
-def _as_others(sites: DataFrame) -> DataFrame:
+def _compare_with_bundles(
+    candidates: DataFrame, sites: DataFrame, reach: Reach, how: str
+) -> DataFrame:
+    """Join rows of `_bundles_in_reach` to their bundle's near sightings that aren't earlier.
+
+    Two large bundles are few bytes but many comparisons. So a bundle is cut into chunks, and these
+    go to a fixed number of tasks, which Spark would otherwise merge for their small size.
+    """
+    bundle = ["cell", "other"]
     position = (F.col(name).alias(f"other_{name}") for name in POSITION)
-    return sites.select("cell", F.col("owner").alias("other"), *position)
+    others = sites.select("cell", F.col("owner").alias("other"), *position)
+    probes = candidates.select("owner", *POSITION, *bundle, "bundle_size")
+    chunks = F.ceil(F.coalesce("bundle_size", F.lit(1)) / CHUNK_SIGHTINGS)
+    sizes = others.groupBy(bundle).agg(F.count("*").alias("bundle_size"))
+    large, found = materialize_measured(sizes.where(chunks > 1))
+    if found["rows"]:
+        tasks = int(sites.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        own_chunk = F.pmod(F.xxhash64(*OTHER_POSITION), chunks)
+        every_chunk = F.explode(F.sequence(F.lit(0), chunks - 1))
+        others = lookup(others, large, bundle).withColumn("chunk", own_chunk).drop("bundle_size")
+        probes = probes.repartition(tasks, *POSITION).withColumn("chunk", every_chunk)
+        bundle.append("chunk")
+        others, probes = others.repartition(tasks, *bundle), probes.repartition(tasks, *bundle)
+    others = others.withColumnsRenamed({key: f"in_{key}" for key in bundle})
+    in_bundle = all_of(F.col(key) == F.col(f"in_{key}") for key in bundle)
+    return probes.join(others, in_bundle & (F.col("t") <= F.col("other_t")) & reach.holds(), how)
 
 
 def _millis_apart() -> Column:
