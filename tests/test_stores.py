@@ -120,6 +120,16 @@ def test_an_external_table_follows_its_folder_and_leaves_it_behind(spark, worksp
     assert folder.read().count() == 3
 
 
+def test_a_name_that_shows_another_folder_is_refused(spark, workspace, tmp_path):
+    first, second = (Folder(spark, str(tmp_path / name), BY_RUN) for name in ("a b", "c"))
+    for folder in (first, second):
+        folder.append(frame(spark, [{"run": "a", "key": "1"}]))
+    for path in (first.target, f"file:{first.target}/"):
+        register_folder(spark, workspace.table("external"), path, BY_RUN)
+    with pytest.raises(SchemaError, match="drop it"):
+        register_folder(spark, workspace.table("external"), second.target, BY_RUN)
+
+
 def test_drift_ignores_order_and_nullability():
     def drift(incoming, stored):
         return compare_schemas(StructType.fromDDL(incoming), StructType.fromDDL(stored))

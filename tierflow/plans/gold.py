@@ -122,14 +122,16 @@ class GoldTable(TrackedTable):
     silver again.
     """
 
-    def __init__(self, spark: SparkSession, target: str, spec: FeedSpec = TRAFFIC) -> None:
-        super().__init__(spark, target, gold_shape(spec))
+    def __init__(
+        self, spark: SparkSession, target: str, spec: FeedSpec = TRAFFIC, adopting: bool = False
+    ) -> None:
+        super().__init__(spark, target, gold_shape(spec), adopting)
         self.spec = spec
         self.summaries = open_store(
             spark,
             companion(target, "summaries"),
             Layout({RUN_ID: "string"}),
-            f"{self.shape.schema}, {IN_CONFLICT} boolean",
+            f"{gold_shape(spec).schema}, {IN_CONFLICT} boolean",
         )
 
     def summarize_runs(self, rows: DataFrame, run_ids: Iterable[str]) -> dict[str, list[int]]:

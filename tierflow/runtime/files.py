@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listing_digest(rows: DataFrame) -> str:
+    """A digest of the paths of the files that a scan would read. No file is opened."""
+    # Each call into the JVM goes through a socket, so the paths come as one text.
+    as_text = getattr(rows.sparkSession._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+    paths = as_text(rows._jdf.inputFiles())[1:-1].split(",")
+    return sha256(",".join(sorted(paths)).encode()).hexdigest()
 
 
 class Directory:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -56,6 +57,13 @@ def observed(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame,
     return rows.observe(observation, F.count("*").alias("rows"), *named(metrics)), observation
 
 
+def measure(rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+    """The count `rows` and the given aggregates, in one pass without a shuffle of its own."""
+    measured, observation = observed(rows, metrics)
+    measured.write.format("noop").mode("overwrite").save()
+    return observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a `with` block. Lost blocks are recomputed from lineage."""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierflow.errors import require
+from tierflow.errors import SchemaError, require
+from tierflow.runtime.files import Directory
 from tierflow.storage.layout import Layout
 from tierflow.storage.stores import Folder, Table
 
@@ -17,13 +18,15 @@ def register_folder(
 
     Call it again after a load to show new files, partitions and columns. Dropping the table leaves
     the files. The columns are those of all files unless a `schema` is given. Returns the rows as
-    read through the name.
+    read through the name. A name that shows another folder is refused.
     """
     require(name=name, path=path)
     rows = Folder(spark, path, layout, schema).read()
     table = Table(spark, name, layout)
     if table.location() is None:
         table.create(rows.schema, location=path)
+    elif Directory(spark, table.location()).qualified() != Directory(spark, path).qualified():
+        raise SchemaError(f"{name} shows {table.location()}; drop it to register {path}")
     table.prepare(rows)
     if layout.partition_by:
         spark.catalog.recoverPartitions(name)

@@ -84,6 +84,14 @@ class Ledger:
             )
         return self._mark(replace(step, state=DONE), details)
 
+    def note(self, name: str, **details: Any) -> Step:
+        """Record a step that needs no settling, and so is done at once."""
+        return self._mark(Step(self.next_number(), name, DONE), details)
+
+    def last_details(self) -> dict[str, Any] | None:
+        """What was recorded with the last finished step, if there is one."""
+        return self.details(done[-1]) if (done := self.done()) else None
+
     def abandon(self, step: Step) -> Step:
         """Record that the step was undone."""
         return self._mark(replace(step, state=ABANDONED), {})

@@ -14,11 +14,12 @@ from tierflow.errors import RunStateError, require
 from tierflow.operators.columns import lead_with, require_columns
 from tierflow.operators.drift import warn_on_drift
 from tierflow.operators.incremental import for_run, high_water_mark
+from tierflow.runtime.frames import collect_bounded, distinct_times
 from tierflow.spec import INGEST_DATE, RUN_ID
 from tierflow.storage.layout import Layout
 from tierflow.storage.ledger import DONE, Ledger, Step
 from tierflow.storage.rewrite import finish_rewrites
-from tierflow.storage.stores import open_store
+from tierflow.storage.stores import open_published
 from tierflow.times import from_micros, to_micros
 
 log = logging.getLogger(__name__)
@@ -43,8 +44,14 @@ class RunTable:
     taken out before the next write, and the mark hasn't moved, so they are simply picked up again.
     """
 
-    def __init__(self, spark: SparkSession, target: str, cluster_by: tuple[str, ...]) -> None:
-        self.store = open_store(spark, target, Layout({RUN_ID: "string"}, cluster_by))
+    def __init__(
+        self, spark: SparkSession, target: str, cluster_by: tuple[str, ...], adopting: bool = False
+    ) -> None:
+        def keys_first(names: list[str]) -> list[str]:
+            return [*cluster_by, *(name for name in names if name not in cluster_by)]
+
+        layout = Layout({RUN_ID: "string"}, cluster_by)
+        self.store = open_published(spark, target, layout, None, keys_first, adopting=adopting)
         self._ledger = Ledger(self.store, "runs")
 
     def read(self) -> DataFrame:
@@ -116,11 +123,30 @@ class RunTable:
         return self._finish(step, written["rows"], before, after)
 
     def withdraw(self, run_id: str) -> None:
-        """Take a run's rows out. Its id stays used, so starting that run again adds nothing."""
+        """Take a run's rows out for good. Its id stays used, and the mark stays where it is."""
         self.recover()
         if self.store.read_if_exists() is not None and not self._ledger.find(WITHDRAWAL + run_id):
-            step = self._ledger.begin(WITHDRAWAL + run_id, mark_before=to_micros(self.mark()))
-            self._finish_withdrawal(step)
+            loads = list(map(to_micros, distinct_times(self.rows_of(run_id), INGEST_DATE)))
+            details = {"mark_before": to_micros(self.mark()), "loads": loads}
+            self._finish_withdrawal(self._ledger.begin(WITHDRAWAL + run_id, **details))
+
+    def withdrawn_loads(self) -> set[datetime]:
+        """The stamps of the rows that withdrawn runs had."""
+        withdrawals = (step for step in self._ledger.done() if step.name.startswith(WITHDRAWAL))
+        listed = (self._ledger.details(step).get("loads", ()) for step in withdrawals)
+        return {from_micros(load) for loads in listed for load in loads}
+
+    def take_over(self, rows: DataFrame) -> list[str]:
+        """Store rows of many runs at once, as if each had been added in turn; return their ids."""
+        self.store.replace([], rows)
+        latest = F.unix_micros(F.max(INGEST_DATE)).alias("latest")
+        runs = rows.groupBy(RUN_ID).agg(latest, F.count("*")).orderBy("latest", RUN_ID)
+        before, known = None, set(self.run_ids())
+        for run_id, after, size in collect_bounded(runs, "runs"):
+            if run_id not in known:
+                self._ledger.note(run_id, kept_rows=size, mark_before=before, mark_after=after)
+            before = after
+        return self.run_ids()
 
     def recover(self) -> None:
         """Settle what an earlier process left half done."""
@@ -135,8 +161,8 @@ class RunTable:
 
     def _finish_withdrawal(self, step: Step) -> None:
         self.store.clear([(step.name.removeprefix(WITHDRAWAL),)])
-        after = to_micros(high_water_mark(self.store.read_if_exists()))
-        self._finish(step, 0, self._ledger.details(step)["mark_before"], after)
+        details = self._ledger.details(step)
+        self._ledger.finish(step, **details, kept_rows=0, mark_after=details["mark_before"])
 
     def _finish(self, step: Step, rows: int, before: int | None, after: int | None) -> RunReport:
         self._ledger.finish(step, kept_rows=rows, mark_before=before, mark_after=after)

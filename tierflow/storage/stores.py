@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import secrets
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import cached_property
 from typing import Any
 from urllib.parse import unquote
@@ -32,6 +32,10 @@ from tierflow.storage.layout import Layout, Partition
 
 OVERWRITE_MODE = "partitionOverwriteMode"
 JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
+TABLE, VIEW = "TABLE", "VIEW"
+
+# Picks and orders, among a table's columns, those that its readers see.
+Shown = Callable[[list[str]], Iterable[str]]
 
 
 class Store(ABC):
@@ -46,6 +50,8 @@ class Store(ABC):
     ) -> None:
         self.spark = spark
         self.target = target
+        # What readers call the store.
+        self.name = target
         self.layout = layout
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -88,6 +94,10 @@ class Store(ABC):
         """Add the rows in new files and count them. Without `shuffle` they keep their tasks."""
         return self._write(rows, False, shuffle, {})["rows"]
 
+    def append_measured(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+        """`append`, which returns the count `rows` and the value of each given aggregate."""
+        return self._write(rows, False, True, metrics)
+
     def replace(
         self,
         partitions: Collection[Partition],
@@ -145,8 +155,18 @@ class Folder(Store):
 
     def read_if_exists(self) -> DataFrame | None:
         rows = self._scan()
-        if rows is None:
-            return None
+        return None if rows is None else self._zoned(rows)
+
+    @property
+    def file_schema(self) -> StructType | None:
+        """The columns as the files hold them, if the folder has been read since it was written."""
+        return self._file_schema
+
+    def read_known(self, file_schema: StructType) -> DataFrame:
+        """The stored rows, for a caller that knows their `file_schema`. No file is opened yet."""
+        return self._zoned(self.spark.read.schema(file_schema).parquet(self.target))
+
+    def _zoned(self, rows: DataFrame) -> DataFrame:
         self._file_schema = rows.schema
         return _cast_columns(rows, _zoneless_times(rows.schema), "timestamp")
 
@@ -249,13 +269,13 @@ class Table(Store):
             self._check_partitioning()
             self._refuse_changed_types(rows.schema, stored.schema)
             if added := compare_schemas(rows.schema, stored.schema).added:
-                fields = _ddl(StructType([rows.schema[name] for name in added]))
+                fields = ddl(StructType([rows.schema[name] for name in added]))
                 self.spark.sql(f"ALTER TABLE {self.target} ADD COLUMNS ({fields})")
         return conform(rows, self.read().schema)
 
     def create(self, schema: StructType, location: str | None = None) -> None:
         """Create the table empty, or as an external table over the files at `location`."""
-        statement = f"CREATE TABLE {self.target} ({_ddl(schema)}) USING parquet"
+        statement = f"CREATE TABLE {self.target} ({ddl(schema)}) USING parquet"
         statement += f" OPTIONS ({OVERWRITE_MODE} 'dynamic')"
         if self.layout.partition_by:
             statement += f" PARTITIONED BY ({', '.join(self.layout.partition_by)})"
@@ -271,7 +291,7 @@ class Table(Store):
         """Overwriting a table that is partitioned in another way would replace the wrong rows."""
         expected = list(self.layout.partition_by)
         if self.definition.get("partition_columns", []) != expected:
-            raise SchemaError(f"{self.target} must be partitioned by {expected}")
+            raise SchemaError(f"{self.target} must be partitioned by {expected}, or be adopted")
 
     def _save(self, rows: DataFrame, overwrite: bool) -> None:
         # Our own tables carry this as an option, but one that another tool made may not.
@@ -287,6 +307,61 @@ class Table(Store):
             self.spark.sql(f"ALTER TABLE {self.target} DROP IF EXISTS {clause}")
 
 
+class PublishedTable(Table):
+    """A table that readers know by a view, which orders its columns and hides those of the layout.
+
+    The view follows the table as it widens. The rows lie in the table `name` + "_stored".
+    """
+
+    def __init__(
+        self, spark: SparkSession, name: str, layout: Layout, schema: str | None, shown: Shown
+    ) -> None:
+        super().__init__(spark, companion(name, "stored"), layout, schema)
+        self.name = name
+        self._shown = shown
+        self._published: list[str] | None = None
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        rows = super().prepare(rows)
+        if rows.columns != self._published:
+            self.publish()
+        return rows
+
+    def publish(self) -> None:
+        """Bring the view up to date, unless a table that is being adopted still has its name."""
+        self._published = self.read().columns
+        shown, kind = list(self._shown(self._published)), kind_of(self.spark, self.name)
+        if kind is None or (kind == VIEW and self.spark.table(self.name).columns != shown):
+            query = f"SELECT {', '.join(map(quoted, shown))} FROM {self.target}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
+
+
+def kind_of(spark: SparkSession, name: str) -> str | None:
+    """Whether the catalog has a `VIEW` or a `TABLE` of that name; None if it has neither."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return VIEW if spark.catalog.getTable(name).tableType == VIEW else TABLE
+
+
+def open_published(
+    spark: SparkSession,
+    target: str,
+    layout: Layout,
+    schema: str | None,
+    shown: Shown,
+    *,
+    adopting: bool = False,
+) -> Store:
+    """`open_store`, except that a catalog name becomes a `PublishedTable`.
+
+    A table that has the name already is used as it is, unless the caller is `adopting` it.
+    """
+    require(target=target)
+    if "/" in target or (not adopting and kind_of(spark, target) == TABLE):
+        return open_store(spark, target, layout, schema)
+    return PublishedTable(spark, target, layout, schema, shown)
+
+
 def open_store(
     spark: SparkSession,
     target: str,
@@ -303,7 +378,8 @@ def companion(target: str, suffix: str) -> str:
     return f"{target.rstrip('/')}_{suffix}"
 
 
-def _ddl(schema: StructType) -> str:
+def ddl(schema: StructType) -> str:
+    """The columns as SQL declares them."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in column_types(schema).items())
 
 

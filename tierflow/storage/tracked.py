@@ -10,14 +10,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import nullcontext
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierflow.errors import DuplicateKey, RunStateError, require
-from tierflow.functions.basics import or_zero
+from tierflow.functions.basics import column, or_zero
 from tierflow.operators.changes import (
     CHANGE_TYPE,
     Combine,
@@ -29,11 +30,13 @@ from tierflow.operators.changes import (
     replay_changes,
     take_incoming,
 )
+from tierflow.operators.columns import conform, require_columns
+from tierflow.operators.joins import lookup
 from tierflow.runtime.frames import cached, collect_bounded, report_frame
 from tierflow.storage.layout import Layout
 from tierflow.storage.ledger import Ledger, Step
 from tierflow.storage.rewrite import finish_rewrites
-from tierflow.storage.stores import companion, open_store
+from tierflow.storage.stores import companion, ddl, open_published, open_store
 from tierflow.times import now, utc
 
 log = logging.getLogger(__name__)
@@ -80,17 +83,29 @@ class Commit:
 
 
 class TrackedTable:
-    """A table at `target`, with its change rows at `target` + "_changes"."""
+    """A table at `target`, with its change rows at `target` + "_changes".
 
-    def __init__(self, spark: SparkSession, target: str, shape: TableShape) -> None:
+    A catalog table may have more columns than its shape, if it was adopted with them. A merge keeps
+    their values, and leaves them null in new rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, target: str, shape: TableShape, adopting: bool = False
+    ) -> None:
+        def shown(names: list[str]) -> list[str]:
+            return [name for name in names if name != PERIOD]
+
+        layout, schema = Layout({PERIOD: "int"}, shape.cluster_by), f"{shape.schema}, {PERIOD} int"
+        self.store = open_published(spark, target, layout, schema, shown, adopting=adopting)
+        self._required = self.store.schema.names[:-1]
+        if "/" not in target and spark.catalog.tableExists(target):
+            known = self.store.schema.names
+            if extra := [field for field in spark.table(target).schema if field.name not in known]:
+                shape = replace(shape, schema=f"{shape.schema}, {ddl(StructType(extra))}")
+                self.store.schema = StructType.fromDDL(f"{shape.schema}, {PERIOD} int")
         self.shape = shape
-        self.store = open_store(
-            spark,
-            target,
-            Layout({PERIOD: "int"}, shape.cluster_by),
-            f"{shape.schema}, {PERIOD} int",
-        )
-        self.columns = self.store.schema.names[:-1]
+        self._row_schema = StructType(self.store.schema.fields[:-1])
+        self.columns = self._row_schema.names
         self._changes = open_store(
             spark,
             companion(target, "changes"),
@@ -177,8 +192,9 @@ class TrackedTable:
         if commit := self._already_committed(commit_id):
             return commit
         if combine is None:
-            combine = dict.fromkeys(self.columns, take_incoming)
-        rows = source.select(*self.columns)
+            combine = dict.fromkeys(self._required, take_incoming)
+        require_columns(source, self._required)
+        rows = conform(source, self._row_schema)
         with cached(rows) if periods is None else nullcontext():
             stored = self.read_periods(self._checked_periods(rows) if periods is None else periods)
             changes = merge_changes(stored, rows, self.shape.keys, combine, delete_when)
@@ -197,7 +213,10 @@ class TrackedTable:
 
     def restate(self, commit_id: str, old: DataFrame, new: DataFrame) -> Commit:
         """Replace some of the stored rows, `old`, by `new`. Rows that are equal aren't touched."""
-        return self.commit(commit_id, difference(old.select(*self.columns), new, self.shape.keys))
+        keys = self.shape.keys
+        if extra := self.columns[len(self._required) :]:
+            new = lookup(new, old.select(*keys, *map(column, extra)), keys)
+        return self.commit(commit_id, difference(old.select(*self.columns), new, keys))
 
     def commit(self, commit_id: str, changes: DataFrame) -> Commit:
         """Apply `change_rows` that the caller has worked out from the current rows."""
