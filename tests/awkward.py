@@ -64,7 +64,7 @@ RUNS = [
 
 
 def write_awkward_archive(folder: Path) -> Path:
-    """Write the six tables into the folder; they are the same every time."""
+    """Write the eight tables into the folder; they are the same every time."""
     chance = random.Random(7)
     text = dict.fromkeys(_record(chance), pa.string())
     bronze_types = {name: kind for name, kind in text.items() if name != "crash_month"}
@@ -81,6 +81,16 @@ def write_awkward_archive(folder: Path) -> Path:
             _responses(chance),
             {"response_id": pa.int64(), "pulled_at": TIME, **answer_types, "body": pa.string()},
         ),
+        "feed_pages": (
+            _paged_answers(chance),
+            {"answer_id": pa.int64(), "pulled_at": TIME, **answer_types, "body": pa.string()}
+            | {"page_offset": pa.int64(), "page_size": pa.int32()},
+        ),
+        "load_parts": (
+            _load_parts(),
+            {"part_id": pa.int64(), "ingest_date": TIME, "visible_at": TIME}
+            | {"from_date": pa.string()},
+        ),
         "bronze_loads": (_loads(), {"ingest_date": TIME, "committed_at": TIME}),
         "job_runs": (
             RUNS,
@@ -178,6 +188,38 @@ def _responses(chance: random.Random) -> list[tuple]:
     return [(number, *answer) for number, answer in enumerate(answers)]
 
 
+def _paged_answers(chance: random.Random) -> list[tuple]:
+    def page(size: int, *others: object) -> tuple:
+        return 200, json.dumps([*(_record(chance) for _ in range(size)), *others])
+
+    answers = []
+    for pulled_at in PULLS[1:]:
+        feeds = {
+            "steady": {0: [page(9)], 9: [(None, ""), page(9), page(2)], 18: [page(0)]},
+            "short": {0: [page(3, 7)], 4: [page(5)], 5: [(404, "")], 9: [page(0)], 18: [page(4)]},
+            "outage": {0: [page(9)], 9: [(503, "[]")] * 6 + [page(0)]},
+            "hole": {0: [page(2)], 9: [page(0)]},
+            "cut": {0: [(200, page(2)[1][:-1])]},
+            "no start": {9: [page(0)]},
+            "empty": {0: [(502, ""), page(0)]},
+        }
+        answers += (
+            (pulled_at, url, max(1, turn), *answer, offset, 9)
+            for url, pages in feeds.items()
+            for offset, tries in pages.items()
+            for turn, answer in enumerate(tries)
+        )
+    return [(number, *answer) for number, answer in enumerate(answers)]
+
+
+def _load_parts() -> list[tuple]:
+    """Runs meet two loads half written and pass one over. The others aren't listed."""
+    late = timedelta(days=60)
+    parts = [(LOADS[1], LOADS[1] + late, ""), (LOADS[3], LOADS[3], "")]
+    parts += [(LOADS[3], LOADS[3] + late, DAYS[3]), (LOADS[5], LOADS[5] + late, DAYS[1])]
+    return [(number, *part) for number, part in enumerate(parts)]
+
+
 def _loads() -> list[tuple]:
     """The second load is slow enough to be passed over, and the third isn't listed."""
     delays = {LOADS[1]: timedelta(days=30), LOADS[3]: timedelta(microseconds=1)}

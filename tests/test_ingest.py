@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,19 @@ from py4j.protocol import Py4JJavaError
 
 from tests.builders import FIRST_BATCH, SECOND_BATCH, answers, bag, data_files, day, frame, record
 from tierflow.operators import incremental
+from tierflow.operators.columns import stamp
 from tierflow.operators.incremental import new_records, subtract_rows
-from tierflow.plans.bronze import ingest_pull, land, open_bronze
+from tierflow.plans.bronze import (
+    FAILED_PAGES,
+    WIDE_RECORDS,
+    ingest_pull,
+    land,
+    landing_form,
+    open_bronze,
+    open_set_aside,
+)
 from tierflow.storage.key_index import KeyIndex
+from tierflow.storage.stock import take_stock
 from tierflow.times import utc
 
 KEY = "crash_record_id"
@@ -45,6 +56,34 @@ def test_an_empty_pull_writes_nothing(spark, bronze, caplog):
     assert (report.incoming_rows, report.failed_pages) == (0, 2)
     assert not Path(bronze.target).exists()
     assert "2 pages gave no JSON array" in caplog.text
+    assert {url[-1] for url in bag(open_set_aside(bronze, FAILED_PAGES).read(), "url")} == set("23")
+
+
+def test_a_record_with_too_many_fields_is_set_aside(spark, bronze):
+    wide = dict.fromkeys(map(str, range(10_001)), "x")
+    ingest_pull(answers(spark, [record("a"), wide]), bronze, day(1))
+    assert bag(bronze.read(), KEY) == {"a": 1}
+    assert json.loads(open_set_aside(bronze, WIDE_RECORDS).read().first().record) == wide
+
+
+def test_an_indexed_load_opens_no_old_file(spark, bronze, workspace):
+    index = KeyIndex(spark, workspace.table("keys"), KEY, buckets=2)
+    for number, batch in enumerate((FIRST_BATCH, SECOND_BATCH), start=1):
+        land(frame(spark, batch), bronze, day(number), index=index)
+    for path in data_files(bronze.target):
+        # Deliberately corrupted for the test.
+        path.write_text("not Parquet")
+    reopened = open_bronze(spark, bronze.target)
+    report = land(frame(spark, list(map(record, "agz"))), reopened, day(3), index=index)
+    assert (report.existing_rows, report.new_rows) == (7, 1)
+
+
+def test_a_load_notices_files_that_it_did_not_write(spark, bronze):
+    land(frame(spark, FIRST_BATCH), bronze, day(1))
+    bronze.append(stamp(landing_form(frame(spark, [record("x", odd="1")])), ingested_at=day(2)))
+    report = land(frame(spark, list(map(record, "xy"))), bronze, day(3))
+    assert (report.existing_rows, report.new_rows) == (5, 1)
+    assert bag(take_stock(bronze).rows) == bag(bronze.read())
 
 
 def test_a_record_without_fields_still_lands(spark, bronze):
@@ -82,7 +121,7 @@ def test_the_key_index_takes_in_loads_made_without_it_and_mends_itself(spark, br
     assert land_indexed(["a", None], utc("2024-02-01")) == 2
     assert land_indexed(["a", "b", "b", None], utc("2024-03-01")) == 3
     store = KeyIndex(spark, workspace.table("keys"), KEY).store
-    february = data_files(store.location())
+    february = data_files(f"{store.location()}/landed_in=202402")
     land(frame(spark, [record("c")]), bronze, day(1))
     assert land_indexed(["a", "b", "c", "d"], day(2)) == 1
     store.clear([(202403,)])

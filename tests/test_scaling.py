@@ -122,6 +122,10 @@ def test_top_rows_are_limited_before_the_shuffle(spark, awkward_dir, query):
     assert re.search("WindowGroupLimit .*Partial", plan(query(spark, awkward_dir)))
 
 
+def test_retries_are_replayed_without_python(spark, awkward_dir):
+    assert not re.search("Python|Arrow", plan(jobs.rest_json_source(spark, awkward_dir)))
+
+
 def test_points_are_located_without_a_shuffle(spark, awkward_dir):
     text = plan(geo.assign_regions(spark, awkward_dir))
     assert not re.search("hashpartitioning|NestedLoop", text)

@@ -7,16 +7,16 @@ what lets gold be kept current by addition alone.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import NamedTuple
 
-import requests
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.errors import PullFailed, require
-from tierflow.functions.basics import column
+from tierflow.functions.basics import column, quoted
 from tierflow.functions.parsing import parse_int, parse_time
 from tierflow.operators.columns import conform, stamp, stringify, with_absent_as_null
 from tierflow.operators.drift import warn_on_drift
@@ -28,23 +28,45 @@ from tierflow.operators.incremental import (
     screen_by_batch,
     subtract_rows,
 )
-from tierflow.runtime.frames import cached
+from tierflow.runtime.frames import cached, distinct_times, measure
 from tierflow.runtime.scratch import materialize, materialize_measured
 from tierflow.runtime.session import configure
 from tierflow.sources.feed import Feed
-from tierflow.sources.http import RetryPolicy, fetch_pages
 from tierflow.sources.pages import body_records
-from tierflow.sources.pulls import each_pull
-from tierflow.sources.records import parse_records, with_storable_names
+from tierflow.sources.paging import Pulls
+from tierflow.sources.pulls import BY_PULL, PULL, each_pull, pull_name, with_pull_name
+from tierflow.sources.records import parse_storable, with_storable_names
 from tierflow.spec import GROUP_ID, INGEST_DATE, RUN_ID, TRAFFIC, FeedSpec
 from tierflow.storage.key_index import KeyIndex
 from tierflow.storage.layout import Layout
 from tierflow.storage.rewrite import finish_rewrites
-from tierflow.storage.stores import Folder
+from tierflow.storage.stock import Stock, add_stock, take_stock
+from tierflow.storage.stores import Folder, companion
 from tierflow.times import now, utc
 
 log = logging.getLogger(__name__)
 
+FAILED_PAGES, WIDE_RECORDS = "failed_pages", "wide_records"
+SET_ASIDE = {
+    FAILED_PAGES: f"pulled_at timestamp, url string, page_offset bigint, status int, {PULL} string",
+    WIDE_RECORDS: f"pulled_at timestamp, url string, record string, {PULL} string",
+}
+
+
+class BatchSize(NamedTuple):
+    """The rows of a load, those without a key, and the memory that a table of its keys takes."""
+
+    rows: int
+    null_keys: int
+    key_bytes: int
+
+    @classmethod
+    def of(cls, batch: DataFrame, key: str) -> BatchSize:
+        """Measure a batch, reading only its keys."""
+        keys, value = with_absent_as_null(batch, [key]).select(column(key)), column(key)
+        sizes = measure(keys, null_keys=F.count_if(value.isNull()), key_bytes=key_bytes(value))
+        return cls(**sizes)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -98,44 +120,76 @@ def land(
 
     The stamp names the load. Started again with the same records and stamp, a load that stopped
     halfway writes only what is still missing, and one that had finished writes nothing.
-
-    Bronze's keys are matched during the scan, against the load's keys or a Bloom filter of them.
-    A load that is too large for both shuffles all of bronze's keys, unless it has an `index`.
     """
     ingested_at = utc(ingested_at)
     finish_rewrites(bronze)
-    stored = bronze.read_if_exists()
-    batch = landing_form(records, spec, () if stored is None else stored.columns)
+    stock = take_stock(bronze)
+    batch = landing_form(records, spec, stock.rows.columns if stock else ())
     batch = stamp(batch, ingested_at=ingested_at)
+    size, existing_rows = BatchSize.of(batch, spec.key), stock.count if stock else 0
+    if existing_rows and size.rows:
+        warn_on_drift(batch.schema, stock.rows.schema, bronze.target)
 
-    key = column(spec.key)
-    incoming_rows, null_id_rows, size_of_keys = (
-        with_absent_as_null(batch, [spec.key])
-        .agg(F.count("*"), F.count_if(key.isNull()), key_bytes(key))
-        .first()
-    )
-    existing_rows = rows_with_stamp = 0
-    if stored is not None:
-        has_stamp = F.col(INGEST_DATE) == ingested_at
-        existing_rows, rows_with_stamp = stored.agg(F.count("*"), F.count_if(has_stamp)).first()
-    if existing_rows and incoming_rows:
-        warn_on_drift(batch.schema, stored.schema, bronze.target)
-
-    if not incoming_rows:
+    has_stamp = F.col(INGEST_DATE) == ingested_at
+    if not size.rows:
         new_rows = 0
-    elif rows_with_stamp:
-        new_rows = _resume(batch, bronze, stored, ingested_at, spec.key)
+    elif stock and stock.reaches(ingested_at) and not stock.rows.where(has_stamp).isEmpty():
+        allowed = _without_erased(batch, bronze, spec.key, size)
+        new_rows = _resume(allowed, bronze, stock.rows, ingested_at, spec.key)
     else:
-        if index and stored is not None:
-            index.catch_up(stored)
-            stored = index.matching(batch, size_of_keys)
-        elif stored is not None and not fits_in_memory(size_of_keys):
-            keyed = with_absent_as_null(stored, [spec.key])
-            stored = screen_by_batch(keyed, batch, spec.key, incoming_rows - null_id_rows)
-        new_rows = bronze.append(new_records(batch, stored, spec.key, size_of_keys))
-    counts = (existing_rows, new_rows, incoming_rows)
+        new_rows = append_unseen(batch, bronze, stock, spec.key, size, index)
+    counts = (existing_rows, new_rows, size.rows)
     log.info("%s had %d rows; landed %d of %d", bronze.target, *counts)
-    return LoadReport(ingested_at, existing_rows, incoming_rows, new_rows, null_id_rows)
+    return LoadReport(ingested_at, existing_rows, size.rows, new_rows, size.null_keys)
+
+
+def append_unseen(
+    batch: DataFrame,
+    bronze: Folder,
+    stock: Stock | None,
+    key: str,
+    size: BatchSize,
+    index: KeyIndex | None = None,
+) -> int:
+    """Append and count the stamped rows whose key is neither in the `stock` nor erased.
+
+    With an `index`, no file of bronze is opened. Without one, bronze's keys are matched during the
+    scan, against the batch's keys or a Bloom filter of them; a batch that is too large for both
+    shuffles all of bronze's keys.
+    """
+    known = stock and stock.rows
+    if stock and index:
+        index.follow(stock)
+        known = materialize(index.matching(batch, size.key_bytes))
+    elif stock and not fits_in_memory(size.key_bytes):
+        keyed = with_absent_as_null(known, [key])
+        known = screen_by_batch(keyed, batch, key, size.rows - size.null_keys)
+    unseen = new_records(_without_erased(batch, bronze, key, size), known, key, size.key_bytes)
+    after = add_stock(bronze, stock, unseen)
+    if index and stock:
+        index.add(unseen, after)
+    return (after.count if after else 0) - (stock.count if stock else 0)
+
+
+def open_erased(bronze: Folder, key: str) -> Folder:
+    """The keys that were erased from bronze and must never land again."""
+    return Folder(bronze.spark, companion(bronze.target, "erased"), schema=f"{quoted(key)} string")
+
+
+def open_set_aside(bronze: Folder, what: str) -> Folder:
+    """The table of `FAILED_PAGES` or of `WIDE_RECORDS` beside bronze, with a partition per pull."""
+    return Folder(bronze.spark, companion(bronze.target, what), BY_PULL, SET_ASIDE[what])
+
+
+def _set_aside(rows: DataFrame, bronze: Folder, what: str, pulls: Iterable[datetime]) -> int:
+    """Make the rows all that the side table holds for these pulls, and count them."""
+    store, partitions = open_set_aside(bronze, what), [(pull_name(at),) for at in pulls]
+    rows = conform(with_pull_name(rows), store.schema)
+    return store.replace(partitions, rows, shuffle=False)["rows"]
+
+
+def _without_erased(batch: DataFrame, bronze: Folder, key: str, size: BatchSize) -> DataFrame:
+    return new_records(batch, open_erased(bronze, key).read_if_exists(), key, size.key_bytes)
 
 
 def _resume(
@@ -168,25 +222,31 @@ def ingest_pull(
 ) -> LoadReport:
     """Land the unseen records in the HTTP answers of one pull, with all the fields they bring.
 
-    Pages that gave no JSON array are counted and logged. With `strict` they fail the pull before
-    anything is written.
+    Pages that gave no JSON array go to a side table. With `strict` they then fail the pull, and
+    nothing lands. Records with too many fields go to another.
     """
-    with cached(responses.select("url", body_records().alias("records"))) as answers:
-        failed_pages = _report_failed_pages(answers, strict)
-        with cached(parse_records(answers.select(F.explode("records").alias("record")))) as records:
+    answers = responses.withColumn("records", body_records()).drop("body")
+    with cached(answers.withColumn("pulled_at", F.lit(utc(pulled_at)))) as answers:
+        if failed := _set_aside(_failed_pages(answers), bronze, FAILED_PAGES, [pulled_at]):
+            message = f"{failed} pages gave no JSON array; see {bronze.target}_{FAILED_PAGES}"
+            if strict:
+                raise PullFailed(message)
+            log.warning(message)
+        sent = answers.select("pulled_at", "url", F.explode("records").alias("record"))
+        parsed, too_wide = parse_storable(sent)
+        if too_wide is not None:
+            count = _set_aside(too_wide, bronze, WIDE_RECORDS, [pulled_at])
+            log.warning("%d records are too wide; see %s_%s", count, bronze.target, WIDE_RECORDS)
+        with cached(parsed) as records:
             report = land(records, bronze, pulled_at, spec, index=index)
-    return replace(report, failed_pages=failed_pages)
+    return replace(report, failed_pages=failed)
 
 
-def _report_failed_pages(answers: DataFrame, strict: bool) -> int:
-    pages = answers.groupBy("url").agg(F.count("records").alias("arrays"))
-    failed, example = pages.where(F.col("arrays") == 0).agg(F.count("*"), F.min("url")).first()
-    message = f"{failed} pages gave no JSON array, among them {example}"
-    if failed and strict:
-        raise PullFailed(message)
-    if failed:
-        log.warning(message)
-    return failed
+def _failed_pages(answers: DataFrame) -> DataFrame:
+    pages = answers.groupBy("pulled_at", "url").agg(
+        F.count("records").alias("arrays"), F.max_by("status", "attempt").alias("status")
+    )
+    return pages.where(F.col("arrays") == 0)
 
 
 def ingest_recorded(
@@ -208,26 +268,29 @@ def ingest_recorded(
     ]
 
 
-def ingest_live(
-    urls: DataFrame,
-    target_path: str,
+def land_pulls(
+    pulls: Pulls,
+    bronze: Folder,
     spec: FeedSpec = TRAFFIC,
     *,
-    pulled_at: datetime | None = None,
-    strict: bool = False,
+    skip_failed: bool = False,
     index: KeyIndex | None = None,
-    policy: RetryPolicy = RetryPolicy(),
-    open_session: Callable[[], requests.Session] = requests.Session,
-) -> LoadReport:
-    """Fetch every `url` in parallel and land the unseen records, stamped now by default.
+) -> list[LoadReport]:
+    """Land the unseen records of complete pulls, in time order; those with one time as one load.
 
-    The answers are stored first, so a lost executor doesn't ask the server for them again. A pull
-    that has failed pages and no record at all is an error even without `strict`.
+    The page at which a pull failed goes to a side table, and none of that pull lands. Unless
+    `skip_failed`, nothing else does either, and `PullFailed` is raised.
     """
-    bronze = open_bronze(urls.sparkSession, target_path, spec)
-    pulled_at = pulled_at or now()
-    responses = materialize(fetch_pages(urls, pulled_at, policy, open_session))
-    return _unless_lost(ingest_pull(responses, bronze, pulled_at, spec, strict=strict, index=index))
+    failed = pulls.failed_pages().withColumnRenamed("feed", "url")
+    times = distinct_times(pulls.pages, "pulled_at")
+    answers = pulls.complete_answers()
+    try:
+        if not skip_failed:
+            pulls.require_complete()
+        return [ingest_pull(rows, bronze, at, spec, index=index) for at, rows in each_pull(answers)]
+    finally:
+        # This comes last, since landing a pull clears what the side table holds for its time.
+        _set_aside(failed, bronze, FAILED_PAGES, times)
 
 
 def ingest_feed(
@@ -237,17 +300,9 @@ def ingest_feed(
     spec: FeedSpec = TRAFFIC,
     *,
     pulled_at: datetime | None = None,
-    strict: bool = False,
     index: KeyIndex | None = None,
 ) -> LoadReport:
-    """`ingest_live` for a feed whose pages are numbered rather than listed."""
+    """Pull a live feed and land its unseen records, stamped now by default; all of them or none."""
     bronze = open_bronze(spark, target_path, spec)
-    pulled_at = pulled_at or now()
-    responses = feed.pull(spark, pulled_at)
-    return _unless_lost(ingest_pull(responses, bronze, pulled_at, spec, strict=strict, index=index))
-
-
-def _unless_lost(report: LoadReport) -> LoadReport:
-    if report.failed_pages and not report.incoming_rows:
-        raise PullFailed(f"{report.failed_pages} pages failed, and no other brought a record")
+    (report,) = land_pulls(feed.pull(spark, pulled_at or now()), bronze, spec, index=index)
     return report

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierflow.runtime.session import configure
 from tierflow.sources.schedule import Schedule
@@ -37,6 +38,16 @@ class Archive:
         """The feed's HTTP answers, one row per try of a page."""
         return self._read("feed_responses")
 
+    def paged_answers(self) -> DataFrame:
+        """The HTTP answers of feeds that are paged by offset, one row per try of a page."""
+        answers = self._read("feed_pages").withColumnRenamed("answer_id", "response_id")
+        address = F.concat_ws("#offset=", "url", "page_offset")
+        return answers.withColumn("feed", F.col("url")).withColumn("url", address)
+
+    def load_parts(self) -> DataFrame:
+        """When each part of a load showed (`visible_at`), and its first raw time (`from_date`)."""
+        return self._read("load_parts")
+
     def loads(self) -> DataFrame:
         """When each load into bronze started (`ingest_date`) and showed (`committed_at`)."""
         return self._read("bronze_loads")
