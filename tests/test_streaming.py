@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import answers, bag, day, frame, record
 from tierflow.plans.bronze import open_bronze
@@ -16,7 +17,7 @@ from tierflow.spec import REGION
 from tierflow.storage.tracked import TrackedTable
 from tierflow.streaming import deliveries, layers, monitors
 from tierflow.streaming.queries import stream_curate
-from tierflow.streaming.running import drain, file_stream
+from tierflow.streaming.running import drain, file_stream, replay
 
 
 @pytest.fixture
@@ -56,6 +57,37 @@ def test_ingest(spark, feed_with_a_stop, tmp_path):
     assert bag(spark.read.parquet(quarantine), "body") == {"{}": 1}
 
 
+def test_ingest_keeps_numbers_and_survives_a_wide_record(spark, feed_with_a_stop, workspace):
+    bronze, quarantine = map(workspace.folder, ("bronze", "quarantine"))
+    wide = dict.fromkeys(map(str, range(10_001)), "x")
+    feed_with_a_stop(
+        lambda sent: layers.ingest_job(sent, bronze, quarantine, key_index=workspace.table("keys")),
+        answers(spark, '[{"crash_record_id": 1.10}, {"crash_record_id": 1.1}]', [wide]),
+        answers(spark, [record("1.10"), record("b")], pulled_at=day(2)),
+    )
+    assert bag(spark.read.parquet(bronze), "crash_record_id") == {"1.10": 1, "1.1": 1, "b": 1}
+    assert spark.read.parquet(quarantine).count() == 1
+
+
+@pytest.mark.parametrize("job", [layers.curate_job, layers.gold_job, monitors.street_slots_job])
+def test_a_new_checkpoint_cannot_pass_for_the_old_one(spark, workspace, job):
+    wave = load(spark, 1, record("a", street_name="main st"))
+    replay([wave], lambda stream: job(stream, workspace.table("target")))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        replay([wave], lambda stream: job(stream, workspace.table("target")))
+
+
+def test_curation_stops_at_a_new_column_and_takes_it_after_a_restart(spark, workspace):
+    inbox, checkpoint, silver = map(workspace.folder, ("in box", "checkpoint", "silver"))
+    wider = load(spark, 1, record("a", novel="x"))
+    wider.write.parquet(inbox)
+    narrow = file_stream(spark, inbox, wider.drop("novel").schema)
+    with pytest.raises(StreamingQueryException, match="New files have novel"):
+        drain(layers.curate_job(narrow, silver), checkpoint)
+    drain(layers.curate_job(file_stream(spark, inbox, wider.schema), silver), checkpoint)
+    assert bag(open_silver(spark, silver).read(), "novel") == {"x": 1}
+
+
 def test_curate(spark, feed_with_a_stop, workspace):
     silver = workspace.table("silver")
     feed_with_a_stop(

@@ -2,91 +2,128 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
+from tierflow.errors import SchemaError
 from tierflow.functions.basics import column
 from tierflow.functions.calendar import calendar_fields
+from tierflow.functions.json_text import field_texts
 from tierflow.functions.keys import hash_key
-from tierflow.operators.columns import stamp, with_absent_as_null
+from tierflow.operators.columns import conform, stamp, with_absent_as_null
 from tierflow.operators.incremental import new_records
-from tierflow.plans.bronze import landing_form, open_bronze
+from tierflow.plans.bronze import BatchSize, append_unseen, landing_form, open_bronze
 from tierflow.plans.gold import ID, gold_shape, latest_stamp, measures
 from tierflow.plans.silver import append_run, open_silver, typed
 from tierflow.runtime.frames import cached
+from tierflow.runtime.scratch import materialize
 from tierflow.sources.pages import OK, body_records
-from tierflow.sources.records import discover_fields, parse_records
+from tierflow.sources.records import parse_storable
 from tierflow.spec import INGEST_DATE, TRAFFIC, FeedSpec
+from tierflow.storage.key_index import KeyIndex
 from tierflow.storage.rewrite import finish_rewrites
+from tierflow.storage.stock import take_stock
 from tierflow.storage.stores import Folder
-from tierflow.streaming.sinks import batch_name, merge_batch, open_batch_log, write_batch
+from tierflow.streaming.sinks import batch_name, claimed, merge_batch, open_batch_log, write_batch
+from tierflow.times import from_micros
 
 SOURCE = "source_position"
-_IDENTITY = "_identity"
+_FILE = "_source_file"
 
 
 def ingest_job(
-    responses: DataFrame, bronze_path: str, quarantine_table: str, spec: FeedSpec = TRAFFIC
+    responses: DataFrame,
+    bronze_path: str,
+    quarantine_table: str,
+    spec: FeedSpec = TRAFFIC,
+    key_index: str | None = None,
 ) -> DataStreamWriter:
     """Land the first record of each key, by `pulled_at`, `response_id` and place on the page.
 
-    Bronze itself is the memory of known keys, so no state grows and no repeat comes too late. Each
-    row notes its `source_position`, which identifies it if it has no key. Status-200 bodies that
-    aren't a JSON array go to the quarantine table.
+    Bronze, or the table `key_index`, is the memory of known keys, so no state grows and no repeat
+    comes too late. Each row notes its `source_position`, which identifies it if it has no key.
+    Status-200 bodies that aren't a JSON array go to the quarantine table, and so does a record with
+    too many fields, as the body of its answer.
     """
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        with cached(batch.withColumn("records", body_records())) as answers:
+        index = KeyIndex(spark, key_index, spec.key) if key_index else None
+        with (
+            cached(batch.withColumn("records", body_records())) as answers,
+            cached(_first_records(answers, spec.key)) as firsts,
+        ):
+            records, too_wide = parse_storable(firsts, keep=("_stamp", SOURCE))
             unreadable = answers.where((F.col("status") == OK) & F.col("records").isNull())
-            quarantine = open_batch_log(spark, quarantine_table)
-            write_batch(unreadable.drop("records"), quarantine, batch_id)
-            _land_first_records(answers, open_bronze(spark, bronze_path, spec), spec)
+            unreadable = unreadable.drop("records")
+            if too_wide is not None:
+                too_wide = too_wide.withColumnsRenamed({"_stamp": "pulled_at", "record": "body"})
+                unreadable = unreadable.unionByName(conform(too_wide, unreadable.schema))
+            write_batch(unreadable, open_batch_log(spark, quarantine_table), batch_id)
+            _land_records(records, open_bronze(spark, bronze_path, spec), spec, index)
 
     return responses.writeStream.foreachBatch(land_batch)
 
 
-def _land_first_records(answers: DataFrame, bronze: Folder, spec: FeedSpec) -> None:
-    finish_rewrites(bronze)
-    stored = bronze.read_if_exists()
-    key = F.from_json("record", StructType().add(spec.key, "string"))[spec.key]
-    firsts = (
+def _first_records(answers: DataFrame, key: str) -> DataFrame:
+    identity = F.coalesce(F.concat(F.lit("key "), field_texts("record", [key])[key]), F.col(SOURCE))
+    return (
         answers.select("pulled_at", "response_id", F.posexplode("records").alias("place", "record"))
         .withColumn(SOURCE, F.concat_ws("/", "response_id", "place"))
-        .groupBy(_identity(key))
+        .groupBy(identity)
         .agg(F.min(F.struct("pulled_at", "response_id", "place", SOURCE, "record")).alias("first"))
-        .select(_IDENTITY, "first.*")
+        .select("first.*")
         .withColumnRenamed("pulled_at", "_stamp")
     )
-    known = None
-    if stored is not None:
-        known = with_absent_as_null(stored, (spec.key, SOURCE)).select(_identity(column(spec.key)))
-    with cached(firsts):
-        fields = discover_fields(firsts)
-        records = parse_records(new_records(firsts, known, _IDENTITY), fields, ("_stamp", SOURCE))
-        rows = landing_form(records, spec, () if stored is None else stored.columns)
-        bronze.append(rows.withColumnRenamed("_stamp", INGEST_DATE))
 
 
-def _identity(key: Column) -> Column:
-    return F.coalesce(F.concat(F.lit("key "), key), F.col(SOURCE)).alias(_IDENTITY)
+def _land_records(
+    records: DataFrame, bronze: Folder, spec: FeedSpec, index: KeyIndex | None
+) -> None:
+    finish_rewrites(bronze)
+    stock, key = take_stock(bronze), column(spec.key)
+    rows = landing_form(records, spec, stock.rows.columns if stock else ())
+    rows = with_absent_as_null(rows.withColumnRenamed("_stamp", INGEST_DATE), [spec.key])
+    earliest = from_micros(rows.agg(F.unix_micros(F.min(INGEST_DATE))).first()[0])
+    if earliest is None:
+        return
+    size = BatchSize.of(rows, spec.key)
+    if stock and stock.reaches(earliest):
+        # The batch may be coming again, and its rows without a key would land a second time.
+        stored = with_absent_as_null(stock.rows, (spec.key, SOURCE))
+        keyless = stored.where(key.isNull() & (F.col(INGEST_DATE) >= earliest))
+        rows = materialize(new_records(rows, keyless, SOURCE))
+    append_unseen(rows, bronze, stock, spec.key, size, index)
 
 
 def curate_job(
     landed: DataFrame, silver_table: str, spec: FeedSpec = TRAFFIC, name: str = "stream"
 ) -> DataStreamWriter:
-    """Append each batch of bronze rows to silver as a run of its own.
+    """Append each batch of a stream of bronze files to silver as a run of its own.
 
-    The checkpoint lists files, not stamps, so a slow load can't fall behind a high-water mark.
+    The checkpoint lists files, not stamps, so a slow load can't fall behind a high-water mark. A
+    stream's columns are fixed when it starts, so it stops before a file that has others.
     """
 
     def curate_batch(batch: DataFrame, batch_id: int) -> None:
+        _refuse_new_columns(batch)
         silver = open_silver(batch.sparkSession, silver_table)
-        append_run(batch, silver, batch_name(name, batch_id), spec)
+        with claimed(silver.store, name):
+            append_run(batch.drop(_FILE), silver, batch_name(name, batch_id), spec)
+
+    with_files = landed.withColumn(_FILE, F.col("_metadata.file_path"))
+    return with_files.writeStream.foreachBatch(curate_batch)
+
 
-    return landed.writeStream.foreachBatch(curate_batch)
+def _refuse_new_columns(batch: DataFrame) -> None:
+    # The stream has this list in memory already, so it is short enough to collect.
+    if files := [unquote(path) for (path,) in batch.select(_FILE).distinct().collect()]:
+        found = batch.sparkSession.read.option("mergeSchema", True).parquet(*files).columns
+        if added := sorted(set(found) - set(batch.columns)):
+            raise SchemaError(f"New files have {', '.join(added)}; restart the stream to widen it")
 
 
 def gold_job(
@@ -102,7 +139,7 @@ def gold_job(
     def publish(groups: DataFrame, batch_id: int) -> None:
         run_id = batch_name(name, batch_id)
         rows = groups.withColumns({ID: hash_key(*spec.group), **calendar})
-        merge_batch(stamp(rows, run_id=run_id), gold_table, gold_shape(spec), run_id)
+        merge_batch(stamp(rows, run_id=run_id), gold_table, gold_shape(spec), name, batch_id)
 
     totals = typed(landed, spec).groupBy(*spec.group).agg(*measures(spec), latest_stamp())
     return totals.writeStream.outputMode("update").foreachBatch(publish)

@@ -11,7 +11,7 @@ from tierflow.functions.record_fields import people_hurt, region, street
 from tierflow.operators.placing import timed
 from tierflow.storage.stores import Store
 from tierflow.storage.tracked import TableShape
-from tierflow.streaming.sinks import batch_name, merge_batch, open_batch_log, write_batch
+from tierflow.streaming.sinks import merge_batch, open_batch_log, write_batch
 from tierflow.times import MILLIS_PER_MINUTE
 
 EPISODE_GAP_MILLIS = 60 * MILLIS_PER_MINUTE
@@ -34,7 +34,7 @@ def region_windows_job(landed: DataFrame, table: str, name: str = "stream") -> D
     """
 
     def publish(windows: DataFrame, batch_id: int) -> None:
-        merge_batch(windows, table, REGION_WINDOWS, batch_name(name, batch_id))
+        merge_batch(windows, table, REGION_WINDOWS, name, batch_id)
 
     windows = (
         timed(landed)

@@ -2,14 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.errors import RunStateError
 from tierflow.storage.layout import Layout
+from tierflow.storage.ledger import Ledger
 from tierflow.storage.stores import Store, open_store
 from tierflow.storage.tracked import TableShape, TrackedTable
 
 BATCH_NO = "batch_no"
+# While it runs a batch, Spark keeps the id of the stream's checkpoint in this property.
+QUERY_ID = "sql.streaming.queryId"
+
+
+@contextmanager
+def claimed(store: Store, stream_name: str) -> Iterator[None]:
+    """Write a batch only if no stream with another checkpoint has used that name in the store.
+
+    A new checkpoint numbers its batches from 0 again, and they would pass for ones that are done.
+    """
+    ledger, own = Ledger(store, "streams"), store.spark.sparkContext.getLocalProperty(QUERY_ID)
+    claim = ledger.find(stream_name)
+    if claim and ledger.details(claim)["query_id"] != own:
+        raise RunStateError(
+            f"{store.name} has batches of {stream_name} from another checkpoint; "
+            "resume from that one, or choose a new name or target"
+        )
+    try:
+        yield
+    finally:
+        if not claim and store.location():
+            ledger.note(stream_name, query_id=own)
 
 
 def batch_name(stream_name: str, batch_id: int) -> str:
@@ -25,15 +52,19 @@ def open_batch_log(spark: SparkSession, target: str, schema: str | None = None)
 
 def write_batch(rows: DataFrame, log: Store, batch_id: int) -> None:
     """Store the rows as the batch's partition, in place of any from an earlier try."""
-    log.replace([(batch_id,)], rows.withColumn(BATCH_NO, F.lit(batch_id)), shuffle=False)
+    with claimed(log, "stream"):
+        log.replace([(batch_id,)], rows.withColumn(BATCH_NO, F.lit(batch_id)), shuffle=False)
 
 
-def merge_batch(updates: DataFrame, target: str, shape: TableShape, commit_id: str) -> None:
+def merge_batch(
+    updates: DataFrame, target: str, shape: TableShape, stream_name: str, batch_id: int
+) -> None:
     """Write the rows that a streaming aggregation has revised to their table."""
     table = TrackedTable(updates.sparkSession, target, shape)
-    table.recover()
-    if table.find(commit_id):
-        # The table has this batch, but Spark saves its state only if the rows are computed.
-        updates.write.format("noop").mode("overwrite").save()
-    else:
-        table.merge(commit_id, updates)
+    with claimed(table.store, stream_name):
+        table.recover()
+        if table.find(commit_id := batch_name(stream_name, batch_id)):
+            # The table has this batch, but Spark saves its state only if the rows are computed.
+            updates.write.format("noop").mode("overwrite").save()
+        else:
+            table.merge(commit_id, updates)

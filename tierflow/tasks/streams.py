@@ -36,8 +36,8 @@ def _following(writer: Writer, settings: Mapping[str, str] | None = None) -> Tas
 
 def _ingest(responses: DataFrame, request: Request) -> DataStreamWriter:
     """Land the first record of each id from stored HTTP answers in bronze."""
-    quarantine = companion(request.target_path, "quarantine")
-    return layers.ingest_job(responses, request.target_path, quarantine, request.spec)
+    places = (request.target_path, companion(request.target_path, "quarantine"))
+    return layers.ingest_job(responses, *places, request.spec, request.key_index)
 
 
 def _curate(landed: DataFrame, request: Request) -> DataStreamWriter:
