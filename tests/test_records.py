@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from string import ascii_letters
 
 import pytest
 
@@ -12,7 +13,7 @@ from tierflow.operators import incremental
 from tierflow.operators.columns import stamp
 from tierflow.plans.bronze import landing_form
 from tierflow.records.amendments import apply_corrections, corrections, create_corrected_summary
-from tierflow.records.current import CurrentRecords
+from tierflow.records.current import ID_BUCKETS, CurrentRecords
 from tierflow.records.history import extend_history, open_history
 from tierflow.runtime.scratch import materialize
 from tierflow.storage.ledger import Ledger
@@ -71,13 +72,23 @@ def test_a_pull_that_stops_while_partitions_are_swapped_loses_nothing(spark, pla
     with stopping_at(Ledger, "finish"):
         current.apply_pull(amended, day(1))
     # The worst case: the partition was gone and its replacement not yet in place.
-    current.store.clear([(2024, 3)])
+    current.store.clear([(2024, 3, bucket) for bucket in range(ID_BUCKETS)])
 
     current.apply_pull(amended, day(1))
     rows = bag(current.store.read(), "crash_record_id", "injuries_total")
     assert rows == {("a", "2"): 1, ("b", "1"): 1, (None, "1"): 1}
 
 
+def test_id_buckets_that_a_pull_does_not_touch_keep_their_files(spark, place):
+    start = landed(spark, *map(record, ascii_letters))
+    CurrentRecords(spark, place("current"), buckets=8).start_from(start)
+    current = CurrentRecords(spark, place("current"))
+    before = data_files(current.store.location())
+    current.apply_pull(pull(spark, 1, record("q", hurt=2)), day(1))
+    assert (len(before), len(before & data_files(current.store.location()))) == (8, 7)
+    assert bag(current.store.read(), "injuries_total") == {"1": 51, "2": 1}
+
+
 def test_current_records_start_from_bronze_exactly_once(spark, place):
     current, start = CurrentRecords(spark, place("current")), landed(spark, record("a"))
     with stopping_at(Ledger, "finish"):
@@ -103,6 +114,14 @@ def test_changing_back_is_a_new_version_and_repeating_a_pull_is_none(spark, work
     assert spans == [(1, 1, 2, "1"), (2, 2, 4, None), (3, 4, None, "1")]
 
 
+def test_an_older_pull_is_refused_by_the_history(spark, workspace):
+    history = open_history(spark, workspace.table("history"))
+    extend_history(pull(spark, 2, record("a")), history, day(2))
+    with pytest.raises(RunStateError, match="older"):
+        extend_history(pull(spark, 1, record("a", hurt=5)), history, day(1))
+    assert len(history.commit_ids()) == 1
+
+
 def test_corrections_move_a_record_and_delete_the_group_that_it_leaves_empty(spark, workspace):
     copy, unchanged = record("a", "2024-03-01"), record("b", hurt=2)
     stored = landed(spark, copy, copy, unchanged)

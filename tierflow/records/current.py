@@ -17,28 +17,32 @@ from tierflow.runtime.scratch import materialize_measured
 from tierflow.runtime.session import configure
 from tierflow.sources.pulls import BY_PULL, PULL, pull_name
 from tierflow.spec import INGEST_DATE, RECORD_ID
+from tierflow.storage.layout import Layout
 from tierflow.storage.ledger import Ledger
 from tierflow.storage.rewrite import finish_rewrites, rewrite_partitions
 from tierflow.storage.stores import companion, open_store
 
-ACTION = "action"
+ACTION, ID_BUCKET = "action", "id_bucket"
+ID_BUCKETS = 4
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
 class CurrentRecords:
-    """Raw records partitioned like bronze, and beside them the deliveries that had no id.
+    """Raw records partitioned like bronze and then by id, and beside them deliveries without id.
 
     Each row remembers the `delivery_id` that it came from, and its `action` says how it relates to
     the rows that the table started with.
 
-    The table holds the only copy of its rows, so partitions are staged before they are replaced.
-    That writes them twice. A table that won't outlive the process needn't be `durable`.
+    A pull rewrites only the id buckets that it touches within each month, so a large table wants
+    many `buckets`; the number counts only when the table is new. The table holds the only copy of
+    its rows, so they are staged before they are replaced.
     """
 
-    def __init__(self, spark: SparkSession, target: str, *, durable: bool = True) -> None:
-        self.store = open_store(configure(spark), target, bronze_layout())
+    def __init__(self, spark: SparkSession, target: str, buckets: int = ID_BUCKETS) -> None:
+        layout = Layout({**bronze_layout().partition_by, ID_BUCKET: "int"})
+        self.store = open_store(configure(spark), target, layout)
         self.quarantine = open_store(spark, companion(target, "quarantine"), BY_PULL)
-        self._durable = durable
+        self._buckets = (Ledger(self.store, "layout").last_details() or {}).get("buckets", buckets)
 
     def start_from(self, landed: DataFrame) -> None:
         """Fill a new table with bronze's rows as they are. Asking again changes nothing."""
@@ -48,7 +52,7 @@ class CurrentRecords:
         if not ledger.steps() and self.store.read_if_exists() is not None:
             raise RunStateError(f"{self.store.target} has started from deliveries alone")
         origin = {"delivery_id": F.lit(None).cast("bigint"), ACTION: F.lit(KEPT)}
-        rows = self.store.prepare(landed.withColumns(origin))
+        rows = self._create_for(self._bucketed(landed).withColumns(origin))
         step = ledger.begin("bronze")
         self.store.replace([], rows)
         ledger.finish(step)
@@ -65,10 +69,10 @@ class CurrentRecords:
         self.quarantine.replace([(pull,)], nameless, shuffle=False)
 
         stored = self.store.read_if_exists()
-        incoming = landing_form(latest_deliveries(deliveries))
+        incoming = self._bucketed(landing_form(latest_deliveries(deliveries)))
         incoming = incoming.withColumnRenamed("pulled_at", INGEST_DATE)
         if stored is None:
-            self.store.append(incoming.withColumn(ACTION, F.lit(INSERTED)))
+            self.store.append(self._create_for(incoming.withColumn(ACTION, F.lit(INSERTED))))
             return
 
         edition = F.when(F.col("delivery_id").isNotNull(), F.struct(INGEST_DATE, "delivery_id"))
@@ -83,7 +87,7 @@ class CurrentRecords:
             )
         )
         held = F.col("_edition")
-        # An unstaged write that stopped between two partitions leaves an old copy beside the new.
+        # A write that stopped between two partitions leaves an old copy beside the new.
         is_half_moved = (edition == held) & (F.col("_copies") > 1)
         newer, measured = materialize_measured(
             lookup(incoming, known, [RECORD_ID])
@@ -101,18 +105,22 @@ class CurrentRecords:
         moves = F.coalesce(F.array_append("_leaves", enters), F.array(enters))
         touched = layout.partitions_of(newer.select(F.inline(moves)))
         neighbours, replaced = stored.where(layout.within(touched)), newer.select(RECORD_ID)
-        arriving = newer.drop("_leaves")
-        if is_small := fits_in_memory(size_of_keys):
-            # The many rows that stay go from their old files to the new ones without a shuffle.
-            staying = lookup(neighbours, F.broadcast(replaced), [RECORD_ID], "left_anti")
-            arriving = layout.distribute(arriving)
-        else:
-            staying = lookup(neighbours, replaced, [RECORD_ID], "left_anti")
-        rows = staying.unionByName(arriving, allowMissingColumns=True)
-        if self._durable:
-            rewrite_partitions(self.store, touched, rows)
-        else:
-            self.store.replace(touched, rows, shuffle=not is_small)
+        if fits_in_memory(size_of_keys):
+            replaced = F.broadcast(replaced)
+        staying = lookup(neighbours, replaced, [RECORD_ID], "left_anti")
+        rows = staying.unionByName(newer.drop("_leaves"), allowMissingColumns=True)
+        rewrite_partitions(self.store, touched, rows)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(RECORD_ID), F.lit(self._buckets))
+        return rows.withColumn(ID_BUCKET, bucket.cast("int"))
+
+    def _create_for(self, rows: DataFrame) -> DataFrame:
+        """Make the table ready for its first rows, and settle its number of buckets."""
+        rows, ledger = self.store.prepare(rows), Ledger(self.store, "layout")
+        if not ledger.done():
+            ledger.note("created", buckets=self._buckets)
+        return rows
 
     def _partition(self) -> Column:
         return F.struct(*self.store.layout.partition_by)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.errors import RunStateError
 from tierflow.functions.basics import any_of, or_zero
 from tierflow.functions.calendar import year_month
 from tierflow.operators.changes import change_rows
@@ -34,9 +35,12 @@ def open_history(spark: SparkSession, table: str) -> TrackedTable:
 def extend_history(deliveries: DataFrame, history: TrackedTable, pulled_at: datetime) -> Commit:
     """Take in one pull: a record that differs from its open version closes it and opens the next.
 
-    Pulls must come in time order. One that was taken in before changes nothing.
+    A pull that was taken in before changes nothing. Any other must be later than all of those.
     """
     history.recover()
+    taken = [utc(name.removeprefix("pull ")) for name in history.commit_ids()]
+    if utc(pulled_at) not in taken and any(utc(pulled_at) < later for later in taken):
+        raise RunStateError(f"The pull of {pulled_at} is older than {max(taken)}; rebuild in order")
     open_versions = narrow_to_batch(
         history.read().where(F.col("valid_to").isNull()), deliveries, RECORD_ID
     ).select(RECORD_ID, F.struct(*history.columns).alias("current"))
