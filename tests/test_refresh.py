@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from unittest.mock import patch
 
@@ -19,12 +19,15 @@ from tests.builders import (
     record,
     stopping_at,
 )
-from tierflow.errors import MissingArgument, RunStateError, UnreadableValue
+from tierflow.errors import DuplicateKey, MissingArgument, RunStateError, UnreadableValue
+from tierflow.maintenance import erasure
+from tierflow.plans import adoption
 from tierflow.plans.bronze import land, open_bronze
 from tierflow.plans.gold import open_gold, present
 from tierflow.plans.monthly import follow_gold, open_monthly
 from tierflow.plans.refresh import refresh
 from tierflow.plans.silver import curate, open_silver
+from tierflow.quality import quarantine
 from tierflow.storage.ledger import Ledger
 from tierflow.tasks.registry import run_task
 from tierflow.tasks.request import Request
@@ -295,3 +298,98 @@ def test_a_slow_load_is_passed_over_until_it_is_repaired(spark, blank):
     blank.land([record("slower")], 1)
     with pytest.raises(RunStateError, match="new run id"):
         run_task(spark, repair)
+
+
+def test_the_latest_run_stays_withdrawn_until_it_is_asked_back(spark, layers):
+    layers.refresh("r1", until=day(1))
+    layers.refresh("r2")
+    layers.repair("withdraw", "r2")
+    assert layers.refresh("r3").curated.kept_rows == 0
+    repair = Request("repair", "gaps", layers.bronze, layers.silver, run_id="again")
+    assert run_task(spark, repair) == 0
+    assert run_task(spark, replace(repair, with_withdrawn=True)) == 3
+
+
+def test_plain_sql_sees_the_keys_first_new_columns_and_no_period(spark, blank):
+    for number, batch in enumerate((FIRST_BATCH, SECOND_BATCH), start=1):
+        blank.land(batch, number)
+        blank.refresh(f"r{number}")
+        assert spark.table(blank.silver).columns[:3] == ["run_id", "ingest_date", "group_id"]
+    assert bag(spark.table(blank.silver), "weather") == {None: 5, "RAIN": 1, "FOG": 1}
+    assert len(spark.table(blank.gold).columns) == 12
+
+
+@pytest.mark.parametrize("stop", [(Ledger, "finish"), (erasure, "rewrite_partitions")])
+def test_an_erasure_finishes_after_a_stop_and_keeps_its_ids_out(spark, blank, workspace, stop):
+    for number, batch in enumerate((FIRST_BATCH, SECOND_BATCH), start=1):
+        blank.land(batch, number)
+        blank.refresh(f"r{number}")
+    listed = workspace.folder("listed")
+    frame(spark, [{"crash_record_id": key} for key in ("d", "g", "z", None)]).write.parquet(listed)
+    places = {"bronze_path": blank.bronze, "silver_table": blank.silver}
+    request = Request("repair", "erase", listed, blank.gold, **places)
+    untouched = data_files(f"{blank.bronze}/crash_year=2023")
+    with stopping_at(*stop):
+        run_task(spark, request)
+    assert run_task(spark, request).bronze_rows == 2
+    assert run_task(spark, request) == erasure.ErasureReport(0, 0, 0)
+
+    blank.land(list(map(record, "dgz")), 3)
+    blank.refresh("r3")
+    assert untouched <= data_files(blank.bronze)
+    assert bag(blank.silver_rows(), "crash_record_id") == dict.fromkeys("abcef", 1)
+    assert blank.gold_by_day() == {
+        date(2024, 3, 5): (3, 1, 6, "r2"),
+        date(2023, 12, 31): (1, 0, 0, "r1"),
+        date(2024, 3, 6): (1, 0, 4, "r2"),
+    }
+
+
+@pytest.mark.parametrize("stop", [(Ledger, "finish"), (quarantine, "rewrite_partitions")])
+def test_a_release_that_stopped_moves_each_mended_row_once(spark, blank, stop):
+    slipped = record("slipped", hurt="2.0", fatal="n/a", crash_date="2024-03-05 08:00:00")
+    blank.land([slipped, record("hopeless", hurt="many")], 1)
+    run_task(spark, Request("refresh", "validate", blank.bronze, blank.silver, "r1"))
+    with stopping_at(*stop):
+        blank.repair("release", "first")
+    blank.land([record("later", hurt="3.0")], 2)
+    run_task(spark, Request("refresh", "validate", blank.bronze, blank.silver, "r2"))
+    for run_id in ("first", "first", "second"):
+        blank.repair("release", run_id)
+
+    curated = bag(blank.silver_rows(), "crash_record_id", "crash_year", "run_id")
+    assert curated == {("slipped", 2024, "first"): 1, ("later", 2024, "second"): 1}
+    assert bag(spark.table(f"{blank.silver}_quarantine"), "injuries_total") == {"many": 1}
+    assert blank.gold_by_day() == {date(2024, 3, 5): (2, None, 5, "second")}
+
+
+@pytest.fixture
+def foreign(spark, layers, workspace):
+    """Layers whose silver and gold another tool has filled with the first load."""
+    layers.refresh("r1", until=day(1))
+    theirs = replace(layers, silver=workspace.table("rows"), gold=workspace.table("totals"))
+    spark.table(layers.silver).write.partitionBy("crash_year").saveAsTable(theirs.silver)
+    spark.table(layers.gold).selectExpr("'theirs' AS note", "*").write.saveAsTable(theirs.gold)
+    return theirs
+
+
+@pytest.mark.parametrize("stop", [(Ledger, "finish"), (adoption, "refresh")])
+def test_tables_of_another_tool_are_carried_on_under_their_names(spark, foreign, stop):
+    places = (foreign.bronze, foreign.silver, foreign.gold)
+    with stopping_at(*stop):
+        adoption.adopt(spark, *places, "r2")
+    for _ in range(2):
+        adoption.adopt(spark, *places, "r2")
+    assert foreign.gold_by_day() == AFTER_TWO_RUNS
+    assert bag(spark.table(foreign.silver), "run_id") == {"r1": 4, "r2": 3}
+    assert bag(spark.table(foreign.gold), "note") == {"theirs": 3, None: 1}
+    assert spark.table(f"{foreign.silver}_original").count() == 4
+    foreign.repair("withdraw", "r2")
+    assert bag(spark.table(foreign.gold)) == bag(spark.table(f"{foreign.gold}_original"))
+
+
+def test_gold_with_an_id_twice_is_not_adopted(spark, foreign):
+    spark.table(foreign.gold).limit(1).write.insertInto(foreign.gold)
+    with pytest.raises(DuplicateKey):
+        adoption.adopt(spark, foreign.bronze, foreign.silver, foreign.gold, "r2")
+    assert not spark.catalog.tableExists(f"{foreign.silver}_stored")

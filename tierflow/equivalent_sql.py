@@ -18,6 +18,7 @@ def with_shared_views(statement: str) -> str:
 
 def equivalent_sql(query: Callable) -> str | None:
     """The statement for a query function; None where the result isn't fixed, as for an estimate."""
-    package = query.__module__.rpartition(".")[0]
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
     source = files(package).joinpath("sql").joinpath(f"{query.__name__}.sql")
     return with_shared_views(source.read_text(encoding="utf-8")) if source.is_file() else None

@@ -90,17 +90,24 @@ def withdraw_run(
     gold.recover()
     commit_id, runs = WITHDRAWAL + run_id, presented_runs(gold)
     if run_id in runs:
-        summaries = gold.summaries.read()
-        touched = for_run(summaries, run_id).select(ID)
-        others = summaries.where(F.col(RUN_ID).isin(runs) & (F.col(RUN_ID) != run_id))
-        new = _add_up_runs(others.join(touched, ID, "left_semi"), runs, gold.spec, skip_nulls)
-        commit = gold.restate(commit_id, gold.read().join(touched, ID, "left_semi"), new)
+        touched = for_run(gold.summaries.read(), run_id).select(ID)
+        others = [run for run in runs if run != run_id]
+        commit = restate_groups(gold, commit_id, touched, others, skip_nulls=skip_nulls)
     else:
         commit = gold.commit_nothing(commit_id)
     silver.withdraw(run_id)
     return commit
 
 
+def restate_groups(
+    gold: GoldTable, commit_id: str, ids: DataFrame, runs: list[str], *, skip_nulls: bool = False
+) -> Commit:
+    """Make gold's rows with these ids what the summaries of the runs, in order, add up to."""
+    per_run = gold.summaries.read().where(F.col(RUN_ID).isin(runs)).join(ids, ID, "left_semi")
+    new = _add_up_runs(per_run, runs, gold.spec, skip_nulls)
+    return gold.restate(commit_id, gold.read().join(ids, ID, "left_semi"), new)
+
+
 def _add_up_runs(
     per_run: DataFrame, runs: list[str], spec: FeedSpec, skip_nulls: bool
 ) -> DataFrame:
@@ -109,8 +116,9 @@ def _add_up_runs(
     def added(name: str) -> Column:
         return F.sum(name) if skip_nulls else F.when(F.count(name) == F.count("*"), F.sum(name))
 
+    in_order = F.lit(runs).cast("array<string>")
     return (
-        per_run.withColumn("turn", F.array_position(F.lit(runs), F.col(RUN_ID)))
+        per_run.withColumn("turn", F.array_position(in_order, F.col(RUN_ID)))
         .groupBy(ID, *spec.group)
         .agg(
             *named({name: F.min_by(name, "turn") for name in spec.calendar}),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.errors import RunStateError, require
@@ -73,11 +73,19 @@ def trace_marks(landed: DataFrame, loads: DataFrame, schedule: Schedule) -> Data
     )
 
 
-def repair_gaps(landed: DataFrame, silver: RunTable, run_id: str, spec: FeedSpec = TRAFFIC) -> int:
+def repair_gaps(
+    landed: DataFrame,
+    silver: RunTable,
+    run_id: str,
+    spec: FeedSpec = TRAFFIC,
+    *,
+    with_withdrawn: bool = False,
+) -> int:
     """Curate, as a run of their own, the rows behind the mark that silver lacks.
 
-    Only the two tables are consulted. Returns the number of rows added, which is 0 once there are
-    no gaps. The loads of a withdrawn run count as gaps too.
+    Only the two tables are consulted. Each repaired load is logged with the rows that it had and
+    got. Returns the number of rows added, which is 0 once there are no gaps. The loads of a
+    withdrawn run count as gaps only `with_withdrawn`.
     """
     require(run_id=run_id)
     silver.recover()
@@ -86,6 +94,8 @@ def repair_gaps(landed: DataFrame, silver: RunTable, run_id: str, spec: FeedSpec
         return 0
     curated = silver.read().drop(RUN_ID)
     short = _short_loads(landed.where(F.col(INGEST_DATE) <= mark), curated)
+    for load in () if with_withdrawn else silver.withdrawn_loads():
+        short.pop(load, None)
     if not short:
         return 0
     if silver.report(run_id):
@@ -93,15 +103,16 @@ def repair_gaps(landed: DataFrame, silver: RunTable, run_id: str, spec: FeedSpec
 
     is_short = F.col(INGEST_DATE).isin(list(short))
     missed = typed(landed.where(is_short), spec)
-    if any(short.values()):
+    if any(had for had, _ in short.values()):
         missed = subtract_rows(missed, conform(curated.where(is_short), missed.schema))
     added = silver.add_run(run_id, stamp(missed, run_id=run_id)).kept_rows
-    log.warning("Curated %d rows of %d loads that the mark had passed", added, len(short))
+    for load, (had, lacked) in sorted(short.items()):
+        log.warning("The load of %s had %d rows in silver and got %d more", load, had, lacked)
     return added
 
 
-def _short_loads(landed: DataFrame, curated: DataFrame) -> dict[datetime, int]:
-    """The loads that have fewer rows in silver than in bronze, with their rows in silver."""
+def _short_loads(landed: DataFrame, curated: DataFrame) -> dict[datetime, tuple[int, int]]:
+    """The loads with fewer rows in silver than in bronze: how many they have there, and lack."""
     load, is_curated = F.unix_micros(INGEST_DATE).alias("load"), F.col("is_curated")
     sizes = (
         landed.select(load, F.lit(False).alias("is_curated"))
@@ -110,4 +121,16 @@ def _short_loads(landed: DataFrame, curated: DataFrame) -> dict[datetime, int]:
         .agg(F.count_if(is_curated).alias("in_silver"), F.count_if(~is_curated).alias("in_bronze"))
     )
     short = collect_bounded(sizes.where(F.col("in_silver") < F.col("in_bronze")), "loads")
-    return {from_micros(row.load): row.in_silver for row in short}
+    return {from_micros(at): (had, landed - had) for at, had, landed in short}
+
+
+def with_visibility(landed: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add when each row became `visible_at`, for loads that showed in parts by raw crash time."""
+
+    def holds_row(part: Column) -> Column:
+        return part["from_date"] <= F.coalesce(TRAFFIC.event_time, F.lit(""))
+
+    listed = F.collect_list(F.struct("from_date", "visible_at")).alias("_parts")
+    rows = lookup(landed, parts.groupBy(INGEST_DATE).agg(listed), [INGEST_DATE])
+    shown = F.array_max(F.filter("_parts", holds_row)["visible_at"])
+    return rows.withColumn("visible_at", F.coalesce(shown, INGEST_DATE)).drop("_parts")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.basics import or_zero
 from tierflow.maintenance.dedupe import TIE_BREAKERS, remove_copies
+from tierflow.maintenance.erasure import erase
 from tierflow.maintenance.gold_repair import (
     find_lost_totals,
     reprocess,
@@ -16,18 +17,20 @@ from tierflow.maintenance.gold_repair import (
     withdraw_run,
 )
 from tierflow.maintenance.layers import account_for_rows, audit_layers
-from tierflow.maintenance.marks import loads_by_run, repair_gaps, trace_marks
+from tierflow.maintenance.marks import loads_by_run, repair_gaps, trace_marks, with_visibility
 from tierflow.maintenance.refiling import refile
 from tierflow.operators.joins import lookup
-from tierflow.plans.bronze import open_bronze
+from tierflow.plans.bronze import land, open_bronze
 from tierflow.plans.gold import open_gold, present_run
 from tierflow.plans.replay import replay_curation, replay_gold, replay_refresh, restore_bronze
 from tierflow.plans.silver import curate_rows, open_silver, typed
+from tierflow.runtime.frames import distinct_times
 from tierflow.runtime.scratch import Workspace, materialize
 from tierflow.sources.archive import TWO_RUNS, Archive
+from tierflow.sources.pulls import records_of
 from tierflow.spec import INGEST_DATE, RECORD_ID, RUN_ID, TRAFFIC
 from tierflow.storage.stores import Folder
-from tierflow.times import utc
+from tierflow.times import MICROSECOND, now, utc
 
 BAD_RUN_NOTICED = utc("2024-06-01")
 PERIOD_TO_REPROCESS = (date(2023, 10, 1), date(2023, 12, 31))
@@ -119,6 +122,40 @@ def watermark_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def partial_load_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after runs that met half-written loads, and after a repair has added the rest."""
+    archive = Archive(spark, data_dir)
+    landed, silver = archive.bronze(), open_silver(spark, Workspace(spark).table("silver"))
+    timed = with_visibility(landed, archive.load_parts())
+    for run in archive.schedule():
+        visible = timed.where(F.col("visible_at") <= run.started_at).drop("visible_at")
+        curate_rows(visible, silver, run.run_id)
+    repair_gaps(landed, silver, "repair")
+    return silver.store.read_as(
+        "run_id string, ingest_date timestamp, crash_record_id string, "
+        "crash_timestamp timestamp, injuries_total int"
+    )
+
+
+def erase_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after the first pull's ids were erased from all layers, and all pulls then offered."""
+    archive, workspace = Archive(spark, data_dir), Workspace(spark)
+    landed, deliveries = archive.bronze(), archive.deliveries()
+    bronze, silver = restore_bronze(landed), open_silver(spark, workspace.table("silver"))
+    gold = open_gold(spark, workspace.table("gold"))
+
+    def refresh(run_id: str) -> None:
+        curate_rows(bronze.read_if_exists() or landed, silver, run_id)
+        present_run(silver, gold, run_id)
+
+    refresh("r1")
+    pulls = distinct_times(deliveries, "pulled_at")
+    erase(deliveries.where(F.col("pulled_at").isin(pulls[:1])), bronze, silver, gold)
+    land(records_of(deliveries), bronze, (silver.mark() or now()) + MICROSECOND)
+    refresh("r2")
+    return gold.read().select(*TRAFFIC.group, *TRAFFIC.measures, RUN_ID)
+
+
 def dedupe_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze with one row per record id, each with the number of copies and loads that it had."""
     workspace = Workspace(spark)

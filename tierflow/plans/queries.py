@@ -11,7 +11,7 @@ from tierflow.operators.columns import conform, lead_with, stamp
 from tierflow.operators.incremental import high_water_mark, new_records, subtract_rows
 from tierflow.operators.joins import lookup
 from tierflow.plans.blocks import add_run_to_blocks, open_block_summary
-from tierflow.plans.bronze import land, landing_form, open_bronze
+from tierflow.plans.bronze import land, land_pulls, landing_form, open_bronze
 from tierflow.plans.gold import open_gold, summary_by_feed_calendar
 from tierflow.plans.monthly import follow_gold, open_monthly
 from tierflow.plans.refresh import refresh
@@ -26,8 +26,11 @@ from tierflow.plans.silver import SILVER_KEYS, curate, typed, with_keys, with_va
 from tierflow.runtime.frames import distinct_times, report_frame
 from tierflow.runtime.scratch import Workspace, materialize
 from tierflow.sources.archive import CUTOVER, TWO_RUNS, Archive
-from tierflow.sources.pages import page_outcomes
+from tierflow.sources.feed import store_answers
+from tierflow.sources.pages import explode_records, page_outcomes
+from tierflow.sources.paging import OF_PULL, replay_pulls
 from tierflow.sources.pulls import each_pull, records_of
+from tierflow.sources.records import parse_records
 from tierflow.spec import INGEST_DATE, INJURY_FIELDS, RECORD_ID, REGION, RUN_ID, TRAFFIC
 from tierflow.storage.catalog import register_folder
 from tierflow.storage.clustered import read_with_file_numbers, write_clustered
@@ -66,6 +69,24 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored if there_before.isEmpty() else subtract_rows(stored, there_before)
 
 
+def paged_feed_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each recorded pull of a paged feed ends, and how many of its records land in bronze."""
+    workspace = Workspace(spark)
+    bronze = open_bronze(spark, workspace.folder("bronze"))
+    pulls = replay_pulls(Archive(spark, data_dir).paged_answers())
+    store_answers(pulls, workspace.folder("answers"))
+    land_pulls(pulls, bronze, skip_failed=True)
+
+    # Feeds that are pulled at one time share a load, so each record is looked up in bronze.
+    sent = parse_records(explode_records(pulls.complete_answers(), *OF_PULL), [RECORD_ID], OF_PULL)
+    stored = bronze.read_as(LANDING_COLUMNS).select(RECORD_ID, INGEST_DATE).distinct()
+    of_load = (RECORD_ID, "pulled_at")
+    landed = lookup(sent, stored.toDF(*of_load), of_load, "left_semi")
+    counts = landed.groupBy(*OF_PULL).agg(F.count("*").alias("landed_rows"))
+    endings = lookup(pulls.endings(), counts, OF_PULL).fillna({"landed_rows": 0})
+    return endings.withColumnRenamed("feed", "url")
+
+
 def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each partition holds after all deliveries were loaded into a new bronze at once."""
     deliveries = Archive(spark, data_dir).deliveries()
@@ -179,6 +200,19 @@ def present_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read()
 
 
+def publish_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that plain SQL finds under the names of silver and gold after two runs."""
+    tables, columns = replay_refresh(Archive(spark, data_dir), TWO_RUNS), []
+    for layer, table in zip(("silver", "gold"), tables, strict=True):
+        rows = spark.sql(f"SELECT * FROM {table.store.name}")
+        size = rows.count()
+        for position, field in enumerate(rows.schema, start=1):
+            columns.append((layer, field.name, position, field.dataType.simpleString(), size))
+    schema = "layer string, column_name string, position int, data_type string, table_rows bigint"
+    outer_type = F.substring_index("data_type", "<", 1)
+    return report_frame(spark, columns, schema).withColumn("data_type", outer_type)
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the refresh job has curated and presented every recorded run."""
     archive = Archive(spark, data_dir)

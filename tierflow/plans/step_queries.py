@@ -6,20 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.keys import hash_key
-from tierflow.operators.columns import lead_with, parse_numbers, split_times, stamp, stringify
+from tierflow.operators.columns import (
+    conform,
+    lead_with,
+    parse_numbers,
+    split_times,
+    stamp,
+    stringify,
+)
 from tierflow.operators.incremental import after_mark, high_water_mark
 from tierflow.plans.bronze import land, landing_form, open_bronze
 from tierflow.plans.gold import open_gold
 from tierflow.plans.refresh import refresh
 from tierflow.plans.replay import replay_curation, restore_bronze
-from tierflow.plans.silver import SILVER_KEYS, typed
+from tierflow.plans.silver import SILVER_KEYS, curate_rows, open_silver, typed
 from tierflow.runtime.frames import report_frame
 from tierflow.runtime.scratch import Workspace
 from tierflow.sources.archive import CUTOVER, TWO_RUNS, Archive
 from tierflow.sources.pages import explode_records
 from tierflow.sources.pulls import each_pull, records_of
 from tierflow.sources.records import COMPUTED_PREFIX, parse_records, with_storable_names
+from tierflow.sources.schedule import Schedule
 from tierflow.spec import GROUP_ID, INGEST_DATE, RECORD_ID, REGION, RUN_ID, TRAFFIC
+from tierflow.times import MICROSECOND
 
 
 def scan_if_exists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +75,20 @@ def derive_partition_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each curated record with the load that landed it and the recorded run that took it on."""
-    archive = Archive(spark, data_dir)
-    return archive.schedule().assign(archive.bronze()).select(RECORD_ID, INGEST_DATE, RUN_ID)
+    """Each landed record with the stamps of its load and of its run; null while it still waits.
+
+    The deliveries land as one load after all recorded ones, and every recorded run is curated.
+    """
+    archive, silver = Archive(spark, data_dir), open_silver(spark, Workspace(spark).table("silver"))
+    existing = archive.bronze()
+    bronze = restore_bronze(existing)
+    last_load = high_water_mark(existing) or CUTOVER
+    land(records_of(archive.deliveries()), bronze, last_load + MICROSECOND)
+    landed = bronze.read_as(existing.schema)
+    for run in archive.schedule():
+        curate_rows(landed.where(F.col(INGEST_DATE) <= run.started_at), silver, run.run_id)
+    curated = silver.store.read_as("crash_record_id string, ingest_date timestamp, run_id string")
+    return curated.unionByName(conform(after_mark(landed, silver.mark()), curated.schema))
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,16 +123,16 @@ def keys_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_watermark_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that still wait for curation when silver has all loads before the cutover."""
-    landed = Archive(spark, data_dir).bronze()
-    mark = high_water_mark(landed.where(F.col(INGEST_DATE) < CUTOVER))
-    return after_mark(landed, mark).select(RECORD_ID, INGEST_DATE)
+    archive = Archive(spark, data_dir)
+    mark = high_water_mark(replay_curation(archive, Schedule(TWO_RUNS.runs[:1])).read())
+    return after_mark(archive.bronze(), mark).select(RECORD_ID, INGEST_DATE)
 
 
 def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, groups and latest stamp of each run, read from silver by its catalog name."""
     silver = replay_curation(Archive(spark, data_dir), TWO_RUNS)
     return (
-        spark.table(silver.store.target)
+        spark.table(silver.store.name)
         .groupBy(RUN_ID)
         .agg(
             F.count("*").alias("stored_rows"),

@@ -1,4 +1,4 @@
-"""Curate the readable rows of bronze, and set the others aside with the reasons."""
+"""Curate the readable rows of bronze, set the others aside, and release them once mended."""
 
 from __future__ import annotations
 
@@ -7,19 +7,30 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.errors import RowCountMismatch, require
+from tierflow.errors import RowCountMismatch, RunStateError, require
+from tierflow.functions.basics import column
+from tierflow.functions.parsing import parse_time
 from tierflow.operators.columns import stamp
 from tierflow.operators.incremental import after_mark, for_run, high_water_mark
+from tierflow.plans.gold import GoldTable, present_run
 from tierflow.plans.silver import append_run, split_readable, unreadable_values
 from tierflow.runtime.session import configure
 from tierflow.spec import INGEST_DATE, RUN_ID, TRAFFIC, FeedSpec
 from tierflow.storage.layout import Layout
+from tierflow.storage.ledger import Ledger
+from tierflow.storage.rewrite import finish_rewrites, rewrite_partitions
 from tierflow.storage.runs import RunTable
 from tierflow.storage.stores import Store, open_store
+from tierflow.storage.tracked import Commit
 
 log = logging.getLogger(__name__)
 
 REASONS = "reasons"
+# The slips that `mended` puts right: patterns, each with what replaces it.
+MEANS_NULL = ("", "n/a")
+TIME_SLIPS = {r"\A(.{10}) ": "$1T", r"\A(.{19})\z": "$1.000"}
+INTEGER_SLIPS = {r"\.0\s*\z": ""}
+NUMBER_SLIPS = {",": "."}
 
 
 def open_quarantine(spark: SparkSession, table: str) -> Store:
@@ -51,3 +62,48 @@ def curate_readable(
         raise RowCountMismatch(f"{curated:,} curated and {set_aside:,} set aside, of {expected:,}")
     log.info("Run %s curated %d rows and quarantined %d", run_id, curated, set_aside)
     return curated, set_aside
+
+
+def mended(raw: DataFrame, spec: FeedSpec = TRAFFIC) -> DataFrame:
+    """Raw rows with the feed's usual slips put right in their times and numbers.
+
+    An empty text or "n/a" becomes null. A time may lack its fraction or have a space for the T, an
+    integer may end in ".0", and a number may have a comma for its point. The year follows the time.
+    """
+    mends = {}
+    for names, slips in (
+        (spec.times, TIME_SLIPS),
+        (spec.integers, INTEGER_SLIPS),
+        (spec.numbers, NUMBER_SLIPS),
+    ):
+        for name in names:
+            mends[name] = F.when(~column(name).isin(*MEANS_NULL), column(name))
+            for pattern, replacement in slips.items():
+                mends[name] = F.regexp_replace(mends[name], pattern, replacement)
+    return raw.withColumns(mends).withColumn(spec.year, F.year(parse_time(spec.event_time)))
+
+
+def release(quarantine: Store, silver: RunTable, gold: GoldTable, run_id: str) -> Commit:
+    """Move the quarantined rows that parse once `mended` to silver and gold, as a run of their own.
+
+    The others stay as they are. A release notes which runs' rows it takes on before it starts, so
+    one that stopped is finished first and neither loses nor doubles a row.
+    """
+    require(run_id=run_id)
+    finish_rewrites(quarantine)
+    ledger = Ledger(quarantine, "releases")
+    if run_id not in (step.name for step in ledger.steps()):
+        if silver.report(run_id):
+            raise RunStateError(f"Run {run_id} has finished; a release needs a run id of its own")
+        filled = quarantine.layout.partitions_of(quarantine.read())
+        ledger.begin(run_id, runs=[run for run in silver.run_ids() if (run,) in filled])
+    for step in ledger.unfinished():
+        partitions = [(run,) for run in ledger.details(step)["runs"]]
+        waiting = quarantine.read().where(quarantine.layout.within(partitions))
+        tried = mended(waiting.withColumn("_raw", F.struct("*")), gold.spec)
+        passing, failing = split_readable(tried, gold.spec)
+        append_run(passing.drop("_raw", REASONS), silver, step.name, gold.spec)
+        present_run(silver, gold, step.name)
+        rewrite_partitions(quarantine, partitions, failing.select("_raw.*"))
+        ledger.finish(step)
+    return gold.find(run_id)

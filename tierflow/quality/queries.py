@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.plans.silver import open_silver
+from tierflow.plans.gold import open_gold, present_run
+from tierflow.plans.silver import open_silver, typed, unreadable_values
 from tierflow.quality.feed_fields import drift_by_pull, profile_fields
 from tierflow.quality.profiles import drift_by_load, profile_text_columns
-from tierflow.quality.quarantine import REASONS, curate_readable, open_quarantine
+from tierflow.quality.quarantine import REASONS, curate_readable, mended, open_quarantine, release
 from tierflow.quality.rules import check_locations, key_conflicts, score_loads
 from tierflow.quality.sampling import draw_sample
-from tierflow.runtime.scratch import Workspace
+from tierflow.runtime.scratch import Workspace, materialize
 from tierflow.sources.archive import Archive
 from tierflow.spec import INGEST_DATE, RECORD_ID
 
@@ -35,6 +36,30 @@ def quarantine_unreadable(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select(RECORD_ID, INGEST_DATE, F.inline(REASONS))
 
 
+def release_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What mending does to each quarantined row, after those that pass went to silver and gold."""
+    landed, workspace = Archive(spark, data_dir).bronze(), Workspace(spark)
+    quarantine = open_quarantine(spark, workspace.table("quarantine"))
+    silver = open_silver(spark, workspace.table("silver"))
+    gold = open_gold(spark, workspace.table("gold"))
+    curate_readable(landed, silver, quarantine, "r1")
+    present_run(silver, gold, "r1")
+    set_aside = materialize(quarantine.read())
+    release(quarantine, silver, gold, "release")
+
+    tried = mended(set_aside).withColumn("failed_after", F.size(unreadable_values()))
+    released = F.col("failed_after") == 0
+    values = ("crash_timestamp", "injuries_total", "latitude", "longitude")
+    return typed(tried).select(
+        RECORD_ID,
+        INGEST_DATE,
+        F.size(REASONS).alias("failed_before"),
+        "failed_after",
+        released.alias("released"),
+        *(F.when(released, F.col(name)).alias(name) for name in values),
+    )
+
+
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group ids that the feed's own year, month or weekday would split into several rows."""
     return key_conflicts(Archive(spark, data_dir).bronze())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tierflow.operators.incremental import after_mark, from_own_files
+from tierflow.plans.adoption import adopt
 from tierflow.plans.blocks import add_run_to_blocks, open_block_summary
 from tierflow.plans.bronze import (
     LoadReport,
@@ -40,11 +41,10 @@ def _fetch(spark: SparkSession, request: Request) -> str:
 
 def _ingest(spark: SparkSession, request: Request) -> list[LoadReport]:
     """Land the unseen records of --api_url, or of stored HTTP answers, in bronze."""
-    index = _key_index(spark, request)
-    options = {"pulled_at": request.pulled_at, "strict": request.strict, "index": index}
+    options = {"pulled_at": request.pulled_at, "index": _key_index(spark, request)}
     if not request.api_url:
         places = (request.source_path, request.target_path)
-        return ingest_recorded(spark, *places, request.spec, **options)
+        return ingest_recorded(spark, *places, request.spec, strict=request.strict, **options)
     return [ingest_feed(spark, _feed(request), request.target_path, request.spec, **options)]
 
 
@@ -97,6 +97,12 @@ def _refresh(spark: SparkSession, request: Request) -> RefreshReport:
     return refresh(spark, *places, request.run_id, request.spec, **options)
 
 
+def _adopt(spark: SparkSession, request: Request) -> RefreshReport:
+    """Take over a --silver_table and a gold table that another tool made, and refresh them."""
+    places = (request.source_path, request.silver_table, request.target_path)
+    return adopt(spark, *places, request.run_id, request.spec)
+
+
 def _blocks(spark: SparkSession, request: Request) -> Commit:
     """Add one run of silver to the summary per street block and month."""
     rows = open_silver(spark, request.source_path).finished_rows(request.run_id)
@@ -112,7 +118,8 @@ def _monthly(spark: SparkSession, request: Request) -> list[Commit]:
 def _upsert(spark: SparkSession, request: Request) -> None:
     """Apply deliveries to the current records, which start as --bronze_path if that is given."""
     request.require("target_path")
-    deliveries, current = request.read(spark), CurrentRecords(spark, request.target_path)
+    deliveries = request.read(spark)
+    current = CurrentRecords(spark, request.target_path, request.id_buckets)
     if request.bronze_path:
         current.start_from(request.read(spark, "bronze_path"))
     for pulled_at, pull in each_pull(deliveries, only=request.pulled_at):
@@ -132,6 +139,7 @@ REFRESH: dict[str, Task] = {
     "validate": _validate,
     "present": _present,
     "all": _refresh,
+    "adopt": _adopt,
     "blocks": _blocks,
     "monthly": _monthly,
 }

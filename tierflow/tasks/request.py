@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.errors import require
 from tierflow.plans.bronze import bronze_layout
+from tierflow.records.current import ID_BUCKETS
 from tierflow.spec import TRAFFIC, FeedSpec
 from tierflow.storage.rewrite import read_settled
 from tierflow.storage.stores import open_store
@@ -42,6 +43,7 @@ class Request:
     model_path: str | None = _option("the folder of a saved model")
     key_index: str | None = _option("a catalog table for bronze's keys, which speeds up huge loads")
     key_filter: str | None = _option("the place of the Bloom filter of bronze's keys")
+    id_buckets: int = _option("buckets per month for new current records", int, ID_BUCKETS)
 
     api_url: str | None = _option("the feed's address; may hold {page}, {offset} and {limit}")
     pages: int | None = _option("how many pages to fetch (default: until one is empty)", int)
@@ -59,7 +61,8 @@ class Request:
     files_per_batch: int | None = _option("the most files that a stream takes at once", int)
     every: int | None = _option("keep a stream running, with a batch every so many seconds", int)
 
-    strict: bool = _flag("fail on a bad page or an unreadable value")
+    strict: bool = _flag("fail on a bad page among stored answers, or on an unreadable value")
+    with_withdrawn: bool = _flag("let a repair of gaps bring back the loads of withdrawn runs")
     skip_nulls: bool = _flag("don't let a run's unknown sum erase a total of gold")
 
     def require(self, *names: str) -> None:

@@ -7,12 +7,14 @@ from pyspark.sql import SparkSession
 from tierflow.maintenance import gold_repair
 from tierflow.maintenance.compaction import compact
 from tierflow.maintenance.dedupe import remove_copies
+from tierflow.maintenance.erasure import ErasureReport, erase
 from tierflow.maintenance.marks import repair_gaps
 from tierflow.maintenance.reclustering import recluster
 from tierflow.maintenance.refiling import refile
 from tierflow.plans.bronze import open_bronze
 from tierflow.plans.gold import GoldTable, open_gold
 from tierflow.plans.silver import open_silver, split_readable
+from tierflow.quality.quarantine import open_quarantine, release
 from tierflow.storage.runs import RunTable
 from tierflow.storage.stores import Folder, companion
 from tierflow.storage.tracked import Commit
@@ -49,7 +51,8 @@ def _fill_gaps(spark: SparkSession, request: Request) -> int:
     landed, silver = request.read(spark), open_silver(spark, request.target_path)
     if request.strict:
         landed, _ = split_readable(landed, request.spec)
-    return repair_gaps(landed, silver, request.run_id, request.spec)
+    options = {"with_withdrawn": request.with_withdrawn}
+    return repair_gaps(landed, silver, request.run_id, request.spec, **options)
 
 
 def _reconcile(spark: SparkSession, request: Request) -> Commit:
@@ -72,6 +75,21 @@ def _withdraw(spark: SparkSession, request: Request) -> Commit:
     return gold_repair.withdraw_run(silver, gold, request.run_id, skip_nulls=request.skip_nulls)
 
 
+def _release(spark: SparkSession, request: Request) -> Commit:
+    """Mend the rows in silver's quarantine, and add those that then parse to silver and gold."""
+    silver, gold = _silver_and_gold(spark, request)
+    quarantine = open_quarantine(spark, companion(request.source_path, "quarantine"))
+    return release(quarantine, silver, gold, request.run_id)
+
+
+def _erase(spark: SparkSession, request: Request) -> ErasureReport:
+    """Erase the source's ids from --bronze_path, --silver_table and gold, and keep them out."""
+    bronze = open_bronze(spark, request.bronze_path, request.spec)
+    silver = open_silver(spark, request.silver_table)
+    gold = open_gold(spark, request.target_path, request.spec)
+    return erase(request.read(spark), bronze, silver, gold, skip_nulls=request.skip_nulls)
+
+
 def _silver_and_gold(spark: SparkSession, request: Request) -> tuple[RunTable, GoldTable]:
     silver = open_silver(spark, request.source_path)
     return silver, open_gold(spark, request.target_path, request.spec)
@@ -88,4 +106,6 @@ REPAIR: dict[str, Task] = {
     "reconcile": _reconcile,
     "reprocess": _reprocess,
     "withdraw": _withdraw,
+    "release": _release,
+    "erase": _erase,
 }
