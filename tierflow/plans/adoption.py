@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tierflow.storage.stores import Table
 from tierflow.errors import DuplicateKey, RunStateError, SchemaError, require
 from tierflow.functions.keys import is_identified
 from tierflow.operators.columns import require_columns
@@ -47,7 +48,7 @@ def adopt(
         _copy(spark.table(silver_table), spark.table(gold_table), silver, gold)
     for store in (silver.store, gold.store):
         if kind_of(spark, store.name) == TABLE:
-            spark.sql(f"ALTER TABLE {store.name} RENAME TO {companion(store.name, 'original')}")
+            _keep_as_original(spark, store.name)
         store.publish()
     return refresh(spark, bronze_path, silver_table, gold_table, run_id, spec)
 
@@ -61,6 +62,14 @@ def _copy(rows: DataFrame, totals: DataFrame, silver: RunTable, gold: GoldTable)
     gold.merge(ADOPTION, totals)
 
 
+def _keep_as_original(spark: SparkSession, name: str) -> None:
+    definition, original = Table(spark, name).definition, companion(name, "original")
+    spark.sql(f"ALTER TABLE {name} RENAME TO {original}")
+    if definition["type"] == "MANAGED" and definition.get("partition_columns"):
+        # Spark's own catalog moves the files, but goes on looking for partitions where they were.
+        spark.sql(f"MSCK REPAIR TABLE {original} SYNC PARTITIONS")
+
+
 def _refuse_unfit(rows: DataFrame, totals: DataFrame, spec: FeedSpec) -> None:
     wanted = StructType.fromDDL(gold_shape(spec).schema)
     require_columns(rows, (*SILVER_KEYS, *spec.group, *spec.calendar, *spec.sums.values()))
