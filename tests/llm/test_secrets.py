@@ -18,7 +18,7 @@ ACCESS, KEY = "AKIA" + "MADEUP00" * 2, "MadeUp0Key" * 4
 
 def base_spans(text: str | None) -> list[str]:
     found = sorted(
-        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -31,7 +31,7 @@ def test_base_spans_equal_those_of_a_plain_search(spark, tmp_path, data_root):
     pieces = ["token", "API_KEY", "ſecret", "Password", "=", ":", " ", '"', "'", "\n", "\n\n"]
     pieces += ["𝔘", "é", "abc", "abcdef012345", "AKIA", "MADEUP00", "token=", "passwd: "]
     texts = ["".join(rng.choices(pieces, k=60)) for _ in range(300)]
-    texts += ["token=token: abcdefg", "a" * 24 + "pikey=madeup", f"{ACCESS} token=madeup " * 4_000]
+    texts += ["token=token: abcdefg", f"secret={ACCESS}", f"{ACCESS} token=madeup " * 4_000]
     rows = [*recorded(data_root), *ODD_ROWS, *enumerate(texts, 1_000), *[(800, "token=madeup")] * 2]
 
     def expected(doc_id: int | None, spans: list[str]) -> tuple:

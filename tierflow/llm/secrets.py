@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,47 +29,38 @@ REACH = 200
 class Part:
     """A `kind` of span, and its `role` in a credential.
 
-    Its spans are the leftmost matches of `pattern` that don't overlap, less those in which any of
-    the patterns in `requires` isn't found. `pattern` must not match the empty text.
+    Its spans come from the leftmost matches of `pattern` that don't overlap, which must not be
+    empty. A span is the whole match, or its `group`, which must end it. Spans under `min_chars`,
+    and those in which any pattern of `requires` isn't found, are dropped.
     """
 
     kind: str
     role: str
     pattern: str
-    weak: bool = False
+    group: int = 0
+    min_chars: int = 1
     requires: tuple[str, ...] = ()
+    weak: bool = False
 
 
-def _assignment(names: str, value: str) -> str:
-    return rf"""(?i:{names})["']?\x20*[:=]\x20*["']?{value}"""
+def assigned(kind: str, role: str, names: str, value: str, **options: Any) -> Part:
+    """The part that is a `value` assigned to one of the `names`, which may be in either case."""
+    return Part(kind, role, rf"""(?i:{names})["']?\x20*[:=]\x20*["']?({value})""", 1, **options)
 
 
 BASE_PARTS = (
-    Part(
-        "assign",
-        SECRET,
-        _assignment("password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+"),
-        requires=(r"""^[^:=]*[:=]\x20*+["']?+.{6}""",),
+    assigned(
+        "assign", SECRET, "password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+", min_chars=6
     ),
     Part("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}"),
     Part("hex", SECRET, "[0-9a-f]{24,}"),
 )
 PARTS = (
     *BASE_PARTS,
-    Part("key", SECRET, "[A-Za-z0-9+/]{32,}={0,2}", weak=True, requires=("[a-z]", "[A-Z]", r"\d")),
-    Part(
-        "pass",
-        SECRET,
-        _assignment("(?<![a-z])(?:pass(?:word|phrase)?|pwd)", r"""[^\s"']+"""),
-        weak=True,
-    ),
-    Part(
-        "user",
-        IDENTIFIER,
-        _assignment("(?<![a-z])(?:user(?:name)?|login|(?:client|key)_?id)", r"[\w.@-]+"),
-        weak=True,
-    ),
-    Part("endpoint", ENDPOINT, r"(?<![a-z])(?:[a-z]++://|host(?:name)? *[:=] *)[\w.:-]+", True),
+    Part("key", SECRET, "[A-Za-z0-9+/]{32,}={0,2}", requires=("[a-z]", "[A-Z]", r"\d"), weak=True),
+    assigned("pass", SECRET, "pass(?:word|phrase)?|pwd", r"""[^\s"']+""", weak=True),
+    assigned("user", IDENTIFIER, "user(?:name)?|login|(?:client|key)_?id", r"[\w.@-]+", weak=True),
+    Part("endpoint", ENDPOINT, r"(?:://|host(?:name)? *[:=] *)([\w.:-]+)", group=1, weak=True),
 )
 # A scope ends at a blank line, and before a section heading in square brackets.
 SCOPE_END = Part("scope", BOUNDARY, r"\n(?=[ \t\r]*+(?:\n|\[[^\]\n]*+\]))", weak=True)
@@ -97,11 +89,14 @@ def scan_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = RE
 
 
 def _steps(text: Column, part: Part) -> Column:
-    """For each match, the `gap` before it, its `size`, and whether it is `valid`."""
-
-    def step(match: Column, gap: Column) -> Column:
-        valid = all_of(match.rlike(pattern) for pattern in part.requires).alias("valid")
-        return F.struct(F.length(gap).alias("gap"), F.length(match).alias("size"), valid)
+    """For each match, its span's `size`, the `gap` before that, and whether it is `valid`."""
+
+    def step(match: Column, between: Column) -> Column:
+        span = F.regexp_extract(match, part.pattern, part.group) if part.group else match
+        size = F.length(span)
+        gap = F.length(between) + F.length(match) - size
+        valid = all_of([size >= part.min_chars, *map(span.rlike, part.requires)])
+        return F.struct(gap.alias("gap"), size.alias("size"), valid.alias("valid"))
 
     def steps(found: Column) -> Column:
         gaps = F.slice(F.split(text, part.pattern), 1, F.size(found))
