@@ -13,7 +13,7 @@ from tierflow.operators import incremental
 from tierflow.operators.columns import stamp
 from tierflow.plans.bronze import landing_form
 from tierflow.records.amendments import apply_corrections, corrections, create_corrected_summary
-from tierflow.records.current import ID_BUCKETS, CurrentRecords
+from tierflow.records.current import CurrentRecords
 from tierflow.records.history import extend_history, open_history
 from tierflow.runtime.scratch import materialize
 from tierflow.storage.ledger import Ledger
@@ -66,13 +66,13 @@ def test_a_record_that_was_left_in_two_partitions_ends_in_one(
 
 
 def test_a_pull_that_stops_while_partitions_are_swapped_loses_nothing(spark, place):
-    current = CurrentRecords(spark, place("current"))
+    current = CurrentRecords(spark, place("current"), buckets=1)
     current.start_from(landed(spark, record("a", "2023-01-01"), record("b"), record(None)))
     amended = pull(spark, 1, record("a", hurt=2))
     with stopping_at(Ledger, "finish"):
         current.apply_pull(amended, day(1))
     # The worst case: the partition was gone and its replacement not yet in place.
-    current.store.clear([(2024, 3, bucket) for bucket in range(ID_BUCKETS)])
+    current.store.clear([(2024, 3, 0)])
 
     current.apply_pull(amended, day(1))
     rows = bag(current.store.read(), "crash_record_id", "injuries_total")

@@ -11,9 +11,11 @@ from tierflow.maintenance.compaction import compact, partition_sizes
 from tierflow.maintenance.reclustering import recluster
 from tierflow.maintenance.refiling import refile
 from tierflow.plans.bronze import landing_form, open_bronze
+from tierflow.plans.silver import open_silver
 from tierflow.storage.layout import Layout
 from tierflow.storage.ledger import Ledger
 from tierflow.storage.rewrite import rewrite_partitions
+from tierflow.storage.runs import with_key_range
 from tierflow.storage.stores import Folder, open_store
 from tierflow.tasks.registry import run_task
 from tierflow.tasks.request import Request
@@ -118,3 +120,16 @@ def test_reclustering_rewrites_only_overlapping_partitions(spark, place):
     }
     assert bag(store.read()) == rows
     assert others < data_files(store.location())
+
+
+def test_the_tidy_key_ranges_of_a_tangled_run_keep_their_files(spark, place):
+    silver = open_silver(spark, place("silver"))
+    for stamp, key in {"2024-01-01": "id", "2024-04-01": "pmod(id, 100)"}.items():
+        columns = (f"TIMESTAMP '{stamp}' AS ingest_date", f"lpad({key}, 3, '0') AS group_id")
+        rows = spark.range(0, 400, 1, 4).selectExpr("'r1' AS run_id", *columns)
+        silver.store.append(with_key_range(rows), shuffle=False)
+    before, rows = data_files(silver.store.location()), bag(silver.read())
+    recluster(silver.store)
+    kept = before & data_files(silver.store.location())
+    assert [path.parent.name for path in kept] == ["key_range=20241"] * 4
+    assert bag(silver.read()) == rows

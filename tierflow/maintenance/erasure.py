@@ -70,7 +70,7 @@ def _mend_gold(keys: DataFrame, silver: RunTable, gold: GoldTable, skip_nulls: b
     runs = presented_runs(gold)
     counted = lookup(silver.read().where(F.col(RUN_ID).isin(runs)), keys, keys.columns, "left_semi")
     touched = materialize(counted.select(RUN_ID, F.col(GROUP_ID).alias(ID)).distinct())
-    changed_runs = [run_id for (run_id,) in silver.store.layout.partitions_of(touched)]
+    changed_runs = [run for (run,) in collect_bounded(touched.select(RUN_ID).distinct(), "runs")]
     if not changed_runs:
         return 0
     rows = silver.read().where(F.col(RUN_ID).isin(changed_runs))

@@ -47,10 +47,11 @@ def overlap_depths(store: Store) -> DataFrame:
 
 
 def recluster(store: Store, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Rewrite in key order the partitions whose files overlap more than `max_depth` deep.
+    """Rewrite in key order the key ranges whose files overlap more than `max_depth` deep.
 
-    A partition is the least that Spark can overwrite. Returns one row per partition, which says
-    whether it was `rewritten` and gives its files, depth and rows before and after.
+    A key range is a partition, the least that Spark can overwrite: a quarter of a run's stamps in
+    silver, and a year of days in gold. Returns one row for each, which says whether it was
+    `rewritten` and gives its files, depth and rows before and after.
     """
     finish_rewrites(store)
     keys = list(store.layout.partition_by)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierflow.storage.stores import Table
 from tierflow.errors import DuplicateKey, RunStateError, SchemaError, require
 from tierflow.functions.keys import is_identified
 from tierflow.operators.columns import require_columns
@@ -20,7 +19,7 @@ from tierflow.plans.silver import SILVER_KEYS
 from tierflow.runtime.session import configure
 from tierflow.spec import RUN_ID, TRAFFIC, FeedSpec
 from tierflow.storage.runs import RunTable
-from tierflow.storage.stores import TABLE, companion, kind_of
+from tierflow.storage.stores import TABLE, Table, companion, kind_of
 
 ADOPTION = "adoption"
 

@@ -36,7 +36,7 @@ from tierflow.sources.pages import body_records
 from tierflow.sources.paging import Pulls
 from tierflow.sources.pulls import BY_PULL, PULL, each_pull, pull_name, with_pull_name
 from tierflow.sources.records import parse_storable, with_storable_names
-from tierflow.spec import GROUP_ID, INGEST_DATE, RUN_ID, TRAFFIC, FeedSpec
+from tierflow.spec import GROUP_ID, INGEST_DATE, KEY_RANGE, RUN_ID, TRAFFIC, FeedSpec
 from tierflow.storage.key_index import KeyIndex
 from tierflow.storage.layout import Layout
 from tierflow.storage.rewrite import finish_rewrites
@@ -100,8 +100,8 @@ def landing_form(
     records: DataFrame, spec: FeedSpec = TRAFFIC, stored_columns: Iterable[str] = ()
 ) -> DataFrame:
     """Decoded records as bronze holds them: points as JSON text, and with partition columns."""
-    reserved = (INGEST_DATE, RUN_ID, GROUP_ID, spec.year, *spec.times.values(), "_metadata")
-    named = with_storable_names(records, (*spec.fields, *stored_columns), reserved)
+    added = (INGEST_DATE, RUN_ID, GROUP_ID, KEY_RANGE, spec.year, *spec.times.values())
+    named = with_storable_names(records, (*spec.fields, *stored_columns), (*added, "_metadata"))
     rows = with_absent_as_null(named, (spec.event_time, spec.month))
     return stringify(rows, (*spec.points, spec.month)).withColumns(
         {spec.year: F.year(parse_time(spec.event_time)), spec.month: parse_int(spec.month)}

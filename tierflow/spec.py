@@ -12,6 +12,7 @@ from tierflow.errors import SchemaError
 INGEST_DATE = "ingest_date"
 RUN_ID = "run_id"
 GROUP_ID = "group_id"
+KEY_RANGE = "key_range"
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from tierflow.operators.columns import lead_with, require_columns
 from tierflow.operators.drift import warn_on_drift
 from tierflow.operators.incremental import for_run, high_water_mark
 from tierflow.runtime.frames import collect_bounded, distinct_times
-from tierflow.spec import INGEST_DATE, RUN_ID
+from tierflow.spec import INGEST_DATE, KEY_RANGE, RUN_ID
 from tierflow.storage.layout import Layout
 from tierflow.storage.ledger import DONE, Ledger, Step
 from tierflow.storage.rewrite import finish_rewrites
@@ -37,8 +37,16 @@ class RunReport:
     mark_after: datetime | None
 
 
+def with_key_range(rows: DataFrame) -> DataFrame:
+    """Add the quarter of each row's stamp, such as 20243, which partitions a run."""
+    return rows.withColumn(KEY_RANGE, F.year(INGEST_DATE) * 10 + F.quarter(INGEST_DATE))
+
+
 class RunTable:
-    """Rows in one partition per run, clustered on `cluster_by`, which readers see first.
+    """Rows in one directory per run, clustered on `cluster_by`, which readers see first.
+
+    Below that lies a partition per range of stamps, so that tidying or erasing part of a long run
+    leaves the rest of its files alone.
 
     A run counts once the ledger says that it is done. The rows of a run that stopped earlier are
     taken out before the next write, and the mark hasn't moved, so they are simply picked up again.
@@ -48,15 +56,15 @@ class RunTable:
         self, spark: SparkSession, target: str, cluster_by: tuple[str, ...], adopting: bool = False
     ) -> None:
         def keys_first(names: list[str]) -> list[str]:
-            return [*cluster_by, *(name for name in names if name not in cluster_by)]
+            return [*cluster_by, *(name for name in names if name not in (*cluster_by, KEY_RANGE))]
 
-        layout = Layout({RUN_ID: "string"}, cluster_by)
+        layout = Layout({RUN_ID: "string", KEY_RANGE: "int"}, cluster_by)
         self.store = open_published(spark, target, layout, None, keys_first, adopting=adopting)
         self._ledger = Ledger(self.store, "runs")
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return lead_with(self.store.read(), self.store.layout.cluster_by)
+        return lead_with(self.store.read().drop(KEY_RANGE), self.store.layout.cluster_by)
 
     def rows_of(self, run_id: str) -> DataFrame:
         """The rows of one run."""
@@ -103,22 +111,20 @@ class RunTable:
         the keys don't depend on belong in `convert`, which is applied only after the shuffle.
         """
         require(run_id=run_id)
-        require_columns(rows, (INGEST_DATE, *self.store.layout.keys))
+        require_columns(rows, (RUN_ID, INGEST_DATE, *self.store.layout.cluster_by))
         self.recover()
         if report := self.report(run_id):
             return report
 
         before = to_micros(self.mark())
-        clustered = convert(self.store.layout.distribute(rows))
+        clustered = convert(self.store.layout.distribute(with_key_range(rows)))
         if (stored := self.store.read_if_exists()) is None:
             self.store.prepare(clustered)
         else:
             warn_on_drift(clustered.schema, stored.schema, self.store.target)
         step = self._ledger.begin(run_id, mark_before=before)
-        if rows.isEmpty():
-            return self._finish(step, 0, before, before)
         latest = {"latest": F.unix_micros(F.max(INGEST_DATE))}
-        written = self.store.replace([(run_id,)], clustered, shuffle=False, metrics=latest)
+        written = self.store.replace([], clustered, shuffle=False, metrics=latest)
         after = max((at for at in (before, written["latest"]) if at is not None), default=None)
         return self._finish(step, written["rows"], before, after)
 
@@ -138,7 +144,7 @@ class RunTable:
 
     def take_over(self, rows: DataFrame) -> list[str]:
         """Store rows of many runs at once, as if each had been added in turn; return their ids."""
-        self.store.replace([], rows)
+        self.store.replace([], with_key_range(rows))
         latest = F.unix_micros(F.max(INGEST_DATE)).alias("latest")
         runs = rows.groupBy(RUN_ID).agg(latest, F.count("*")).orderBy("latest", RUN_ID)
         before, known = None, set(self.run_ids())
@@ -156,11 +162,15 @@ class RunTable:
             if step.name.startswith(WITHDRAWAL):
                 self._finish_withdrawal(step)
             else:
-                self.store.clear([(step.name,)])
+                self._clear(step.name)
                 self._ledger.abandon(step)
 
+    def _clear(self, run_id: str) -> None:
+        if (stored := self.store.read_if_exists()) is not None:
+            self.store.clear(self.store.layout.partitions_of(for_run(stored, run_id)))
+
     def _finish_withdrawal(self, step: Step) -> None:
-        self.store.clear([(step.name.removeprefix(WITHDRAWAL),)])
+        self._clear(step.name.removeprefix(WITHDRAWAL))
         details = self._ledger.details(step)
         self._ledger.finish(step, **details, kept_rows=0, mark_after=details["mark_before"])
 
