@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.llm.rows import join_side
+from tierflow.operators.joins import lookup
 
 ORDER = 5
 CLASSES = ("accepted", "rejected")
@@ -61,11 +62,10 @@ def _gram_ratios(grams: DataFrame, counts: DataFrame) -> DataFrame:
         *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in CLASSES),
     )
     level = F.struct(F.length("suffix").alias("order"), *CLASSES, *contexts.columns[1:])
+    # Short suffixes and contexts are hot keys; every gram has the empty context.
+    suffixes = lookup(grams.withColumn("suffix", suffix), seen, ["suffix"])
     levels = (
-        grams.withColumn("suffix", suffix)
-        .join(seen, "suffix", "left")
-        .withColumn("context", context)
-        .join(contexts, "context", "left")
+        lookup(suffixes.withColumn("context", context), contexts, ["context"])
         .fillna(0)
         .groupBy("gram")
         .agg(F.sort_array(F.collect_list(level)).alias("levels"))
