@@ -26,7 +26,7 @@ from tierflow.llm.texts import WORD, count_matches, text_of
 from tierflow.operators.joins import lookup
 from tierflow.runtime.frames import collect_bounded, report_frame
 from tierflow.runtime.scratch import materialize
-from tierflow.runtime.session import configure
+from tierflow.runtime.session import SHUFFLE_PARTITIONS, configure
 
 Weights = Mapping[str | None, float]
 IDENTITY = ("doc_id", "text", "source")
@@ -77,7 +77,9 @@ class Mix:
         copies = self.draws.where(2 * F.col("words") >= F.col("size"))
         rows = keyed(self.docs, *IDENTITY).dropDuplicates(["row_key"])
         mixed = rows.join(copies, "row_key").select("shard", "turn", "row")
-        return mixed.repartition("shard").sortWithinPartitions("shard", "turn")
+        # Dealt in turn, shards fill the tasks evenly; hashed, several could fall to one.
+        tasks = int(mixed.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        return mixed.repartitionById(tasks, "shard").sortWithinPartitions("shard", "turn")
 
     def documents(self) -> DataFrame:
         """The rows of `shards` in that order, with just the input's columns."""
