@@ -6,6 +6,7 @@ import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tierflow.functions.json_text import array_objects, field_kinds, parse_point
@@ -78,6 +79,14 @@ def test_numbers_stay_as_they_were_sent(spark):
     assert evaluate(spark, array_objects("text"), broken) == [None] * len(broken)
 
 
+def test_decimals_of_any_length_stay_as_they_were_sent(spark):
+    whole = "pmod(xxhash64(id), bigint(pow(10, id % 10)))"
+    number = f"{whole} || '.' || right(string(xxhash64(id, 1)), int(1 + id % 11))"
+    records = spark.range(200_000).selectExpr(f"'{{\"n\" : ' || {number} || '}}' AS record")
+    read = records.select("record", array_objects(F.expr("'[' || record || ']'"))[0].alias("read"))
+    assert read.where("NOT read <=> replace(record, ' ')").isEmpty()
+
+
 def test_names_that_clash_are_merged_or_told_apart(spark):
     text = '{":@zone":"1","zone":null,"Kind":"odd","kind":"usual","stamp":"theirs","":"blank"}'
     records = parse_records(frame(spark, [{"record": text}]))

@@ -20,6 +20,12 @@ VALUE_KINDS = ("string", "number", "boolean", "nested", "null")
 RAW_POINT = "struct<type: string, coordinates: string>"
 # Starts a string that stands for a number. Unicode keeps U+FDD0 for such use within a program.
 NUMBER_MARK = "\ufdd0number\ufdd0"
+# A quick test for a value that starts like a number, but isn't one that a double gives back as it
+# stands: 0, or up to seven digits and up to eight decimals of which the last isn't 0.
+MAY_BE_FRAGILE = (
+    r'[:,\[](?<![^"\s]:)\s*+(?=[-\d])'
+    r"(?!(?:0|-?[1-9]\d{0,6}+(?:\.\d{0,7}[1-9])?)(?![\d.eE]))"
+)
 # All up to the next number that might not be written back as it stands, and then that number.
 FRAGILE_NUMBER = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?:-?[1-9]\d{0,17}+|0)(?![\d.eE]))*+)'
@@ -120,8 +126,9 @@ def _read_whole(
 
 
 def _quote_numbers(text: Column) -> Column:
-    """Turn numbers other than plain integers into marked strings, which the parser leaves alone."""
-    return F.regexp_replace(text, FRAGILE_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    """Turn the numbers that the parser might change into marked strings, which it leaves alone."""
+    quoted = F.regexp_replace(text, FRAGILE_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    return F.when(text.rlike(MAY_BE_FRAGILE), quoted).otherwise(text)
 
 
 def _unquote_numbers(value: Column) -> Column:
