@@ -19,6 +19,7 @@ from tests.llm.corpus import (
     words,
     write_table,
 )
+from tierflow.llm import near_dedup
 from tierflow.llm.chosen_path import Forest
 from tierflow.llm.near_dedup import Similarity, near_duplicates, without_near_duplicates
 from tierflow.llm.queries import near_duplicate_groups
@@ -57,18 +58,36 @@ def test_the_groups_equal_those_of_all_pairs(spark, tmp_path, data_root):
     assert (801, 8, 800, False) in result and (802, 7, 802, True) in result
 
 
-def test_crowds_clouds_and_chains_that_no_task_could_hold_lose_no_link(spark):
+@pytest.mark.parametrize("unscreened", [0, 4])
+def test_crowds_clouds_and_chains_that_no_task_could_hold_lose_no_link(spark, unscreened):
     crowd = [edited(prose(1, 200), n % 9, 100 + n) for n in range(150)]
     cloud = [edited(prose(2, 200), 4, 300 + n // 2) + " end" * (n % 2) for n in range(80)]
     chain = [" ".join(prose(3, 900)[at : at + 150]) for at in range(0, 700, 10)]
     texts = [*crowd, *cloud, *chain]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts))
-    small_tasks = Similarity(leaf_size=6, chunk_documents=16, links_per_task=50)
+    small_tasks = Similarity(
+        leaf_size=6, chunk_documents=16, unscreened_chunks=unscreened, links_per_task=50
+    )
     found = near_duplicates(documents(spark, rows), small_tasks)
     assert bag(found, *COLUMNS) == by_all_pairs(rows, 5)
 
 
+def test_an_outsider_with_the_least_id_leaves_a_crowd_in_one_piece(spark, monkeypatch):
+    def counting(members, *arguments):
+        compared.append(members.count())
+        return link_tiles(members, *arguments)
+
+    compared, link_tiles = [], near_dedup._link_tiles
+    monkeypatch.setattr(near_dedup, "_link_tiles", counting)
+    crowd = [" ".join([*prose(1, 200), f"end{n}"]) for n in range(400)]
+    rows = list(enumerate([" ".join(prose(1, 200) + prose(2, 52)), *crowd]))
+    unscreened = Similarity(chunk_documents=16, unscreened_chunks=1_000)
+    found = near_duplicates(documents(spark, rows), unscreened)
+    assert bag(found, "component_id") == {(0,): 1, (1,): 400}
+    assert 3 * len(rows) < sum(compared) < 4 * len(rows)
+
+
 def test_pairs_right_at_the_threshold_are_found_with_the_promised_recall(spark):
     rows = enumerate(" ".join(prose(n, 54)[cut:]) for n in range(1_500) for cut in (0, 10))
     outcomes = bag(near_duplicates(documents(spark, rows)), "kept")

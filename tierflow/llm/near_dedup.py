@@ -21,12 +21,16 @@ from tierflow.llm.arrays import Batches, each_group
 from tierflow.llm.chosen_path import LEAF_SIZE, Forest
 from tierflow.llm.graph import LINKS, LINKS_PER_TASK, components, least_reachable, link_batch
 from tierflow.llm.minhash import overlaps, shingle_set, sketch_documents
+from tierflow.llm.prefix_filter import chunks_to_meet
 from tierflow.llm.rows import doc_id, join_side, keyed
 from tierflow.llm.texts import text_of
 from tierflow.operators.joins import lookup
 from tierflow.runtime.scratch import materialize, materialize_measured
 from tierflow.runtime.session import configure
 
+# The chunks of the second deal cut across those of the first, and so tie them together.
+DEALS = 2
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -42,8 +46,14 @@ class Similarity:
     leaf_size: int = LEAF_SIZE
     chunk_documents: int = 500
     chunk_bytes: int = 4_000_000
+    unscreened_chunks: int = 4
     links_per_task: int = LINKS_PER_TASK
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of whole numbers, so that no rounding decides a link."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 DEFAULT_SIMILARITY = Similarity()
 
@@ -98,36 +108,54 @@ def _with_texts(clumps: DataFrame, docs: DataFrame) -> DataFrame:
 def _confirmed_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect whatever comparing all members of each clump would connect.
 
-    Every chunk of a clump is compared within itself and with the clump's least member. In a crowd
-    of near copies that connects nearly all, so the work grows with the crowd and not its square.
+    A large clump is dealt into chunks in independent ways, and each chunk is compared within itself.
+    That connects every crowd of near copies, at a cost that grows with it and not with its square.
     """
     chunks = _chunks(F.lit(True), similarity).alias("chunks")
     large = members.groupBy("clump").agg(chunks).where(F.col("chunks") > 1)
     large, found = materialize_measured(large)
     chunked = lookup(members, large, ["clump"]).fillna({"chunks": 1})
-    is_anchor = F.col("doc_id") == F.col("clump")
-    visited = F.when(is_anchor, _below(F.col("chunks"))).otherwise(F.array(_own_chunk("chunks")))
-    tiles = chunked.withColumn("chunk", F.explode(visited))
-    links = materialize(_link_tiles(tiles, F.xxhash64("clump", "chunk"), similarity))
+    tiles = chunked.withColumn("deal", F.explode(_below(F.least("chunks", F.lit(DEALS)))))
+    links = _link_tiles(tiles, F.xxhash64("clump", "deal", _own_chunk("chunks", "deal")), similarity)
     if not found["rows"]:
         return links
 
-    anchored = links.select("doc_id", F.col("root").alias("clump"), F.lit(False).alias("stray"))
-    divided = lookup(members, large, ["clump"], "left_semi")
-    marked = divided.join(anchored.distinct(), ["doc_id", "clump"], "left").fillna({"stray": True})
-    return links.unionByName(_link_strays(materialize(marked), similarity))
+    parts = components(links, similarity.links_per_task)
+    marked = _mark_strays(lookup(members, large, ["clump"], "left_semi"), parts)
+    return parts.unionByName(_link_strays(marked, similarity))
+
+
+def _mark_strays(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add each member's connected `part`, and whether it is a `stray` from its clump's largest."""
+    placed = members.join(parts, "doc_id", "left").withColumn("part", F.coalesce("root", "doc_id"))
+    placed = materialize(placed.drop("root"))
+    sizes = placed.groupBy("clump", "part").count()
+    largest = sizes.groupBy("clump").agg(F.max(F.struct("count", "part"))["part"].alias("largest"))
+    marked = lookup(placed, materialize(largest), ["clump"], "inner")
+    return marked.withColumn("stray", F.col("part") != F.col("largest"))
 
 
 def _link_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the members that didn't reach their clump's least with all of it, chunk by chunk."""
+    """Compare the strays with the rest of their clump, chunk by chunk.
+
+    A few strays visit every chunk. Where they are many, an exact screen picks each member's chunks.
+    """
     stray, strays, others = F.col("stray"), F.col("strays"), F.col("others")
+    are_many = strays > similarity.unscreened_chunks
     counts = members.groupBy("clump").agg(
         _chunks(stray, similarity).alias("strays"), _chunks(~stray, similarity).alias("others")
     )
+    counts, found = materialize_measured(counts.where(strays > 0), screened=F.count_if(are_many))
     own = F.when(stray, _own_chunk("strays")).otherwise(strays + _own_chunk("others"))
-    met = F.explode(_below(F.when(stray, strays + others).otherwise(strays)))
-    tiles = lookup(members, counts.where(strays > 0), ["clump"], "inner").withColumn("met", met)
-    tile = F.xxhash64("clump", F.least(own, "met"), F.greatest(own, "met"))
+    chunked = lookup(members, counts, ["clump"], "inner").withColumn("chunk", own)
+
+    every_chunk = F.explode(_below(F.when(stray, strays + others).otherwise(strays)))
+    tiles = chunked.where(~are_many).withColumn("met", every_chunk)
+    if found["screened"]:
+        screened = chunked.where(are_many)
+        visits = chunks_to_meet(screened, similarity.width, similarity.exact_threshold)
+        tiles = tiles.unionByName(screened.join(visits, "doc_id"))
+    tile = F.xxhash64("clump", F.least("chunk", "met"), F.greatest("chunk", "met"))
     return _link_tiles(tiles, tile, similarity)
 
 
@@ -140,8 +168,8 @@ def _chunks(counted: Column, similarity: Similarity) -> Column:
     return F.ceil(F.sum(F.when(counted, F.ceil(share * 1e6)).otherwise(0)) / 1e6)
 
 
-def _own_chunk(chunks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.greatest(chunks, F.lit(1)))
+def _own_chunk(chunks: str, *salts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", *salts), F.greatest(chunks, F.lit(1)))
 
 
 def _below(count: Column) -> Column:
@@ -150,7 +178,7 @@ def _below(count: Column) -> Column:
 
 def _link_tiles(members: DataFrame, tile: Column, similarity: Similarity) -> DataFrame:
     """Each member of each tile with the least id that it reaches there by confirmed links."""
-    width, threshold = similarity.width, Fraction(similarity.threshold).limit_denominator(10**6)
+    width, threshold = similarity.width, similarity.exact_threshold
 
     def confirm(batches: Batches) -> Iterator[pa.RecordBatch]:
         for group in each_group(batches, "tile"):
