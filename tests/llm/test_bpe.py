@@ -20,8 +20,7 @@ from tierflow.llm import bpe
 from tierflow.llm.perfect_hash import PerfectHash
 from tierflow.llm.queries import token_round_trip
 
-# The two libraries may know different versions of Unicode, so these blocks are long settled.
-SETTLED = st.characters(max_codepoint=0x52F) | st.sampled_from("  \n'sll字語🙂\u2003\u2028\u3000")
+COMMON = st.characters(max_codepoint=0x52F) | st.sampled_from("  \n'sll字語🙂\u2003\u2028\u3000")
 
 
 @pytest.fixture(scope="module")
@@ -48,11 +47,18 @@ def test_documents_get_the_librarys_ids_and_decode_again(spark, tmp_path, data_r
 
 
 @settings(max_examples=500, deadline=None)
-@given(text=st.text(SETTLED))
+@given(text=st.text(COMMON) | st.text())
 def test_any_text_gets_the_librarys_ids(tokenizer, library, text):
     assert tokenizer.encode(text).tolist() == library.encode_ordinary(text)
 
 
+def test_every_character_is_split_off_as_the_library_does(tokenizer, library):
+    # A contraction stays whole after a letter or digit, and loses its apostrophe to a symbol.
+    codes = (*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200))
+    text = "".join(f"{chr(code)}'s " for code in codes)
+    assert np.array_equal(tokenizer.encode(text), library.encode_ordinary(text))
+
+
 @given(text=st.text())
 def test_any_text_decodes_to_itself(tokenizer, text):
     assert tokenizer.decode(tokenizer.encode(text)) == text.encode()

@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 
 from tierflow.llm.arrays import Batches, in_slices
 from tierflow.llm.perfect_hash import PerfectHash
+from tierflow.llm.pretokens import PATTERN, pretokens
 from tierflow.llm.rows import doc_id
 from tierflow.llm.texts import text_of
 
-# The split pattern that the rank files were made with.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # A tokenizer is broadcast, so its size is bounded.
 MAX_TOKENS = 1 << 20
@@ -66,7 +65,7 @@ class Tokenizer:
         """The ids of the text."""
         if self._memo is None:
             self._memo = _Memo(self)
-        pieces = self._splitter.findall(text, concurrent=False)
+        pieces = pretokens(text, self._splitter)
         return np.frombuffer(b"".join(map(self._memo.__getitem__, pieces)), PACKED_ID)
 
     def decode(self, ids: np.ndarray | pa.Array) -> bytes:
