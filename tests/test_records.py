@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 from string import ascii_letters
 
 import pytest
 
 from tests.builders import bag, data_files, day, frame, record, stopping_at
-from tierflow.errors import RunStateError
+from tierflow.errors import RunStateError, SchemaError
+from tierflow.functions.calendar import year_month
 from tierflow.operators import incremental
 from tierflow.operators.columns import stamp
 from tierflow.plans.bronze import landing_form
 from tierflow.records.amendments import apply_corrections, corrections, create_corrected_summary
 from tierflow.records.current import CurrentRecords
-from tierflow.records.history import extend_history, open_history
+from tierflow.records.history import HISTORY, extend_history, open_history, open_versions
 from tierflow.runtime.scratch import materialize
 from tierflow.storage.ledger import Ledger
+from tierflow.storage.tracked import TrackedTable
+from tierflow.times import utc
 
 
 def pull(spark, number, *records):
@@ -114,6 +118,41 @@ def test_changing_back_is_a_new_version_and_repeating_a_pull_is_none(spark, work
     assert spans == [(1, 1, 2, "1"), (2, 2, 4, None), (3, 4, None, "1")]
 
 
+def extend_in_month(spark, history, month, *records):
+    arrival = {"delivery_id": month, "pulled_at": utc(datetime(2025, month, 1))}
+    extend_history(frame(spark, [sent | arrival for sent in records]), history, arrival["pulled_at"])
+
+
+def test_a_pull_opens_no_version_that_was_closed_in_an_earlier_month(spark, tmp_path):
+    history = open_history(spark, str(tmp_path / "history"))
+    extend_in_month(spark, history, 1, record("a", hurt=1), record("b"))
+    extend_in_month(spark, history, 2, record("a", hurt=2))
+    (closed,) = (tmp_path / "history" / "period=202502").glob("*.parquet")
+    # The damage is made up for the test: reading this file would fail the pull.
+    closed.write_bytes(b"unreadable")
+    extend_in_month(spark, history, 3, record("a", hurt=3))
+    assert bag(open_versions(history), "crash_record_id", "version") == {("a", 3): 1, ("b", 1): 1}
+
+
+def test_recovering_the_history_reopens_no_closed_version(spark, place):
+    history = open_history(spark, place("history"))
+    extend_in_month(spark, history, 1, record("a", hurt=1), record("b", hurt=1))
+    extend_in_month(spark, history, 2, record("a", hurt=2))
+    with stopping_at(Ledger, "finish"):
+        extend_in_month(spark, history, 3, record("b", hurt=2))
+    extend_in_month(spark, history, 3, record("b", hurt=2))
+    spans = history.read().selectExpr("crash_record_id", "version", "month(valid_to)").collect()
+    assert sorted(map(tuple, spans)) == [("a", 1, 2), ("a", 2, None), ("b", 1, 3), ("b", 2, None)]
+
+
+def test_a_history_with_open_versions_among_the_closed_is_refused(spark, tmp_path):
+    target, mixed = str(tmp_path / "history"), lambda: year_month("valid_from")
+    history = TrackedTable(spark, target, replace(HISTORY, period=mixed))
+    extend_in_month(spark, history, 1, record("a"))
+    with pytest.raises(SchemaError, match="rebuild"):
+        extend_in_month(spark, open_history(spark, target), 2, record("a"))
+
+
 def test_an_older_pull_is_refused_by_the_history(spark, workspace):
     history = open_history(spark, workspace.table("history"))
     extend_history(pull(spark, 2, record("a")), history, day(2))

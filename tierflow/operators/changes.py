@@ -112,11 +112,14 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
 def replay_changes(
     changes: DataFrame, keys: Sequence[str], names: Sequence[str], order: str
 ) -> DataFrame:
-    """The table that a complete history of changes, numbered by `order`, leaves behind."""
-    last = F.max_by(F.struct(*names, CHANGE_TYPE), order)
+    """The table that a complete history of changes, numbered by `order`, leaves behind.
+
+    The history of a part of the table gives that part: a row that an update took out of it ends
+    there with a preimage, and is left out.
+    """
+    last = F.max_by(F.struct(*names, CHANGE_TYPE), F.struct(order, is_after_image()))
     return (
-        changes.where(F.col(CHANGE_TYPE) != PREIMAGE)
-        .groupBy(*keys)
+        changes.groupBy(*keys)
         .agg(last.alias("last"))
         .select("last.*")
         .where(is_after_image())

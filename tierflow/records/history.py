@@ -1,4 +1,8 @@
-"""Every edition of each record, with the span of time in which it was current."""
+"""Every edition of each record, with the span of time in which it was current.
+
+Open versions have periods of their own, and move to the month of their end when they are closed. So
+a pull is compared with the open versions only, and those closed in earlier months are never touched.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.errors import RunStateError
+from tierflow.errors import RunStateError, SchemaError
 from tierflow.functions.basics import any_of, or_zero
 from tierflow.functions.calendar import year_month
 from tierflow.operators.changes import change_rows
@@ -23,7 +27,7 @@ HISTORY = TableShape(
     schema="crash_record_id string, version int, valid_from timestamp, valid_to timestamp, "
     + ", ".join(f"{name} string" for name in VERSIONED_FIELDS),
     keys=(RECORD_ID, "version"),
-    period=lambda: year_month("valid_from"),
+    period=lambda: F.coalesce(year_month("valid_to"), -year_month("valid_from")),
 )
 
 
@@ -32,6 +36,14 @@ def open_history(spark: SparkSession, table: str) -> TrackedTable:
     return TrackedTable(configure(spark), table, HISTORY)
 
 
+def open_versions(history: TrackedTable) -> DataFrame:
+    """The version of each record that is current. Closed ones aren't scanned."""
+    periods = history.periods()
+    if periods and min(periods) >= 0:
+        raise SchemaError(f"{history.store.target} doesn't keep open versions apart; rebuild it")
+    return history.read_periods(period for period in periods if period < 0)
+
+
 def extend_history(deliveries: DataFrame, history: TrackedTable, pulled_at: datetime) -> Commit:
     """Take in one pull: a record that differs from its open version closes it and opens the next.
 
@@ -41,9 +53,8 @@ def extend_history(deliveries: DataFrame, history: TrackedTable, pulled_at: date
     taken = [utc(name.removeprefix("pull ")) for name in history.commit_ids()]
     if utc(pulled_at) not in taken and any(utc(pulled_at) < later for later in taken):
         raise RunStateError(f"The pull of {pulled_at} is older than {max(taken)}; rebuild in order")
-    open_versions = narrow_to_batch(
-        history.read().where(F.col("valid_to").isNull()), deliveries, RECORD_ID
-    ).select(RECORD_ID, F.struct(*history.columns).alias("current"))
+    stored = narrow_to_batch(open_versions(history), deliveries, RECORD_ID)
+    stored = stored.select(RECORD_ID, F.struct(*history.columns).alias("current"))
 
     current = F.col("current")
     differs = any_of(~current[name].eqNullSafe(F.col(name)) for name in VERSIONED_FIELDS)
@@ -61,7 +72,7 @@ def extend_history(deliveries: DataFrame, history: TrackedTable, pulled_at: date
     )
     versions = (
         latest_deliveries(deliveries, VERSIONED_FIELDS)
-        .join(open_versions, RECORD_ID, "left")
+        .join(stored, RECORD_ID, "left")
         .where(current.isNull() | (differs & (F.col("pulled_at") > current["valid_from"])))
         .select(F.inline(F.array(*steps)))
     )

@@ -58,7 +58,8 @@ class TableShape:
     Attributes:
         schema: Its columns, as SQL.
         keys: The columns that identify a row.
-        period: Gives a row's partition as an integer. It must never change for a key.
+        period: Gives a row's partition as an integer. `merge` needs it to stay the same for a key,
+            while changes given to `commit` may move a row.
         cluster_by: The columns that order the files of a period.
     """
 
@@ -122,6 +123,11 @@ class TrackedTable:
         """The period of a row; 0 if it has none."""
         return or_zero(self.shape.period())
 
+    def periods(self) -> set[int]:
+        """The periods that any finished commit has touched. No data file is opened."""
+        steps = self._ledger.done()
+        return {period for step in steps for period in self._ledger.details(step)["periods"]}
+
     def read_periods(self, periods: Iterable[int]) -> DataFrame:
         """The current rows of some periods. The others aren't scanned."""
         return self.store.read().where(F.col(PERIOD).isin(list(periods))).drop(PERIOD)
