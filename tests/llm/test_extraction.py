@@ -39,6 +39,16 @@ LAYOUTS = {
         "<h2>", "</div><div class=x3><a>Buy now</a></div><div class=x2><h2>"
     )
     + "</div><div class=x4>© Us</div>",
+    "plain boxes of prose": f"<div><p>We use cookies. {LONG}</p></div><div>{BODY}</div>"
+    f"<div><h3>About us</h3><p>{LONG}</p>{LINKS}</div><div><p>© Us. {LONG}</p></div>",
+    "a long plain thread": f"<div>{BODY}</div><div><h3>Views</h3>"
+    + f"<div><b>Ann</b><p>{LONG}</p><a>Reply</a></div>" * 40,
+    "a thread of bare lines": f"<div class=x1>{BODY}</div><div class=x2>"
+    + f"<div class=x3><p><b>Ann</b> {LONG}</p></div>" * 40,
+    "in sections": f"<div>{LINKS}</div><div><section>"
+    + BODY.replace("<h2>", "</section><section><h2>")
+    + f"</section></div><div><p>© Us. {LONG}</p></div>",
+    "a site with a motto": f"<div><h1>Site</h1><p>{LONG}</p></div>{LINKS}<div>{BODY}</div>",
     "line breaks": f"<div class=x1>{LINKS}</div><div class=x2>{'<br><br>'.join(BLOCKS)}</div>© Us",
     "a box for each": "<div class=x1>" + "".join(f"<div>{text}</div>" for text in BLOCKS),
     "interrupted": "<article><header>"
@@ -54,6 +64,19 @@ def test_the_whole_article_and_nothing_else_is_taken(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", "<div class=x3><p>{}</p></div>"])
+def test_a_lead_beside_the_title_is_not_taken_for_the_whole_article(paragraph):
+    blocks = ["The title", f"Lead. {LONG}", *(f"{n}. {LONG}" for n in range(3))]
+    page = f"<div class=x1><h1>{blocks[0]}</h1><p>{blocks[1]}</p></div><div class=x2>"
+    assert main_text(page + "".join(map(paragraph.format, blocks[2:]))).split("\n") == blocks
+
+
+def test_an_article_of_one_paragraph_beats_longer_comments():
+    thread = f"<div><b>Ann</b><p>{LONG} {LONG}</p><a>Reply</a></div>" * 9
+    page = f"{LINKS}<div><h1>The title</h1><p>{LONG}</p></div><div>{thread}</div>"
+    assert main_text(page) == f"The title\n{LONG}"
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     page = "<p> a&amp;lt;\n\t<b>b</b>c <script>x='</p>'</script><!-- no -->"
     page += "&#233;&copy; <p><a>d</a> e<br>f"

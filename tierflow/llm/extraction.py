@@ -8,7 +8,6 @@ stay. See Weninger, Hsu and Han, "CETR: content extraction via tag ratios" (2010
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -18,15 +17,12 @@ from pyspark.sql import functions as F
 
 from tierflow.llm.arrays import Batches, in_slices
 from tierflow.llm.markup import HEADINGS, PIECES, Element, Line, read_page
+from tierflow.llm.regions import content_region
 from tierflow.llm.texts import text_of
 
 SIGMA = 1.0
 # Text counts so many times where the markup calls it the article or the main part.
 DECLARED_WEIGHT = 4
-# The article may have just this share of the high text of what follows it, such as comments.
-ARTICLE_SHARE = 0.3
-# So many lines may lie between an article's title and its region.
-TITLE_REACH = 2
 # A line is a link if more than this share of its text is.
 LINK_SHARE = 0.6
 
@@ -61,9 +57,12 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     chars = chars * is_open * np.where(is_declared, DECLARED_WEIGHT, 1)
     if not chars.any():
         return ""
-    ratios = chars / np.maximum([line.tags for line in lines], 1)
-    is_high = high_cluster(smoothed(np.log1p(ratios), sigma)) | (ratios == ratios.max())
-    region, is_kept = _region(lines, blocks, chars * is_high), is_open & ~_menus(lines)
+    ratios = np.log1p(chars / np.maximum([line.tags for line in lines], 1))
+    smooth = smoothed(ratios, sigma)
+    threshold = min(smooth[high_cluster(smooth)].min(), ratios.max())
+    # Smoothing lifts a short line among long ones, but mustn't sink an article of one paragraph.
+    is_high = np.maximum(smooth, ratios) >= threshold
+    region, is_kept = content_region(lines, blocks, chars * is_high), is_open & ~_menus(lines)
     return "\n".join(lines[at].text for at in region if is_kept[at])
 
 
@@ -84,49 +83,6 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
     return values >= ordered[np.argmax(between) + 1]
 
 
-def _seeds(lines: Sequence[Line], high: np.ndarray) -> list[int]:
-    """The article's high lines, given how much `high` text each line has.
-
-    Its paragraphs are marked up alike, and are the first such kind of line with much high text. A
-    single line, such as a notice, has to have the most.
-    """
-    kinds = defaultdict(list)
-    for at in np.flatnonzero(high):
-        kinds[lines[at].path, lines[at].block in PIECES].append(at)
-    most = max(high[kind].sum() for kind in kinds.values())
-    return next(
-        kind
-        for kind in kinds.values()
-        if high[kind].sum() >= (ARTICLE_SHARE * most if len(kind) > 1 else most)
-    )
-
-
-def _region(lines: Sequence[Line], blocks: Sequence[Element], high: np.ndarray) -> range:
-    """The `_seeds` with all between them, their like around them or their article, and a title."""
-    seeds = _seeds(lines, high)
-    seed, first, end = lines[seeds[0]], seeds[0], seeds[-1] + 1
-
-    def is_alike(line: Line) -> bool:
-        return line.path == seed.path and (line.block in PIECES or seed.block not in PIECES)
-
-    around = (block for block in blocks if block.first <= first and end <= block.end)
-    if article := next((block for block in around if block.tag == "article"), None):
-        first, end = article.first, article.end
-    else:
-        for block in (block for block in blocks if block.tag not in PIECES):
-            if block.path == seed.path and block.first < end and first < block.end:
-                own = [at for at in range(block.first, block.end) if lines[at].path == seed.path]
-                first, end = min([first, *own]), max([end - 1, *own]) + 1
-        while first and is_alike(lines[first - 1]):
-            first -= 1
-        while end < len(lines) and is_alike(lines[end]):
-            end += 1
-    if all(line.block != "h1" for line in lines[first:end]):
-        before = reversed(range(max(first - TITLE_REACH - 1, 0), first))
-        first = next((at for at in before if lines[at].block == "h1"), first)
-    return range(first, end)
-
-
 def _furniture(
     lines: Sequence[Line], blocks: Sequence[Element], chars: np.ndarray, is_declared: np.ndarray
 ) -> np.ndarray:

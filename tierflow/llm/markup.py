@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 # The HTML elements that have no content, that start a new line, and that show no prose.
@@ -48,7 +48,9 @@ ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 class Element:
     """An element, and the lines from `first` to before `end` that lie in it.
 
-    `path` is the same for elements within containers of the same tags and classes.
+    A box is a block that is none of the `PIECES`, and its `box` is the one around it. `path` is the
+    same for boxes with the same tags and classes all the way up. A plain box has neither a class
+    nor a tag that tells what it is for.
     """
 
     tag: str
@@ -57,7 +59,9 @@ class Element:
     is_furniture: bool = False
     is_unseen: bool = False
     is_header: bool = False
+    is_plain: bool = True
     path: int = 0
+    box: Element | None = field(default=None, repr=False)
 
 
 @dataclass
@@ -68,7 +72,7 @@ class Line:
     tags: int
     link_share: float
     block: str
-    path: int
+    box: Element
 
 
 def read_page(html: str) -> tuple[list[Line], list[Element]]:
@@ -84,6 +88,7 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.blocks: list[Element] = []
+        self._box = Element("body", 0)
         self._open: list[Element] = []
         self._open_blocks: list[Element] = []
         self._depths: Counter[str] = Counter()
@@ -102,8 +107,9 @@ class _Reader(HTMLParser):
             element = _describe(tag, dict(attrs), len(self.lines))
             self._open.append(element)
             if tag in BLOCKS:
-                element.path = self._path_to(tag, dict(attrs).get("class"))
                 self._open_blocks.append(element)
+                if tag not in PIECES:
+                    self._enter(element, dict(attrs).get("class"))
             self._depths[tag] += 1
             self._unseen += element.is_unseen
 
@@ -128,12 +134,12 @@ class _Reader(HTMLParser):
         while self._open:
             self._close(self._open[-1].tag)
         self._end_line()
+        self._box.end = len(self.lines)
 
-    def _path_to(self, tag: str, classes: str | None) -> int:
-        above = self._open_blocks[-1].path if self._open_blocks else 0
-        if tag in PIECES:
-            return above
-        return self._paths.setdefault((above, tag, classes), len(self._paths) + 1)
+    def _enter(self, box: Element, classes: str | None) -> None:
+        box.path = self._paths.setdefault((self._box.path, box.tag, classes), len(self._paths) + 1)
+        box.is_plain = not classes and box.tag not in ("article", "main", "section")
+        box.box, self._box = self._box, box
 
     def _close(self, tag: str) -> None:
         """Close the innermost element with this tag, and all that are still open inside it."""
@@ -147,15 +153,17 @@ class _Reader(HTMLParser):
                 element.end = len(self.lines)
                 if element.end > element.first:
                     self.blocks.append(element)
+                if element is self._box:
+                    self._box = element.box
             self._depths[closed] -= 1
             self._unseen -= element.is_unseen
 
     def _end_line(self) -> None:
         if self._pieces and not self._unseen:
             if text := " ".join("".join(self._pieces).split()):
-                block = self._open_blocks[-1] if self._open_blocks else Element("body", 0)
+                block = self._open_blocks[-1] if self._open_blocks else self._box
                 link_share = min(self._link_chars / len(text), 1.0)
-                self.lines.append(Line(text, self._tags, link_share, block.tag, block.path))
+                self.lines.append(Line(text, self._tags, link_share, block.tag, self._box))
                 self._tags = 0
             self._pieces, self._link_chars = [], 0
 
