@@ -108,15 +108,16 @@ def _with_texts(clumps: DataFrame, docs: DataFrame) -> DataFrame:
 def _confirmed_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect whatever comparing all members of each clump would connect.
 
-    A large clump is dealt into chunks in independent ways, and each chunk is compared within itself.
-    That connects every crowd of near copies, at a cost that grows with it and not with its square.
+    A large clump is dealt into chunks twice, and each chunk is compared within itself. That
+    connects a crowd of near copies, at a cost that grows with the crowd and not with its square.
     """
     chunks = _chunks(F.lit(True), similarity).alias("chunks")
     large = members.groupBy("clump").agg(chunks).where(F.col("chunks") > 1)
     large, found = materialize_measured(large)
     chunked = lookup(members, large, ["clump"]).fillna({"chunks": 1})
     tiles = chunked.withColumn("deal", F.explode(_below(F.least("chunks", F.lit(DEALS)))))
-    links = _link_tiles(tiles, F.xxhash64("clump", "deal", _own_chunk("chunks", "deal")), similarity)
+    tile = F.xxhash64("clump", "deal", _own_chunk("chunks", "deal"))
+    links = _link_tiles(tiles, tile, similarity)
     if not found["rows"]:
         return links
 

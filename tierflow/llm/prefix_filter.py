@@ -27,8 +27,8 @@ SETS = "clump bigint, doc_id bigint, part bigint, chunk bigint, variant bigint,
 def chunks_to_meet(members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each `doc_id` with every chunk, `met`, in which it may have a link that is not yet known.
 
-    `members` has a `clump`, a `doc_id`, a `text`, its own `chunk`, and a `part` that is the same for
-    members known to be connected. Both ends of any link between parts meet the other's chunk.
+    `members` has a `clump`, a `doc_id`, a `text`, its own `chunk`, and a `part` that is the same
+    for members known to be connected. Both ends of any link between parts meet the other's chunk.
     """
     prefixes = materialize(_prefixes(members, width, threshold))
     # Asking the whole clump first spares a template's shingles the visit to each chunk.
@@ -37,7 +37,7 @@ def chunks_to_meet(members: DataFrame, width: int, threshold: Fraction) -> DataF
 
 
 def _prefixes(members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each `shingle` that could be a set's first in common, and the size its partner may `reach`."""
+    """Each `shingle` that may be a set's first in common, and the size a partner may `reach`."""
     shingles = materialize(_sets(members, width)).withColumn("size", F.size("own").cast("long"))
     shingles = shingles.withColumn("shingle", F.explode("own"))
     shingles = shingles.withColumn("shingle", F.xxhash64("clump", "shingle")).drop("clump", "own")
@@ -54,7 +54,7 @@ def _prefixes(members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
 
 def _with_partners(prefixes: DataFrame, *by: Column) -> DataFrame:
-    """The prefix rows whose shingle another part has too, at a size that could do, in each group."""
+    """The prefix rows whose shingle another part has too, at a size that could do, per group."""
     holders = prefixes.groupBy("shingle", *by).agg(
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),

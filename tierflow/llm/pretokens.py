@@ -21,9 +21,9 @@ LATER_LETTERS = """
     1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
 LATER_NUMBERS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
-_LATER_RANGES = re.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), LATER_LETTERS + LATER_NUMBERS)
+_RANGES = re.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), LATER_LETTERS + LATER_NUMBERS)
 # The first class lets the search pass quickly over Latin, Greek and Cyrillic text.
-LATER = re.compile(rf"[^\x00-\u052f](?<=[{_LATER_RANGES}])")
+LATER = re.compile(rf"[^\x00-\u052f](?<=[{_RANGES}])")
 
 
 def pretokens(text: str, splitter: regex.Pattern) -> list[str]:
