@@ -119,8 +119,9 @@ def test_changing_back_is_a_new_version_and_repeating_a_pull_is_none(spark, work
 
 
 def extend_in_month(spark, history, month, *records):
-    arrival = {"delivery_id": month, "pulled_at": utc(datetime(2025, month, 1))}
-    extend_history(frame(spark, [sent | arrival for sent in records]), history, arrival["pulled_at"])
+    pulled_at = utc(datetime(2025, month, 1))
+    arrival = {"delivery_id": month, "pulled_at": pulled_at}
+    extend_history(frame(spark, [sent | arrival for sent in records]), history, pulled_at)
 
 
 def test_a_pull_opens_no_version_that_was_closed_in_an_earlier_month(spark, tmp_path):

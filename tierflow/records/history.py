@@ -1,7 +1,7 @@
 """Every edition of each record, with the span of time in which it was current.
 
 Open versions have periods of their own, and move to the month of their end when they are closed. So
-a pull is compared with the open versions only, and those closed in earlier months are never touched.
+a pull is compared with the open versions only, and never touches those closed in earlier months.
 """
 
 from __future__ import annotations
