@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tierflow.errors import NoFit
 from tierflow.functions.parsing import normalized
 from tierflow.functions.record_fields import people_hurt
-from tierflow.runtime.scratch import materialize
+from tierflow.runtime.scratch import materialize, release
 
 FACTORS = {
     "collision_kind": "kind_factor",
@@ -38,10 +38,13 @@ def fit_rate_factors(landed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("crash_records"), F.sum(people_hurt()).alias("injuries"))
         .withColumns(dict.fromkeys(FACTORS.values(), F.lit(1.0)))
     )
+    previous: list[DataFrame] = []
     for _ in range(MAX_CHECKS):
         for condition in list(FACTORS) * SWEEPS_PER_CHECK:
             cells = _rescaled(cells, condition)
         cells = materialize(cells)
+        release(*previous)
+        previous = [cells]
         if _misfits(cells).isEmpty():
             return cells.withColumn("expected_injuries", _expected())
     raise NoFit(f"The factors still don't fit after {MAX_CHECKS * SWEEPS_PER_CHECK:,} sweeps")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.joins import lookup
-from tierflow.runtime.scratch import materialize, materialize_measured
+from tierflow.runtime.scratch import materialize, materialize_measured, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,18 +21,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The two columns of `edges` hold the ends, in either order. Loops and repeats are ignored.
     """
     edges, remaining = materialize_measured(_simplified(edges))
-    passes = [_parents(edges)]
+    passes = [materialize(_parents(edges))]
     while remaining["rows"]:
-        edges, remaining = materialize_measured(_contracted(edges, passes[-1]))
+        contracted, remaining = materialize_measured(_contracted(edges, passes[-1]))
+        release(edges)
+        edges = contracted
         if remaining["rows"]:
-            passes.append(_parents(edges))
+            passes.append(materialize(_parents(edges)))
 
     # Going back from the last, smallest pass keeps the joins small.
-    roots = passes.pop()
-    for parents in reversed(passes):
+    roots = passes[-1]
+    for parents in reversed(passes[:-1]):
         followed = lookup(parents, roots.toDF("parent", "root"), ["parent"])
         roots = followed.select("node", F.coalesce("root", "parent").alias("parent"))
     roots = materialize(roots)
+    release(edges, *passes)
     names = roots.groupBy("parent").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

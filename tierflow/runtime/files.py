@@ -84,6 +84,7 @@ class OwnDirectory(Directory):
     def remove(self) -> None:
         """Remove the directory with all that it holds."""
         self._system.delete(self._root, True)
+        self._system.cancelDeleteOnExit(self._root)
 
     def remove_at_exit(self) -> None:
         """Remove the directory when the application ends."""

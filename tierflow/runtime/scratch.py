@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -18,6 +21,9 @@ from tierflow.runtime.frames import observed
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DIRECTORY_OF: WeakKeyDictionary[DataFrame, OwnDirectory] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[OwnDirectory]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may do without."""
@@ -63,15 +69,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, write them to scratch space, and return a scan of the files.
 
     This cuts the lineage in a way that survives lost executors. It also tells the optimizer the
-    real size of the rows, so that they are broadcast only if they are in fact small.
+    real size of the rows, so that they are broadcast only if they are in fact small. The files stay
+    until their `release`, the end of a `scratch_scope` around the call, or the application's end.
     """
     spark = rows.sparkSession
-    path = Workspace(spark).folder("rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    directory = OwnDirectory(spark, shared_folder(spark), "tierflow")
+    directory.remove_at_exit()
+    _SCOPE.get([]).append(directory)
+    rows.write.parquet(f"{directory.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{directory.path}/rows")
+    _DIRECTORY_OF[stored] = directory
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, which also returns the count `rows` and the given aggregates at no cost."""
     measured, observation = observed(rows, metrics)
     return materialize(measured), observation.get
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the files behind results of `materialize` that nothing will read again."""
+    for rows in stored:
+        _DIRECTORY_OF.pop(rows).remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all that this thread materializes in a `with` block, when the block ends.
+
+    Use this around a step that stores its own result, such as one batch of a stream.
+    """
+    directories: list[OwnDirectory] = []
+    outer = _SCOPE.set(directories)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for directory in directories:
+            directory.remove()

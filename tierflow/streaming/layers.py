@@ -19,7 +19,7 @@ from tierflow.plans.bronze import BatchSize, append_unseen, landing_form, open_b
 from tierflow.plans.gold import ID, gold_shape, latest_stamp, measures
 from tierflow.plans.silver import append_run, open_silver, typed
 from tierflow.runtime.frames import cached
-from tierflow.runtime.scratch import materialize
+from tierflow.runtime.scratch import materialize, scratch_scope
 from tierflow.sources.pages import OK, body_records
 from tierflow.sources.records import parse_storable
 from tierflow.spec import INGEST_DATE, TRAFFIC, FeedSpec
@@ -53,6 +53,7 @@ def ingest_job(
         spark = batch.sparkSession
         index = KeyIndex(spark, key_index, spec.key) if key_index else None
         with (
+            scratch_scope(),
             cached(batch.withColumn("records", body_records())) as answers,
             cached(_first_records(answers, spec.key)) as firsts,
         ):
