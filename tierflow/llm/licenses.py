@@ -8,17 +8,16 @@ cover is then verified word for word against the template.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.errors import LimitExceeded
 from tierflow.functions.basics import let
-from tierflow.llm.rows import doc_id, row_key
+from tierflow.llm.rows import doc_id, literal_table, row_key
 from tierflow.llm.texts import ascii_lower, count_matches, matches, rolling, text_of
 from tierflow.runtime.session import configure
 
@@ -29,6 +28,8 @@ GRAM_WORDS = 3
 SLACK = 0.2
 # The templates are broadcast, so their size is bounded.
 MAX_TEMPLATE_WORDS = 500_000
+SHAPES = "template int, label string, words int, width int, slack int"
+GRAMS = "template int, place int, expected string"
 
 
 @dataclass(frozen=True)
@@ -103,8 +104,8 @@ def license_spans(
     """
     spark = configure(docs.sparkSession)
     shapes, grams = _describe(templates)
-    shapes = _table(spark, shapes, "template int, label string, words int, width int, slack int")
-    grams = _table(spark, grams, "template int, place int, expected string")
+    shapes = F.broadcast(literal_table(spark, shapes, SHAPES))
+    grams = F.broadcast(literal_table(spark, grams, GRAMS))
     widths = sorted({min(len(template.words()), GRAM_WORDS) for template in templates})
 
     hits = _grams(docs, widths).join(grams, F.xxhash64("gram") == F.xxhash64("expected"))
@@ -169,11 +170,6 @@ def _describe(templates: Sequence[Template]) -> tuple[list[dict], list[dict]]:
     return shapes, grams
 
 
-def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(listed)))
-
-
 def _grams(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Every `gram`, a run of words of one of the widths, and the word that it starts `at`."""
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.basics import column
@@ -28,6 +30,12 @@ def keyed(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(row_key(*names), F.struct("*").alias("row"))
 
 
+def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows of settings as a constant of the plan, so that reading them takes no Python."""
+    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def join_side(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Store rows of a few numbers each for a join, and say whether they will be broadcast.
 
