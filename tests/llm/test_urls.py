@@ -11,7 +11,8 @@ import pytest
 from tests.llm.corpus import bag, recorded, write_table
 from tierflow.llm import markov
 from tierflow.llm.queries import url_verdicts
-from tierflow.llm.urls import ALLOW, BLOCK, UrlRule, apply_rules, judge_urls
+from tierflow.llm.url_rules import ALLOW, BLOCK, RULES, UrlRule, apply_rules
+from tierflow.llm.urls import examples_by_words, judge_urls
 from tierflow.runtime.frames import report_frame
 
 PAGES = "page_id bigint, url string"
@@ -48,6 +49,68 @@ def test_of_equally_long_rules_the_first_wins(spark):
     assert apply_rules(pages, rules[::-1]).first().verdict == ALLOW
 
 
+def test_a_long_table_of_rules_decides_as_trying_each_would(spark):
+    rng = random.Random(0)
+
+    def place(labels: int, letters: int) -> tuple[str, str]:
+        host = ".".join(rng.choices(["a", "b", "ab", "é", ""], k=rng.randint(2, labels)))
+        return host, "/" + "".join(rng.choices("xy𝔘/", k=rng.randint(1, letters)))
+
+    rules = [(rng.choice([ALLOW, BLOCK]), *place(4, 5), at) for at in range(1_500)]
+    places = [place(6, 7) for _ in range(400)]
+
+    def decided(host: str, path: str) -> tuple:
+        fitting = [
+            (ending + beginning, verdict)
+            for verdict, ending, beginning, _ in rules
+            if f".{host}".endswith(f".{ending}") and path.startswith(beginning)
+        ]
+        return max(fitting, key=lambda rule: len(rule[0]), default=(None, None))
+
+    pages = report_frame(spark, enumerate(f"http://{host}{path}" for host, path in places), PAGES)
+    ruled = apply_rules(pages, report_frame(spark, rules * 2, RULES))
+    expected = Counter((at, *decided(*place)) for at, place in enumerate(places))
+    assert bag(ruled, "page_id", "rule", "verdict") == expected
+
+
+def test_no_rules_decide_nothing_and_an_unknown_verdict_is_refused(spark):
+    pages = report_frame(spark, [(1, "http://a.b/c")], PAGES)
+    assert bag(apply_rules(pages, []), "page_id", "verdict") == {(1, None): 1}
+    sparse = report_frame(spark, [(BLOCK, "B", None, None)], RULES)
+    assert bag(apply_rules(pages, sparse), "rule", "verdict") == {("b", BLOCK): 1}
+    with pytest.raises(ValueError, match="verdict"):
+        apply_rules(pages, report_frame(spark, [("deny", "b", "/", 0)], RULES))
+
+
+def test_listed_words_teach_the_models_to_block_unlisted_spellings(spark):
+    rng = random.Random(0)
+    good, bad = "alphabet science library garden arts", "casino jackpot pills poker roulette"
+
+    def urls(kind: int, words: str, joint: str, count: int) -> list[tuple]:
+        hosts = (joint.join(rng.sample(words.split(), 3)) for _ in range(count))
+        return [(kind, f"https://{host}.example/{rng.randrange(10**4)}") for host in hosts]
+
+    rows = [*urls(0, good, "-", 600), *urls(0, good, "", 50)]
+    pages = report_frame(spark, [*rows, *urls(1, bad, "-", 200), *urls(2, bad, "", 10)], PAGES)
+    examples = examples_by_words(pages.where("page_id < 2"))
+    assert bag(examples_by_words(pages), "accepted") == {(True,): 660, (False,): 200}
+    verdicts = bag(judge_urls(pages, [], examples), "page_id", "verdict")
+    assert verdicts == {(0, ALLOW): 650, (1, BLOCK): 200, (2, BLOCK): 10}
+
+
+def test_a_rule_about_one_language_does_not_condemn_its_whole_domain(spark, tmp_path):
+    places = [("com", "de"), ("com", "en"), ("org", "fr"), ("net", "en")]
+    rows = [
+        (kind, f"https://site{n}.example.{ending}/{language}/{n}", "")
+        for kind, (ending, language) in enumerate(places)
+        for n in range(100)
+    ]
+    rows += [(4, f"https://casino-{n}.example.com/en/{n}", "") for n in range(100)]
+    judged = url_verdicts(spark, write_table(tmp_path, "pages", rows))
+    expected = enumerate([BLOCK, ALLOW, ALLOW, ALLOW, BLOCK])
+    assert bag(judged, "page_id", "verdict") == dict.fromkeys(expected, 100)
+
+
 def test_urls_that_no_rule_fits_are_judged_like_those_that_they_resemble(spark):
     rng = random.Random(0)
     topics = {"good": "news science library garden arts", "bad": "casino jackpot pills bonus xxx"}

@@ -19,7 +19,8 @@ from tierflow.llm.mixing import plan_mix, rising_weights
 from tierflow.llm.near_dedup import Similarity, near_duplicates
 from tierflow.llm.quality import judge_documents
 from tierflow.llm.secrets import BASE_PARTS, scan_secrets
-from tierflow.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
+from tierflow.llm.url_rules import ALLOW, BLOCK, UrlRule
+from tierflow.llm.urls import examples_by_words, judge_urls
 from tierflow.runtime.scratch import Workspace
 
 URL_RULES = (
@@ -66,8 +67,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed, by `URL_RULES` or else by the models that they train."""
-    judged = judge_urls(_pages(spark, data_dir), URL_RULES)
+    """Whether each page is allowed, by `URL_RULES` or else by its likeness to spam addresses."""
+    pages = _pages(spark, data_dir)
+    judged = judge_urls(pages, URL_RULES, examples_by_words(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict", "score", "block_chance")
 
 

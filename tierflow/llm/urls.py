@@ -1,6 +1,6 @@
-"""Allowing and blocking pages by their URL: by rules, and beyond them by what the rules imply.
+"""Allowing and blocking pages by their URL: by rules, and beyond them by what URLs look like.
 
-The URLs that a rule decides train two character language models. A URL that no rule fits is scored
+Accepted and rejected URLs train two character language models. A URL that no rule fits is scored
 by how much better one model explains it than the other. URLs that were held out of the training
 turn that score into a chance of being unwanted.
 """
@@ -10,45 +10,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.llm.markov import count_grams, log_likelihood_ratios
 from tierflow.llm.rows import row_key
-from tierflow.llm.texts import ascii_lower, text_of
+from tierflow.llm.texts import ascii_lower, matches, text_of
+from tierflow.llm.url_rules import ALLOW, BLOCK, Rules, apply_rules, url_host
 from tierflow.operators.joins import lookup
 from tierflow.runtime.scratch import materialize
 from tierflow.runtime.session import configure
 
-ALLOW, BLOCK = "allow", "block"
-HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# Words in a host's name that stand for gambling, pornography, pill shops and piracy.
+UNWANTED_WORDS = tuple(
+    "bet bets betting casino casinos gambling jackpot lottery poker roulette slots "
+    "camgirls escorts hentai nsfw porn porno xxx cialis pills viagra keygen warez".split()
+)
 FOLDS = 5
 # Keeps the calibration finite if all held-out URLs of a class score alike.
 MIN_VARIANCE = 1e-4
 
 
-@dataclass(frozen=True)
-class UrlRule:
-    """A `verdict` for a lower-case host and its subdomains, where the path starts with `path`."""
-
-    verdict: str
-    host: str
-    path: str = ""
-
-    def __post_init__(self) -> None:
-        if self.verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"A verdict is {ALLOW} or {BLOCK}, not {self.verdict}")
-
-    @property
-    def name(self) -> str:
-        """The host and the path, as they stand in a URL."""
-        return self.host + self.path
-
-    def fits(self, host: Column, path: Column) -> Column:
-        """Whether the rule covers a URL."""
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
-
-
 @dataclass(frozen=True)
 class UrlModel:
     """Two language models, and the line that turns their score into log-odds of being blocked."""
@@ -87,34 +69,37 @@ class UrlModel:
         return scores.withColumn("block_chance", chance)
 
 
-def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Each page's `host` and `path`, and the `rule` that fits it with its `verdict`, or nulls.
+def examples_by_words(pages: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """Labels for a crawl that has none: a `url` is `accepted` unless its host has such a word.
 
-    The longest rule wins, and of equally long ones the first listed.
+    Only whole words count, so `alphabet` is no `bet`. It is left to the models to catch the hosts
+    that run such words together or spell them differently.
     """
-    host = ascii_lower(F.regexp_extract(text_of("url"), HOST_AND_PATH, 1)).alias("host")
-    path = F.regexp_extract(text_of("url"), HOST_AND_PATH, 2).alias("path")
-    fitting = (
-        F.when(rule.fits(F.col("host"), F.col("path")), F.lit([rule.name, rule.verdict]))
-        for rule in sorted(rules, key=lambda rule: -len(rule.name))
-    )
-    best = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-    parsed = pages.select("page_id", F.col("url").cast("string"), host, path)
-    return parsed.withColumns({"rule": best[0], "verdict": best[1]})
-
-
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], block_above: float = 0.9) -> DataFrame:
+    words = F.lit(list(unwanted)).cast("array<string>")
+    is_unwanted = F.arrays_overlap(matches(url_host(), "[a-z]+"), words)
+    return pages.select("url", (~is_unwanted).alias("accepted"))
+
+
+def judge_urls(
+    pages: DataFrame, rules: Rules, examples: DataFrame | None = None, block_above: float = 0.9
+) -> DataFrame:
     """The columns of `apply_rules`, `score` and `block_chance`, and a `verdict` for every page.
 
+    The models learn from `examples`, rows of `url` and `accepted`, or else from the pages that the
+    rules decide. That suits a blocklist of bad sites, but not rules about languages or top-level
+    domains, whose pages are no worse than others.
+
     A page that no rule fits is blocked if its chance is over `block_above`, so it is allowed if
     there is too little to learn from. A null URL, or one without `://`, has an empty host and path.
     Repeated URLs teach the models once, and every row is returned, also if its id is null.
     """
     configure(pages.sparkSession)
     ruled = apply_rules(pages, rules)
-    decided = ruled.where(F.col("rule").isNotNull())
-    model = UrlModel.fit(decided.select("url", (F.col("verdict") == ALLOW).alias("accepted")))
-    scored = lookup(ruled.select("*", row_key("url")), model.score(ruled), ["row_key"])
+    if examples is None:
+        decided = ruled.where(F.col("rule").isNotNull())
+        examples = decided.select("url", (F.col("verdict") == ALLOW).alias("accepted"))
+    scores = UrlModel.fit(examples).score(pages)
+    scored = lookup(ruled.select("*", row_key("url")), scores, ["row_key"])
     by_model = F.when(F.col("block_chance") > block_above, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model)).drop("row_key")
 
