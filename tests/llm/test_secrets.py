@@ -64,3 +64,18 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
     scanned = sorted(scan_secrets(documents(spark, enumerate(cases))).collect())
     found = [[(span.kind, span.linked) for span in row.spans] for row in scanned]
     assert dict(zip(cases, found, strict=True)) == cases
+
+
+def test_the_parts_of_a_connection_string_are_found_and_linked(spark):
+    login = {"url_user": "ann", "url_pass": "m4de:up!", "endpoint": "db.example:5432"}
+    cases = {
+        "𝔘 postgres://ann:m4de:up!@db.example:5432/shop": login,
+        "redis://:madeup@cache.example": {"url_pass": "madeup", "endpoint": "cache.example"},
+        "ssh://ann@db.example and http://db.example:8080": {},
+        "http://db.example:8080?mail=ann@db.example": {},
+        "://" + "a:" * 50_000: {},
+    }
+    scanned = sorted(scan_secrets(documents(spark, enumerate(cases))).collect())
+    for text, row in zip(cases, scanned, strict=True):
+        assert {span.kind: text[span.start : span.end] for span in row.spans} == cases[text]
+        assert all(span.linked for span in row.spans)

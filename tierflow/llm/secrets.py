@@ -29,9 +29,9 @@ REACH = 200
 class Part:
     """A `kind` of span, and its `role` in a credential.
 
-    Its spans come from the leftmost matches of `pattern` that don't overlap, which must not be
-    empty. A span is the whole match, or its `group`, which must end it. Spans under `min_chars`,
-    and those in which any pattern of `requires` isn't found, are dropped.
+    Its spans come from the leftmost matches of `pattern` that don't overlap and are `followed_by`
+    that pattern; they must not be empty. A span is the whole match, or its `group`, which must end
+    it. Spans under `min_chars`, and those in which any pattern of `requires` isn't found, go.
     """
 
     kind: str
@@ -41,6 +41,7 @@ class Part:
     min_chars: int = 1
     requires: tuple[str, ...] = ()
     weak: bool = False
+    followed_by: str = ""
 
 
 def assigned(kind: str, role: str, names: str, value: str, **options: Any) -> Part:
@@ -55,12 +56,18 @@ BASE_PARTS = (
     Part("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}"),
     Part("hex", SECRET, "[0-9a-f]{24,}"),
 )
+# A connection string has all three parts: scheme://user:password@host.
+URL_USER, URL_LOGIN = r"[^\s/?#@:]", r"[^\s/?#@]"
+URL_LOGIN_END = f":{URL_LOGIN}++@"
+BEFORE_HOST = f"://(?:{URL_LOGIN}*+@)?|host(?:name)? *[:=] *"
 PARTS = (
     *BASE_PARTS,
     Part("key", SECRET, "[A-Za-z0-9+/]{32,}={0,2}", requires=("[a-z]", "[A-Z]", r"\d"), weak=True),
     assigned("pass", SECRET, "pass(?:word|phrase)?|pwd", r"""[^\s"']+""", weak=True),
     assigned("user", IDENTIFIER, "user(?:name)?|login|(?:client|key)_?id", r"[\w.@-]+", weak=True),
-    Part("endpoint", ENDPOINT, r"(?:://|host(?:name)? *[:=] *)([\w.:-]+)", group=1, weak=True),
+    Part("url_user", IDENTIFIER, rf"://({URL_USER}++)", 1, weak=True, followed_by=URL_LOGIN_END),
+    Part("url_pass", SECRET, rf"://{URL_USER}*+:({URL_LOGIN}++)", 1, weak=True, followed_by="@"),
+    Part("endpoint", ENDPOINT, rf"(?:{BEFORE_HOST})([\w.:-]+)", 1, weak=True),
 )
 # A scope ends at a blank line, and before a section heading in square brackets.
 SCOPE_END = Part("scope", BOUNDARY, r"\n(?=[ \t\r]*+(?:\n|\[[^\]\n]*+\]))", weak=True)
@@ -90,6 +97,7 @@ def scan_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = RE
 
 def _steps(text: Column, part: Part) -> Column:
     """For each match, its span's `size`, the `gap` before that, and whether it is `valid`."""
+    in_text = f"(?:{part.pattern})(?={part.followed_by})" if part.followed_by else part.pattern
 
     def step(match: Column, between: Column) -> Column:
         span = F.regexp_extract(match, part.pattern, part.group) if part.group else match
@@ -99,10 +107,10 @@ def _steps(text: Column, part: Part) -> Column:
         return F.struct(gap.alias("gap"), size.alias("size"), valid.alias("valid"))
 
     def steps(found: Column) -> Column:
-        gaps = F.slice(F.split(text, part.pattern), 1, F.size(found))
+        gaps = F.slice(F.split(text, in_text), 1, F.size(found))
         return F.when(F.size(found) > 0, F.zip_with(found, gaps, step))
 
-    return let(matches(text, part.pattern), steps)
+    return let(matches(text, in_text), steps)
 
 
 def _candidates(rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
