@@ -8,6 +8,10 @@ without rows gives a result without rows.
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,9 @@ from tierflow.llm.line_dedup import without_repeated_lines
 from tierflow.llm.mixing import plan_mix, rising_weights
 from tierflow.llm.near_dedup import without_near_duplicates
 from tierflow.llm.quality import keep_good_documents
+from tierflow.llm.stages import run_stages
 from tierflow.runtime.scratch import Workspace
+from tierflow.runtime.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +64,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, storing each one's result as Parquet for the next.
 
-    The results stay in the new folder `target`, or else in scratch space until the session ends.
+    The results stay in the folder `target`, or else in scratch space until the session ends. A run
+    that is started again with the same target does only the stages that it hadn't finished.
     """
-    target = target or Workspace(spark).folder("corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{target}/{name}")
-        docs = spark.read.parquet(f"{target}/{name}")
-    return docs
+    return run_stages(spark, STAGES, sf_dir, target or Workspace(spark).folder("corpus"))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """The command line: `spark-submit corpus_pipeline.py SOURCE TARGET`."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="a new folder, or that of a stopped run to go on with")
+    arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tierflow").setLevel(logging.INFO)
+    run(build_session("tierflow corpus"), arguments.source, arguments.target)
+
+
+if __name__ == "__main__":
+    main()
