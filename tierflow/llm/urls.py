@@ -21,10 +21,11 @@ from tierflow.operators.joins import lookup
 from tierflow.runtime.scratch import materialize
 from tierflow.runtime.session import configure
 
-# Words in a host's name that stand for gambling, pornography, pill shops and piracy.
+# Words in a host's name that stand for gambling, pornography, pill shops, piracy, ads and abuse.
 UNWANTED_WORDS = tuple(
     "bet bets betting casino casinos gambling jackpot lottery poker roulette slots "
-    "camgirls escorts hentai nsfw porn porno xxx cialis pills viagra keygen warez".split()
+    "adult camgirls escorts hentai nsfw porn porno xxx cialis pills viagra keygen warez "
+    "ads adserver malware phishing spam".split()
 )
 FOLDS = 5
 # Keeps the calibration finite if all held-out URLs of a class score alike.
