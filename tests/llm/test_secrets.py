@@ -18,7 +18,7 @@ ACCESS, KEY = "AKIA" + "MADEUP00" * 2, "MadeUp0Key" * 4
 
 def base_spans(text: str | None) -> list[str]:
     found = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end()}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -47,6 +47,19 @@ def test_base_spans_equal_those_of_a_plain_search(spark, tmp_path, data_root):
         assert digest(",".join(base)) == row.base_sha256
 
 
+def test_an_assignment_spans_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    cases = {
+        "𝔘 Token = 'madeup'": "assign:2:17",
+        "password = short": "",
+        f"api_key:{'0a' * 12}": "assign:0:32,hex:8:32",
+        f"secret={ACCESS}": "assign:0:27,access:7:27",
+    }
+    folder = write_table(tmp_path, "documents", list(enumerate(cases)))
+    scanned = sorted(secret_scan(spark, folder).collect())
+    assert [row.spans for row in scanned] == list(cases.values())
+    assert [row.base_sha256 for row in scanned] == list(map(digest, cases.values()))
+
+
 def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
     cases = {
         KEY: [],

@@ -32,6 +32,7 @@ class Part:
     Its spans come from the leftmost matches of `pattern` that don't overlap and are `followed_by`
     that pattern; they must not be empty. A span is the whole match, or its `group`, which must end
     it. Spans under `min_chars`, and those in which any pattern of `requires` isn't found, go.
+    With `whole`, the group must pass these tests, but the span is still the whole match.
     """
 
     kind: str
@@ -42,6 +43,7 @@ class Part:
     requires: tuple[str, ...] = ()
     weak: bool = False
     followed_by: str = ""
+    whole: bool = False
 
 
 def assigned(kind: str, role: str, names: str, value: str, **options: Any) -> Part:
@@ -49,10 +51,9 @@ def assigned(kind: str, role: str, names: str, value: str, **options: Any) -> Pa
     return Part(kind, role, rf"""(?i:{names})["']?\x20*[:=]\x20*["']?({value})""", 1, **options)
 
 
+SECRET_NAMES = "password|passwd|secret|token|api_?key"
 BASE_PARTS = (
-    assigned(
-        "assign", SECRET, "password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+", min_chars=6
-    ),
+    assigned("assign", SECRET, SECRET_NAMES, "[A-Za-z0-9+/_.=-]+", min_chars=6, whole=True),
     Part("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}"),
     Part("hex", SECRET, "[0-9a-f]{24,}"),
 )
@@ -100,10 +101,10 @@ def _steps(text: Column, part: Part) -> Column:
     in_text = f"(?:{part.pattern})(?={part.followed_by})" if part.followed_by else part.pattern
 
     def step(match: Column, between: Column) -> Column:
-        span = F.regexp_extract(match, part.pattern, part.group) if part.group else match
-        size = F.length(span)
+        value = F.regexp_extract(match, part.pattern, part.group) if part.group else match
+        size = F.length(match if part.whole else value)
         gap = F.length(between) + F.length(match) - size
-        valid = all_of([size >= part.min_chars, *map(span.rlike, part.requires)])
+        valid = all_of([F.length(value) >= part.min_chars, *map(value.rlike, part.requires)])
         return F.struct(gap.alias("gap"), size.alias("size"), valid.alias("valid"))
 
     def steps(found: Column) -> Column:
