@@ -12,7 +12,7 @@ from tierflow.functions.basics import column
 from tierflow.functions.keys import is_identified
 from tierflow.maintenance.gold_repair import presented_runs, restate_groups
 from tierflow.operators.incremental import new_records
-from tierflow.operators.joins import lookup
+from tierflow.operators.key_sets import KeySet
 from tierflow.plans.bronze import open_erased
 from tierflow.plans.gold import ID, GoldTable
 from tierflow.runtime.frames import collect_bounded
@@ -68,13 +68,15 @@ def _mend_gold(keys: DataFrame, silver: RunTable, gold: GoldTable, skip_nulls: b
     if silver.store.read_if_exists() is None:
         return 0
     runs = presented_runs(gold)
-    counted = lookup(silver.read().where(F.col(RUN_ID).isin(runs)), keys, keys.columns, "left_semi")
+    presented = silver.read().where(F.col(RUN_ID).isin(runs))
+    listed = KeySet(keys, gold.spec.key, presented)
+    counted = listed.matching(presented)
     touched = materialize(counted.select(RUN_ID, F.col(GROUP_ID).alias(ID)).distinct())
     changed_runs = [run for (run,) in collect_bounded(touched.select(RUN_ID).distinct(), "runs")]
     if not changed_runs:
         return 0
-    rows = silver.read().where(F.col(RUN_ID).isin(changed_runs))
-    gold.summarize_runs(lookup(rows, keys, keys.columns, "left_anti"), changed_runs)
+    rows = presented.where(F.col(RUN_ID).isin(changed_runs))
+    gold.summarize_runs(listed.without(rows), changed_runs)
     commit_id = f"erasure after {gold.version()}"
     commit = restate_groups(gold, commit_id, touched.select(ID), runs, skip_nulls=skip_nulls)
     return commit.num_affected_rows
@@ -85,8 +87,10 @@ def _remove_rows(keys: DataFrame, store: Store) -> int:
     finish_rewrites(store)
     if (stored := store.read_if_exists()) is None:
         return 0
-    hits = lookup(stored, keys, keys.columns, "left_semi").groupBy(*store.layout.partition_by)
+    listed = KeySet(keys, keys.columns[0], stored)
+    hits = listed.matching(stored).groupBy(*store.layout.partition_by)
     counts = {row[:-1]: row[-1] for row in collect_bounded(hits.count(), "partitions")}
-    staying = lookup(stored.where(store.layout.within(counts)), keys, keys.columns, "left_anti")
-    rewrite_partitions(store, list(counts), staying)
+    staying = listed.without(stored.where(store.layout.within(counts)))
+    rows, carried = (stored.limit(0), staying) if listed.keeps_order else (staying, None)
+    rewrite_partitions(store, list(counts), rows, carried=carried)
     return sum(counts.values())

@@ -141,7 +141,8 @@ def erase_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the first pull's ids were erased from all layers, and all pulls then offered."""
     archive, workspace = Archive(spark, data_dir), Workspace(spark)
     landed, deliveries = archive.bronze(), archive.deliveries()
-    bronze, silver = restore_bronze(landed), open_silver(spark, workspace.table("silver"))
+    bronze = restore_bronze(landed, shuffle=False)
+    silver = open_silver(spark, workspace.table("silver"))
     gold = open_gold(spark, workspace.table("gold"))
 
     def refresh(run_id: str) -> None:

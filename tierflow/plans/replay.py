@@ -11,6 +11,7 @@ from tierflow.plans.gold import GoldTable, open_gold
 from tierflow.plans.refresh import refresh
 from tierflow.plans.silver import curate, open_silver, typed
 from tierflow.runtime.scratch import Workspace
+from tierflow.runtime.session import overridden
 from tierflow.sources.archive import Archive
 from tierflow.sources.schedule import Schedule
 from tierflow.storage.runs import RunTable
@@ -18,11 +19,15 @@ from tierflow.storage.stores import Folder
 from tierflow.storage.tracked import Commit
 
 
-def restore_bronze(landed: DataFrame) -> Folder:
-    """A working copy of landed rows, as a partitioned bronze folder in scratch space."""
+def restore_bronze(landed: DataFrame, *, shuffle: bool = True) -> Folder:
+    """A working copy of landed rows, as a partitioned bronze folder in scratch space.
+
+    Without `shuffle`, each task files the rows that it reads: less work, but more files.
+    """
     spark = landed.sparkSession
     bronze = open_bronze(spark, Workspace(spark).folder("bronze"))
-    bronze.append(landed)
+    with overridden(spark, {} if shuffle else bronze.layout.copy_settings):
+        bronze.append(landed, shuffle=shuffle)
     return bronze
 
 

@@ -30,6 +30,7 @@ AT_START = {
 }
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 PARTITIONS_PER_CORE = 4
+PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -57,6 +58,11 @@ def build_session(
     return configure(builder.getOrCreate())
 
 
+def stored_codec(spark: SparkSession) -> dict[str, str]:
+    """The setting that compresses stored rows: the session's own, or else the compact zstd."""
+    return {PARQUET_CODEC: spark.conf.get(PARQUET_CODEC, None) or "zstd"}
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a `with` block."""

@@ -15,6 +15,8 @@ from tierflow.runtime.frames import collect_bounded
 
 # The values of the partition columns. Null is a value like any other.
 Partition = tuple[int | str | None, ...]
+# The rows in so many bytes of Parquet can be sorted in the memory of one task.
+COPY_BYTES = "16m"
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,15 @@ class Layout:
         # A small load still opens a file in every partition, which one task would do in turn.
         return {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
+    @property
+    def copy_settings(self) -> dict[str, str]:
+        """Session settings for writing rows straight from a scan of files, without `distribute`."""
+        # A clustered file gets a task of its own, so that its copy covers no wider range of keys.
+        return {
+            "spark.sql.files.maxPartitionBytes": COPY_BYTES,
+            "spark.sql.files.openCostInBytes": COPY_BYTES if self.cluster_by else "256k",
+        }
+
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a write makes few files, while a hot partition gets many tasks."""
         if self.bucket_by:

@@ -3,6 +3,9 @@
 Spark swaps partitions one by one when it commits an overwrite, and a stop at the wrong moment
 loses one. So the rows first go to a staging folder and are counted there. From then on the swap
 can be repeated from the staged copy as often as it takes.
+
+Rows that stay where they are get staged as finished files. A folder takes those over by a move
+after the swap, so they are written once. A catalog table takes them through Spark with the rest.
 """
 
 from __future__ import annotations
@@ -10,15 +13,18 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Collection
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierflow.errors import RowCountMismatch, RunStateError
-from tierflow.runtime.files import OwnDirectory
+from tierflow.operators.key_sets import KeySet
+from tierflow.runtime.files import Directory, OwnDirectory
+from tierflow.runtime.session import overridden, stored_codec
 from tierflow.storage.layout import Partition
 from tierflow.storage.ledger import Ledger, Step
-from tierflow.storage.stores import Store
+from tierflow.storage.stores import Folder, Store
 
 log = logging.getLogger(__name__)
 
@@ -31,32 +37,32 @@ def rewrite_partitions(
     rows: DataFrame,
     expected_rows: int | None = None,
     arrange: Arrange | None = None,
+    carried: DataFrame | None = None,
 ) -> None:
     """Make `rows` the content of the partitions, unless their number isn't `expected_rows`.
 
     `arrange` distributes the rows over write tasks, in place of the store's layout. Call
-    `finish_rewrites` before reading the rows.
+    `finish_rewrites` before reading the rows. Further rows, which come straight from a scan of the
+    partitions, can be `carried` over without a shuffle.
+    """
+    if partitions:
+        _rewrite(store, partitions, rows, carried, expected_rows, arrange)
+
+
+def rewrite_without(
+    store: Store, partitions: Collection[Partition], stored: DataFrame, keys: KeySet
+) -> None:
+    """Take the rows with any of the keys out of the partitions. `stored` is a scan of the store.
+
+    The other rows are already laid out, so they are carried over file by file, without a shuffle.
     """
     if not partitions:
         return
-    staging = OwnDirectory(store.spark, store.location(), "_staged")
-    path = f"{staging.path}/rows"
-    try:
-        rows.write.parquet(path)
-        staged_rows = store.spark.read.schema(rows.schema).parquet(path).count()
-        _check_count(staged_rows, expected_rows)
-    except Exception:
-        staging.remove()
-        raise
-    step = _ledger(store).begin(
-        staging.name,
-        path=path,
-        schema=rows.schema.json(),
-        partitions=list(partitions),
-        rows=staged_rows,
-    )
-    _swap_in(store, step, arrange or store.layout.distribute)
-    staging.remove()
+    staying = keys.without(stored.where(store.layout.within(partitions)))
+    if keys.keeps_order:
+        _rewrite(store, partitions, stored.limit(0), staying)
+    else:
+        _rewrite(store, partitions, staying, None)
 
 
 def finish_rewrites(store: Store) -> None:
@@ -64,23 +70,82 @@ def finish_rewrites(store: Store) -> None:
     for step in _ledger(store).unfinished():
         _swap_in(store, step, store.layout.distribute)
         log.warning("Finished a stopped rewrite of %s; %s may be removed", store.target, step.name)
+    _move_in(store)
 
 
 def read_settled(store: Store) -> DataFrame:
     """The stored rows, unless a rewrite is under way or has stopped: rows may be missing then."""
-    if _ledger(store).unfinished():
+    if _ledger(store).unfinished() or _moves(store).unfinished():
         raise RunStateError(f"A rewrite of {store.target} must finish, or be started again, first")
     return store.read()
 
 
+def _rewrite(
+    store: Store,
+    partitions: Collection[Partition],
+    rows: DataFrame,
+    carried: DataFrame | None,
+    expected_rows: int | None = None,
+    arrange: Arrange | None = None,
+) -> None:
+    """Fill the partitions with the `rows`, once arranged, and with those `carried` as they lie."""
+    staging = OwnDirectory(store.spark, store.location(), "_staged")
+    try:
+        plan = {"partitions": list(partitions)}
+        if carried is not None:
+            rows, carried = store.prepare(rows), store.prepare(carried)
+            ordered = carried.sortWithinPartitions(*store.layout.keys)
+            with overridden(store.spark, store.layout.copy_settings):
+                path = f"{staging.path}/carried"
+                plan["carried"] = _stage(ordered, path, store.layout.partition_by)
+        plan |= _stage(rows, f"{staging.path}/rows")
+        _check_count(plan["rows"], expected_rows)
+    except Exception:
+        staging.remove()
+        raise
+    _swap_in(store, _ledger(store).begin(staging.name, **plan), arrange or store.layout.distribute)
+    _move_in(store)
+    staging.remove()
+
+
+def _stage(rows: DataFrame, path: str, partition_by: Collection[str] = ()) -> dict[str, Any]:
+    """Write the rows to `path`, and return that with their `schema` and their number of `rows`."""
+    spark, copy = rows.sparkSession, {"path": path, "schema": rows.schema.json()}
+    with overridden(spark, stored_codec(spark)):
+        rows.write.partitionBy(*partition_by).parquet(path)
+    return copy | {"rows": _read_staged(spark, copy).count()}
+
+
+def _read_staged(spark: SparkSession, copy: dict[str, Any]) -> DataFrame:
+    schema = StructType.fromJson(json.loads(copy["schema"]))
+    return spark.read.schema(schema).parquet(copy["path"])
+
+
 def _swap_in(store: Store, step: Step, arrange: Arrange) -> None:
     ledger = _ledger(store)
     plan = ledger.details(step)
-    schema = StructType.fromJson(json.loads(plan["schema"]))
-    staged = store.spark.read.schema(schema).parquet(plan["path"])
-    written = store.replace(list(map(tuple, plan["partitions"])), arrange(staged), shuffle=False)
-    _check_count(written["rows"], plan["rows"])
-    ledger.finish(step, rows=plan["rows"])
+    rows, count, settings = arrange(_read_staged(store.spark, plan)), plan["rows"], {}
+    carried, takes_files = plan.get("carried"), isinstance(store, Folder)
+    if carried and not takes_files:
+        rows = rows.unionByName(_read_staged(store.spark, carried))
+        count, settings = count + carried["rows"], store.layout.copy_settings
+    with overridden(store.spark, settings):
+        written = store.replace(list(map(tuple, plan["partitions"])), rows, shuffle=False)
+    _check_count(written["rows"], count)
+    # The move is on record before the swap ends, but starts only once no swap can undo it.
+    if carried and takes_files and not _moves(store).unfinished():
+        _moves(store).begin(step.name, path=carried["path"])
+    ledger.finish(step, rows=count)
+
+
+def _move_in(store: Store) -> None:
+    """Move the carried files of a swapped folder into its partitions."""
+    ledger = _moves(store)
+    for step in ledger.unfinished():
+        staged = Directory(store.spark, ledger.details(step)["path"])
+        staged.move_files(Directory(store.spark, store.location()), len(store.layout.partition_by))
+        store.spark.catalog.refreshByPath(store.location())
+        ledger.finish(step)
 
 
 def _check_count(found: int, expected: int | None) -> None:
@@ -90,3 +155,7 @@ def _check_count(found: int, expected: int | None) -> None:
 
 def _ledger(store: Store) -> Ledger:
     return Ledger(store, "rewrites")
+
+
+def _moves(store: Store) -> Ledger:
+    return Ledger(store, "moves")

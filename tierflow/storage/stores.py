@@ -27,7 +27,7 @@ from tierflow.operators.columns import conform, require_columns
 from tierflow.operators.drift import column_types, compare_schemas
 from tierflow.runtime.files import Directory
 from tierflow.runtime.frames import empty_frame, observed
-from tierflow.runtime.session import overridden
+from tierflow.runtime.session import overridden, stored_codec
 from tierflow.storage.layout import Layout, Partition
 
 OVERWRITE_MODE = "partitionOverwriteMode"
@@ -129,7 +129,7 @@ class Store(ABC):
             rows = rows.sortWithinPartitions(*self.layout.keys)
         # Hadoop publishes all the task files that it finds under a job's attempt number. Spark
         # leaves that at 0, so an append would also publish those that a killed one left behind.
-        settings = {JOB_ATTEMPT: str(1 + secrets.randbits(30))}
+        settings = {JOB_ATTEMPT: str(1 + secrets.randbits(30)), **stored_codec(rows.sparkSession)}
         if shuffle:
             settings |= self.layout.shuffle_settings
         with overridden(rows.sparkSession, settings):
