@@ -18,6 +18,8 @@ from tierflow.records.amendments import apply_corrections, corrections, create_c
 from tierflow.records.current import CurrentRecords
 from tierflow.records.history import HISTORY, extend_history, open_history, open_versions
 from tierflow.runtime.scratch import materialize
+from tierflow.storage import rewrite
+from tierflow.storage.layout import Layout
 from tierflow.storage.ledger import Ledger
 from tierflow.storage.tracked import TrackedTable
 from tierflow.times import utc
@@ -93,6 +95,32 @@ def test_id_buckets_that_a_pull_does_not_touch_keep_their_files(spark, place):
     assert bag(current.store.read(), "injuries_total") == {"1": 51, "2": 1}
 
 
+@pytest.mark.parametrize("broadcast_limit", [incremental.MAX_BROADCAST_BYTES, 0])
+def test_a_pull_shuffles_none_of_the_rows_that_stay(spark, place, monkeypatch, broadcast_limit):
+    def counting(layout, rows):
+        shuffled.append(rows.count())
+        return distribute(layout, rows)
+
+    current, shuffled, distribute = CurrentRecords(spark, place("current")), [], Layout.distribute
+    current.start_from(landed(spark, *map(record, ascii_letters)))
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_BYTES", broadcast_limit)
+    monkeypatch.setattr(Layout, "distribute", counting)
+    current.apply_pull(pull(spark, 1, record("q", weather="FOG"), record("new")), day(1))
+    assert shuffled == [2]
+    rows = bag(current.store.read(), "action", "weather")
+    assert rows == {("kept", None): 51, ("updated", "FOG"): 1, ("inserted", None): 1}
+
+
+def test_the_small_files_of_many_pulls_are_merged(spark, workspace, monkeypatch):
+    monkeypatch.setattr(rewrite, "SMALL_FILES_PER_PARTITION", 2)
+    current = CurrentRecords(spark, workspace.folder("current"), buckets=1)
+    current.start_from(landed(spark, *(record(str(n**5)) for n in range(5_000))))
+    for number in range(1, 6):
+        current.apply_pull(pull(spark, number, record(f"new {number}"), record("1")), day(number))
+        assert len(data_files(current.store.location())) <= 4
+    assert bag(current.store.read(), "action") == {"kept": 4_999, "updated": 1, "inserted": 5}
+
+
 def test_current_records_start_from_bronze_exactly_once(spark, place):
     current, start = CurrentRecords(spark, place("current")), landed(spark, record("a"))
     with stopping_at(Ledger, "finish"):

@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 
 from tierflow.errors import RunStateError
 from tierflow.functions.keys import is_identified
-from tierflow.operators.incremental import fits_in_memory, key_bytes, narrow_to_batch
-from tierflow.operators.joins import lookup
+from tierflow.operators.key_sets import KeySet
 from tierflow.plans.bronze import bronze_layout, landing_form
 from tierflow.records.amendments import latest_deliveries
-from tierflow.runtime.scratch import materialize_measured
+from tierflow.runtime.scratch import materialize_measured, scratch_scope
 from tierflow.runtime.session import configure
 from tierflow.sources.pulls import BY_PULL, PULL, pull_name
 from tierflow.spec import INGEST_DATE, RECORD_ID
 from tierflow.storage.layout import Layout
 from tierflow.storage.ledger import Ledger
-from tierflow.storage.rewrite import finish_rewrites, rewrite_partitions
+from tierflow.storage.rewrite import finish_rewrites, rewrite_without
 from tierflow.storage.stores import companion, open_store
 
 ACTION, ID_BUCKET = "action", "id_bucket"
@@ -57,6 +56,7 @@ class CurrentRecords:
         self.store.replace([], rows)
         ledger.finish(step)
 
+    @scratch_scope()
     def apply_pull(self, deliveries: DataFrame, pulled_at: datetime) -> None:
         """Let each record's latest delivery replace all its stored rows, unless those are as new.
 
@@ -77,7 +77,8 @@ class CurrentRecords:
 
         edition = F.when(F.col("delivery_id").isNotNull(), F.struct(INGEST_DATE, "delivery_id"))
         known = (
-            narrow_to_batch(stored, deliveries, RECORD_ID)
+            KeySet(deliveries, RECORD_ID, stored)
+            .matching(stored)
             .groupBy(RECORD_ID)
             .agg(
                 F.max(edition).alias("_edition"),
@@ -90,26 +91,21 @@ class CurrentRecords:
         # A write that stopped between two partitions leaves an old copy beside the new.
         is_half_moved = (edition == held) & (F.col("_copies") > 1)
         newer, measured = materialize_measured(
-            lookup(incoming, known, [RECORD_ID])
+            incoming.join(known, RECORD_ID, "left")
             .where(held.isNull() | (edition > held) | is_half_moved)
             .withColumn(ACTION, F.when(F.col("_from_start"), UPDATED).otherwise(INSERTED))
-            .drop("_edition", "_copies", "_from_start"),
-            size_of_keys=key_bytes(F.col(RECORD_ID)),
+            .drop("_edition", "_copies", "_from_start")
         )
         if measured["rows"]:
-            self._swap_in(stored, newer, measured["size_of_keys"])
+            self._swap_in(stored, newer)
 
-    def _swap_in(self, stored: DataFrame, newer: DataFrame, size_of_keys: int) -> None:
+    def _swap_in(self, stored: DataFrame, newer: DataFrame) -> None:
         """Rewrite the partitions that the newer rows enter, and those that each `_leaves`."""
         layout, enters = self.store.layout, self._partition()
         moves = F.coalesce(F.array_append("_leaves", enters), F.array(enters))
         touched = layout.partitions_of(newer.select(F.inline(moves)))
-        neighbours, replaced = stored.where(layout.within(touched)), newer.select(RECORD_ID)
-        if fits_in_memory(size_of_keys):
-            replaced = F.broadcast(replaced)
-        staying = lookup(neighbours, replaced, [RECORD_ID], "left_anti")
-        rows = staying.unionByName(newer.drop("_leaves"), allowMissingColumns=True)
-        rewrite_partitions(self.store, touched, rows)
+        replaced = KeySet(newer, RECORD_ID, stored.where(layout.within(touched)))
+        rewrite_without(self.store, touched, stored, replaced, newer.drop("_leaves"))
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64(RECORD_ID), F.lit(self._buckets))

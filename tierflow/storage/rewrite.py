@@ -16,6 +16,7 @@ from collections.abc import Callable, Collection
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierflow.errors import RowCountMismatch, RunStateError
@@ -29,6 +30,8 @@ from tierflow.storage.stores import Folder, Store
 log = logging.getLogger(__name__)
 
 Arrange = Callable[[DataFrame], DataFrame]
+SMALL_FILE_BYTES = 4 * 2**20
+SMALL_FILES_PER_PARTITION = 4
 
 
 def rewrite_partitions(
@@ -50,19 +53,30 @@ def rewrite_partitions(
 
 
 def rewrite_without(
-    store: Store, partitions: Collection[Partition], stored: DataFrame, keys: KeySet
+    store: Store,
+    partitions: Collection[Partition],
+    stored: DataFrame,
+    keys: KeySet,
+    added: DataFrame | None = None,
 ) -> None:
     """Take the rows with any of the keys out of the partitions. `stored` is a scan of the store.
 
     The other rows are already laid out, so they are carried over file by file, without a shuffle.
+    Rows that are `added` get files of their own, and take in the small files once those pile up.
     """
     if not partitions:
         return
-    staying = keys.without(stored.where(store.layout.within(partitions)))
-    if keys.keeps_order:
-        _rewrite(store, partitions, stored.limit(0), staying)
+    within = stored.where(store.layout.within(partitions))
+    if not keys.keeps_order:
+        rows, carried = keys.without(within), None
+    elif added is not None and (least := _merge_below(within, len(partitions))):
+        is_small = F.col("_metadata.file_size") < least
+        rows, carried = keys.without(within.where(is_small)), keys.without(within.where(~is_small))
     else:
-        _rewrite(store, partitions, staying, None)
+        rows, carried = stored.limit(0), keys.without(within)
+    if added is not None:
+        rows = rows.unionByName(added, allowMissingColumns=True)
+    _rewrite(store, partitions, rows, carried)
 
 
 def finish_rewrites(store: Store) -> None:
@@ -80,6 +94,17 @@ def read_settled(store: Store) -> DataFrame:
     return store.read()
 
 
+def _merge_below(stored: DataFrame, partitions: int) -> int:
+    """The size in bytes under which the scanned files are small, or 0 while few of them are."""
+    files = stored.select("_metadata.file_path", "_metadata.file_size").distinct()
+    count, size = files.agg(F.count("*"), F.sum("file_size")).first()
+    allowed = SMALL_FILES_PER_PARTITION * partitions
+    if count <= allowed:
+        return 0
+    least = min(SMALL_FILE_BYTES, size // allowed)
+    return least if files.where(F.col("file_size") < least).count() > allowed else 0
+
+
 def _rewrite(
     store: Store,
     partitions: Collection[Partition],
