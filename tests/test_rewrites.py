@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import bag, day, frame, record, stopping_at
 from tierflow.errors import RunStateError
-from tierflow.maintenance.erasure import erase
+from tierflow.maintenance.erasure import ErasureReport, erase
 from tierflow.operators import bloom, incremental
 from tierflow.operators.key_sets import KeySet
 from tierflow.plans.bronze import land, open_bronze
@@ -15,11 +17,12 @@ from tierflow.plans.gold import open_gold, present_run
 from tierflow.plans.silver import curate_rows, open_silver
 from tierflow.runtime.files import Directory
 from tierflow.runtime.session import overridden
+from tierflow.storage import rewrite, stores
 from tierflow.storage.clustered import FILE, read_with_file
 from tierflow.storage.layout import Layout
 from tierflow.storage.ledger import Ledger
 from tierflow.storage.rewrite import finish_rewrites, read_settled, rewrite_without
-from tierflow.storage.stores import Folder, Store, open_store
+from tierflow.storage.stores import Folder, Store, Table, open_store
 
 BY_PART = Layout({"part": "int"})
 
@@ -86,3 +89,57 @@ def test_an_erasure_moves_no_other_row_to_another_file(spark, workspace, monkeyp
     assert by_file(silver.store) == {ids - erased for ids in before}
     assert bag(bronze.read(), "crash_record_id") == dict.fromkeys(map(str, range(20, 200)), 1)
     assert gold.read().agg(F.sum("crash_records")).first()[0] == 180
+
+
+def test_an_erasure_searches_each_layer_once_and_reads_no_carried_row_back(spark, workspace, place):
+    bronze = open_bronze(spark, workspace.folder("bronze"))
+    silver, gold = open_silver(spark, place("silver")), open_gold(spark, place("gold"))
+    land(frame(spark, list(map(record, ["a", "a", "b", "b", "", None]))), bronze, day(1))
+    curate_rows(bronze.read(), silver, "007")
+    present_run(silver, gold, "007")
+    land(frame(spark, [record("c", "2024-03-06"), record("d", "2024-03-06")]), bronze, day(2))
+    curate_rows(bronze.read(), silver, "waiting")
+
+    listed = frame(spark, list(map(record, ["a", "a", "c", "unknown", "", None])))
+    with (
+        patch.object(KeySet, "matching", autospec=True, side_effect=KeySet.matching) as searches,
+        patch.object(rewrite, "_read_staged", wraps=rewrite._read_staged) as reads,
+    ):
+        assert erase(listed, bronze, silver, gold) == ErasureReport(3, 3, 1)
+    staying = {"b": 2, "d": 1, "": 1, None: 1}
+    assert bag(bronze.read(), "crash_record_id") == bag(silver.read(), "crash_record_id") == staying
+    assert bag(gold.read(), "crash_records", "run_id") == {(4, "007"): 1}
+    assert searches.call_count == 2
+    assert not any(call.args[1]["path"].endswith("carried") for call in reads.call_args_list)
+
+
+@pytest.mark.parametrize("stop", [(Directory, "move_files"), (stores, "_partition_at")])
+def test_a_table_gets_its_filled_partitions_back_after_a_stopped_move(spark, workspace, stop):
+    store = Table(spark, workspace.table("rows"), Layout({"name": "string", "part": "int"}))
+    name = F.when(F.col("key") == "0", "emptied").when(F.col("part") != 2, "it's 10%3A/é=b: c")
+    rows = numbered(spark, 30).withColumn("name", name)
+    store.append(rows)
+    stored = store.read()
+    keys = KeySet(numbered(spark, 10), "key", stored)
+    with stopping_at(*stop):
+        rewrite_without(store, store.layout.partitions_of(stored), stored, keys)
+
+    finish_rewrites(store)
+    assert bag(read_settled(store)) == bag(rows.where("key >= 10"))
+    assert spark.sql(f"SHOW PARTITIONS {store.target}").count() == 3
+
+
+@pytest.mark.parametrize("kind", ["external", "bucketed", "orc"])
+def test_other_tables_take_carried_rows_through_their_own_writer(spark, workspace, kind):
+    layout = Layout(BY_PART.partition_by, bucket_by=("key", 2) if kind == "bucketed" else None)
+    store, rows = Table(spark, workspace.table("rows"), layout), numbered(spark, 30)
+    if kind == "external":
+        store.create(rows.schema, workspace.folder("rows"))
+    if kind == "orc":
+        rows.limit(0).write.format("orc").partitionBy("part").saveAsTable(store.target)
+    store.append(rows)
+    stored = store.read()
+
+    rewrite_without(store, [(None,), (1,), (2,)], stored, KeySet(numbered(spark, 9), "key", stored))
+    assert not store.takes_files()
+    assert bag(store.read()) == bag(numbered(spark, 9, 30))

@@ -18,6 +18,7 @@ from tierflow.plans.gold import ID, GoldTable
 from tierflow.runtime.frames import collect_bounded
 from tierflow.runtime.scratch import materialize, materialize_measured
 from tierflow.spec import GROUP_ID, RUN_ID
+from tierflow.storage.layout import Partition
 from tierflow.storage.rewrite import finish_rewrites, rewrite_partitions
 from tierflow.storage.runs import RunTable
 from tierflow.storage.stores import Folder, Store
@@ -55,41 +56,67 @@ def erase(
     if found["rows"]:
         erased.append(unlisted)
 
-    silver.recover()
-    gold_rows = _mend_gold(keys, silver, gold, skip_nulls)
-    silver_rows = _remove_rows(keys, silver.store)
-    report = ErasureReport(_remove_rows(keys, bronze), silver_rows, gold_rows)
+    silver_rows, gold_rows = _erase_curated(keys, silver, gold, skip_nulls)
+    report = ErasureReport(_erase_landed(keys, bronze), silver_rows, gold_rows)
     log.info("Erased: %s", report)
     return report
 
 
-def _mend_gold(keys: DataFrame, silver: RunTable, gold: GoldTable, skip_nulls: bool) -> int:
+def _erase_curated(
+    keys: DataFrame, silver: RunTable, gold: GoldTable, skip_nulls: bool
+) -> tuple[int, int]:
+    """Mend gold, then take the keys out of silver. Count silver's rows and gold's.
+
+    One search of silver finds both the groups to mend and the partitions to rewrite.
+    """
+    silver.recover()
     gold.recover()
-    if silver.store.read_if_exists() is None:
+    if (stored := silver.store.read_if_exists()) is None:
+        return 0, 0
+    listed, partition = KeySet(keys, gold.spec.key, stored), silver.store.layout.partition_by
+    hits = materialize(listed.matching(stored).groupBy(*partition, GROUP_ID).count())
+    counts = _by_partition(hits.groupBy(*partition).sum("count"))
+    gold_rows = _mend_gold(listed, hits, {run for run, _ in counts}, silver, gold, skip_nulls)
+    return _remove_rows(listed, silver.store, stored, counts), gold_rows
+
+
+def _erase_landed(keys: DataFrame, bronze: Folder) -> int:
+    finish_rewrites(bronze)
+    if (stored := bronze.read_if_exists()) is None:
         return 0
+    listed = KeySet(keys, keys.columns[0], stored)
+    counts = _by_partition(listed.matching(stored).groupBy(*bronze.layout.partition_by).count())
+    return _remove_rows(listed, bronze, stored, counts)
+
+
+def _mend_gold(
+    listed: KeySet,
+    hits: DataFrame,
+    hit_runs: set[str],
+    silver: RunTable,
+    gold: GoldTable,
+    skip_nulls: bool,
+) -> int:
     runs = presented_runs(gold)
-    presented = silver.read().where(F.col(RUN_ID).isin(runs))
-    listed = KeySet(keys, gold.spec.key, presented)
-    counted = listed.matching(presented)
-    touched = materialize(counted.select(RUN_ID, F.col(GROUP_ID).alias(ID)).distinct())
-    changed_runs = [run for (run,) in collect_bounded(touched.select(RUN_ID).distinct(), "runs")]
+    changed_runs = [run for run in runs if run in hit_runs]
     if not changed_runs:
         return 0
-    rows = presented.where(F.col(RUN_ID).isin(changed_runs))
-    gold.summarize_runs(listed.without(rows), changed_runs)
+    is_changed = F.col(RUN_ID).isin(changed_runs)
+    gold.summarize_runs(listed.without(silver.read().where(is_changed)), changed_runs)
+    touched = hits.where(is_changed).select(F.col(GROUP_ID).alias(ID))
     commit_id = f"erasure after {gold.version()}"
-    commit = restate_groups(gold, commit_id, touched.select(ID), runs, skip_nulls=skip_nulls)
+    commit = restate_groups(gold, commit_id, touched, runs, skip_nulls=skip_nulls)
     return commit.num_affected_rows
 
 
-def _remove_rows(keys: DataFrame, store: Store) -> int:
-    """Rewrite the partitions that hold any of the keys without those rows, and count the rows."""
-    finish_rewrites(store)
-    if (stored := store.read_if_exists()) is None:
-        return 0
-    listed = KeySet(keys, keys.columns[0], stored)
-    hits = listed.matching(stored).groupBy(*store.layout.partition_by)
-    counts = {row[:-1]: row[-1] for row in collect_bounded(hits.count(), "partitions")}
+def _by_partition(counts: DataFrame) -> dict[Partition, int]:
+    return {row[:-1]: row[-1] for row in collect_bounded(counts, "partitions")}
+
+
+def _remove_rows(
+    listed: KeySet, store: Store, stored: DataFrame, counts: dict[Partition, int]
+) -> int:
+    """Rewrite the partitions that have `counts` of listed rows without those; return their sum."""
     staying = listed.without(stored.where(store.layout.within(counts)))
     rows, carried = (stored.limit(0), staying) if listed.keeps_order else (staying, None)
     rewrite_partitions(store, list(counts), rows, carried=carried)

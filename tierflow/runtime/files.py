@@ -66,20 +66,25 @@ class Directory:
         if not self._system.rename(draft, final):
             raise OSError(f"Could not create {self.path}/{name}")
 
-    def move_files(self, target: Directory, depth: int, within: str = "") -> None:
-        """Move the data files that lie `depth` folders down to the same places in `target`."""
+    def move_files(self, target: Directory, depth: int, within: str = "") -> list[str]:
+        """Move the data files that lie `depth` folders down to the same places in `target`.
+
+        Returns those folders as relative paths, including any that an earlier call has emptied.
+        """
+        folders = [] if depth else [within.rstrip("/")]
         for status in self._system.listStatus(self._child(within)):
             source = status.getPath()
             name = source.getName()
             if depth:
                 if status.isDirectory():
-                    self.move_files(target, depth - 1, f"{within}{name}/")
+                    folders += self.move_files(target, depth - 1, f"{within}{name}/")
             elif not name.startswith(("_", ".")):
                 final = target._child(within + name)
                 self._system.mkdirs(final.getParent())
                 # Where a move is a copy, one that stopped may have left the file in both places.
                 if not self._system.exists(final) and not self._system.rename(source, final):
                     raise OSError(f"Could not create {target.path}/{within}{name}")
+        return folders
 
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self._jvm, class_name)

@@ -4,8 +4,9 @@ Spark swaps partitions one by one when it commits an overwrite, and a stop at th
 loses one. So the rows first go to a staging folder and are counted there. From then on the swap
 can be repeated from the staged copy as often as it takes.
 
-Rows that stay where they are get staged as finished files. A folder takes those over by a move
-after the swap, so they are written once. A catalog table takes them through Spark with the rest.
+Rows that stay where they are get staged as finished files. A store that `takes_files` moves those
+in after the swap, so they are written once and not read again. Any other, such as an external
+table, takes them through Spark with the rest.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tierflow.runtime.files import Directory, OwnDirectory
 from tierflow.runtime.session import overridden, stored_codec
 from tierflow.storage.layout import Partition
 from tierflow.storage.ledger import Ledger, Step
-from tierflow.storage.stores import Folder, Store
+from tierflow.storage.stores import Store
 
 log = logging.getLogger(__name__)
 
@@ -122,8 +123,9 @@ def _rewrite(
             ordered = carried.sortWithinPartitions(*store.layout.keys)
             with overridden(store.spark, store.layout.copy_settings):
                 path = f"{staging.path}/carried"
-                plan["carried"] = _stage(ordered, path, store.layout.partition_by)
-        plan |= _stage(rows, f"{staging.path}/rows")
+                copy = _stage(ordered, path, store.layout.partition_by)
+                plan["carried"] = copy if store.takes_files() else _counted(store.spark, copy)
+        plan |= _counted(store.spark, _stage(rows, f"{staging.path}/rows"))
         _check_count(plan["rows"], expected_rows)
     except Exception:
         staging.remove()
@@ -134,10 +136,14 @@ def _rewrite(
 
 
 def _stage(rows: DataFrame, path: str, partition_by: Collection[str] = ()) -> dict[str, Any]:
-    """Write the rows to `path`, and return that with their `schema` and their number of `rows`."""
+    """Write the rows to `path`, and return that with their `schema`."""
     spark, copy = rows.sparkSession, {"path": path, "schema": rows.schema.json()}
     with overridden(spark, stored_codec(spark)):
         rows.write.partitionBy(*partition_by).parquet(path)
+    return copy
+
+
+def _counted(spark: SparkSession, copy: dict[str, Any]) -> dict[str, Any]:
     return copy | {"rows": _read_staged(spark, copy).count()}
 
 
@@ -150,26 +156,24 @@ def _swap_in(store: Store, step: Step, arrange: Arrange) -> None:
     ledger = _ledger(store)
     plan = ledger.details(step)
     rows, count, settings = arrange(_read_staged(store.spark, plan)), plan["rows"], {}
-    carried, takes_files = plan.get("carried"), isinstance(store, Folder)
-    if carried and not takes_files:
+    carried = plan.get("carried")
+    if carried and not store.takes_files():
         rows = rows.unionByName(_read_staged(store.spark, carried))
         count, settings = count + carried["rows"], store.layout.copy_settings
     with overridden(store.spark, settings):
         written = store.replace(list(map(tuple, plan["partitions"])), rows, shuffle=False)
     _check_count(written["rows"], count)
     # The move is on record before the swap ends, but starts only once no swap can undo it.
-    if carried and takes_files and not _moves(store).unfinished():
+    if carried and store.takes_files() and not _moves(store).unfinished():
         _moves(store).begin(step.name, path=carried["path"])
     ledger.finish(step, rows=count)
 
 
 def _move_in(store: Store) -> None:
-    """Move the carried files of a swapped folder into its partitions."""
+    """Move the carried files of a swapped store into its partitions."""
     ledger = _moves(store)
     for step in ledger.unfinished():
-        staged = Directory(store.spark, ledger.details(step)["path"])
-        staged.move_files(Directory(store.spark, store.location()), len(store.layout.partition_by))
-        store.spark.catalog.refreshByPath(store.location())
+        store.move_in(Directory(store.spark, ledger.details(step)["path"]))
         ledger.finish(step)
 
 

@@ -33,6 +33,7 @@ from tierflow.storage.layout import Layout, Partition
 OVERWRITE_MODE = "partitionOverwriteMode"
 JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
 TABLE, VIEW = "TABLE", "VIEW"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Picks and orders, among a table's columns, those that its readers see.
 Shown = Callable[[list[str]], Iterable[str]]
@@ -71,6 +72,14 @@ class Store(ABC):
     def clear(self, partitions: Collection[Partition]) -> None:
         """Leave no rows in the given partitions."""
 
+    @abstractmethod
+    def takes_files(self) -> bool:
+        """Whether Parquet files that were written elsewhere can refill a cleared partition."""
+
+    @abstractmethod
+    def move_in(self, staged: Directory) -> None:
+        """Take over the files of a folder with the same layout. A stopped move can be repeated."""
+
     @abstractmethod
     def _save(self, rows: DataFrame, overwrite: bool) -> None:
         """Append prepared rows, or have them replace the partitions that they belong to."""
@@ -234,6 +243,13 @@ class Folder(Store):
         finally:
             self.spark.catalog.dropTempView(view)
 
+    def takes_files(self) -> bool:
+        return True
+
+    def move_in(self, staged: Directory) -> None:
+        staged.move_files(Directory(self.spark, self.target), len(self.layout.partition_by))
+        self.spark.catalog.refreshByPath(self.target)
+
 
 class Table(Store):
     """A Parquet table in the catalog, created by the first write."""
@@ -306,6 +322,23 @@ class Table(Store):
         for clause in map(self._partition_clause, partitions):
             self.spark.sql(f"ALTER TABLE {self.target} DROP IF EXISTS {clause}")
 
+    def takes_files(self) -> bool:
+        # An external table keeps the files of a dropped partition. Buckets, or the format and
+        # options that another tool chose, need the table's own writer.
+        table = self.definition
+        return (
+            (table["type"], table.get("provider")) == ("MANAGED", "parquet")
+            and OVERWRITE_MODE in table.get("storage_properties", {})
+            and not table.get("bucket_columns")
+        )
+
+    def move_in(self, staged: Directory) -> None:
+        target = Directory(self.spark, self.location())
+        if folders := staged.move_files(target, len(self.layout.partition_by)):
+            clauses = " ".join(self._partition_clause(_partition_at(path)) for path in folders)
+            self.spark.sql(f"ALTER TABLE {self.target} ADD IF NOT EXISTS {clauses}")
+        self.spark.catalog.refreshTable(self.target)
+
 
 class PublishedTable(Table):
     """A table that readers know by a view, which orders its columns and hides those of the layout.
@@ -383,6 +416,12 @@ def ddl(schema: StructType) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in column_types(schema).items())
 
 
+def _partition_at(folder: str) -> Partition:
+    """The values, as text, that a path such as `year=2024/month=3` stands for."""
+    values = (unquote(name.partition("=")[2]) for name in folder.split("/"))
+    return tuple(None if value == NULL_PARTITION else value for value in values)
+
+
 def _zoneless_times(schema: StructType) -> list[str]:
     return [name for name, kind in column_types(schema).items() if kind == "timestamp_ntz"]
 
