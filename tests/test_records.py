@@ -7,6 +7,7 @@ from datetime import date, datetime
 from string import ascii_letters
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import bag, data_files, day, frame, record, stopping_at
 from tierflow.errors import RunStateError, SchemaError
@@ -121,6 +122,37 @@ def test_the_small_files_of_many_pulls_are_merged(spark, workspace, monkeypatch)
     assert bag(current.store.read(), "action") == {"kept": 4_999, "updated": 1, "inserted": 5}
 
 
+def test_a_pull_reads_its_source_once_whatever_ids_it_has(spark, workspace):
+    def counted(_delivery_id):
+        reads.add(1)
+        return True
+
+    reads = spark.sparkContext.accumulator(0)
+    current = CurrentRecords(spark, workspace.folder("current"))
+    current.start_from(landed(spark, *map(record, ["a", "a", "b", "b", "", None])))
+    undated = record("a", hurt=None, crash_date=None, crash_month=None)
+    sent = pull(spark, 1, record("a"), undated, record("new"), record(""), record(None))
+    current.apply_pull(sent.where(F.udf(counted, "boolean")("delivery_id")), day(1))
+
+    assert bag(current.store.read(), "crash_record_id", "injuries_total", "action") == {
+        ("a", None, "updated"): 1,
+        ("new", "1", "inserted"): 1,
+        ("b", "1", "kept"): 2,
+        ("", "1", "kept"): 1,
+        (None, "1", "kept"): 1,
+    }
+    assert bag(current.quarantine.read(), "crash_record_id") == {None: 1, "": 1}
+    assert reads.value == 5
+
+
+def test_an_empty_table_takes_an_empty_pull_and_then_a_record(spark, workspace):
+    current, sent = CurrentRecords(spark, workspace.table("current")), pull(spark, 2, record("a"))
+    current.start_from(landed(spark, record("a")).limit(0))
+    current.apply_pull(sent.limit(0), day(1))
+    current.apply_pull(sent, day(2))
+    assert bag(current.store.read(), "crash_record_id", "action") == {("a", "inserted"): 1}
+
+
 def test_current_records_start_from_bronze_exactly_once(spark, place):
     current, start = CurrentRecords(spark, place("current")), landed(spark, record("a"))
     with stopping_at(Ledger, "finish"):

@@ -143,3 +143,14 @@ def test_other_tables_take_carried_rows_through_their_own_writer(spark, workspac
     rewrite_without(store, [(None,), (1,), (2,)], stored, KeySet(numbered(spark, 9), "key", stored))
     assert not store.takes_files()
     assert bag(store.read()) == bag(numbered(spark, 9, 30))
+
+
+def test_small_files_are_found_without_opening_any(spark, tmp_path):
+    for name, files in {"007": 5, "7": 4, "__HIVE_DEFAULT_PARTITION__": 6}.items():
+        (folder := tmp_path / f"run={name}").mkdir()
+        for number in range(files):
+            # Made up for the test: these bytes are no Parquet, so reading rows would fail.
+            (folder / f"{number}.parquet").write_bytes(b"x" * 100)
+    store = Folder(spark, str(tmp_path), Layout({"run": "string"}))
+    limits = [rewrite._merge_below(store, [(run,)]) for run in ("007", "7", None, "new")]
+    assert limits == [125, 0, 150, 0]

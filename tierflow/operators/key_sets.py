@@ -2,29 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.basics import column
+from tierflow.functions.basics import column, named
 from tierflow.operators import bloom
 from tierflow.operators.incremental import MAX_FILTER_LEVEL, fits_in_memory, key_bytes
 from tierflow.operators.joins import lookup
 from tierflow.runtime.scratch import materialize, materialize_measured
 
 
+def key_metrics(key: str) -> dict[str, Column]:
+    """The aggregates by which a `KeySet` chooses between a broadcast and a Bloom filter."""
+    return {"keys": F.count(column(key)), "key_bytes": key_bytes(column(key))}
+
+
 class KeySet:
     """The `listed` values of `key`, for filtering the `stored` rows or any part of them.
 
     Keys that are measured to fit are broadcast. For more, a Bloom filter of bounded size goes to
-    the scan, and what passes it is checked exactly. Null is never listed.
+    the scan, and what passes it is checked exactly. Null is never listed. A caller that has
+    `measured` the list's `key_metrics` already saves a pass by giving them.
     """
 
-    def __init__(self, listed: DataFrame, key: str, stored: DataFrame) -> None:
+    def __init__(
+        self,
+        listed: DataFrame,
+        key: str,
+        stored: DataFrame,
+        measured: Mapping[str, int] | None = None,
+    ) -> None:
         self.key, self._stored, value = key, stored, column(key)
         self._keys = listed.select(value).where(value.isNotNull())
-        count, size = self._keys.agg(F.count("*"), key_bytes(value)).first()
+        measured = measured or self._keys.agg(*named(key_metrics(key))).first().asDict()
+        count, size = measured["keys"], measured["key_bytes"]
         self._level, self._blocks = min(bloom.level_for(count), MAX_FILTER_LEVEL), None
         if not fits_in_memory(size):
             self._blocks = materialize(bloom.build_filter(self._keys, key, self._level))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierflow.errors import RunStateError
 from tierflow.functions.keys import is_identified
-from tierflow.operators.key_sets import KeySet
+from tierflow.operators.key_sets import KeySet, key_metrics
 from tierflow.plans.bronze import bronze_layout, landing_form
 from tierflow.records.amendments import latest_deliveries
 from tierflow.runtime.scratch import materialize_measured, scratch_scope
@@ -61,9 +61,11 @@ class CurrentRecords:
         """Let each record's latest delivery replace all its stored rows, unless those are as new.
 
         So pulls may come in any order and more than once. Only the partitions that a record leaves
-        or enters are rewritten.
+        or enters are rewritten. The deliveries are often a filter over many pulls, so their source
+        is read only once.
         """
         finish_rewrites(self.store)
+        deliveries, delivered = materialize_measured(deliveries, **key_metrics(RECORD_ID))
         pull = pull_name(pulled_at)
         nameless = deliveries.where(~is_identified(RECORD_ID)).withColumn(PULL, F.lit(pull))
         self.quarantine.replace([(pull,)], nameless, shuffle=False)
@@ -77,7 +79,7 @@ class CurrentRecords:
 
         edition = F.when(F.col("delivery_id").isNotNull(), F.struct(INGEST_DATE, "delivery_id"))
         known = (
-            KeySet(deliveries, RECORD_ID, stored)
+            KeySet(deliveries, RECORD_ID, stored, delivered)
             .matching(stored)
             .groupBy(RECORD_ID)
             .agg(
@@ -94,17 +96,18 @@ class CurrentRecords:
             incoming.join(known, RECORD_ID, "left")
             .where(held.isNull() | (edition > held) | is_half_moved)
             .withColumn(ACTION, F.when(F.col("_from_start"), UPDATED).otherwise(INSERTED))
-            .drop("_edition", "_copies", "_from_start")
+            .drop("_edition", "_copies", "_from_start"),
+            **key_metrics(RECORD_ID),
         )
         if measured["rows"]:
-            self._swap_in(stored, newer)
+            self._swap_in(stored, newer, measured)
 
-    def _swap_in(self, stored: DataFrame, newer: DataFrame) -> None:
+    def _swap_in(self, stored: DataFrame, newer: DataFrame, measured: dict[str, int]) -> None:
         """Rewrite the partitions that the newer rows enter, and those that each `_leaves`."""
         layout, enters = self.store.layout, self._partition()
         moves = F.coalesce(F.array_append("_leaves", enters), F.array(enters))
         touched = layout.partitions_of(newer.select(F.inline(moves)))
-        replaced = KeySet(newer, RECORD_ID, stored.where(layout.within(touched)))
+        replaced = KeySet(newer, RECORD_ID, stored.where(layout.within(touched)), measured)
         rewrite_without(self.store, touched, stored, replaced, newer.drop("_leaves"))
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:

@@ -33,6 +33,12 @@ log = logging.getLogger(__name__)
 Arrange = Callable[[DataFrame], DataFrame]
 SMALL_FILE_BYTES = 4 * 2**20
 SMALL_FILES_PER_PARTITION = 4
+LISTING_SETTINGS = {
+    # No file is opened, so one task can list many.
+    "spark.sql.files.openCostInBytes": "0",
+    # Spark would guess types from directory names, and take run "007" for 7.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+}
 
 
 def rewrite_partitions(
@@ -70,7 +76,7 @@ def rewrite_without(
     within = stored.where(store.layout.within(partitions))
     if not keys.keeps_order:
         rows, carried = keys.without(within), None
-    elif added is not None and (least := _merge_below(within, len(partitions))):
+    elif added is not None and (least := _merge_below(store, partitions)):
         is_small = F.col("_metadata.file_size") < least
         rows, carried = keys.without(within.where(is_small)), keys.without(within.where(~is_small))
     else:
@@ -95,15 +101,24 @@ def read_settled(store: Store) -> DataFrame:
     return store.read()
 
 
-def _merge_below(stored: DataFrame, partitions: int) -> int:
-    """The size in bytes under which the scanned files are small, or 0 while few of them are."""
-    files = stored.select("_metadata.file_path", "_metadata.file_size").distinct()
-    count, size = files.agg(F.count("*"), F.sum("file_size")).first()
-    allowed = SMALL_FILES_PER_PARTITION * partitions
-    if count <= allowed:
-        return 0
-    least = min(SMALL_FILE_BYTES, size // allowed)
-    return least if files.where(F.col("file_size") < least).count() > allowed else 0
+def _merge_below(store: Store, partitions: Collection[Partition]) -> int:
+    """The size in bytes under which the partitions' files are small, or 0 while few of them are.
+
+    The sizes come from the listing of the store's folder, so no row is read for them.
+    """
+    layout, allowed = store.layout, SMALL_FILES_PER_PARTITION * len(partitions)
+    with overridden(store.spark, LISTING_SETTINGS):
+        files = store.spark.read.format("binaryFile").load(store.location())
+        # A store without any file shows no partition columns.
+        if not set(layout.partition_by) <= set(files.columns):
+            return 0
+        keys = {name: F.col(name).cast(kind) for name, kind in layout.partition_by.items()}
+        files = files.withColumns(keys).where(layout.within(partitions))
+        count, size = files.agg(F.count("*"), F.sum("length")).first()
+        if count <= allowed:
+            return 0
+        least = min(SMALL_FILE_BYTES, size // allowed)
+        return least if files.where(F.col("length") < least).count() > allowed else 0
 
 
 def _rewrite(
