@@ -27,6 +27,7 @@ from tierflow.plans.bronze import bronze_layout, land, open_bronze
 from tierflow.plans.silver import curate, open_silver, typed
 from tierflow.quality import queries as quality
 from tierflow.reports import queries as reports
+from tierflow.runtime.scratch import materialize_by
 from tierflow.runtime.session import SHUFFLE_PARTITIONS, configure, overridden
 from tierflow.storage.key_index import KeyIndex
 from tierflow.storage.layout import Layout
@@ -184,3 +185,13 @@ def test_a_hot_partition_is_written_by_many_tasks(spark, skewed, tmp_path):
     bronze_layout().distribute(rows).write.parquet(str(tmp_path / "tasks"))
     files = spark.read.parquet(str(tmp_path / "tasks")).groupBy("_metadata.file_path").count()
     assert max(size for _, size in files.collect()) / ROWS < 0.1
+
+
+def test_rows_stored_by_a_key_keep_odd_values_and_are_pruned_by_it(spark):
+    runs = ["007", "7", "7", "", None, "a/b=%41"]
+    rows = frame(spark, [{"run_id": run, "text": run} for run in runs])
+    stored = materialize_by(rows, "run_id")
+    assert bag(stored) == bag(rows)
+    assert bag(one_run := incremental.for_run(stored, "7"), "text") == {"7": 2}
+    assert re.search(r"PartitionFilters: \[[^\]]*run_id", plan(one_run))
+    assert materialize_by(rows.limit(0), "run_id").isEmpty()

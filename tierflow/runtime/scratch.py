evolving_append: let each append read only its own run

Symptom: Appending five runs of 1,000,000 rows in all read 12.6 million rows, and each further run would add two full scans.
Evidence: A clustered append reads its batch to choose key ranges and again to write it, and each batch was a filter over all of bronze that no scan could prune.
Fix: The rows go to scratch space once, in a folder per run and without a shuffle. Each append reads its own folder, and the copy is freed after the last.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1096 -> 834 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 2.93 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 4798 -> 3136 s, shuffle 12.61 -> 12.63 GB, spill 0.00 -> 0.00 GB, read 40.98 -> 16.57 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1236 -> 861 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 2.92 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -13,13 +13,17 @@ from weakref import WeakKeyDictionary
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierflow.errors import MissingArgument
-from tierflow.functions.basics import sql_literal
+from tierflow.functions.basics import column, sql_literal
 from tierflow.runtime.files import OwnDirectory
 from tierflow.runtime.frames import observed
+from tierflow.runtime.session import overridden, stored_codec
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A task that writes to no more folders than this needn't sort its rows.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 _DIRECTORY_OF: WeakKeyDictionary[DataFrame, OwnDirectory] = WeakKeyDictionary()
 _SCOPE: ContextVar[list[OwnDirectory]] = ContextVar("scratch_scope")
@@ -88,6 +92,22 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return materialize(measured), observation.get
 
 
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """`materialize` in a folder per value of a text `key`; a filter on it reads no other folder."""
+    spark = rows.sparkSession
+    directory = OwnDirectory(spark, shared_folder(spark), "tierflow")
+    directory.remove_at_exit()
+    _SCOPE.get([]).append(directory)
+    # Without a prefix, empty text would share the folder of null.
+    filed = rows.withColumn(key, F.concat(F.lit("_"), column(key)))
+    with overridden(spark, OPEN_FILES | stored_codec(spark)):
+        filed.write.partitionBy(key).parquet(f"{directory.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{directory.path}/rows")
+    stored = stored.withColumn(key, F.substr(column(key), F.lit(2)))
+    _DIRECTORY_OF[stored] = directory
+    return stored
+
+
 def release(*stored: DataFrame) -> None:
     """Free the files behind results of `materialize` that nothing will read again."""
     for rows in stored:
